@@ -1,7 +1,7 @@
 """What each query returns, stated as plain DuckDB SQL over the stored tables.
 
 The statements lie in a `sql` folder beside the code that they define, and the tests compare the
-two. A first line `-- uses: a, b` makes other definitions available as tables of those names.
+two. A first line `-- uses: a, b as c` makes other definitions available as tables `a` and `c`.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ def sql_definition(name: str) -> str:
     return f"WITH {tables}\nSELECT * FROM {name}"
 
 
-def _gather(name: str, parts: dict[str, str]) -> None:
+def _gather(use: str, parts: dict[str, str]) -> None:
+    name, _, alias = use.partition(" as ")
     candidates = (package / "sql" / f"{name}.sql" for package in files(__package__).iterdir())
     found = next((path for path in candidates if path.is_file()), None)
     if found is None:
@@ -29,4 +30,4 @@ def _gather(name: str, parts: dict[str, str]) -> None:
         header, text = text.split("\n", 1)
         for used in header.removeprefix(_USES).split(","):
             _gather(used.strip(), parts)
-    parts.setdefault(name, text)
+    parts.setdefault(alias or name, text)

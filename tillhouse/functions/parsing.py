@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.schema import AMOUNT
 
-# How the tills write dates.
-DATE_FORMAT = "M/d/yyyy"
-
+# The tills write dates as M/d/yyyy.
 _DATE = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
 _INTEGER = r"^\s*+[+-]?\d++\s*+\z"
 _DECIMAL = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\s*+\z"
@@ -25,7 +23,10 @@ _REMOTE_ZERO = (
 
 def parse_date(text: Column) -> Column:
     """A real calendar day written month/day/year, with a four-digit year and nothing around it."""
-    return F.when(text.rlike(_DATE), F.try_to_date(text, DATE_FORMAT))
+    # Unlike a cast, `to_date` with a format goes through the session's time zone.
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    iso = F.concat_ws("-", F.substring_index(text, "/", -1), month_day)
+    return F.when(text.rlike(_DATE), iso.try_cast("date"))
 
 
 def parse_int(text: Column) -> Column:
@@ -59,5 +60,5 @@ def line_total(quantity: Column, price: Column, price_text: Column) -> Column:
     whole = (quantity * price).try_cast("decimal(11,2)")
     rest = (price_text.try_cast("decimal(35,27)") - price).cast("decimal(27,27)")
     finer_than_cents = price_text.rlike(r"\.\d{3}|[eE]") & price_text.rlike(_DECIMAL)
-    exact = whole + (quantity * rest).cast("decimal(35,27)")
-    return F.when(finer_than_cents, exact.try_cast(AMOUNT)).otherwise(whole.try_cast(AMOUNT))
+    exact = (whole + (quantity * rest).cast("decimal(35,27)")).try_cast(AMOUNT)
+    return F.when(finer_than_cents & rest.isNotNull(), exact).otherwise(whole.try_cast(AMOUNT))

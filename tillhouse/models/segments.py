@@ -36,7 +36,7 @@ def segment_customers(spark: SparkSession, source: Source, *, segments: int = 5)
     )
     cell = F.array([F.rint(axis * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION for axis in point])
     cells = materialize(customers.groupBy(cell.alias("cell")).count().orderBy("cell"))
-    if cells.isEmpty():
+    if len(cells.take(2)) < 2:
         return customers.withColumn("segment", F.lit(0))
 
     def learn(seed: int) -> KMeansModel:

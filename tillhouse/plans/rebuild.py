@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.landing import land_new_files, landed_records
+from tillhouse.plans.landing import land_files, landed_records
 from tillhouse.plans.marts import mart_totals, write_marts
 from tillhouse.plans.star import write_star
 from tillhouse.quality.constraints import validate_star
@@ -35,7 +35,7 @@ def rebuild_warehouse_from_files(
     """
     target = output_folder(spark, out_dir)
     stages = {
-        "landing": lambda: land_new_files(open_inbox(source, target), target),
+        "landing": lambda: land_files(open_inbox(source, target), target),
         "star": lambda: validate_star(
             write_star(landed_records(target), target, exact_customers=exact_customers)
         ),

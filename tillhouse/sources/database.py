@@ -28,21 +28,23 @@ _DROPPED_STATE = "08006"
 class Database:
     """A JDBC database. `options` are Spark's JDBC options, credentials among them.
 
-    No table is read or written over more than `connections` connections at a time.
+    No table is read or written over more than `connections` connections at a time. `tables` maps
+    the names used here to those of the database, for tables that are called otherwise there.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    tables: Mapping[str, str] = field(default_factory=dict)
 
     def has(self, name: str) -> bool:
-        """Whether the table exists, in whichever case the database keeps names."""
-        with self._connect() as connection:
-            catalog = connection.getMetaData()
-            spelling = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-            with closing(catalog.getTables(None, connection.getSchema(), spelling, None)) as found:
-                return found.next()
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            try:
+                statement.executeQuery(f"SELECT 1 FROM {self._table(name)} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
 
     def read(self, name: str, schema: str | None = None, split_on: str | None = None) -> DataFrame:
         """A table, read in parallel ranges of `split_on`, by default its first integer column.
@@ -80,10 +82,10 @@ class Database:
         """Remove a table's rows and keep its definition, constraints and grants."""
         with self._connect() as connection, closing(connection.createStatement()) as statement:
             try:
-                statement.executeUpdate(f"TRUNCATE TABLE {name}")
+                statement.executeUpdate(f"TRUNCATE TABLE {self._table(name)}")
             except Py4JJavaError:
                 log.info("%s cannot be truncated, as when a foreign key points at it", name)
-                statement.executeUpdate(f"DELETE FROM {name}")
+                statement.executeUpdate(f"DELETE FROM {self._table(name)}")
 
     def fill(self, name: str, rows: DataFrame) -> None:
         """Insert rows into an empty table."""
@@ -104,7 +106,7 @@ class Database:
         expected = rows.count()
         for attempt in range(LOAD_ATTEMPTS):
             load(attempt > 0)
-            (arrived,) = self._integers(f"SELECT COUNT(*) FROM {name}")
+            (arrived,) = self._integers(f"SELECT COUNT(*) FROM {self._table(name)}")
             if arrived == expected:
                 return
             log.warning("%s holds %d rows in place of %d", name, arrived, expected)
@@ -116,13 +118,16 @@ class Database:
         settings = {"numPartitions": self.connections, **(defaults or {}), **self._settings(name)}
         rows.write.format("jdbc").options(**settings).mode(mode).save()
 
+    def _table(self, name: str) -> str:
+        return self.tables.get(name, name)
+
     def _settings(self, name: str) -> dict[str, str]:
-        return {"fetchsize": "10000", **self.options, "url": self.url, "dbtable": name}
+        return {"fetchsize": "10000", **self.options, "url": self.url, "dbtable": self._table(name)}
 
     def _bounds(self, name: str, column: str) -> list[int | None]:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         quoted = dialect.quoteIdentifier(column)
-        return self._integers(f"SELECT MIN({quoted}), MAX({quoted}) FROM {name}")
+        return self._integers(f"SELECT MIN({quoted}), MAX({quoted}) FROM {self._table(name)}")
 
     def _integers(self, query: str) -> list[int | None]:
         """The one row of an aggregate that the database computes itself."""

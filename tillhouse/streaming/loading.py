@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.numbering import DERIVED_IDS, IdSpace, number_members
 from tillhouse.operators.picking import greatest_per_key
 from tillhouse.plans.growth import GrowingStar
-from tillhouse.plans.landing import land_records, landed_records
+from tillhouse.plans.landing import land_files, landed_records
 from tillhouse.quality.constraints import validate_star
 from tillhouse.schema import LANDING_COLUMNS, SELLER, STAR_TABLES
-from tillhouse.sources.deliveries import list_deliveries, open_inbox, watch_deliveries
+from tillhouse.sources.deliveries import open_inbox
 from tillhouse.sources.scratch import output_folder, passing_folder
 from tillhouse.streaming.feeds import files_per_batch, run_streams, watch_landing
 from tillhouse.streaming.sinks import UpsertedTable
@@ -31,9 +31,8 @@ def stream_csv_landing(
     """Land CSV files as they arrive, each once, and return what the landing table holds of each."""
     target = output_folder(spark, out_dir)
     inbox = open_inbox(source, target)
-    waiting = len(list_deliveries(spark, inbox).inputFiles())
-    records = watch_deliveries(spark, inbox, files_per_batch(waiting, every))
-    landing = records.writeStream.foreachBatch(lambda rows, batch: land_records(rows, target))
+    arrivals = inbox.arrivals(files_per_batch(len(inbox.files().inputFiles()), every))
+    landing = arrivals.writeStream.foreachBatch(lambda files, _: land_files(inbox, target, files))
     run_streams(target, every, landing=landing)
 
     filled = F.array_compact(F.array(*LANDING_COLUMNS))

@@ -60,9 +60,10 @@ class UpsertedTable:
         are being replaced therefore loses nothing: the batch comes again and finds them staged.
         """
         spark, staging = self.folder.spark, self.folder.child("_staging")
-        if not (staging.is_complete(self.name) and staging.has(self.name, batch)):
-            with passing_folder(spark) as work:
-                changes = work.replace("changes", changes)
+        with passing_folder(spark) as work:
+            # A repeated batch is computed too, since that is what saves the stream's state.
+            changes = work.replace("changes", changes)
+            if not (staging.is_complete(self.name) and staging.has(self.name, batch)):
                 merged = self.merge(self._parts_touched_by(changes), changes)
                 staging.replace(self.name, merged.withColumn(BATCH, F.lit(batch)), [BATCH])
         staged = staging.read(self.name, self.schema)

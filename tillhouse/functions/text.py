@@ -22,3 +22,8 @@ def folded(text: Column | str) -> Column:
 def stored_length(text: Column | str) -> Column:
     """Code points that count against a column's width; databases cut trailing spaces silently."""
     return F.length(F.rtrim(text))
+
+
+def wider_than(text: Column | str, width: int) -> Column:
+    """Whether the `stored_length` exceeds a width. Text with few enough bytes is not counted."""
+    return (F.octet_length(text) > width) & (stored_length(text) > width)

@@ -19,12 +19,16 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()
 
 
 def fullest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One whole row per key: that with the fewest nulls, and the greatest among those."""
+    """One whole row per key: of those with the fewest nulls the commonest, then the greatest.
+
+    Counting equal rows first is a hash aggregate, which leaves few rows for the choice to sort.
+    """
     filled = [F.col(name).isNotNull().cast("int") for name in rows.columns if name not in key]
     if not filled:
         return rows.distinct()
-    counted = rows.withColumn("_filled", sum(filled))
-    return greatest_per_key(counted, key, ["_filled"]).drop("_filled")
+    versions = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    merits = ["_filled", "_copies"]
+    return greatest_per_key(versions.withColumn("_filled", sum(filled)), key, merits).drop(*merits)
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import IntegrityError
 from tillhouse.schema import LANDING_COLUMNS, LANDING_TABLE
-from tillhouse.session import side_by_side
+from tillhouse.session import WIDE_ROWS, preferring, side_by_side
 from tillhouse.sources.scratch import output_folder
 from tillhouse.sources.tables import Source, read_landing
-from tillhouse.warehouse.cleaning import split_by_faults, typed_sales
+from tillhouse.warehouse.cleaning import split_by_faults, typed_sales, without_copies
 
 ACCEPTED = "accepted_sales"
 QUARANTINED = "quarantined_sales"
@@ -21,7 +21,9 @@ def clean_raw_sales(spark: SparkSession, source: Source) -> DataFrame:
     return typed_sales(read_landing(spark, source)).drop("loaded_at")
 
 
-def quarantine_raw_sales(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def quarantine_raw_sales(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
     """Split landed rows into those that the star accepts and a quarantine, and list the latter.
 
     Accepted rows are written typed; quarantined rows keep their text and get their reasons.
@@ -29,7 +31,8 @@ def quarantine_raw_sales(spark: SparkSession, source: Source, out_dir: str | Non
     landed = read_landing(spark, source)
     target = output_folder(spark, out_dir)
     parts = dict(zip((ACCEPTED, QUARANTINED), split_by_faults(landed)))
-    written = side_by_side(spark, lambda name: target.replace(name, parts[name]), parts)
+    with preferring(spark, WIDE_ROWS):
+        written = side_by_side(spark, lambda name: target.replace(name, parts[name]), parts)
 
     found, expected = sum(part.count() for part in written.values()), landed.count()
     if found != expected:
@@ -42,13 +45,7 @@ def drop_resent_rows(spark: SparkSession, source: Source, out_dir: str | None =
 
     A row keeps the stamps of the load that first brought it, and counts its `copies`.
     """
-    # Grouping by a hash first lets the sort tell rows apart without comparing 50 texts.
-    content = [F.xxhash64(*LANDING_COLUMNS), *LANDING_COLUMNS]
-    distinct = (
-        read_landing(spark, source)
-        .groupBy(content)
-        .agg(F.min(F.struct("loaded_at", "load_id")).alias("first"), F.count("*").alias("copies"))
-        .select(*LANDING_COLUMNS, "first.load_id", "first.loaded_at", "copies")
-    )
-    written = output_folder(spark, out_dir).replace(LANDING_TABLE, distinct)
+    distinct = without_copies(read_landing(spark, source))
+    with preferring(spark, WIDE_ROWS):
+        written = output_folder(spark, out_dir).replace(LANDING_TABLE, distinct)
     return written.select(*LANDING_COLUMNS, F.col("load_id").alias("first_load_id"), "copies")

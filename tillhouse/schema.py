@@ -29,7 +29,8 @@ LANDING_COLUMNS = tuple(
 
 LANDING_TABLE = "raw_sales"
 RECORD_SCHEMA = ", ".join(f"{name} string" for name in LANDING_COLUMNS)
-LANDING_SCHEMA = f"{RECORD_SCHEMA}, load_id bigint, loaded_at timestamp_ntz"
+LOAD_STAMPS = "load_id bigint, loaded_at timestamp_ntz"
+LANDING_SCHEMA = f"{RECORD_SCHEMA}, {LOAD_STAMPS}"
 
 ARCHIVE_TABLE = "csv_files"
 ARCHIVE_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp_ntz, csv_text string"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,19 +13,34 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_DEFAULTS = {
+# What command-line jobs use unless `spark-submit` says otherwise.
+JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# For steps that carry all 50 landing columns. Fused into one generated method they are too large
+# for the JVM to compile well, and run about half as fast as operator by operator.
+WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
+
 
 def job_session(name: str) -> SparkSession:
     """A session whose master, sizing and shared folder come from `spark-submit`."""
-    spark = SparkSession.builder.appName(f"tillhouse {name}").getOrCreate()
-    for setting, value in _DEFAULTS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
-    return spark
+    builder = SparkSession.builder.appName(f"tillhouse {name}")
+    return builder.config("spark.ui.enabled", "false").getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, until the block ends, those settings that the session has not chosen itself."""
+    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_choices:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_choices:
+            spark.conf.unset(name)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillhouse.sources import filesystem
 
 BATCH = "batch"
+_FINISHED = "_SUCCESS"
 
 
 def _struct(schema: str | StructType) -> StructType:
@@ -24,10 +25,14 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.range(1).select(nulls).limit(0)
 
 
-def _overwrite(frame: DataFrame, partitions: str) -> DataFrameWriter:
+def _overwrite(rows: DataFrame, mode: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    if partition_by:
+        # Gathers small partitions into few files, and splits a large one over many tasks.
+        rows = rows.hint("rebalance", *partition_by)
     return (
-        frame.write.mode("overwrite")
-        .option("partitionOverwriteMode", partitions)
+        rows.write.mode("overwrite")
+        .partitionBy(*partition_by)
+        .option("partitionOverwriteMode", mode)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
 
@@ -55,7 +60,7 @@ class Folder:
 
     def is_complete(self, name: str, batch: int | None = None) -> bool:
         """Whether the last write of a table, or of one of its batches, ran to its end."""
-        return filesystem.exists(self.spark, f"{self.path(name, batch)}/_SUCCESS")
+        return filesystem.exists(self.spark, f"{self.path(name, batch)}/{_FINISHED}")
 
     def read(
         self, name: str, schema: str | StructType | None = None, batch: int | None = None
@@ -71,29 +76,35 @@ class Folder:
         """A table, or no rows if nothing has been written to it yet."""
         return self.read(name, schema) if self.has(name) else empty_table(self.spark, schema)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0
+    ) -> DataFrame:
         """Write a table in place of its earlier contents and return it as read back."""
-        self._write(name, rows, partition_by, "static")
+        writer = _overwrite(rows, "static", partition_by)
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(self.path(name))
         return self.read(name, rows.schema)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Rewrite the partitions that `rows` fall into and leave the others as they are."""
-        self._write(name, rows, partition_by, "dynamic")
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], mode: str) -> None:
-        if partition_by:
-            # Gathers small partitions into few files, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        _overwrite(rows, mode).partitionBy(*partition_by).parquet(self.path(name))
+        _overwrite(rows, "dynamic", partition_by).parquet(self.path(name))
 
     def write_batch(self, name: str, batch: int, rows: DataFrame) -> DataFrame:
         """Write one batch of a growing table and return that batch as read back."""
         _overwrite(rows, "static").parquet(self.path(name, batch))
         return self.read(name, rows.schema, batch)
 
+    def replace_batches(self, name: str, batch: int, rows: DataFrame) -> None:
+        """Write a growing table anew, as the one given batch."""
+        numbered = rows.withColumn(BATCH, F.lit(batch))
+        _overwrite(numbered, "static").partitionBy(BATCH).parquet(self.path(name))
+        filesystem.touch(self.spark, f"{self.path(name, batch)}/{_FINISHED}")
+
     def next_batch(self, name: str) -> int:
         """The batch to write next: the newest if it was left unfinished, else a new one."""
-        entries = [entry.partition("=") for entry in filesystem.names_in(self.spark, self.path(name))]
+        names = filesystem.names_in(self.spark, self.path(name))
+        entries = (entry.partition("=") for entry in names)
         newest = max((int(number) for label, _, number in entries if label == BATCH), default=0)
         return newest + 1 if self.is_complete(name, newest) else newest
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from tillhouse.schema import (
 )
 from tillhouse.sources.database import Database
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.scratch import materialize
 
 Source = str | Folder | Database
 Star = Mapping[Table, DataFrame]
@@ -26,27 +28,41 @@ def open_store(spark: SparkSession, source: Source) -> Folder | Database:
     return source if isinstance(source, (Folder, Database)) else Folder(spark, str(source))
 
 
-def read_landing(spark: SparkSession, source: Source, name: str = LANDING_TABLE) -> DataFrame:
+def _read(store: Folder | Database, name: str, schema: str) -> DataFrame:
+    """A table that can be scanned many times. That of a database is fetched only once."""
+    rows = store.read(name, schema)
+    return materialize(rows) if isinstance(store, Database) else rows
+
+
+def read_landing(spark: SparkSession, source: Source) -> DataFrame:
     """The landed sale lines: 50 text columns, and the load that brought each."""
-    return open_store(spark, source).read(name, LANDING_SCHEMA)
+    return _read(open_store(spark, source), LANDING_TABLE, LANDING_SCHEMA)
 
 
 def read_archive(spark: SparkSession, source: Source) -> DataFrame:
     """The archive of deliveries: one row per CSV file, with its whole text."""
-    return open_store(spark, source).read(ARCHIVE_TABLE, ARCHIVE_SCHEMA)
+    return _read(open_store(spark, source), ARCHIVE_TABLE, ARCHIVE_SCHEMA)
 
 
 class StoredStar(Mapping[Table, DataFrame]):
-    """The star tables at a source, under either their built or their exported names."""
+    """The star tables at a source, under either their built or their exported names.
+
+    A table is opened when it is first asked for, and all later uses see those same rows.
+    """
 
     def __init__(self, spark: SparkSession, source: Source):
         self.store = open_store(spark, source)
+        self._opened: dict[Table, DataFrame] = {}
+        self._opening = Lock()
 
     def name_of(self, table: Table) -> str:
         return table.name if self.store.has(table.name) else table.stored_name
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self.store.read(self.name_of(table), table.schema)
+        with self._opening:
+            if table not in self._opened:
+                self._opened[table] = _read(self.store, self.name_of(table), table.schema)
+            return self._opened[table]
 
     def __contains__(self, table: object) -> bool:
         return isinstance(table, Table) and self.store.has(self.name_of(table))

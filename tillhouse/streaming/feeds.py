@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.schema import LANDING_SCHEMA, LANDING_TABLE
+from tillhouse.schema import LANDING_COLUMNS, LANDING_TABLE, LOAD_STAMPS
+from tillhouse.session import preferring
 from tillhouse.sources import filesystem
 from tillhouse.sources.folders import Folder
 
-# A backlog is worked off in at least this many batches, of at most this many files.
+# A backlog is worked off in about this many batches, of at most this many files.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+# A table that is cut into files gets no smaller ones than this just to have a file for each core.
+MIN_ROWS_PER_FILE = 10_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that grows with the data is kept on disk, and a batch saves only what it changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def files_per_batch(waiting: int, every: str | None) -> int:
@@ -25,7 +34,9 @@ def files_per_batch(waiting: int, every: str | None) -> int:
     return min(share, MAX_FILES_PER_BATCH)
 
 
-def watch_table(source: Folder, name: str, schema: str, target: Folder, every: str | None) -> DataFrame:
+def watch_table(
+    source: Folder, name: str, schema: str, target: Folder, every: str | None
+) -> DataFrame:
     """The rows of a Parquet table, and those that are added to it later, as a stream.
 
     A table that is one file cannot be watched; it is cut into several once, beside the output.
@@ -34,16 +45,27 @@ def watch_table(source: Folder, name: str, schema: str, target: Folder, every: s
     if not filesystem.is_folder(spark, source.path(name)):
         whole, source = source.read(name, schema), target.child("_feeds")
         if not source.is_complete(name):
-            pieces = max(BACKLOG_BATCHES, spark.sparkContext.defaultParallelism)
-            source.replace(name, whole.repartition(pieces))
-    waiting = len(source.read(name, schema).inputFiles())
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch(waiting, every)).parquet(source.path(name))
+            source.replace(name, whole, rows_per_file=_rows_per_file(whole))
+    waiting = filesystem.file_count(source.read(name, schema))
+    return (
+        spark.readStream.schema(schema)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch(waiting, every))
+        .parquet(source.path(name))
+    )
 
 
-def watch_landing(source: str, target: Folder, every: str | None) -> DataFrame:
-    """The landing table in the folder `source` as a stream."""
-    return watch_table(Folder(target.spark, source), LANDING_TABLE, LANDING_SCHEMA, target, every)
+def _rows_per_file(rows: DataFrame) -> int:
+    per_batch = ceil(rows.count() / BACKLOG_BATCHES)
+    per_core = ceil(per_batch / rows.sparkSession.sparkContext.defaultParallelism)
+    return min(per_batch, max(per_core, MIN_ROWS_PER_FILE))
+
+
+def watch_landing(
+    source: str, target: Folder, every: str | None, columns: Sequence[str] = LANDING_COLUMNS
+) -> DataFrame:
+    """The landing table in the folder `source` as a stream: `columns` and the load's stamps."""
+    schema = ", ".join([*(f"{name} string" for name in columns), LOAD_STAMPS])
+    return watch_table(Folder(target.spark, source), LANDING_TABLE, schema, target, every)
 
 
 def run_streams(
@@ -54,20 +76,13 @@ def run_streams(
     Each stream's checkpoint lies under its name in the output folder, so that a restart finds it.
     With `large_state`, state is kept in RocksDB unless the session has chosen a store itself.
     """
-    conf = target.spark.conf
-    choose_store = large_state and conf.get(_STATE_STORE, None) is None
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running: list[StreamingQuery] = []
     try:
-        if choose_store:
-            conf.set(_STATE_STORE, _ON_DISK)
-        try:
+        with preferring(target.spark, _LARGE_STATE if large_state else {}):
             for name, writer in writers.items():
                 checkpoint = f"{target.root}/_checkpoints/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-        finally:
-            if choose_store:
-                conf.unset(_STATE_STORE)
         _await_all(running)
     finally:
         for query in running:

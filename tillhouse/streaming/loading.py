@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.numbering import DERIVED_IDS, IdSpace, number_members
-from tillhouse.operators.picking import greatest_per_key
 from tillhouse.plans.growth import GrowingStar
 from tillhouse.plans.landing import land_files, landed_records
 from tillhouse.quality.constraints import validate_star
 from tillhouse.schema import LANDING_COLUMNS, SELLER, STAR_TABLES
-from tillhouse.sources.deliveries import open_inbox
+from tillhouse.session import WIDE_ROWS, preferring
+from tillhouse.sources.deliveries import listing_in_few_tasks, open_inbox
+from tillhouse.sources.filesystem import file_count
+from tillhouse.sources.folders import BATCH
 from tillhouse.sources.scratch import output_folder, passing_folder
 from tillhouse.streaming.feeds import files_per_batch, run_streams, watch_landing
 from tillhouse.streaming.sinks import UpsertedTable
 from tillhouse.warehouse.cleaning import typed_sales
 
+SELLERS = UpsertedTable(SELLER.name, f"{SELLER.schema}, loaded_at timestamp_ntz", key=["email"])
+
 # Of rows loaded at the same time, the greatest in these columns is taken as the newest.
 _SELLER_DETAILS = ["first_name", "last_name", "country", "postal_code"]
 
@@ -31,9 +35,13 @@ def stream_csv_landing(
     """Land CSV files as they arrive, each once, and return what the landing table holds of each."""
     target = output_folder(spark, out_dir)
     inbox = open_inbox(source, target)
-    arrivals = inbox.arrivals(files_per_batch(len(inbox.files().inputFiles()), every))
-    landing = arrivals.writeStream.foreachBatch(lambda files, _: land_files(inbox, target, files))
-    run_streams(target, every, landing=landing)
+
+    def land(files: DataFrame, batch: int) -> None:
+        land_files(inbox, target, files)
+
+    with listing_in_few_tasks(spark):
+        arrivals = inbox.arrivals(files_per_batch(file_count(inbox.files()), every))
+        run_streams(target, every, landing=arrivals.writeStream.foreachBatch(land))
 
     filled = F.array_compact(F.array(*LANDING_COLUMNS))
     return (
@@ -62,36 +70,33 @@ def stream_star_load(
             star.append(work.replace("sales", sales), batch)
 
     sales = typed_sales(watch_landing(source, target, every))
-    run_streams(target, every, star=sales.writeStream.foreachBatch(load))
+    with preferring(spark, WIDE_ROWS):
+        run_streams(target, every, star=sales.writeStream.foreachBatch(load))
     return validate_star({t: target.read_or_empty(t.name, t.schema) for t in STAR_TABLES})
 
 
 def stream_upsert_sellers(
-    spark: SparkSession,
-    source: str,
-    out_dir: str | None = None,
-    *,
-    every: str | None = None,
-    parts: int = 16,
+    spark: SparkSession, source: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep the seller dimension at each seller's most recently loaded details, and return it.
 
     The table remembers when its details were loaded, so an older row that arrives later replaces
-    nothing. It lies in `parts` partitions, a number that must stay the same between runs.
+    nothing.
     """
     target = output_folder(spark, out_dir)
-    # Sellers whose emails hash alike share a partition, where they are numbered together.
-    part = F.pmod(DERIVED_IDS.home(["email"]), F.lit(parts))
-    schema = f"{SELLER.schema}, loaded_at timestamp_ntz"
-    table = UpsertedTable(target, SELLER.name, schema, part, merge_sellers)
+    # Sellers whose emails hash alike are numbered together, so all of those are fetched.
+    home = DERIVED_IDS.home(["email"]).alias("home")
 
     def upsert(rows: DataFrame, batch: int) -> None:
-        table.upsert(greatest_per_key(rows, ["email"], ["loaded_at", *_SELLER_DETAILS]), batch)
+        versions = SELLERS.versions(target, batch).drop(BATCH).withColumn("home", home)
+        concerned = versions.join(rows.select(home).distinct(), "home", "semi").drop("home")
+        SELLERS.upsert(target, merge_sellers(concerned, rows), batch)
 
-    details = [F.col(source).alias(name) for name, source in SELLER.sources.items()]
-    sightings = watch_landing(source, target, every).select(*details, "loaded_at")
+    landed = watch_landing(source, target, every, list(SELLER.sources.values()))
+    details = [F.col(column).alias(name) for name, column in SELLER.sources.items()]
+    sightings = landed.select(*details, "loaded_at")
     run_streams(target, every, sellers=sightings.writeStream.foreachBatch(upsert))
-    return table.read().select("seller_id", "email", *_SELLER_DETAILS)
+    return SELLERS.read(target).select("seller_id", "email", *_SELLER_DETAILS)
 
 
 def merge_sellers(stored: DataFrame, seen: DataFrame, ids: IdSpace = DERIVED_IDS) -> DataFrame:

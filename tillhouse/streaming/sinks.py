@@ -1,77 +1,56 @@
-"""Keeping a plain Parquet table current from a stream. A batch may be delivered twice."""
+"""Upserts into Parquet from a stream, which may deliver a batch twice."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.operators.picking import top_per_group
 from tillhouse.sources.folders import BATCH, Folder, empty_table
-from tillhouse.sources.scratch import passing_folder
-
-PART = "part"
-
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def rewriting(totals: DataFrame, target: Folder, name: str) -> DataStreamWriter:
-    """Write a streaming aggregate whole after each batch; for tables that the calendar bounds."""
-
-    def write(rows: DataFrame, batch: int) -> None:
-        target.replace(name, rows.hint("rebalance"))
-
-    return totals.writeStream.outputMode("complete").foreachBatch(write)
-
-
-def replacing_by(key: Sequence[str]) -> Merge:
-    """The merge in which a changed row takes the place of the stored row with the same key."""
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        equal = [stored[name].eqNullSafe(changes[name]) for name in key]
-        return stored.join(changes, equal, "anti").unionByName(changes)
-
-    return merge
 
 
 @dataclass(frozen=True)
 class UpsertedTable:
-    """A table in partitions, of which a batch rewrites only those that it changes.
+    """A table with one current row per key: the one that the latest batch wrote.
 
-    `part` gives a row's partition and must follow from its key. `merge` combines the stored rows
-    of those partitions with the changes, and must give the same rows if it is applied again.
+    A batch writes only the rows that it changes, so its cost doesn't grow with the table. Every
+    `compact_every` batches all current rows are written afresh, which bounds the versions that a
+    reader meets. Two folders take turns for that, so a stop halfway leaves the table intact.
     """
 
-    folder: Folder
     name: str
     schema: str
-    part: Column
-    merge: Merge
-
-    def read(self) -> DataFrame:
-        return self.folder.read_or_empty(self.name, self.schema)
-
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Merge one batch in.
-
-        The new partitions are staged in full before any old one is replaced. A stop while they
-        are being replaced therefore loses nothing: the batch comes again and finds them staged.
-        """
-        spark, staging = self.folder.spark, self.folder.child("_staging")
-        with passing_folder(spark) as work:
-            # A repeated batch is computed too, since that is what saves the stream's state.
-            changes = work.replace("changes", changes)
-            if not (staging.is_complete(self.name) and staging.has(self.name, batch)):
-                merged = self.merge(self._parts_touched_by(changes), changes)
-                staging.replace(self.name, merged.withColumn(BATCH, F.lit(batch)), [BATCH])
-        staged = staging.read(self.name, self.schema)
-        self.folder.replace_partitions(self.name, staged.withColumn(PART, self.part), [PART])
-
-    def _parts_touched_by(self, changes: DataFrame) -> DataFrame:
-        if not self.folder.has(self.name):
-            return empty_table(self.folder.spark, self.schema)
-        parts = [part for (part,) in changes.select(self.part).distinct().collect()]
-        stored = self.folder.read(self.name, f"{self.schema}, {PART} int")
-        return stored.where(F.col(PART).isin(parts)).drop(PART)
+    key: Sequence[str]
+    compact_every: int = 32
+
+    def read(self, folder: Folder) -> DataFrame:
+        """The current rows, as of the last batch that was written to its end."""
+        following = max(self._turn(folder, turn).next_batch(self.name) for turn in (0, 1))
+        return self._current(self.versions(folder, following))
+
+    def versions(self, folder: Folder, batch: int) -> DataFrame:
+        """The rows stored before a batch, outdated ones included, each with its own `batch`."""
+        schema = f"{self.schema}, {BATCH} bigint"
+        if batch == 0:
+            return empty_table(folder.spark, schema)
+        stored = self._turn(folder, (batch - 1) // self.compact_every).read(self.name, schema)
+        return stored.where(F.col(BATCH) < batch)
+
+    def upsert(self, folder: Folder, changes: DataFrame, batch: int) -> None:
+        """Insert or replace one row per changed key. Batches come in order, from 0."""
+        turn, since_compaction = divmod(batch, self.compact_every)
+        place = self._turn(folder, turn)
+        if since_compaction or batch == 0:
+            place.write_batch(self.name, batch, changes)
+            return
+        versions = self.versions(folder, batch).unionByName(changes.withColumn(BATCH, F.lit(batch)))
+        place.replace_batches(self.name, batch, self._current(versions))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return top_per_group(versions, self.key, [F.desc(BATCH)], 1).drop(BATCH, "rank")
+
+    def _turn(self, folder: Folder, turn: int) -> Folder:
+        return folder.child(f"{self.name}.{turn % 2}")

@@ -9,65 +9,70 @@ keeps running. Started again with the same `out_dir`, it carries on where it sto
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import fingerprint
-from tillhouse.functions.measures import exact_mean, money_sum
-from tillhouse.schema import CUSTOMER, FACT, LANDING_COLUMNS, TOTAL
-from tillhouse.sources.scratch import output_folder
+from tillhouse.functions.measures import money_sum, ratio
+from tillhouse.functions.parsing import parse_as
+from tillhouse.schema import CUSTOMER, FACT, LANDING_COLUMNS, TOTAL, TYPED_COLUMNS
+from tillhouse.sources.scratch import output_folder, passing_folder
 from tillhouse.sources.tables import StoredStar
 from tillhouse.streaming.feeds import run_streams, watch_landing, watch_table
-from tillhouse.streaming.sinks import UpsertedTable, replacing_by, rewriting
+from tillhouse.streaming.sinks import UpsertedTable
+from tillhouse.warehouse import marts
 from tillhouse.warehouse.cleaning import typed_sales
-from tillhouse.warehouse.marts import CUSTOMER_MART, customer_spending, with_customer_details
-
-MONTHLY_SALES = "monthly_sales"
-STORE_DAILY_SALES = "store_daily_sales"
-LATE_SALES = "late_sales"
-LOAD_QUALITY = "load_quality"
 
 GRACE_DAYS = 7
 QUALITY_WINDOW_DAYS = 7
 
-_CUSTOMER_MART_SCHEMA = (
+CUSTOMER_MART = UpsertedTable(
+    "mart_customer",
     "customer_id bigint, first_name string, last_name string, country string,"
-    f" total_spent {TOTAL}, avg_check double, purchases_count bigint"
+    f" total_spent {TOTAL}, avg_check double, purchases_count bigint",
+    key=["customer_id"],
 )
-_DAILY_SCHEMA = (
+STORE_DAILY_SALES = UpsertedTable(
+    "store_daily_sales",
     "store_name string, store_location string, sale_date date,"
-    f" sales bigint, revenue {TOTAL}, late_sales bigint"
+    f" sales bigint, revenue {TOTAL}, late_sales bigint",
+    key=["store_name", "store_location", "sale_date"],
 )
+# Written whole by every batch, so that its versions are its current rows.
+MONTHLY_SALES = UpsertedTable(
+    "monthly_sales",
+    f"year int, month int, sales bigint, total_revenue {TOTAL}, avg_order_size double,"
+    " total_items_sold bigint, priced_sales bigint",
+    key=["year", "month"],
+    compact_every=1,
+)
+LATE_SALES = "late_sales"
+LOAD_QUALITY = "load_quality"
+
+_GAPS = {"no_date": "sale_date", "no_quantity": "sale_quantity", "no_price": "product_price"}
 
 
 def stream_mart_customer(
-    spark: SparkSession,
-    source: str,
-    out_dir: str | None = None,
-    *,
-    every: str | None = None,
-    parts: int = 16,
+    spark: SparkSession, source: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep the customer mart current from the stream of sales, and return it.
-
-    The mart lies in `parts` partitions, a number that must stay the same between runs.
-    """
+    """Keep the customer mart current from the stream of sales, and return it."""
     target = output_folder(spark, out_dir)
     star = StoredStar(spark, source)
-    part = F.pmod(F.xxhash64("customer_id"), F.lit(parts))
-    mart = UpsertedTable(
-        target, CUSTOMER_MART.name, _CUSTOMER_MART_SCHEMA, part, replacing_by(["customer_id"])
-    )
 
     def upsert(changed: DataFrame, batch: int) -> None:
-        customers = StoredStar(changed.sparkSession, source)[CUSTOMER]
-        mart.upsert(with_customer_details(changed, customers), batch)
+        # The stream saves its state only if all changes are read, which a join doesn't promise.
+        with passing_folder(spark) as work:
+            customers = StoredStar(spark, source)[CUSTOMER]
+            rows = marts.with_customer_details(work.replace("changed", changed), customers)
+            CUSTOMER_MART.upsert(target, rows, batch)
 
     sales = watch_table(star.store, star.name_of(FACT), FACT.schema, target, every)
-    spending = customer_spending(sales.where(F.col("customer_id").isNotNull()))
+    spending = marts.customer_spending(sales.where(F.col("customer_id").isNotNull()))
     writer = spending.writeStream.outputMode("update").foreachBatch(upsert)
     run_streams(target, every, large_state=True, customers=writer)
-    return mart.read()
+    return CUSTOMER_MART.read(target)
 
 
 def stream_store_daily_sales(
@@ -76,27 +81,26 @@ def stream_store_daily_sales(
     """Keep daily sales per store current from the landing stream, and return them.
 
     A row that was loaded more than a week after its sale is counted as late, adds no revenue and
-    goes to the side table `late_sales`. The daily table lies in one partition per month.
+    goes to the side table `late_sales`.
     """
     target = output_folder(spark, out_dir)
-    key = ["store_name", "store_location", "sale_date"]
-    sales = typed_sales(watch_landing(source, target, every)).dropna(subset=["store_name", "sale_date"])
+    landed = watch_landing(source, target, every)
+    sales = typed_sales(landed).dropna(subset=["store_name", "sale_date"])
     late = F.datediff(F.col("loaded_at").cast("date"), "sale_date") > GRACE_DAYS
-    days = sales.groupBy(key).agg(
+    days = sales.groupBy(*STORE_DAILY_SALES.key).agg(
         F.count_if(~late).alias("sales"),
         money_sum(F.when(~late, F.col("total_price"))).alias("revenue"),
         F.count_if(late).alias("late_sales"),
     )
-    month = F.year("sale_date") * 100 + F.month("sale_date")
-    table = UpsertedTable(target, STORE_DAILY_SALES, _DAILY_SCHEMA, month, replacing_by(key))
+    upsert = partial(STORE_DAILY_SALES.upsert, target)
     run_streams(
         target,
         every,
         large_state=True,
-        daily=days.writeStream.outputMode("update").foreachBatch(table.upsert),
-        late=sales.where(late).writeStream.format("parquet").option("path", target.path(LATE_SALES)),
+        daily=days.writeStream.outputMode("update").foreachBatch(upsert),
+        late=sales.where(late).writeStream.format("parquet").options(path=target.path(LATE_SALES)),
     )
-    return table.read()
+    return STORE_DAILY_SALES.read(target)
 
 
 def stream_deduped_monthly_sales(
@@ -108,22 +112,54 @@ def stream_deduped_monthly_sales(
     holds a 32-byte fingerprint of each sale, not its text.
     """
     target = output_folder(spark, out_dir)
-    landed = watch_landing(source, target, every).withColumn("content", fingerprint(LANDING_COLUMNS))
-    months = (
-        typed_sales(landed)
+    landed = watch_landing(source, target, every)
+    sales = (
+        typed_sales(landed.withColumn("content", fingerprint(LANDING_COLUMNS)))
         .select("content", "sale_date", "sale_quantity", "total_price")
         .where(F.col("sale_date").isNotNull())
-        .dropDuplicates(["content"])
-        .groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+    )
+
+    def add(new_sales: DataFrame, batch: int) -> None:
+        months = _with_sales_added(MONTHLY_SALES.versions(target, batch), new_sales)
+        MONTHLY_SALES.upsert(target, months, batch)
+
+    writer = first_sightings(sales).writeStream.outputMode("update").foreachBatch(add)
+    run_streams(target, every, large_state=True, months=writer)
+    return MONTHLY_SALES.read(target).drop("priced_sales")
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it; for update mode.
+
+    `dropDuplicates` would send every copy of a row to one task. An aggregate merges copies before
+    the shuffle, and a row is new as long as only one batch's time stamp has been seen with it.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(stream.columns)
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return seen.agg(is_new).where(F.col("_is_new")).drop("_is_new")
+
+
+def _with_sales_added(months: DataFrame, sales: DataFrame) -> DataFrame:
+    lines = sales.select(
+        F.year("sale_date").alias("year"),
+        F.month("sale_date").alias("month"),
+        F.lit(1).alias("sales"),
+        F.col("total_price").alias("total_revenue"),
+        F.col("sale_quantity").alias("total_items_sold"),
+        F.col("total_price").isNotNull().cast("int").alias("priced_sales"),
+    )
+    return (
+        months.select(lines.columns)
+        .unionByName(lines)
+        .groupBy("year", "month")
         .agg(
-            F.count("*").alias("sales"),
-            money_sum("total_price").alias("total_revenue"),
-            exact_mean("total_price").alias("avg_order_size"),
-            F.sum("sale_quantity").alias("total_items_sold"),
+            F.sum("sales").alias("sales"),
+            money_sum("total_revenue").alias("total_revenue"),
+            ratio(F.sum("total_revenue"), F.sum("priced_sales")).alias("avg_order_size"),
+            F.sum("total_items_sold").alias("total_items_sold"),
+            F.sum("priced_sales").alias("priced_sales"),
         )
     )
-    run_streams(target, every, large_state=True, months=rewriting(months, target, MONTHLY_SALES))
-    return target.read_or_empty(MONTHLY_SALES, months.schema)
 
 
 def stream_load_quality(
@@ -131,22 +167,35 @@ def stream_load_quality(
 ) -> DataFrame:
     """Keep the share of rows without a usable date, quantity or price per sliding week of loads.
 
-    A window starts on every calendar day of `loaded_at`, whatever the session's time zone.
+    A window starts on every calendar day of `loaded_at`, whatever the session's time zone. The
+    stream counts each row once, under its day, and every batch sums those few days into windows.
     """
     target = output_folder(spark, out_dir)
-    gaps = {"no_date": "sale_date", "no_quantity": "sale_quantity", "no_price": "product_price"}
-    loaded_on = F.col("loaded_at").cast("date")
-    starts = F.array([F.date_sub(loaded_on, back) for back in range(QUALITY_WINDOW_DAYS)])
-    windows = (
-        typed_sales(watch_landing(source, target, every))
-        .select("loaded_at", *[F.isnull(column).alias(gap) for gap, column in gaps.items()])
-        .withColumn("window_start", F.explode(starts))
+    gaps = [parse_as(F.col(c), TYPED_COLUMNS[c]).isNull().alias(gap) for gap, c in _GAPS.items()]
+    days = (
+        watch_landing(source, target, every, list(_GAPS.values()))
+        .select(F.col("loaded_at").cast("date").alias("day"), *gaps)
+        .groupBy("day", *_GAPS)
+        .count()
+    )
+
+    def rewrite(counts: DataFrame, batch: int) -> None:
+        target.replace(LOAD_QUALITY, _sliding_weeks(counts))
+
+    writer = days.writeStream.outputMode("complete").foreachBatch(rewrite)
+    run_streams(target, every, windows=writer)
+    return target.read_or_empty(LOAD_QUALITY, _sliding_weeks(days).schema)
+
+
+def _sliding_weeks(days: DataFrame) -> DataFrame:
+    starts = F.array([F.date_sub("day", back) for back in range(QUALITY_WINDOW_DAYS)])
+    rows = F.col("count")
+    return (
+        days.withColumn("window_start", F.explode(starts))
         .groupBy("window_start")
         .agg(
-            F.count("*").alias("row_count"),
-            *[F.count_if(gap).alias(gap) for gap in gaps],
-            (F.count_if(F.greatest(*gaps)) / F.count("*")).alias("unusable_share"),
+            F.sum(rows).alias("row_count"),
+            *[F.sum(rows * F.col(gap).cast("int")).alias(gap) for gap in _GAPS],
+            (F.sum(rows * F.greatest(*_GAPS).cast("int")) / F.sum(rows)).alias("unusable_share"),
         )
     )
-    run_streams(target, every, windows=rewriting(windows, target, LOAD_QUALITY))
-    return target.read_or_empty(LOAD_QUALITY, windows.schema)

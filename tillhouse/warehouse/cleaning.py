@@ -2,27 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import line_total, parse_as
-from tillhouse.functions.text import stored_length
-from tillhouse.schema import TEXT_WIDTHS, TYPED_COLUMNS
-
-
-def text_of(name: str) -> str:
-    """The column in which `typed_beside_text` keeps the landed text of a typed column."""
-    return f"{name}_text"
-
-
-def typed_beside_text(landed: DataFrame) -> DataFrame:
-    """Like `typed_sales`, but keeping each typed column's landed text as well."""
-    kept = {text_of(name): F.col(name) for name in TYPED_COLUMNS}
-    typed = {name: parse_as(F.col(name), kind) for name, kind in TYPED_COLUMNS.items()}
-    total = line_total(
-        F.col("sale_quantity"), F.col("product_price"), F.col(text_of("product_price"))
-    )
-    return landed.withColumns(kept | typed).withColumn("total_price", total)
+from tillhouse.functions.text import wider_than
+from tillhouse.schema import LANDING_COLUMNS, TEXT_WIDTHS, TYPED_COLUMNS
 
 
 def typed_sales(landed: DataFrame) -> DataFrame:
@@ -30,32 +15,50 @@ def typed_sales(landed: DataFrame) -> DataFrame:
 
     Unreadable text becomes null. The till's own total is not trusted and stays as text.
     """
-    return typed_beside_text(landed).drop(*map(text_of, TYPED_COLUMNS))
+    total = line_total(F.col("sale_quantity"), F.col("product_price"), F.col("_price_text"))
+    return (
+        landed.withColumns({"_price_text": F.col("product_price")} | _typed_values())
+        .withColumn("total_price", total)
+        .drop("_price_text")
+    )
 
 
 def split_by_faults(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed rows without a fault, and the others as landed with `faults` and `bad_columns`.
+    """The typed rows without a fault, and the others as landed with `faults` and `bad_columns`."""
+    faults = _faults()
+    bad_columns = F.concat_ws(",", *[F.when(faults[name], name) for name in sorted(faults)])
+    quarantined = (
+        landed.withColumn("bad_columns", bad_columns)
+        .where(F.col("bad_columns") != "")
+        .withColumn("faults", F.size(F.split("bad_columns", ",")))
+    )
+    return typed_sales(landed.where(bad_columns == "")), quarantined
 
-    A value is at fault if it cannot be read as its type or is wider than its column; a line's
-    total is at fault if it overflows. A null is never at fault.
-    """
-    faults = {
-        name: F.col(text_of(name)).isNotNull() & F.col(name).isNull() for name in TYPED_COLUMNS
-    }
-    faults |= {name: stored_length(name) > width for name, width in TEXT_WIDTHS.items()}
-    faults["total_price"] = (
-        F.col("sale_quantity").isNotNull()
-        & F.col("product_price").isNotNull()
-        & F.col("total_price").isNull()
+
+def without_copies(landed: DataFrame) -> DataFrame:
+    """Each distinct record with the stamps of its earliest load and its number of `copies`."""
+    # Grouping by a hash first lets the sort tell rows apart without comparing 50 texts.
+    return (
+        landed.groupBy(F.xxhash64(*LANDING_COLUMNS), *LANDING_COLUMNS)
+        .agg(F.min(F.struct("loaded_at", "load_id")).alias("first"), F.count("*").alias("copies"))
+        .select(*LANDING_COLUMNS, "first.load_id", "first.loaded_at", "copies")
     )
-    reasons = F.concat_ws(",", *[F.when(faults[name], name) for name in sorted(faults)])
-    # A filter cannot be pushed below a generator, so the faults are worked out once per row.
-    judged = typed_beside_text(landed).withColumn("bad_columns", F.explode(F.array(reasons)))
-
-    accepted = judged.where(F.col("bad_columns") == "").select(*landed.columns, "total_price")
-    quarantined = judged.where(F.col("bad_columns") != "").select(
-        *[F.col(text_of(n) if n in TYPED_COLUMNS else n).alias(n) for n in landed.columns],
-        F.size(F.split("bad_columns", ",")).alias("faults"),
-        "bad_columns",
+
+
+def _typed_values() -> dict[str, Column]:
+    return {name: parse_as(F.col(name), kind) for name, kind in TYPED_COLUMNS.items()}
+
+
+def _faults() -> dict[str, Column]:
+    """Per column, whether a landed value is unreadable or too wide, or the total overflows.
+
+    A null is never at fault.
+    """
+    values = _typed_values()
+    quantity, price = values["sale_quantity"], values["product_price"]
+    no_total = line_total(quantity, price, F.col("product_price")).isNull()
+    return (
+        {name: F.col(name).isNotNull() & value.isNull() for name, value in values.items()}
+        | {name: wider_than(name, width) for name, width in TEXT_WIDTHS.items()}
+        | {"total_price": no_total & quantity.isNotNull() & price.isNotNull()}
     )
-    return accepted, quarantined

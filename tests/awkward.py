@@ -22,9 +22,12 @@ RARE_TEXTS = [
 ]
 DATES = [
     None, "", "1/2/2024", "01/02/2024", "1/3/2024", "12/24/2023", "12/25/2023", "2/29/2024",
-    "2/29/2023", "1/1/2099", "1/1/1970", "3/1/1500", "5/3/24", " 1/2/2024", "1/2/2024\n", "1/1/0000",
+    "2/29/2023", "1/1/2099", "1/1/1970", "3/1/1500", "5/3/24", " 1/2/2024", "1/2/2024\n",
+    "1/1/0000",
+]
+INTEGERS = [
+    None, "", "1", "1", "3", "003", "+3", "-2", "0", " 7\t", "3.7", "2147483647", "2147483648",
 ]
-INTEGERS = [None, "", "1", "1", "3", "003", "+3", "-2", "0", " 7\t", "3.7", "2147483647", "2147483648"]
 DECIMALS = [
     None, "", "2.5", "2.5", "2.504", "2.495", "+2.50", "250e-2", ".5", "5.", "-0.005", "9.995",
     "99999999.99", "99999999.995", "NaN", "12,50",
@@ -81,10 +84,8 @@ def _deliveries(rows: list[dict]) -> list[dict]:
         "",
         "",
     ]
-    return [
-        {"file_id": file_id, "file_name": "till (1).csv", "arrived_at": datetime(2025, 1, 1), "csv_text": text}
-        for file_id, text in zip(reversed(IDS), texts)
-    ]
+    label = {"file_name": "till (1).csv", "arrived_at": datetime(2025, 1, 1)}
+    return [label | {"file_id": key, "csv_text": text} for key, text in zip(reversed(IDS), texts)]
 
 
 def _star(random: Random) -> dict[str, list[dict]]:
@@ -100,13 +101,14 @@ def _star(random: Random) -> dict[str, list[dict]]:
         keys = [*IDS, *range(1000, 1900)] if table is FACT else IDS
         rows = [{name: value(kind) for name, kind in table.types.items()} for _ in keys]
         rows[1] = dict.fromkeys(table.types)
-        for position in range(2, len(rows), 3):
-            rows[position] = {name: tidy.get(kind, AMOUNTS[1]) for name, kind in table.types.items()}
+        for place in range(2, len(rows), 3):
+            rows[place] = {name: tidy.get(kind, AMOUNTS[1]) for name, kind in table.types.items()}
         star[table.stored_name] = [row | {table.key: key} for row, key in zip(rows, keys)]
     star[DATE.stored_name] = [{"date": d, "month": d.month, "year": d.year} for d in DAYS[:-1]]
 
     sales = star[FACT.stored_name]
     sales[0]["total_price"], sales[3]["total_price"] = Decimal("99999999.99"), Decimal("-5000")
     for sale in sales[4:300:3]:
-        sale |= {"customer_id": random.choice(IDS[:3]), "store_id": 1, "sale_date": random.choice(DAYS[:4])}
+        customer, day = random.choice(IDS[:3]), random.choice(DAYS[:4])
+        sale |= {"customer_id": customer, "store_id": 1, "sale_date": day}
     return star

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.support import TABLE_SCHEMAS, settings, write_tables
+from tillhouse.session import STARTUP_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -17,12 +18,10 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

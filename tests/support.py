@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -64,7 +64,9 @@ def landed(load: int = 1, **values) -> dict:
     return {"load_id": load, "loaded_at": datetime(2023, 12, 31, 2) + timedelta(days=load)} | values
 
 
-def csv_text(records: Iterable[Iterable[str | None]], end: str = "\n", quote_all: bool = False) -> str:
+def csv_text(
+    records: Iterable[Iterable[str | None]], end: str = "\n", quote_all: bool = False
+) -> str:
     """A delivery: the usual header and the records, each followed by `end`."""
 
     def field(value: str | None) -> str:
@@ -85,7 +87,8 @@ def duck(folder: str, query: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         files = path / "**" / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', hive_partitioning = false)")
+        scan = f"read_parquet('{files}', hive_partitioning = false)"
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM {scan}")
     return connection.execute(query)
 
 
@@ -101,14 +104,16 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as bags, exactly but for the last digits of floats."""
 
-    def in_order(rows):
-        return sorted(bag(rows).elements(), key=lambda r: repr([v for v in r if not isinstance(v, float)]))
+    def exact_part(row: tuple) -> str:
+        return repr([value for value in row if not isinstance(value, float)])
 
-    got, wanted = in_order(actual), in_order(expected)
+    def close_to(value):
+        return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
+
+    got, wanted = (sorted(bag(rows).elements(), key=exact_part) for rows in (actual, expected))
     assert len(got) == len(wanted)
     for row, other in zip(got, wanted):
-        close = (pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in other)
-        assert row == other or row == tuple(close)
+        assert row == other or row == tuple(map(close_to, other))
 
 
 def assert_as_defined(result: DataFrame, folder: str, name: str) -> None:
@@ -143,6 +148,17 @@ def settings(spark, values: Mapping[str, str]):
             spark.conf.set(key, value)
 
 
+def losing_files_of(table: str) -> Callable[[Folder], None]:
+    """What an overwrite leaves that has cleared a table and not yet written it."""
+
+    def wreck(folder: Folder) -> None:
+        for path in Path(folder.path(table)).rglob("*"):
+            if path.is_file():
+                path.unlink()
+
+    return wreck
+
+
 @contextmanager
 def stopping_at(method: str, table: str, skip: int = 0, wreck=lambda folder: None):
     """Expect the block to be stopped when `Folder.<method>` is about to write `table`.

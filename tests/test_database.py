@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from contextlib import closing
+from dataclasses import replace
 
 import pytest
 
 from tests.support import assert_as_defined, bag
 from tillhouse.errors import IntegrityError
 from tillhouse.plans.database import load_star_into_database, publish_marts_to_database
-from tillhouse.schema import FACT, STAR_TABLES
+from tillhouse.plans.star import build_star_schema
+from tillhouse.schema import FACT, LANDING_COLUMNS, LANDING_TABLE, STAR_TABLES
 from tillhouse.sources.database import Database, trial_database
-from tillhouse.sources.tables import StoredStar
+from tillhouse.sources.tables import StoredStar, read_landing
 from tillhouse.warehouse.marts import SALES_MARTS
 
 
@@ -41,7 +43,7 @@ def test_loading_keeps_table_definitions_and_every_value(spark, awkward_tables,
     for table in STAR_TABLES:
         assert bag(arrived[table]) == bag(given[table])
     assert {row.note for row in database.read("wh_category").collect()} == {7}
-    assert arrived[FACT].rdd.getNumPartitions() == database.connections
+    assert database.read(FACT.stored_name).rdd.getNumPartitions() == database.connections
 
 
 def test_marts_replace_tables_of_any_shape(spark, awkward_tables, database):
@@ -51,6 +53,20 @@ def test_marts_replace_tables_of_any_shape(spark, awkward_tables, database):
         assert_as_defined(database.read(mart.name), awkward_tables, mart.name)
 
 
+def test_a_warehouse_can_live_wholly_in_databases(spark, awkward_tables, database, out):
+    records = read_landing(spark, awkward_tables).select(*LANDING_COLUMNS)
+    database.recreate("till_export", records)
+    warehouse = replace(database, tables={LANDING_TABLE: "till_export"})
+
+    summary = build_star_schema(spark, warehouse, out, compact_ids=True)
+    assert_as_defined(summary, awkward_tables, "built_star_summary")
+    load_star_into_database(spark, out, warehouse)
+    with trial_database(spark) as reports:
+        publish_marts_to_database(spark, warehouse, reports)
+        for mart in SALES_MARTS:
+            assert bag(reports.read(mart.name)) == bag(mart.build(StoredStar(spark, out)))
+
+
 def repeat_inserts(monkeypatch, times: int) -> None:
     """Make the first loads insert twice, as a task does that is retried after it has committed."""
     write, left = Database._write, [times]

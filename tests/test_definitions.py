@@ -33,11 +33,15 @@ CASES = [
     ("mart_quality", "mart_quality", []),
     ("mart_seller", "mart_seller", []),
     ("mart_brand_category", "mart_brand_category", []),
+    ("mart_visit", "mart_visit", []),
+    ("mart_returns", "mart_returns", []),
     ("flatten_star", "flat_sales", []),
+    ("rebuild_warehouse_from_files", "rebuilt_mart_totals", []),
     ("load_star_into_database", "star_column_profile", []),
     ("publish_marts_to_database", "sales_mart_totals", []),
     ("merge_raw_into_warehouse", "merged_sales", ["sale_id"]),
     ("refresh_mart_date", "refreshed_months", []),
+    ("repair_star", "needed_repairs", []),
     ("upsert_dim_product", "upserted_products", ["product_id"]),
     ("customer_address_history", "address_history", []),
     ("renumber_sale_ids", "serial_sale_ids", []),
@@ -51,6 +55,8 @@ CASES = [
     ("check_attribute_conflicts", "attribute_conflicts", []),
     ("check_spelling_variants", "spelling_variants", []),
     ("check_csv_files", "file_inspection", []),
+    ("check_load_volumes", "load_volumes", []),
+    ("check_double_bookings", "double_bookings", []),
     ("mart_reconciliation", "mart_reconciliation", []),
     ("sales_outside_shelf_life", "sales_outside_shelf_life", []),
     ("unusual_sales", "unusual_sales", []),
@@ -74,6 +80,7 @@ CASES = [
     ("resolve_customer_identities", "customer_identities", []),
     ("basket_pairs", "basket_pairs", []),
     ("frequent_product_sets", "frequent_product_sets", []),
+    ("match_returns", "matched_returns", []),
     ("stream_csv_landing", "landed_per_file", []),
     ("stream_star_load", "streamed_star_summary", []),
     ("stream_upsert_sellers", "newest_sellers", ["seller_id"]),

@@ -19,7 +19,8 @@ def tables(request) -> str:
 
 def test_the_profile_is_exact_but_for_distinct_counts(spark, tables):
     measures = ", ".join(
-        f"[count(*) - count({c}), count(*) FILTER ({c} = ''), max(length({c})), count(DISTINCT {c})]"
+        f"[count(*) - count({c}), count(*) FILTER ({c} = ''),"
+        f" max(length({c})), count(DISTINCT {c})]"
         for c in LANDING_COLUMNS
     )
     exact = dict(zip(LANDING_COLUMNS, duck(tables, f"SELECT {measures} FROM raw_sales").fetchone()))
@@ -41,7 +42,9 @@ def test_distinct_buyers_are_within_five_percent(spark, tables):
     """
     exact = {row[:2]: row[2:] for row in duck(tables, query).fetchall()}
     found = {row[:2]: row[2:] for row in estimates.approx_distinct_buyers(spark, tables).collect()}
-    assert found == {key: (n, pytest.approx(buyers, rel=0.05)) for key, (n, buyers) in exact.items()}
+    assert found == {
+        key: (sales, pytest.approx(buyers, rel=0.05)) for key, (sales, buyers) in exact.items()
+    }
 
 
 def test_percentiles_are_real_checks_near_their_position(spark, tables):
@@ -65,7 +68,8 @@ def test_percentiles_are_real_checks_near_their_position(spark, tables):
 
 def test_hot_keys_miss_no_large_share_and_name_no_small_one(spark, tables):
     counts = " UNION ALL ".join(
-        f"SELECT '{table.key}', {table.key}, count(*) FROM wh_fact GROUP BY 2" for table in FACT.parents
+        f"SELECT '{table.key}', {table.key}, count(*) FROM wh_fact GROUP BY 2"
+        for table in FACT.parents
     )
     exact = {row[:2]: row[2] for row in duck(tables, counts).fetchall()}
     sales = sum(exact.values()) / len(FACT.parents)

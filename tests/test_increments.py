@@ -14,6 +14,7 @@ from tests.support import (
     bag,
     data_files,
     landed,
+    losing_files_of,
     stopping_at,
     write_tables,
 )
@@ -123,6 +124,19 @@ def test_an_upsert_touches_only_reputation_and_is_idle_the_second_time(spark, tm
     assert bag(StoredStar(spark, tmp_path / "again")[PRODUCT]) == bag(products)
 
 
+def test_upserts_build_on_each_other_even_after_a_stop(spark, tmp_path, out):
+    source = write_tables(tmp_path / "stored", **STORED | {"raw_sales": [sale(1, "Rope")]})
+    later = write_tables(tmp_path / "later", raw_sales=[sale(2, "Bone")])
+    first = bag(upsert_dim_product(spark, source, out).select("product_id", "product_name"))
+    with stopping_at("replace", PRODUCT.name, skip=1, wreck=losing_files_of(PRODUCT.name)):
+        upsert_dim_product(spark, source, out, landing=later)
+
+    second = upsert_dim_product(spark, source, out, landing=later)
+    assert first < bag(second.select("product_id", "product_name"))
+    assert bag(second.where("outcome = 'inserted'").select("product_name")) == {("Bone",): 1}
+    assert_is_key(second, "product_id")
+
+
 def test_an_export_replaces_all_months_of_the_one_before(spark, awkward_tables, tmp_path, out):
     flatten_star(spark, awkward_tables, out)
     assert flatten_star(spark, write_tables(tmp_path / "stored", **STORED), out).count() == 2

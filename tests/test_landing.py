@@ -120,7 +120,8 @@ def test_quarantine_keeps_the_text_and_types_the_rest(spark, awkward_tables, out
     assert TYPED_COLUMNS.items() <= dict(accepted.dtypes).items()
     assert bag(quarantined) <= bag(rows)
     untyped = [name for name in rows.columns if name not in TYPED_COLUMNS]
-    assert bag(accepted.select(untyped)) + bag(quarantined.select(untyped)) == bag(rows.select(untyped))
+    both = bag(accepted.select(untyped)) + bag(quarantined.select(untyped))
+    assert both == bag(rows.select(untyped))
 
 
 def test_a_table_without_copies_is_a_landing_table_with_none_left(spark, awkward_tables, out):

@@ -161,15 +161,26 @@ def test_held_out_categories_are_recovered(spark, tables):
     taught = {row.known_category_id for row in known if not row.held_out}
     assert len(rows) == duck(tables, "SELECT count(*) FROM wh_product").fetchone()[0]
     assert {row.predicted_category_id for row in rows} <= taught
-    assert np.mean([r.predicted_category_id == r.known_category_id for r in known if r.held_out]) >= 0.9
+    right = [row.predicted_category_id == row.known_category_id for row in known if row.held_out]
+    assert np.mean(right) >= 0.9
 
 
 @pytest.mark.parametrize(
     "model, table, change, outcome",
     [
-        (forecast_category_demand, "wh_fact", "if({last} < 28, 9, 1) * quantity AS quantity", "actual_units"),
+        (
+            forecast_category_demand,
+            "wh_fact",
+            "if({last} < 28, 9, 1) * quantity AS quantity",
+            "actual_units",
+        ),
         (recommend_products, "wh_fact", "if({last} < 180, 1, product_id) AS product_id", ""),
-        (predict_repeat_purchase, "wh_fact", "if({last} < 90, 5, customer_id) AS customer_id", "bought_again"),
+        (
+            predict_repeat_purchase,
+            "wh_fact",
+            "if({last} < 90, 5, customer_id) AS customer_id",
+            "bought_again",
+        ),
         (
             predict_missing_category,
             "wh_product",
@@ -182,7 +193,8 @@ def test_held_out_categories_are_recovered(spark, tables):
 def test_held_out_rows_change_no_prediction(spark, sample, tmp_path, model, table, change, outcome):
     change = change.format(last="max(sale_date) OVER () - sale_date")
     other = altered(sample, tmp_path, **{table: f"SELECT * REPLACE ({change}) FROM {table}"})
-    assert_same_rows(model(spark, other).drop(outcome), model(spark, sample).drop(outcome).collect())
+    expected = model(spark, sample).drop(outcome).collect()
+    assert_same_rows(model(spark, other).drop(outcome), expected)
 
 
 def test_sales_factors_equal_a_least_squares_fit(spark, tables):
@@ -207,7 +219,7 @@ def test_sales_factors_are_null_where_no_single_fit_exists(spark, tmp_path):
     spread = [(1, 5, 2), (2, 3, 9), (3, 2**31 - 1, 4), (4, 1, 1), (5, 7, 7)]
     groups = {
         "Too few": [(*values, 3) for values in spread[:3]],
-        "Collinear": [(rating, reviews, rating * Decimal("0.3"), rating) for rating, reviews, _ in spread],
+        "Collinear": [(stars, count, stars * Decimal("0.3"), stars) for stars, count, _ in spread],
         "Constant": [(*values, 6) for values in spread],
     }
     rows = list(enumerate((name, *values) for name in groups for values in groups[name]))
@@ -249,4 +261,5 @@ def test_a_single_customer_and_product_are_enough(spark, tmp_path):
     assert forecast_category_demand(spark, source).where("forecast_units >= 0").count() == 28
     assert recommend_products(spark, source).isEmpty()
     assert 0 < predict_repeat_purchase(spark, source).first().probability < 1
-    assert [r.predicted_category_id for r in predict_missing_category(spark, source).collect()] == [4, 4]
+    products = predict_missing_category(spark, source).collect()
+    assert [row.predicted_category_id for row in products] == [4, 4]

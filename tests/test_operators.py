@@ -1,4 +1,4 @@
-"""The distributed operators against brute force, and how they spread a key with most of the rows."""
+"""The distributed operators against brute force, and how they spread a key with most rows."""
 
 from __future__ import annotations
 
@@ -106,7 +106,8 @@ def test_top_rows_are_cut_before_the_shuffle(skewed, capsys):
 
 def test_positions_and_running_sums_carry_across_blocks(spark, many_tasks):
     random = Random(1)
-    rows = [(i, Decimal(random.choice([0, 0, random.randint(-999, 9999)])) / 100) for i in range(2000)]
+    cents = [random.choice([0, 0, random.randint(-999, 9999)]) for _ in range(2000)]
+    rows = [(number, Decimal(amount) / 100) for number, amount in enumerate(cents)]
     frame = spark.createDataFrame(rows, "id bigint, amount decimal(20,2)")
     order = [F.desc("amount"), "id"]
     rows.sort(key=lambda row: (-row[1], row[0]))
@@ -121,8 +122,12 @@ def test_positions_and_running_sums_carry_across_blocks(spark, many_tasks):
 
 def test_quantiles_are_exact_in_groups_of_every_size(spark, many_tasks):
     random = Random(2)
+
+    def amount() -> Decimal:
+        return Decimal(random.choice([5, random.randint(-(10**6), 10**6)])) / 100
+
     groups = {
-        group: sorted(Decimal(random.choice([5, random.randint(-(10**6), 10**6)])) / 100 for _ in range(size))
+        group: sorted(amount() for _ in range(size))
         for group, size in {None: 501, 1: 1, 2: 2, 3: 4, 4: 5, 5: 3000}.items()
     }
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
@@ -140,7 +145,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     pairs = list(zip(couples[::2], couples[1::2]))
     edges = [*pairwise(chain), *[(star[0], n) for n in star], *pairwise(ring * 2), *pairs, *pairs]
     found = defaultdict(set)
-    for node, label in component_labels(spark.createDataFrame(edges, "a bigint, b bigint")).collect():
+    graph = spark.createDataFrame(edges, "a bigint, b bigint")
+    for node, label in component_labels(graph).collect():
         found[label].add(node)
     assert set(map(frozenset, found.values())) == set(map(frozenset, [chain, star, ring, *pairs]))
 
@@ -153,7 +159,8 @@ def holdings_of(spark, baskets):
 @pytest.mark.parametrize("min_baskets, narrow", [(3, 64), (3, 4), (2, 1), (1, 5)])
 def test_frequent_sets_equal_brute_force_whatever_counts_as_wide(spark, min_baskets, narrow):
     random = Random(4)
-    baskets = [sorted(random.sample(range(-3, 17), random.choice([1, 2, 3, 6, 11]))) for _ in range(40)]
+    sizes = [1, 2, 3, 6, 11]
+    baskets = [sorted(random.sample(range(-3, 17), random.choice(sizes))) for _ in range(40)]
     found = itemsets.frequent_sets(holdings_of(spark, baskets), min_baskets, 4, narrow)
     for size in range(1, 5):
         counts = Counter(subset for items in baskets for subset in combinations(items, size))
@@ -172,5 +179,6 @@ def test_two_giant_baskets_are_counted_but_never_paired_up(spark, monkeypatch):
 
     monkeypatch.setattr(itemsets, "materialize", counting)
     pairs = itemsets.frequent_sets(holdings_of(spark, baskets), 3, 2)[2]
-    assert bag((tuple(items), n) for items, n in pairs.collect()) == bag((b, 3) for b in baskets[2:])
+    found = bag((tuple(items), count) for items, count in pairs.collect())
+    assert found == bag((basket, 3) for basket in baskets[2:])
     assert max(table.count() for table in written) <= sum(map(len, baskets))

@@ -58,7 +58,8 @@ def scrambled(alphabet: str, count: int, longest: int) -> list[str]:
 NUMBERS = [
     *awkward.INTEGERS,
     *awkward.DECIMALS,
-    *"-2147483648 -2147483649 1e1 1E+2 1e 0e99 -.0e999999 1e-99999999999 1e99999999999 1e-400".split(),
+    *"-2147483648 -2147483649 1e1 1E+2 1e 0e99 -.0e999999".split(),
+    *"1e-99999999999 1e99999999999 1e-400".split(),
     *"Infinity 0x10 1d 1f 1L 1_000 . - 1.e2 12.495 0.0049 1.005 2.675 0.3333333333333333".split(),
     "12.494999999999999999999999",
     "0.001666666666666666666666667",
@@ -80,7 +81,8 @@ def any_ansi_mode(spark, request):
 
 def test_dates_are_real_days_written_month_day_year(spark, any_ansi_mode):
     days = [f"{m}/{d}/{y}" for m in range(14) for d in range(33) for y in (1582, 1900, 2000, 2011)]
-    texts = [*awkward.DATES, *days, "1/1/0001", "12/31/9999", "1/1/+2024", "1/1/20245", "001/1/2024"]
+    edges = ["1/1/0001", "12/31/9999", "1/1/+2024", "1/1/20245", "001/1/2024"]
+    texts = [*awkward.DATES, *days, *edges]
     frame = spark.createDataFrame(zip(texts), "text string")
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
         read = dict(frame.select("text", parse_date(F.col("text"))).collect())
@@ -102,4 +104,5 @@ def test_a_line_total_is_rounded_once_from_the_price_as_written(spark, any_ansi_
     quantity, price = F.col("quantity"), F.col("price")
     total = line_total(parse_int(quantity), parse_decimal(price), price)
     read = spark.createDataFrame(lines, "quantity string, price string").select("*", total)
-    assert {row[:2]: row[2] for row in read.collect()} == {line: read_total(*line) for line in lines}
+    expected = {line: read_total(*line) for line in lines}
+    assert {row[:2]: row[2] for row in read.collect()} == expected

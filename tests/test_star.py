@@ -51,7 +51,7 @@ def built(spark, awkward_tables, tmp_path_factory):
         (jobs.build_dim_product, PRODUCT, "product_versions"),
     ],
 )
-def test_each_key_keeps_exactly_one_of_its_landed_versions(spark, request, tables, job, table, versions):
+def test_each_key_keeps_one_of_its_landed_versions(spark, request, tables, job, table, versions):
     folder = request.getfixturevalue(tables)
     dimension = job(spark, folder)
     rows = dimension.drop(*IDS)
@@ -70,13 +70,15 @@ def test_tables_are_written_with_their_declared_columns(built):
 
 def test_the_same_rows_in_another_order_give_the_same_star(spark, awkward_tables, built, out):
     shuffled = read_landing(spark, awkward_tables).repartition(5).sortWithinPartitions(F.rand(1))
-    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+    other_plans = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, other_plans):
         again = jobs.write_star(shuffled, Folder(spark, out))
     assert contents(again) == contents(built)
 
 
-def test_a_restart_replaces_older_and_half_built_tables(spark, awkward_tables, built, tmp_path, out):
-    older = write_tables(tmp_path / "older", raw_sales=[landed(product_name="Old", store_name="Old")])
+def test_a_restart_replaces_old_and_half_built_tables(spark, awkward_tables, built, tmp_path, out):
+    old_sale = landed(product_name="Old", store_name="Old")
+    older = write_tables(tmp_path / "older", raw_sales=[old_sale])
     jobs.write_star(read_landing(spark, older), Folder(spark, out))
     with stopping_at("replace", PRODUCT.name):
         jobs.build_star_schema(spark, awkward_tables, out)
@@ -115,10 +117,11 @@ def test_validation_names_the_table_that_breaks_a_key(built, table, damage, find
 
 
 @pytest.mark.parametrize("exact, revenue", [(False, "50.00"), (True, "25.00")])
-def test_a_buyer_with_two_pets_counts_twice_unless_matched_exactly(spark, tmp_path, out, exact, revenue):
-    sale = {"customer_email": "a", "store_name": "Paws", "product_price": "12.5", "sale_quantity": "1"}
-    rows = [landed(**sale, customer_pet_name=pet) for pet in ("Rex", "Tom")]
-    jobs.build_star_schema(spark, write_tables(tmp_path, raw_sales=rows), out, exact_customers=exact)
+def test_two_pets_count_a_buyer_twice_unless_matched_exactly(spark, tmp_path, out, exact, revenue):
+    sale = landed(customer_email="a", store_name="Paws", product_price="12.5", sale_quantity="1")
+    rows = [sale | {"customer_pet_name": pet} for pet in ("Rex", "Tom")]
+    source = write_tables(tmp_path, raw_sales=rows)
+    jobs.build_star_schema(spark, source, out, exact_customers=exact)
     stores = build_sales_marts(spark, out, out).where("mart = 'mart_store'")
     assert [row.revenue for row in stores.collect()] == [Decimal(revenue)]
     assert Folder(spark, out).read("mart_store").first().store_city == "Unknown"

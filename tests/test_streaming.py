@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from random import Random
+from time import sleep
 
 import pytest
 
@@ -16,15 +18,18 @@ from tests.support import (
     data_files,
     defined_rows,
     landed,
+    losing_files_of,
     stopping_at,
     write_file,
     write_tables,
 )
 from tillhouse.operators.numbering import IdSpace
+from tillhouse.operators.stacking import small_table
 from tillhouse.schema import FACT, SELLER, STAR_TABLES
 from tillhouse.sources.folders import Folder, empty_table
 from tillhouse.sources.tables import StoredStar
 from tillhouse.streaming import loading, totals
+from tillhouse.streaming.sinks import UpsertedTable
 from tillhouse.warehouse.facts import described_sales
 
 TABLES = awkward.tables()
@@ -38,64 +43,117 @@ def arrive(source: Path, table: str, *pieces: int) -> str:
     return write_tables(source, wh_customer=TABLES["wh_customer"])
 
 
-def losing_files_of(table: str):
-    def wreck(folder: Folder) -> None:
-        for path in data_files(folder.path(table)):
-            path.unlink()
-
-    return wreck
+def forget_last_commit(out: str) -> None:
+    """Leave each stream as if it had stopped after writing a batch but before noting that."""
+    for commits in Path(out).glob("_checkpoints/*/commits"):
+        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize(
-    "job, table, definition",
+    "job, write, table, definition",
     [
-        (totals.stream_deduped_monthly_sales, totals.MONTHLY_SALES, "deduped_monthly_sales"),
-        (totals.stream_load_quality, totals.LOAD_QUALITY, "weekly_load_quality"),
+        (
+            totals.stream_deduped_monthly_sales,
+            "replace_batches",
+            totals.MONTHLY_SALES.name,
+            "deduped_monthly_sales",
+        ),
+        (totals.stream_load_quality, "replace", totals.LOAD_QUALITY, "weekly_load_quality"),
     ],
 )
-def test_totals_resume_from_their_state(spark, tmp_path, out, job, table, definition):
+def test_totals_resume_from_their_state(spark, tmp_path, out, job, write, table, definition):
     source = arrive(tmp_path / "in", "raw_sales", 0, 1, 2)
-    with stopping_at("replace", table, skip=1, wreck=losing_files_of(table)):
+    with stopping_at(write, table, skip=1, wreck=losing_files_of(table)):
         job(spark, source, out)
     arrive(tmp_path / "in", "raw_sales", 3)
     assert_as_defined(job(spark, source, out), source, definition)
 
 
-def test_the_customer_mart_survives_losing_the_partition_being_replaced(spark, tmp_path, out):
+def test_monthly_sales_ignore_a_batch_or_a_file_that_comes_again(spark, tmp_path, out):
+    source = arrive(tmp_path / "in", "raw_sales", 0, 1)
+    months = bag(totals.stream_deduped_monthly_sales(spark, source, out))
+    forget_last_commit(out)
+    table = tmp_path / "in" / "raw_sales.parquet"
+    (table / "again.parquet").write_bytes((table / "0.parquet").read_bytes())
+    assert bag(totals.stream_deduped_monthly_sales(spark, source, out)) == months
+
+
+def test_the_customer_mart_stays_whole_through_a_stop_and_a_repeated_batch(spark, tmp_path, out):
     source = arrive(tmp_path / "in", "wh_fact", 0, 1, 2, 3)
-    totals.stream_mart_customer(spark, source, out, parts=1)
+    before = bag(totals.stream_mart_customer(spark, source, out))
     one_more = [{"sale_id": 99_999, "customer_id": 5}]
     write_file(tmp_path / "in" / "wh_fact.parquet" / "more.parquet", "wh_fact", one_more)
-    with stopping_at("replace_partitions", "mart_customer", wreck=losing_files_of("mart_customer")):
-        totals.stream_mart_customer(spark, source, out, parts=1)
-    mart = totals.stream_mart_customer(spark, source, out, parts=1)
-    assert_as_defined(mart, source, "mart_customer")
+    with stopping_at("write_batch", totals.CUSTOMER_MART.name):
+        totals.stream_mart_customer(spark, source, out)
+    assert bag(totals.CUSTOMER_MART.read(Folder(spark, out))) == before
+
+    totals.stream_mart_customer(spark, source, out)
+    forget_last_commit(out)
+    assert_as_defined(totals.stream_mart_customer(spark, source, out), source, "mart_customer")
 
 
 def test_daily_sales_resume_and_set_each_late_row_aside_once(spark, tmp_path, out):
     source = arrive(tmp_path / "in", "raw_sales", 0, 1, 2, 3)
-    with stopping_at("replace_partitions", totals.STORE_DAILY_SALES, skip=1):
+    daily = totals.STORE_DAILY_SALES.name
+    with stopping_at("write_batch", daily, skip=1):
         totals.stream_store_daily_sales(spark, source, out)
     totals.stream_store_daily_sales(spark, source, out)
 
-    daily = Folder(spark, out).path(totals.STORE_DAILY_SALES)
-    before = data_files(daily)
+    before = data_files(out)
     edge = [landed(load, store_name="Edge", sale_date="3/1/2024") for load in (68, 69)]
     write_file(tmp_path / "in" / "raw_sales.parquet" / "edge.parquet", "raw_sales", edge)
     days = totals.stream_store_daily_sales(spark, source, out)
 
     assert_as_defined(days, source, "store_daily_sales")
     assert days.where("store_name = 'Edge'").select("sales", "late_sales").first() == (1, 1)
-    assert {path.parent.name for path in before ^ data_files(daily)} == {"part=202403"}
+    changed = [str(path) for path in before ^ data_files(out) if f"{daily}.parquet" in path.parts]
+    assert bag(spark.read.parquet(*changed).select("store_name")) == {("Edge",): 1}
     late = sum(row[-1] for row in defined_rows(source, "store_daily_sales"))
     assert Folder(spark, out).read(totals.LATE_SALES).count() == late
 
 
+def test_an_upserted_table_survives_losing_the_files_being_compacted(spark, out):
+    table, folder = UpsertedTable("stock", "item int, units int", ["item"], 2), Folder(spark, out)
+    expected = {}
+    for batch in range(6):
+        rows = {None: batch, batch % 4: batch}
+        changes = small_table(spark, rows.items(), table.schema)
+        if batch == 4:
+            with stopping_at("replace_batches", table.name, wreck=losing_files_of(table.name)):
+                table.upsert(folder, changes, batch)
+            assert dict(table.read(folder).collect()) == expected
+        table.upsert(folder, changes, batch)
+        table.upsert(folder, changes, batch)
+        expected |= rows
+        assert bag(table.read(folder)) == bag(expected.items())
+    assert table.versions(folder, 6).count() == len(expected) + len(rows)
+
+
+def test_a_running_stream_takes_up_files_that_arrive_later(spark, tmp_path, out):
+    source = arrive(tmp_path / "in", "raw_sales", 0)
+    later = Path(arrive(tmp_path / "later", "raw_sales", 1), "raw_sales.parquet", "1.parquet")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(totals.stream_load_quality, spark, source, out, every="1 second")
+        while not spark.streams.active and not job.done():
+            sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            later.rename(Path(source, "raw_sales.parquet", later.name))
+            while stream.isActive and not Path(out, "_checkpoints/windows/commits/1").exists():
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert_as_defined(job.result(), source, "weekly_load_quality")
+
+
 def test_sellers_keep_their_ids_across_restarts(spark, tmp_path, out):
     source = arrive(tmp_path / "in", "raw_sales", 0)
     first_ids = bag(loading.stream_upsert_sellers(spark, source, out).select("seller_id", "email"))
     arrive(tmp_path / "in", "raw_sales", 1, 2, 3)
-    with stopping_at("replace_partitions", SELLER.name, skip=1):
+    with stopping_at("write_batch", SELLER.name, skip=1):
         loading.stream_upsert_sellers(spark, source, out)
     sellers = loading.stream_upsert_sellers(spark, source, out)
     assert first_ids <= bag(sellers.select("seller_id", "email"))

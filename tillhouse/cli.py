@@ -16,8 +16,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import JOBS
-from tillhouse.session import job_session
+from tillhouse.session import JOB_SETTINGS, job_session, preferring
 from tillhouse.sources.database import Database
+from tillhouse.sources.scratch import tidy_workspace
 from tillhouse.sources.tables import Source
 
 _PLACE = "a folder, or the .json settings of a database"
@@ -34,11 +35,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for place in ("source", "landing", "database"):
         if options.get(place):
             options[place] = _open(spark, options[place])
-    result = JOBS[name](spark, **options)
-    if result_path:
-        result.write.parquet(result_path)
-    elif shown:
-        result.show(shown, truncate=40)
+    with preferring(spark, JOB_SETTINGS), tidy_workspace(spark):
+        result = JOBS[name](spark, **options)
+        if result_path:
+            result.write.parquet(result_path)
+        elif shown:
+            result.show(shown, truncate=40)
 
 
 def _open(spark: SparkSession, place: str) -> Source:

@@ -59,14 +59,15 @@ def recommend(purchases: DataFrame, count: int, shard_items: int = SHARD_ITEMS)
     customers = owned.groupBy("customer_id").agg(F.count("*").alias("owns"))
 
     related = materialize(_related_items(owned, customers, items, shard_items))
-    suggested = lookup(owned.drop("first_day"), related, "item", "inner", census=items, weight="buyers")
+    pairs = owned.drop("first_day")
+    suggested = lookup(pairs, related, "item", "inner", census=items, weight="buyers")
     bestsellers = _bestsellers_for(customers, count, items.count(), shard_items)
     # Minus infinity outweighs any evidence, which rules out what a customer has already.
     votes = stack(
         [
             suggested.select("customer_id", F.col("other").alias("item"), "score"),
             bestsellers.withColumn("score", F.lit(0.0)),
-            owned.select("customer_id", "item", F.lit(float("-inf")).alias("score")),
+            pairs.withColumn("score", F.lit(float("-inf"))),
         ]
     )
     scores = votes.groupBy("customer_id", "item").agg(F.sum("score").alias("score"))
@@ -108,4 +109,5 @@ def _bestsellers_for(customers: DataFrame, count: int, items: int, shard_items:
     needed = F.least(F.col("owns") + count, F.lit(items))
     starts = F.explode(F.sequence(F.lit(1), needed, F.lit(shard_items)))
     stretch = F.sequence(F.col("start"), F.least(F.col("start") + shard_items - 1, needed))
-    return customers.withColumn("start", starts).select("customer_id", F.explode(stretch).alias("item"))
+    stretches = customers.withColumn("start", starts)
+    return stretches.select("customer_id", F.explode(stretch).alias("item"))

@@ -40,15 +40,13 @@ def segment_customers(spark: SparkSession, source: Source, *, segments: int = 5)
         return customers.withColumn("segment", F.lit(0))
 
     def learn(seed: int) -> KMeansModel:
-        kmeans = KMeans(
-            k=segments, seed=seed, maxIter=MAX_STEPS, tol=SETTLED, weightCol="count", predictionCol="segment"
-        )
+        kmeans = KMeans(k=segments, seed=seed, maxIter=MAX_STEPS, tol=SETTLED, weightCol="count")
         return kmeans.fit(cells.withColumn("features", array_to_vector("cell")))
 
     models = side_by_side(spark, learn, range(STARTS)).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
     placed = best.transform(customers.withColumn("features", array_to_vector(F.array(point))))
-    return placed.drop("features")
+    return placed.drop("features").withColumnRenamed("prediction", "segment")
 
 
 def _customers(sales: DataFrame) -> DataFrame:

@@ -54,16 +54,15 @@ def frequent_sets(
             pairs = _pair_with_wide_baskets(kept, wide, min_baskets, narrow)
         else:
             pairs = _pair_up(kept, kept, _SIBLINGS)
-        level = pairs.select(
-            "basket", F.array_append("stem", F.col("low")).alias("stem"), F.col("high").alias("item")
-        )
+        level = pairs.select("basket", F.array_append("stem", F.col("low")), "high").toDF(*_HOLDING)
     return {size: found.get(size, found[1].limit(0)) for size in range(1, max_size + 1)}
 
 
 def _pair_up(lows: DataFrame, highs: DataFrame, on: list[str]) -> DataFrame:
     lows = lows.select(*on, F.col("item").alias("low"))
     highs = highs.select(*on, F.col("item").alias("high"))
-    return lows.join(highs, on).where(F.col("low") < F.col("high")).select(*_SIBLINGS, "low", "high")
+    ascending = lows.join(highs, on).where(F.col("low") < F.col("high"))
+    return ascending.select(*_SIBLINGS, "low", "high")
 
 
 def _pair_with_wide_baskets(

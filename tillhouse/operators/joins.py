@@ -81,7 +81,9 @@ def lookup(
     ).drop("_salt")
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
+def _join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool
+) -> DataFrame:
     if not null_safe:
         return rows.join(table, keys, how)
     theirs = {key: f"_matched_{key}" for key in keys}

@@ -9,7 +9,7 @@ from tillhouse.errors import IntegrityError
 from tillhouse.schema import LANDING_COLUMNS, LANDING_TABLE
 from tillhouse.session import WIDE_ROWS, preferring, side_by_side
 from tillhouse.sources.scratch import output_folder
-from tillhouse.sources.tables import Source, read_landing
+from tillhouse.sources.tables import Source, read_landing, require_apart
 from tillhouse.warehouse.cleaning import split_by_faults, typed_sales, without_copies
 
 ACCEPTED = "accepted_sales"
@@ -45,7 +45,8 @@ def drop_resent_rows(spark: SparkSession, source: Source, out_dir: str | None =
 
     A row keeps the stamps of the load that first brought it, and counts its `copies`.
     """
-    distinct = without_copies(read_landing(spark, source))
+    target = output_folder(spark, out_dir)
+    require_apart(source, target)
     with preferring(spark, WIDE_ROWS):
-        written = output_folder(spark, out_dir).replace(LANDING_TABLE, distinct)
+        written = target.replace(LANDING_TABLE, without_copies(read_landing(spark, source)))
     return written.select(*LANDING_COLUMNS, F.col("load_id").alias("first_load_id"), "copies")

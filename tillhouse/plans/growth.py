@@ -70,7 +70,8 @@ class GrowingStar:
 
             for wave in LOAD_WAVES[:-1]:
                 resolvers |= side_by_side(spark, grow, wave)
-            self.folder.write_batch(FACT.name, batch, fact_rows(sales, resolvers, ranges[FACT], keep))
+            facts = fact_rows(sales, resolvers, ranges[FACT], keep)
+            self.folder.write_batch(FACT.name, batch, facts)
 
     def _members(
         self, sales: DataFrame, table: Table, batch: int, work: Folder
@@ -112,4 +113,5 @@ class GrowingStar:
 
     def _note_ranges(self, batch: int, ranges: dict[Table, IdSpace]) -> None:
         rows = [(table.name, ids.first, ids.last) for table, ids in ranges.items()]
-        self.folder.write_batch(ID_RANGES, batch, small_table(self.folder.spark, rows, _RANGES_SCHEMA))
+        noted = small_table(self.folder.spark, rows, _RANGES_SCHEMA)
+        self.folder.write_batch(ID_RANGES, batch, noted)

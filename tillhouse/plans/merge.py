@@ -12,7 +12,7 @@ from tillhouse.quality.constraints import dangling_ids
 from tillhouse.schema import FACT
 from tillhouse.sources.folders import BATCH, Folder
 from tillhouse.sources.scratch import materialize, output_folder
-from tillhouse.sources.tables import Source, StoredStar, read_landing
+from tillhouse.sources.tables import Source, StoredStar, read_landing, require_apart
 from tillhouse.warehouse.cleaning import typed_sales
 
 MERGED_LOADS = "merged_loads"
@@ -23,16 +23,22 @@ _ORIGIN = {"load_id": "bigint", "id": "string"}
 
 
 def unseen_loads(landed: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The loads of `landed` that are not in `seen`, with their sizes, and the rows of those loads."""
+    """The loads of `landed` that are not in `seen`, with their sizes, and those loads' rows."""
     sizes = landed.groupBy("load_id").agg(F.count("*").alias("row_count"))
     loads = materialize(lookup(sizes, seen.select("load_id"), "load_id", "anti", null_safe=True))
     wanted = loads.select("load_id")
-    rows = lookup(landed, wanted, "load_id", "semi", null_safe=True, census=loads, weight="row_count")
+    rows = lookup(
+        landed, wanted, "load_id", "semi", null_safe=True, census=loads, weight="row_count"
+    )
     return loads, rows
 
 
 def merge_raw_into_warehouse(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, landing: Source | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    landing: Source | None = None,
 ) -> DataFrame:
     """Merge the loads that are not merged yet into a copy of the star; return the added sales.
 
@@ -41,6 +47,7 @@ def merge_raw_into_warehouse(
     its members the star had before any merge.
     """
     target = output_folder(spark, out_dir)
+    require_apart(source, target)
     star = GrowingStar(target)
     if star.next_batch() == 0:
         stored = dict(StoredStar(spark, source))

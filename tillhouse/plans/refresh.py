@@ -25,7 +25,11 @@ _MART_SCHEMA = (
 
 
 def refresh_mart_date(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, landing: Source | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    landing: Source | None = None,
 ) -> DataFrame:
     """Add the loads that the monthly mart lacks, rewriting only the months that they touch.
 
@@ -53,7 +57,7 @@ def refresh_mart_date(
 
 
 def _add_sales(sales: DataFrame, target: Folder, batch: int) -> None:
-    dated = sales.where(F.col("sale_date").isNotNull()).withColumnRenamed("sale_quantity", "quantity")
+    dated = sales.dropna(subset="sale_date").withColumnRenamed("sale_quantity", "quantity")
     month = [F.year("sale_date").alias("year"), F.month("sale_date").alias("month")]
     touched = target.write_batch(TOTALS, batch, additive_totals(dated, *month))
     history = target.read_before(TOTALS, _TOTALS_SCHEMA, batch + 1)

@@ -106,7 +106,9 @@ def _build(
     return write_star(read_landing(spark, source), target, [table], exact_customers=exact)
 
 
-def build_dim_customer(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def build_dim_customer(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
     """Write the customer dimension: a row for each variant of a buyer, their address and pet."""
     return _build(spark, source, out_dir, CUSTOMER)[CUSTOMER]
 
@@ -116,12 +118,16 @@ def build_dim_seller(spark: SparkSession, source: Source, out_dir: str | None =
     return _build(spark, source, out_dir, SELLER)[SELLER]
 
 
-def build_dim_supplier(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def build_dim_supplier(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
     """Write the supplier dimension: a row per name, and one for suppliers without."""
     return _build(spark, source, out_dir, SUPPLIER)[SUPPLIER]
 
 
-def build_dim_location(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def build_dim_location(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
     """Write the location dimension: a row per named city with its state and country."""
     return _build(spark, source, out_dir, LOCATION)[LOCATION]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tillhouse.operators.picking import greatest_per_key
 from tillhouse.schema import FACT, PRODUCT
 from tillhouse.sources.folders import empty_table
 from tillhouse.sources.scratch import output_folder, passing_folder
-from tillhouse.sources.tables import Source, Star, StoredStar, read_landing
+from tillhouse.sources.tables import Source, Star, StoredStar, read_landing, require_apart
 from tillhouse.warehouse.cleaning import typed_sales
 from tillhouse.warehouse.dimensions import dimension_rows, member_columns, mentions
 from tillhouse.warehouse.free_ids import free_ids
@@ -24,21 +26,30 @@ _REPUTATION = ["product_reviews", "product_rating"]
 
 
 def upsert_dim_product(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, landing: Source | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    landing: Source | None = None,
 ) -> DataFrame:
-    """Write the product dimension with new products added and ratings and reviews made current.
+    """Add new products to a copy of the product dimension, and update ratings and reviews.
 
-    A product takes both values from its most recently loaded row. Nothing else about a stored row
-    changes and nothing is deleted. The written table says in `outcome` what happened to each row.
+    The first run starts from the dimension at `source` and later runs from the copy. A product
+    takes both values from its most recently loaded row. Nothing else about a stored row changes
+    and nothing is deleted. The written table says in `outcome` what this run did to each row.
     """
-    star = StoredStar(spark, source)
+    star, target = StoredStar(spark, source), output_folder(spark, out_dir)
+    require_apart(source, target)
+    copy = target.set_aside(PRODUCT.name, PRODUCT.schema)
+    if copy is not None:
+        star = ChainMap({PRODUCT: copy}, star)
     sales = mentions(typed_sales(read_landing(spark, landing or source)), PRODUCT)
     versions = sales.select(*member_columns(PRODUCT), "loaded_at")
     with passing_folder(spark) as work:
         newest = greatest_per_key(versions, PRODUCT.source_key, ["loaded_at", *_REPUTATION])
         newest = work.replace("newest", newest.drop("loaded_at"))
         merged = _updated_products(star[PRODUCT], newest).unionByName(_new_products(star, newest))
-        written = output_folder(spark, out_dir).replace(PRODUCT.name, merged)
+        written = target.replace(PRODUCT.name, merged)
     return written.select(
         "product_id",
         F.when(F.col("outcome") != "inserted", F.col("product_id")).alias("stored_id"),

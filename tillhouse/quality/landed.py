@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import SKETCH_BITS, total_count
@@ -41,11 +41,12 @@ NAMING_COLUMNS = (
 
 
 def check_bad_values(spark: SparkSession, source: Source) -> DataFrame:
-    """Each text that cannot become its column's date, integer or decimal, and how often it occurs."""
-    suspects = rows_of(
-        {"column_name": name, "bad_value": F.when(parse_as(F.col(name), kind).isNull(), F.col(name))}
-        for name, kind in TYPED_COLUMNS.items()
-    )
+    """Each text that cannot become its column's date, integer or decimal, with its count."""
+
+    def if_unreadable(name: str) -> Column:
+        return F.when(parse_as(F.col(name), TYPED_COLUMNS[name]).isNull(), F.col(name))
+
+    suspects = rows_of({"column_name": n, "bad_value": if_unreadable(n)} for n in TYPED_COLUMNS)
     bad = read_landing(spark, source).select(suspects).where(F.col("bad_value").isNotNull())
     return bad.groupBy("column_name", "bad_value").agg(F.count("*").alias("row_count"))
 
@@ -86,7 +87,7 @@ def check_source_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_customer_fanout(spark: SparkSession, source: Source) -> DataFrame:
-    """Buyers with several variants, and the rows and revenue that matching by buyer adds for them."""
+    """Buyers with several variants, and the rows and revenue that matching by buyer adds."""
     variants = (
         typed_sales(read_landing(spark, source))
         .groupBy(CUSTOMER.source_key)
@@ -117,7 +118,7 @@ def _conflicts(sales: DataFrame, table: Table) -> DataFrame:
     attributes = [name for name in columns if name not in table.source_key]
     versions = mentions(sales, table).groupBy(columns).count()
 
-    def varies(name: str):
+    def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return (partly_null | (F.min(name) != F.max(name))).alias(name)
 

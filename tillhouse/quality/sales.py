@@ -11,7 +11,7 @@ from tillhouse.functions.measures import money_or_zero, total_count
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.stacking import stack, summary_rows
-from tillhouse.schema import CUSTOMER, DATE, FACT, PRODUCT, STORE, SUPPLIER, Table
+from tillhouse.schema import CUSTOMER, DATE, FACT, PRODUCT, STORE, SUPPLIER, TOTAL, Table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, StoredStar
 
@@ -68,6 +68,22 @@ def _balance(totals: DataFrame, **counted_by: Column) -> DataFrame:
     )
 
 
+def check_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
+    """Sales that are stored more than once under different ids, and the revenue that this adds.
+
+    The marts count every booking, since two equal lines may also be two real sales.
+    """
+    sales = StoredStar(spark, source)[FACT]
+    content = sales.drop(FACT.key).columns
+    surplus = (F.col("total_price") * (F.col("bookings") - 1)).cast(TOTAL)
+    return (
+        sales.groupBy(content)
+        .agg(F.min(FACT.key).alias("first_sale_id"), F.count("*").alias("bookings"))
+        .where(F.col("bookings") > 1)
+        .select("first_sale_id", *content, "bookings", surplus.alias("surplus_revenue"))
+    )
+
+
 def sales_outside_shelf_life(spark: SparkSession, source: Source) -> DataFrame:
     """Sales made before their product's release or after its expiry, and by how many days."""
     star = StoredStar(spark, source)

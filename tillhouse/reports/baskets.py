@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.stacking import stack
-from tillhouse.schema import FACT
+from tillhouse.schema import FACT, VISIT
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, StoredStar
 from tillhouse.warehouse.facts import with_attributes
 
-VISIT = ("customer_id", "store_id", "sale_date")
-
 
 def basket_pairs(spark: SparkSession, source: Source, *, min_baskets: int = 3) -> DataFrame:
-    """Pairs of products that share baskets, with confidence and lift from the first to the second."""
+    """Pairs of products that share baskets, with confidence and lift from first to second."""
     holdings = _holdings(spark, source)
     sets = frequent_sets(holdings, min_baskets, max_size=2)
     first, second = F.col("items")[0], F.col("items")[1]

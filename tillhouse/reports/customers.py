@@ -117,7 +117,7 @@ def _identity_links(customers: DataFrame) -> DataFrame:
         return F.when(~F.array_contains(parts, ""), parts)
 
     both = F.explode(F.array(mark("email"), mark("first_name", "last_name", "postal_code")))
-    marks = materialize(customers.select(F.col("customer_id").alias("a"), both.alias("mark")).dropna())
+    marks = materialize(customers.select("customer_id", both).toDF("a", "mark").dropna())
     shared = (
         marks.groupBy("mark")
         .agg(F.min("a").alias("b"), F.count("*").alias("rows"))

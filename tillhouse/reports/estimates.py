@@ -50,7 +50,7 @@ def approx_check_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         )
         .join(star[STORE].select("store_id"), "store_id")
     )
-    checks = [F.col("checks")[i].alias(f"p{percentile}") for i, percentile in enumerate(PERCENTILES)]
+    checks = [F.col("checks")[i].alias(f"p{level}") for i, level in enumerate(PERCENTILES)]
     return stores.select("store_id", "sales", *checks)
 
 

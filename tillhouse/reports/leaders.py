@@ -55,7 +55,7 @@ def best_worst_rated(spark: SparkSession, source: Source, *, count: int = 10) ->
         "worst": -F.col("product_rating"),
         "most_reviewed": F.col("product_reviews"),
     }
-    lists = rows_of({"list_name": name, "merit": merit.cast("double")} for name, merit in merits.items())
+    lists = rows_of({"list_name": name, "merit": merits[name].cast("double")} for name in merits)
     entrants = products.select("*", lists).where(F.col("merit").isNotNull())
     ranked = top_per_group(entrants, ["list_name"], [F.desc("merit"), "product_id"], count)
     return ranked.select("list_name", "rank", *products.columns)

@@ -100,8 +100,9 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     )
     pets = star[PRODUCT].select("product_id", "pet_category")
     countries = located_stores(star).select("store_id", "store_country")
-    by_product = summed(lines.groupBy("year", "store_id", "product_id")).join(pets, "product_id", "left")
-    by_store = summed(by_product.groupBy("year", "store_id", "pet_category"))
+    by_product = summed(lines.groupBy("year", "store_id", "product_id"))
+    with_pets = by_product.join(pets, "product_id", "left")
+    by_store = summed(with_pets.groupBy("year", "store_id", "pet_category"))
     cells = by_store.join(countries, "store_id", "left").fillna(UNKNOWN)
 
     axes = {"by_year": "year", "by_country": "store_country", "by_pet": "pet_category"}

@@ -1,4 +1,4 @@
-"""Revenue over time. Sales are summed per day or month first, so the calendar bounds each window."""
+"""Revenue over time. Sales are summed per day or month first, so the calendar bounds windows."""
 
 from __future__ import annotations
 

@@ -243,6 +243,9 @@ FACT = Table(
     parents=(CUSTOMER, SELLER, PRODUCT, STORE, SUPPLIER),
 )
 
+# The fact columns that all lines of one shop visit share.
+VISIT = ("customer_id", "store_id", "sale_date")
+
 # A table refers only to tables of earlier waves, so those of one wave can load side by side.
 LOAD_WAVES = (
     (CUSTOMER, SELLER, SUPPLIER, LOCATION, BRAND, CATEGORY, DATE),
@@ -251,6 +254,7 @@ LOAD_WAVES = (
 )
 STAR_TABLES = tuple(table for wave in LOAD_WAVES for table in wave)
 NUMBERED_TABLES = tuple(table for table in STAR_TABLES if table is not DATE)
+UNIQUE_TABLES = tuple(table for table in STAR_TABLES if table.unique)
 
 _LANDED_FIELDS = [
     field for table in STAR_TABLES for field in table.fields if field.source in LANDING_COLUMNS

@@ -19,6 +19,14 @@ JOB_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# What has to be fixed when a session starts. One star build generates more classes than Spark
+# keeps by default, so a stream would compile them again for every batch.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # For steps that carry all 50 landing columns. Fused into one generated method they are too large
 # for the JVM to compile well, and run about half as fast as operator by operator.
 WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
@@ -27,7 +35,7 @@ WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
 def job_session(name: str) -> SparkSession:
     """A session whose master, sizing and shared folder come from `spark-submit`."""
     builder = SparkSession.builder.appName(f"tillhouse {name}")
-    return builder.config("spark.ui.enabled", "false").getOrCreate()
+    return builder.config(map=STARTUP_SETTINGS).getOrCreate()
 
 
 @contextmanager

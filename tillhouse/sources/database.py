@@ -99,7 +99,11 @@ class Database:
 
     def recreate(self, name: str, rows: DataFrame) -> None:
         """Replace a table, whatever its columns were, without needing transactions."""
-        self._load_once(name, rows, lambda _: self._write(name, rows, "overwrite", REPORTING_OPTIONS))
+
+        def overwrite(again: bool) -> None:
+            self._write(name, rows, "overwrite", REPORTING_OPTIONS)
+
+        self._load_once(name, rows, overwrite)
 
     def _load_once(self, name: str, rows: DataFrame, load: Callable[[bool], None]) -> None:
         """Load until the counts agree: a task retried after its inserts went in doubles them."""
@@ -142,7 +146,8 @@ class Database:
         sql = self.spark._jvm.org.apache.spark.sql
         settings = self.spark._jvm.PythonUtils.toScalaMap(self._settings("none"))
         options = sql.execution.datasources.jdbc.JDBCOptions(settings)
-        return closing(sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1))
+        factory = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
+        return closing(factory.apply(-1))
 
 
 @contextmanager

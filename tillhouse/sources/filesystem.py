@@ -14,6 +14,11 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _absolute(spark: SparkSession, path: str):
+    system, location = _open(spark, path)
+    return system.makeQualified(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _open(spark, path)
     return system.exists(location)
@@ -24,10 +29,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are spellings of one location."""
+    return _absolute(spark, path).equals(_absolute(spark, other))
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of a path."""
-    system, location = _open(spark, path)
-    return system.makeQualified(location).depth()
+    return _absolute(spark, path).depth()
 
 
 def names_in(spark: SparkSession, path: str) -> list[str]:

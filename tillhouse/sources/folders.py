@@ -86,6 +86,16 @@ class Folder:
         writer.parquet(self.path(name))
         return self.read(name, rows.schema)
 
+    def set_aside(self, name: str, schema: str) -> DataFrame | None:
+        """A copy of a table to read while the table is replaced, or None if it was never written.
+
+        If the last replacement stopped halfway, this is the copy that was made for it.
+        """
+        aside = self.child("_previous")
+        if self.is_complete(name):
+            return aside.replace(name, self.read(name, schema))
+        return aside.read(name, schema) if aside.is_complete(name) else None
+
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Rewrite the partitions that `rows` fall into and leave the others as they are."""
         _overwrite(rows, "dynamic", partition_by).parquet(self.path(name))

@@ -10,9 +10,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import preferring
 from tillhouse.sources import filesystem
 from tillhouse.sources.folders import Folder
 
+_WORK_ROOT = "tillhouse.workRoot"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -26,19 +29,31 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_root(spark: SparkSession) -> str:
-    return f"{shared_root(spark)}/tillhouse-{spark.sparkContext.applicationId}"
+def _work_root(spark: SparkSession) -> str:
+    chosen = spark.conf.get(_WORK_ROOT, None)
+    return chosen or f"{shared_root(spark)}/tillhouse-{spark.sparkContext.applicationId}"
+
+
+@contextmanager
+def tidy_workspace(spark: SparkSession) -> Iterator[None]:
+    """Keep the working tables of a block in one new folder, which is removed when it ends.
+
+    A job's result may read from working tables, so it has to be used up inside the block.
+    """
+    with filesystem.own_subfolder(spark, shared_root(spark)) as path:
+        with preferring(spark, {_WORK_ROOT: path}):
+            yield
 
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> Folder:
     """The folder that a job writes to: the given one, or a new one in the shared folder."""
-    return Folder(spark, str(out_dir) if out_dir else f"{_application_root(spark)}/{uuid4().hex}")
+    return Folder(spark, str(out_dir) if out_dir else f"{_work_root(spark)}/{uuid4().hex}")
 
 
 @contextmanager
 def passing_folder(spark: SparkSession) -> Iterator[Folder]:
     """A new folder for tables that are not needed once the block ends."""
-    with filesystem.own_subfolder(spark, _application_root(spark)) as path:
+    with filesystem.own_subfolder(spark, _work_root(spark)) as path:
         yield Folder(spark, path)
 
 

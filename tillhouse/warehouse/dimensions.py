@@ -30,7 +30,8 @@ def members(sales: DataFrame, table: Table) -> DataFrame:
     """
     if table is DATE:
         days = mentions(sales, table).select("sale_date").distinct()
-        return days.withColumns({"sale_month": F.month("sale_date"), "sale_year": F.year("sale_date")})
+        day = F.col("sale_date")
+        return days.withColumns({"sale_month": F.month(day), "sale_year": F.year(day)})
     return fullest_per_key(mentions(sales, table).select(member_columns(table)), table.source_key)
 
 

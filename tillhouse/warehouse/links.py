@@ -31,7 +31,8 @@ def smallest_ids(table: Table, entries: DataFrame) -> DataFrame:
 
 def by_matching(table: Table, entries: DataFrame) -> Resolver:
     """Join on the natural key, null matching null, to a `directory` in which no key repeats."""
-    return lambda rows, census: lookup(rows, entries, table.source_key, null_safe=True, census=census)
+    key = table.source_key
+    return lambda rows, census: lookup(rows, entries, key, null_safe=True, census=census)
 
 
 def by_hashing(table: Table, dimension: DataFrame, ids: IdSpace) -> Resolver:
@@ -44,8 +45,8 @@ def by_hashing(table: Table, dimension: DataFrame, ids: IdSpace) -> Resolver:
     home = ids.home(table.source_key)
     if displaced.isEmpty():
         return lambda rows, census: rows.withColumn(table.key, home)
-    match = by_matching(table, displaced)
-    return lambda rows, census: match(rows, census).withColumn(table.key, F.coalesce(table.key, home))
+    match, found_or_home = by_matching(table, displaced), F.coalesce(table.key, home)
+    return lambda rows, census: match(rows, census).withColumn(table.key, found_or_home)
 
 
 def by_buyer(customers: DataFrame) -> Resolver:
@@ -54,7 +55,9 @@ def by_buyer(customers: DataFrame) -> Resolver:
     return lambda rows, census: lookup(rows, variants, BUYER_COLUMNS, null_safe=True, census=census)
 
 
-def with_parent_ids(rows: DataFrame, table: Table, resolvers: Mapping[Table, Resolver]) -> DataFrame:
+def with_parent_ids(
+    rows: DataFrame, table: Table, resolvers: Mapping[Table, Resolver]
+) -> DataFrame:
     """Replace the natural key of each table that `table` refers to by that table's id.
 
     A sale has no product or store if it names none. A dimension links to an outer one only by a
@@ -66,6 +69,7 @@ def with_parent_ids(rows: DataFrame, table: Table, resolvers: Mapping[Table, Res
         linked = resolvers[parent](linked, rows)
         needed = [parent.required] if table is FACT else parent.source_key
         for name in filter(None, needed):
-            linked = linked.withColumn(parent.key, F.when(F.col(name).isNotNull(), F.col(parent.key)))
+            if_named = F.when(F.col(name).isNotNull(), F.col(parent.key))
+            linked = linked.withColumn(parent.key, if_named)
         linked = linked.drop(*parent.source_key)
     return linked

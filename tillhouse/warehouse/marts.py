@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import exact_mean, money_sum, ratio
+from tillhouse.functions.measures import exact_mean, money_or_zero, money_sum, ratio, total_count
 from tillhouse.functions.text import UNKNOWN, or_unknown
-from tillhouse.schema import CUSTOMER, FACT, PRODUCT, SELLER, SUPPLIER
+from tillhouse.schema import CUSTOMER, FACT, PRODUCT, SELLER, STORE, SUPPLIER, VISIT
 from tillhouse.sources.tables import Star
 from tillhouse.warehouse.facts import calendar, classified_products, located_stores
 
@@ -38,9 +38,8 @@ def product_mart(star: Star) -> DataFrame:
 
 def quality_view(products: DataFrame) -> DataFrame:
     """The quality mart, cut from the product mart so that the two cannot disagree."""
-    return products.select(
-        "product_id", "product_name", "product_rating", "product_reviews", "total_sold", "total_revenue"
-    )
+    reputation = ["product_rating", "product_reviews"]
+    return products.select("product_id", "product_name", *reputation, "total_sold", "total_revenue")
 
 
 def quality_mart(star: Star) -> DataFrame:
@@ -156,6 +155,35 @@ def brand_category_mart(star: Star) -> DataFrame:
     )
 
 
+def visit_mart(star: Star) -> DataFrame:
+    """Per store, what a whole visit brings, where the store mart's average check is per line.
+
+    A visit is all lines of one customer in one store on one day; lines that lack one of the three
+    belong to none.
+    """
+    return _per_member(
+        additive_totals(star[FACT].dropna(subset=VISIT), *VISIT),
+        star[STORE].select("store_id", "store_name"),
+        visits=F.count("*"),
+        total_revenue=money_sum("revenue"),
+        avg_visit_total=exact_mean("revenue"),
+        avg_visit_lines=exact_mean("lines"),
+    )
+
+
+def returns_mart(star: Star) -> DataFrame:
+    """Units sold and units returned per product, which the other marts net against each other."""
+    units = F.col("quantity")
+    products = _per_member(
+        star[FACT],
+        star[PRODUCT].select("product_id", "product_name", "product_rating"),
+        units_sold=total_count(F.when(units > 0, units)),
+        units_returned=-total_count(F.when(units < 0, units)),
+        refunded=money_or_zero(-F.sum(F.when(units < 0, F.col("total_price")))),
+    )
+    return products.withColumn("return_rate", ratio(F.col("units_returned"), F.col("units_sold")))
+
+
 class Mart(NamedTuple):
     """A published mart, and which of its columns hold its key, revenue, amount and average."""
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -127,6 +128,12 @@ def assert_is_key(rows: DataFrame, column: str) -> None:
     assert total == distinct
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     sizes = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()

@@ -10,9 +10,11 @@ import pytest
 from tests.support import assert_as_defined, bag
 from tillhouse.errors import IntegrityError
 from tillhouse.plans.database import load_star_into_database, publish_marts_to_database
+from tillhouse.plans.marts import write_marts
 from tillhouse.plans.star import build_star_schema
 from tillhouse.schema import FACT, LANDING_COLUMNS, LANDING_TABLE, STAR_TABLES
 from tillhouse.sources.database import Database, trial_database
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import StoredStar, read_landing
 from tillhouse.warehouse.marts import SALES_MARTS
 
@@ -63,8 +65,8 @@ def test_a_warehouse_can_live_wholly_in_databases(spark, awkward_tables, databas
     load_star_into_database(spark, out, warehouse)
     with trial_database(spark) as reports:
         publish_marts_to_database(spark, warehouse, reports)
-        for mart in SALES_MARTS:
-            assert bag(reports.read(mart.name)) == bag(mart.build(StoredStar(spark, out)))
+        for mart, rows in write_marts(StoredStar(spark, out), Folder(spark, out)).items():
+            assert bag(reports.read(mart.name)) == bag(rows)
 
 
 def repeat_inserts(monkeypatch, times: int) -> None:

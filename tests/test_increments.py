@@ -15,17 +15,20 @@ from tests.support import (
     data_files,
     landed,
     losing_files_of,
+    plan_of,
     stopping_at,
     write_tables,
 )
 from tillhouse.operators.numbering import LARGEST_ID
+from tillhouse.operators.stacking import small_table
 from tillhouse.plans import refresh
+from tillhouse.plans.loads import new_loads
 from tillhouse.plans.marts import flatten_star
 from tillhouse.plans.merge import merge_raw_into_warehouse
 from tillhouse.plans.upkeep import upsert_dim_product
 from tillhouse.quality.constraints import check_foreign_keys
 from tillhouse.schema import BRAND, DATE, FACT, PRODUCT, STAR_TABLES
-from tillhouse.sources.tables import StoredStar
+from tillhouse.sources.tables import StoredStar, read_landing
 from tillhouse.warehouse.facts import classified_products
 from tillhouse.warehouse.free_ids import free_ids
 
@@ -74,6 +77,23 @@ def test_merging_load_after_load_with_a_stop_in_between(spark, tmp_path, out):
     assert [row.missing_id for row in check_foreign_keys(spark, out).collect()] == [900_000]
 
 
+@pytest.mark.parametrize("seen, joined", [([1, 2], False), ([2, 4], True)])
+def test_new_loads_are_found_by_range_unless_old_ones_lie_between(spark, tmp_path, seen, joined):
+    source = write_tables(tmp_path, raw_sales=[landed(load) for load in range(1, 6)] * 2)
+    new = new_loads(read_landing(spark, source), small_table(spark, zip(seen), "load_id bigint"))
+    expected = {(load,): 2 for load in range(1, 6) if load not in seen}
+    assert bag(new.rows.select("load_id")) == expected
+    assert bag(new.loads) == bag((*load, size) for load, size in expected.items())
+    assert "GreaterThanOrEqual(load_id" in plan_of(new.rows)
+    assert ("Join" in plan_of(new.rows)) == joined
+
+
+def test_rows_without_a_load_are_refused_and_not_skipped(spark, tmp_path, out):
+    source = write_tables(tmp_path, **STORED | {"raw_sales": [{"id": "1"}]})
+    with pytest.raises(ValueError, match="need a load_id"):
+        refresh.refresh_mart_date(spark, source, out)
+
+
 @pytest.mark.parametrize(
     "held, first, last",
     [

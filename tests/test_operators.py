@@ -62,6 +62,11 @@ def test_a_lookup_spreads_hot_keys_over_the_tasks(spark, many_tasks, skewed):
     assert largest_partition_share(lookup(skewed, table, "key")) < 0.2
 
 
+def test_a_lookup_refuses_keys_that_would_hash_differently(spark, skewed):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed, spark.range(5).select(F.col("id").cast("int").alias("key")), "key")
+
+
 def test_only_tables_within_the_threshold_count_as_small(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

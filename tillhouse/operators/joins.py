@@ -61,6 +61,9 @@ def lookup(
     is cheaper to compute. If it has a column that counts rows, name that in `weight`.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    ours, theirs = dict(rows.dtypes), dict(table.dtypes)
+    if any(ours[key] != theirs[key] for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides in order to hash alike.")
     hot = []
     if not fits_broadcast(table):
         hot = hot_key_hashes(rows if census is None else census, keys, weight)

@@ -31,9 +31,12 @@ class GrowingStar:
 
     A batch writes its new dimension members first and its sales last, and counts once those are
     written. It reads only earlier batches, so doing it again after a stop gives the same rows.
+
+    `keys_may_repeat` is for a star that starts from stored tables, which may hold a member twice.
     """
 
     folder: Folder
+    keys_may_repeat: bool = False
 
     def next_batch(self) -> int:
         return self.folder.next_batch(FACT.name)
@@ -62,8 +65,7 @@ class GrowingStar:
 
             def grow(table: Table) -> Resolver:
                 found, known = self._members(sales, table, batch, work)
-                equal = [found[name].eqNullSafe(known[name]) for name in table.source_key]
-                unseen = found.join(known, equal, "anti")
+                unseen = _same_members(found, known, table, "anti")
                 rows = dimension_rows(unseen, table, resolvers, ranges.get(table))
                 added = self.folder.write_batch(table.name, batch, rows)
                 return by_matching(table, known.unionByName(directory(table, added)))
@@ -82,12 +84,13 @@ class GrowingStar:
         scans it once and does not shuffle it.
         """
         found = members(sales, table)
-        stored = directory(table, self.folder.read_before(table.name, table.schema, batch))
-        if not fits_broadcast(stored):
+        known = directory(table, self.folder.read_before(table.name, table.schema, batch))
+        if self.keys_may_repeat:
+            known = smallest_ids(table, known)
+        if not fits_broadcast(known):
             found = work.replace(f"{table.name}_found", found)
-            equal = [found[name].eqNullSafe(stored[name]) for name in table.source_key]
-            stored = work.replace(f"{table.name}_stored", stored.join(found, equal, "semi"))
-        return found, smallest_ids(table, stored)
+            known = work.replace(f"{table.name}_known", _same_members(known, found, table, "semi"))
+        return found, known
 
     def _ranges_for(self, batch: int) -> dict[Table, IdSpace]:
         """The ids that are free for a batch. Only the batch before it has to be read for that."""
@@ -115,3 +118,9 @@ class GrowingStar:
         rows = [(table.name, ids.first, ids.last) for table, ids in ranges.items()]
         noted = small_table(self.folder.spark, rows, _RANGES_SCHEMA)
         self.folder.write_batch(ID_RANGES, batch, noted)
+
+
+def _same_members(rows: DataFrame, others: DataFrame, table: Table, how: str) -> DataFrame:
+    """A semi or anti join on the natural key, which is unique on both sides and so never hot."""
+    equal = [rows[name].eqNullSafe(others[name]) for name in table.source_key]
+    return rows.join(others, equal, how)

@@ -6,33 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IntegrityError
-from tillhouse.operators.joins import lookup
 from tillhouse.plans.growth import GrowingStar
+from tillhouse.plans.loads import LOADS_SCHEMA, new_loads
 from tillhouse.quality.constraints import dangling_ids
 from tillhouse.schema import FACT
 from tillhouse.sources.folders import BATCH, Folder
-from tillhouse.sources.scratch import materialize, output_folder
+from tillhouse.sources.scratch import output_folder
 from tillhouse.sources.tables import Source, StoredStar, read_landing, require_apart
 from tillhouse.warehouse.cleaning import typed_sales
 
 MERGED_LOADS = "merged_loads"
-LOADS_SCHEMA = "load_id bigint, row_count bigint"
 
 # The merged fact tells which landed row each sale came from; stored sales have nulls here.
 _ORIGIN = {"load_id": "bigint", "id": "string"}
 
 
-def unseen_loads(landed: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The loads of `landed` that are not in `seen`, with their sizes, and those loads' rows."""
-    sizes = landed.groupBy("load_id").agg(F.count("*").alias("row_count"))
-    loads = materialize(lookup(sizes, seen.select("load_id"), "load_id", "anti", null_safe=True))
-    wanted = loads.select("load_id")
-    rows = lookup(
-        landed, wanted, "load_id", "semi", null_safe=True, census=loads, weight="row_count"
-    )
-    return loads, rows
-
-
 def merge_raw_into_warehouse(
     spark: SparkSession,
     source: Source,
@@ -48,7 +36,7 @@ def merge_raw_into_warehouse(
     """
     target = output_folder(spark, out_dir)
     require_apart(source, target)
-    star = GrowingStar(target)
+    star = GrowingStar(target, keys_may_repeat=True)
     if star.next_batch() == 0:
         stored = dict(StoredStar(spark, source))
         no_origin = {name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items()}
@@ -56,10 +44,9 @@ def merge_raw_into_warehouse(
 
     batch = star.next_batch()
     merged = target.read_before(MERGED_LOADS, LOADS_SCHEMA, batch)
-    loads, rows = unseen_loads(read_landing(spark, landing or source), merged)
-    if not loads.isEmpty():
-        target.write_batch(MERGED_LOADS, batch, loads)
-        star.append(typed_sales(rows), batch, keep=list(_ORIGIN))
+    if new := new_loads(read_landing(spark, landing or source), merged):
+        target.write_batch(MERGED_LOADS, batch, new.loads)
+        star.append(typed_sales(new.rows), batch, keep=list(_ORIGIN))
     _confirm_links(target, star.next_batch() - 1)
     return _added_sales(star)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.merge import LOADS_SCHEMA, unseen_loads
+from tillhouse.plans.loads import LOADS_SCHEMA, new_loads
 from tillhouse.schema import TOTAL
 from tillhouse.sources.folders import BATCH, Folder, empty_table
 from tillhouse.sources.scratch import output_folder
@@ -46,10 +46,9 @@ def refresh_mart_date(
 
     batch = target.next_batch(ADDED_LOADS)
     added = target.read_before(ADDED_LOADS, LOADS_SCHEMA, batch)
-    loads, rows = unseen_loads(read_landing(spark, landing or source), added)
-    if not loads.isEmpty():
-        _add_sales(typed_sales(rows), target, batch)
-        target.write_batch(ADDED_LOADS, batch, loads)
+    if new := new_loads(read_landing(spark, landing or source), added):
+        _add_sales(typed_sales(new.rows), target, batch)
+        target.write_batch(ADDED_LOADS, batch, new.loads)
 
     totals = target.read(TOTALS, f"{_TOTALS_SCHEMA}, {BATCH} bigint")
     months = totals.groupBy(_MONTH).agg((F.max(BATCH) > 0).alias("refreshed"))

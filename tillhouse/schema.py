@@ -248,8 +248,8 @@ VISIT = ("customer_id", "store_id", "sale_date")
 
 # A table refers only to tables of earlier waves, so those of one wave can load side by side.
 LOAD_WAVES = (
-    (CUSTOMER, SELLER, SUPPLIER, LOCATION, BRAND, CATEGORY, DATE),
-    (STORE, PRODUCT),
+    (LOCATION, BRAND, CATEGORY, DATE, SUPPLIER),
+    (PRODUCT, CUSTOMER, SELLER, STORE),
     (FACT,),
 )
 STAR_TABLES = tuple(table for wave in LOAD_WAVES for table in wave)

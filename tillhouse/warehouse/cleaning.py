@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +39,24 @@ def split_by_faults(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def without_copies(landed: DataFrame) -> DataFrame:
     """Each distinct record with the stamps of its earliest load and its number of `copies`."""
-    # Grouping by a hash first lets the sort tell rows apart without comparing 50 texts.
+    # Should the aggregate spill, the leading hash tells rows apart without comparing 50 texts.
     return (
-        landed.groupBy(F.xxhash64(*LANDING_COLUMNS), *LANDING_COLUMNS)
-        .agg(F.min(F.struct("loaded_at", "load_id")).alias("first"), F.count("*").alias("copies"))
-        .select(*LANDING_COLUMNS, "first.load_id", "first.loaded_at", "copies")
+        landed.groupBy(F.xxhash64(*LANDING_COLUMNS).alias("_hash"), *LANDING_COLUMNS)
+        .agg(
+            F.min_by("load_id", _arrival_order()).alias("load_id"),
+            F.min("loaded_at").alias("loaded_at"),
+            F.count("*").alias("copies"),
+        )
+        .drop("_hash")
     )
 
 
+def _arrival_order() -> Column:
+    """Time, then load id, as one number. As a struct, they would make Spark sort the wide rows."""
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', loaded_at)")
+    return micros.cast("decimal(19,0)") * Decimal(2**64) + F.col("load_id")
+
+
 def _typed_values() -> dict[str, Column]:
     return {name: parse_as(F.col(name), kind) for name, kind in TYPED_COLUMNS.items()}
 

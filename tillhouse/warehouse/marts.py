@@ -7,7 +7,6 @@ Averages are per sale line, and missing text is shown as `Unknown`.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +25,23 @@ def _per_member(sales: DataFrame, members: DataFrame, **measures: Column) -> Dat
     return members.join(totals, key).fillna(UNKNOWN)
 
 
-def product_mart(star: Star) -> DataFrame:
-    """Revenue and units sold per product."""
+def supplied_sales(star: Star) -> DataFrame:
+    """Sales summed per supplier and product, which is all that the marts of these two need."""
+    return star[FACT].groupBy("supplier_id", "product_id").agg(
+        money_sum("total_price").alias("total_price"),
+        F.sum("quantity").alias("quantity"),
+        F.count("*").alias("lines"),
+    )
+
+
+def product_mart(star: Star, supplied: DataFrame | None = None) -> DataFrame:
+    """Revenue and units sold per product, from the fact or else from its `supplied_sales`."""
+    sales = star[FACT] if supplied is None else supplied
     products = star[PRODUCT].select(
         "product_id", "product_name", "pet_category", "product_rating", "product_reviews"
     )
     return _per_member(
-        star[FACT], products, total_revenue=money_sum("total_price"), total_sold=F.sum("quantity")
+        sales, products, total_revenue=money_sum("total_price"), total_sold=F.sum("quantity")
     )
 
 
@@ -107,27 +116,27 @@ def store_mart(star: Star) -> DataFrame:
     )
 
 
-def supplier_totals(star: Star) -> DataFrame:
+def supplier_totals(star: Star, supplied: DataFrame | None = None) -> DataFrame:
     """Per supplier, over sales of known products: revenue, units, and list prices summed per line.
 
     A list price is multiplied by its number of lines, so no sale has to be joined to its product.
     """
-    supplied = additive_totals(star[FACT], "supplier_id", "product_id")
+    supplied = supplied_sales(star) if supplied is None else supplied
     price, lines = F.col("product_price"), F.col("lines")
     return _per_member(
         supplied.join(star[PRODUCT].select("product_id", "product_price"), "product_id"),
         star[SUPPLIER].select("supplier_id", "name", "country"),
-        total_revenue=money_sum("revenue"),
-        total_items_sold=F.sum("items"),
+        total_revenue=money_sum("total_price"),
+        total_items_sold=F.sum("quantity"),
         list_prices=F.sum(price * lines),
         listed_lines=F.sum(F.when(price.isNotNull(), lines)),
     )
 
 
-def supplier_mart(star: Star) -> DataFrame:
+def supplier_mart(star: Star, supplied: DataFrame | None = None) -> DataFrame:
     """Revenue, average product price and units per supplier."""
     average = ratio(F.col("list_prices"), F.col("listed_lines")).alias("avg_product_price")
-    return supplier_totals(star).select(
+    return supplier_totals(star, supplied).select(
         "supplier_id", "name", "country", "total_revenue", average, "total_items_sold"
     )
 
@@ -188,36 +197,21 @@ class Mart(NamedTuple):
     """A published mart, and which of its columns hold its key, revenue, amount and average."""
 
     name: str
-    build: Callable[[Star], DataFrame]
     entity: str
     revenue: str
     amount: str
     average: str | None = None
 
 
-PRODUCT_MART = Mart("mart_product", product_mart, "product_id", "total_revenue", "total_sold")
-QUALITY_MART = Mart("mart_quality", quality_mart, "product_id", "total_revenue", "total_sold")
-CUSTOMER_MART = Mart(
-    "mart_customer", customer_mart, "customer_id", "total_spent", "purchases_count", "avg_check"
-)
+PRODUCT_MART = Mart("mart_product", "product_id", "total_revenue", "total_sold")
+QUALITY_MART = Mart("mart_quality", "product_id", "total_revenue", "total_sold")
+CUSTOMER_MART = Mart("mart_customer", "customer_id", "total_spent", "purchases_count", "avg_check")
+STORE_MART = Mart("mart_store", "store_id", "total_revenue", "total_items_sold", "avg_check")
 DATE_MART = Mart(
-    "mart_date",
-    date_mart,
-    "year * 100L + month",
-    "total_revenue",
-    "total_items_sold",
-    "avg_order_size",
-)
-STORE_MART = Mart(
-    "mart_store", store_mart, "store_id", "total_revenue", "total_items_sold", "avg_check"
+    "mart_date", "year * 100L + month", "total_revenue", "total_items_sold", "avg_order_size"
 )
 SUPPLIER_MART = Mart(
-    "mart_supplier",
-    supplier_mart,
-    "supplier_id",
-    "total_revenue",
-    "total_items_sold",
-    "avg_product_price",
+    "mart_supplier", "supplier_id", "total_revenue", "total_items_sold", "avg_product_price"
 )
 
 SALES_MARTS = (PRODUCT_MART, CUSTOMER_MART, DATE_MART, STORE_MART, SUPPLIER_MART, QUALITY_MART)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
-from tests.support import bag, csv_text, data_files, duck, record, stopping_at
+import pytest
+
+from tests.support import bag, csv_text, data_files, duck, record, stopping_at, write_tables
 from tillhouse.definitions import sql_definition
 from tillhouse.plans import cleaning
 from tillhouse.plans.landing import file_register, land_files, load_csv_landing, refused_files
 from tillhouse.plans.rebuild import rebuild_warehouse_from_files
+from tillhouse.quality.files import check_csv_files
 from tillhouse.schema import FACT, LANDING_COLUMNS, LANDING_TABLE, TYPED_COLUMNS
 from tillhouse.sources.deliveries import Inbox
 from tillhouse.sources.folders import Folder
@@ -35,7 +39,8 @@ def landed_ids(spark, out: str) -> list[int]:
     return sorted(int(row.id) for row in read_landing(spark, out).collect())
 
 
-def test_any_text_comes_back_exactly_as_it_was_written(spark, tmp_path, out):
+@pytest.mark.parametrize("job", [load_csv_landing, stream_csv_landing])
+def test_any_text_comes_back_exactly_as_it_was_written(spark, tmp_path, out, job):
     random = Random(5)
 
     def value():
@@ -50,7 +55,8 @@ def test_any_text_comes_back_exactly_as_it_was_written(spark, tmp_path, out):
         written += records
     written.append(record(product_description="long\r\n" * 200_000))
     deliver(tmp_path / "in", "long.csv", csv_text(written[-1:], "\r\n"))
-    assert bag(load_csv_landing(spark, str(tmp_path / "in"), out).drop("file_id")) == bag(written)
+    job(spark, str(tmp_path / "in"), out)
+    assert bag(read_landing(spark, out).select(*LANDING_COLUMNS)) == bag(written)
 
 
 def test_a_file_with_a_misshapen_record_is_refused_whole(spark, tmp_path, out):
@@ -62,12 +68,14 @@ def test_a_file_with_a_misshapen_record_is_refused_whole(spark, tmp_path, out):
     deliver(inbox, "nothing.csv", "")
     assert load_csv_landing(spark, str(inbox), out).count() == 1
 
-    assert dict(file_register(Folder(spark, out)).select("file_path", "status").collect()) == {
+    statuses = {
         "till (1) [a+b], 50%.csv": "ok",
         "east/short.csv": "refused",
         "long.csv": "refused",
         "header.csv": "empty",
     }
+    for files in (file_register(Folder(spark, out)), check_csv_files(spark, str(inbox))):
+        assert dict(files.select("file_path", "status").collect()) == statuses
     reasons = dict(refused_files(Folder(spark, out)).drop("file_id").collect())
     assert reasons["east/short.csv"].startswith("1 of 2 records do not have 50 fields")
 
@@ -105,7 +113,7 @@ def test_the_stream_resumes_and_shares_its_register_with_the_batch_job(spark, tm
     deliver(inbox, "broken.csv", csv_text([["9"]]))
     with stopping_at("write_batch", LANDING_TABLE, skip=1):
         stream_csv_landing(spark, str(inbox), out)
-    deliver(inbox, "6.csv", numbered(6))
+    os.utime(deliver(inbox, "copied with its old date.csv", numbered(6)), (1, 1))
 
     assert stream_csv_landing(spark, str(inbox), out).count() == 7
     assert landed_ids(spark, out) == list(range(7))
@@ -131,6 +139,17 @@ def test_a_table_without_copies_is_a_landing_table_with_none_left(spark, awkward
     assert {row.copies for row in twice.collect()} == {1}
 
 
+def test_the_first_copy_is_the_earliest_and_then_that_of_the_smallest_load(spark, tmp_path):
+    early, late = datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1)
+    stamps = {
+        "by time": [(2**63 - 1, early), (-(2**63), late), (0, datetime.max)],
+        "by load": [(-5, datetime.max), (-6, datetime.max), (3, datetime.max)],
+    }
+    rows = [{"id": key, "load_id": n, "loaded_at": at} for key in stamps for n, at in stamps[key]]
+    kept = cleaning.drop_resent_rows(spark, write_tables(tmp_path, raw_sales=rows))
+    assert bag(kept.select("id", "first_load_id")) == bag([("by time", 2**63 - 1), ("by load", -6)])
+
+
 def test_a_stopped_rebuild_skips_finished_stages_and_ends_right(spark, sample, out):
     with stopping_at("replace", "mart_quality"):
         rebuild_warehouse_from_files(spark, sample, out)

@@ -1,4 +1,4 @@
-"""Inspection of archived CSV deliveries before they are loaded."""
+"""Inspection of CSV deliveries before they are loaded."""
 
 from __future__ import annotations
 
@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import LANDING_COLUMNS
-from tillhouse.sources.deliveries import delivery_status
+from tillhouse.sources.deliveries import delivery_status, delivery_texts
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Source, read_archive
 
 _HEADER = ",".join(f'(?:{name}|"{name}")' for name in LANDING_COLUMNS)
 _STARTS_WITH_HEADER = rf"\A\x{{FEFF}}?{_HEADER}(?:\r?\n|\z)"
 
 
-def check_csv_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Per delivery: whether it would load, its records, its header, and the file it repeats."""
-    text = F.col("csv_text")
+def check_csv_files(spark: SparkSession, source: str) -> DataFrame:
+    """Per delivery: whether it would load, its records, its header, and the file it repeats.
+
+    `source` is a folder with the archive table `csv_files`, or a folder of CSV files; those are
+    listed with their `file_path`.
+    """
+    deliveries = delivery_texts(spark, source)
+    labels, text = deliveries.drop("csv_text").columns, F.col("csv_text")
     # With quoted stretches blanked out, every comma and line break that is left separates.
     outline = F.regexp_replace(text, '"[^"]*+"', "_")
     lines = F.split(F.regexp_replace(outline, r"\r?\n\z", ""), "\n")
     commas = F.transform(lines, lambda line: F.length(line) - F.length(F.replace(line, F.lit(","))))
-    shapes = read_archive(spark, source).select(
-        "file_id",
+    shapes = deliveries.select(
+        *labels,
         commas.alias("commas"),
         text.rlike(_STARTS_WITH_HEADER).alias("header_ok"),
         F.sha2(text, 256).alias("content"),
@@ -37,7 +41,7 @@ def check_csv_files(spark: SparkSession, source: Source) -> DataFrame:
 
     originals = files.groupBy("content").agg(F.min("file_id").alias("original"))
     return lookup(files, originals, "content").select(
-        "file_id",
+        *labels,
         delivery_status(F.col("records"), F.col("bad_records")).alias("status"),
         "records",
         "bad_records",

@@ -259,6 +259,7 @@ UNIQUE_TABLES = tuple(table for table in STAR_TABLES if table.unique)
 _LANDED_FIELDS = [
     field for table in STAR_TABLES for field in table.fields if field.source in LANDING_COLUMNS
 ]
+STAR_SOURCE_COLUMNS = tuple(dict.fromkeys(field.source for field in _LANDED_FIELDS))
 TYPED_COLUMNS = {field.source: field.type for field in _LANDED_FIELDS if field.type != "string"}
 TEXT_WIDTHS = {field.source: field.width for field in _LANDED_FIELDS if field.width}
 

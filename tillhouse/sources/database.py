@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tillhouse.errors import IntegrityError
+from tillhouse.session import is_local
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,10 @@ REPORTING_OPTIONS = {"batchsize": "1000", "isolationLevel": "NONE"}
 LOAD_ATTEMPTS = 3
 
 _DROPPED_STATE = "08006"
+# Tasks that insert side by side would spend half their time trying in vain to lock the table.
+_KEEP_ROW_LOCKS = (
+    "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.escalationThreshold', '2000000000')"
+)
 
 
 @dataclass(frozen=True)
@@ -156,11 +161,14 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
 
     Only this process sees it, so it serves for trying a job in a local session and no further.
     """
+    if not is_local(spark):
+        raise ValueError("Pass a database: a cluster's executors cannot see an in-memory one.")
     jvm = spark._jvm
     # Derby would otherwise leave a log file in the working directory.
     jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:tillhouse{uuid4().hex}"
-    jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    with closing(jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
+        connection.createStatement().execute(_KEEP_ROW_LOCKS)
     try:
         yield Database(spark, url)
     finally:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import preferring
+from tillhouse.session import is_local, preferring
 from tillhouse.sources import filesystem
 from tillhouse.sources.folders import Folder
 
@@ -23,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tillhouse.schema import LANDING_COLUMNS, LANDING_TABLE, LOAD_STAMPS
 from tillhouse.session import preferring
@@ -28,10 +28,19 @@ _LARGE_STATE = {
 }
 
 
-def files_per_batch(waiting: int, every: str | None) -> int:
-    """The batch size for a backlog of files; a stream that keeps running takes all it can."""
-    share = ceil(waiting / BACKLOG_BATCHES) if waiting and not every else MAX_FILES_PER_BATCH
-    return min(share, MAX_FILES_PER_BATCH)
+def file_watcher(backlog: DataFrame, every: str | None) -> DataStreamReader:
+    """A reader that takes the files behind `backlog` in a few batches, and new ones as they come.
+
+    A stream that keeps running takes as many as a batch may hold.
+    """
+    waiting = 0 if every else filesystem.file_count(backlog)
+    share = ceil(waiting / BACKLOG_BATCHES) or MAX_FILES_PER_BATCH
+    return backlog.sparkSession.readStream.options(
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=min(share, MAX_FILES_PER_BATCH),
+        # By default, a file that is copied in with a date over a week old would be passed over.
+        maxFileAge="36500d",
+    )
 
 
 def watch_table(
@@ -41,17 +50,11 @@ def watch_table(
 
     A table that is one file cannot be watched; it is cut into several once, beside the output.
     """
-    spark = source.spark
-    if not filesystem.is_folder(spark, source.path(name)):
+    if not filesystem.is_folder(source.spark, source.path(name)):
         whole, source = source.read(name, schema), target.child("_feeds")
         if not source.is_complete(name):
             source.replace(name, whole, rows_per_file=_rows_per_file(whole))
-    waiting = filesystem.file_count(source.read(name, schema))
-    return (
-        spark.readStream.schema(schema)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch(waiting, every))
-        .parquet(source.path(name))
-    )
+    return file_watcher(source.read(name, schema), every).schema(schema).parquet(source.path(name))
 
 
 def _rows_per_file(rows: DataFrame) -> int:

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.numbering import DERIVED_IDS, IdSpace, number_members
 from tillhouse.plans.growth import GrowingStar
-from tillhouse.plans.landing import land_files, landed_records
+from tillhouse.plans.landing import land_arrivals, landed_records
 from tillhouse.quality.constraints import validate_star
-from tillhouse.schema import LANDING_COLUMNS, SELLER, STAR_TABLES
+from tillhouse.schema import LANDING_COLUMNS, SELLER, STAR_SOURCE_COLUMNS, STAR_TABLES
 from tillhouse.session import WIDE_ROWS, preferring
 from tillhouse.sources.deliveries import listing_in_few_tasks, open_inbox
-from tillhouse.sources.filesystem import file_count
 from tillhouse.sources.folders import BATCH
 from tillhouse.sources.scratch import output_folder, passing_folder
-from tillhouse.streaming.feeds import files_per_batch, run_streams, watch_landing
+from tillhouse.streaming.feeds import file_watcher, run_streams, watch_landing
 from tillhouse.streaming.sinks import UpsertedTable
 from tillhouse.warehouse.cleaning import typed_sales
 
@@ -36,11 +35,11 @@ def stream_csv_landing(
     target = output_folder(spark, out_dir)
     inbox = open_inbox(source, target)
 
-    def land(files: DataFrame, batch: int) -> None:
-        land_files(inbox, target, files)
+    def land(shapes: DataFrame, batch: int) -> None:
+        land_arrivals(inbox, shapes, target)
 
     with listing_in_few_tasks(spark):
-        arrivals = inbox.arrivals(files_per_batch(file_count(inbox.files()), every))
+        arrivals = inbox.arriving_shapes(file_watcher(inbox.files(), every))
         run_streams(target, every, landing=arrivals.writeStream.foreachBatch(land))
 
     filled = F.array_compact(F.array(*LANDING_COLUMNS))
@@ -62,16 +61,16 @@ def stream_star_load(
     target = output_folder(spark, out_dir)
     star = GrowingStar(target)
 
-    def load(sales: DataFrame, batch: int) -> None:
+    def load(rows: DataFrame, batch: int) -> None:
         if batch < star.next_batch():
             return
         # Ten tables draw on the batch, and from Parquet each reads only its own columns.
         with passing_folder(spark) as work:
-            star.append(work.replace("sales", sales), batch)
+            star.append(typed_sales(work.replace("landed", rows)), batch)
 
-    sales = typed_sales(watch_landing(source, target, every))
+    landed = watch_landing(source, target, every).select(*STAR_SOURCE_COLUMNS)
     with preferring(spark, WIDE_ROWS):
-        run_streams(target, every, star=sales.writeStream.foreachBatch(load))
+        run_streams(target, every, star=landed.writeStream.foreachBatch(load))
     return validate_star({t: target.read_or_empty(t.name, t.schema) for t in STAR_TABLES})
 
 

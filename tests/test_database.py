@@ -11,6 +11,7 @@ from tests.support import assert_as_defined, bag
 from tillhouse.errors import IntegrityError
 from tillhouse.plans.database import load_star_into_database, publish_marts_to_database
 from tillhouse.plans.marts import write_marts
+from tillhouse.plans.repair import repair_star
 from tillhouse.plans.star import build_star_schema
 from tillhouse.schema import FACT, LANDING_COLUMNS, LANDING_TABLE, STAR_TABLES
 from tillhouse.sources.database import Database, trial_database
@@ -48,6 +49,20 @@ def test_loading_keeps_table_definitions_and_every_value(spark, awkward_tables,
     assert database.read(FACT.stored_name).rdd.getNumPartitions() == database.connections
 
 
+def test_a_repaired_star_reloads_into_tables_that_enforce_keys(spark, sample, database, out):
+    repair_star(spark, sample, out)
+    first = bag(load_star_into_database(spark, out, database))
+    for table in STAR_TABLES:
+        alter = f"ALTER TABLE {table.name}"
+        execute(
+            database,
+            f'{alter} ALTER COLUMN "{table.key}" NOT NULL',
+            f'{alter} ADD PRIMARY KEY ("{table.key}")',
+            *[f'{alter} ADD FOREIGN KEY ("{p.key}") REFERENCES {p.name}' for p in table.parents],
+        )
+    assert bag(load_star_into_database(spark, out, database)) == first
+
+
 def test_marts_replace_tables_of_any_shape(spark, awkward_tables, database):
     execute(database, "CREATE TABLE mart_store (other INT)", "INSERT INTO mart_store VALUES (1)")
     publish_marts_to_database(spark, awkward_tables, database)

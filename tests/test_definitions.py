@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.support import assert_as_defined, assert_is_key, settings
+from tests.support import assert_as_defined, assert_is_key, plan_of, settings
 from tillhouse.definitions import sql_definition
 from tillhouse.jobs import JOBS
 
@@ -110,6 +112,7 @@ def test_job_returns_what_its_definition_says(spark, request, job, definition, i
         assert_as_defined(result.drop(*ids), folder, definition)
         if ids:
             assert_is_key(result, ids[0])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 def test_an_unknown_definition_is_named_in_the_error():

@@ -20,11 +20,13 @@ from tests.support import (
 from tillhouse.errors import IntegrityError
 from tillhouse.operators.numbering import IdSpace
 from tillhouse.plans import star as jobs
+from tillhouse.plans.cleaning import quarantine_raw_sales
 from tillhouse.plans.marts import build_sales_marts
 from tillhouse.quality.constraints import validate_star
 from tillhouse.schema import BRAND, FACT, PRODUCT, SELLER, STAR_TABLES, STORE, SUPPLIER
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import StoredStar, read_landing
+from tillhouse.warehouse.cleaning import typed_sales
 from tillhouse.warehouse.facts import described_sales
 
 IDS = [table.key for table in STAR_TABLES]
@@ -72,14 +74,14 @@ def test_the_same_rows_in_another_order_give_the_same_star(spark, awkward_tables
     shuffled = read_landing(spark, awkward_tables).repartition(5).sortWithinPartitions(F.rand(1))
     other_plans = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, other_plans):
-        again = jobs.write_star(shuffled, Folder(spark, out))
+        again = jobs.write_star(typed_sales(shuffled), Folder(spark, out))
     assert contents(again) == contents(built)
 
 
 def test_a_restart_replaces_old_and_half_built_tables(spark, awkward_tables, built, tmp_path, out):
     old_sale = landed(product_name="Old", store_name="Old")
     older = write_tables(tmp_path / "older", raw_sales=[old_sale])
-    jobs.write_star(read_landing(spark, older), Folder(spark, out))
+    jobs.write_star(typed_sales(read_landing(spark, older)), Folder(spark, out))
     with stopping_at("replace", PRODUCT.name):
         jobs.build_star_schema(spark, awkward_tables, out)
     assert StoredStar(spark, out)[FACT].count() == 1
@@ -89,12 +91,24 @@ def test_a_restart_replaces_old_and_half_built_tables(spark, awkward_tables, bui
 
 
 def test_sales_find_their_members_when_most_hashes_collide(spark, awkward_tables, out):
-    rows = read_landing(spark, awkward_tables)
+    rows = typed_sales(read_landing(spark, awkward_tables))
     star = jobs.write_star(rows, Folder(spark, out), exact_customers=True, ids=IdSpace(slots=3))
     validate_star(star)
     assert_as_defined(described_sales(star).drop(*IDS), awkward_tables, "sales_per_row")
 
 
+def test_a_star_of_accepted_rows_leaves_the_quarantine_out(spark, tmp_path, out):
+    rows = [
+        landed(product_name="Ball", product_price="2.504", sale_quantity="10"),
+        landed(product_name="Rope", product_price="n/a"),
+        landed(product_name="Bone", product_size="x" * 21),
+    ]
+    quarantine_raw_sales(spark, write_tables(tmp_path, raw_sales=rows), out)
+    jobs.build_star_schema(spark, out, out, accepted_only=True)
+    sales = described_sales(StoredStar(spark, out)).select("product_name", "total_price")
+    assert bag(sales) == bag([("Ball", Decimal("25.04"))])
+
+
 def test_compact_ids_fit_32_bit_columns(spark, sample, out):
     jobs.build_star_schema(spark, sample, out, compact_ids=True)
     ids = [FACT.key, *(parent.key for parent in FACT.parents)]

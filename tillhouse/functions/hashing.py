@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 def key_hash(columns: Iterable[str]) -> Column:
     """A fast 64-bit hash for spreading rows. Different keys may share it."""
-    values = [F.col(name) for name in columns]
-    return F.xxhash64(*values, *[value.isNull() for value in values])
+    values = [f"`{name}`" for name in columns]
+    gaps = [f"{value} IS NULL" for value in values]
+    return F.expr(f"xxhash64({', '.join(values + gaps)})")
 
 
 def fingerprint(columns: Iterable[str]) -> Column:

@@ -19,11 +19,11 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
-def stored_length(text: Column | str) -> Column:
+def stored_length(name: str) -> Column:
     """Code points that count against a column's width; databases cut trailing spaces silently."""
-    return F.length(F.rtrim(text))
+    return F.length(F.rtrim(name))
 
 
-def wider_than(text: Column | str, width: int) -> Column:
+def wider_than(name: str, width: int) -> Column:
     """Whether the `stored_length` exceeds a width. Text with few enough bytes is not counted."""
-    return (F.octet_length(text) > width) & (stored_length(text) > width)
+    return F.expr(f"octet_length({name}) > {width} AND length(rtrim({name})) > {width}")

@@ -23,12 +23,13 @@ def fullest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Counting equal rows first is a hash aggregate, which leaves few rows for the choice to sort.
     """
-    filled = [F.col(name).isNotNull().cast("int") for name in rows.columns if name not in key]
+    filled = " + ".join(f"int(`{name}` IS NOT NULL)" for name in rows.columns if name not in key)
     if not filled:
         return rows.distinct()
     versions = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
     merits = ["_filled", "_copies"]
-    return greatest_per_key(versions.withColumn("_filled", sum(filled)), key, merits).drop(*merits)
+    judged = versions.withColumn("_filled", F.expr(filled))
+    return greatest_per_key(judged, key, merits).drop(*merits)
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

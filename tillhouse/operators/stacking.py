@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import cache, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,9 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 
 def _array_of(records: Iterable[Mapping[str, object]]) -> Column:
-    return F.array(
-        [
-            F.struct([F.lit(value).alias(name) for name, value in record.items()])
-            for record in records
-        ]
-    )
+    label = cache(F.lit)
+
+    def struct_of(record: Mapping[str, object]) -> Column:
+        return F.named_struct(*chain(*[(label(name), F.lit(record[name])) for name in record]))
+
+    return F.array([struct_of(record) for record in records])

@@ -9,7 +9,7 @@ from tillhouse.errors import IntegrityError
 from tillhouse.schema import LANDING_COLUMNS, LANDING_TABLE
 from tillhouse.session import WIDE_ROWS, preferring, side_by_side
 from tillhouse.sources.scratch import output_folder
-from tillhouse.sources.tables import Source, read_landing, require_apart
+from tillhouse.sources.tables import Source, open_store, read_landing, require_apart
 from tillhouse.warehouse.cleaning import split_by_faults, typed_sales, without_copies
 
 ACCEPTED = "accepted_sales"
@@ -40,6 +40,11 @@ def quarantine_raw_sales(
     return written[QUARANTINED].select("load_id", "id", "faults", "bad_columns")
 
 
+def accepted_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """The typed rows that `quarantine_raw_sales` accepted and wrote to `source`."""
+    return open_store(spark, source).read(ACCEPTED)
+
+
 def drop_resent_rows(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Write a landing table in which rows equal in all 50 columns occur once.
 

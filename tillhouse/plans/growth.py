@@ -97,8 +97,8 @@ class GrowingStar:
         if batch == 0:
             return dict.fromkeys(NUMBERED_TABLES, COMPACT_IDS)
         given = stack(
-            self.folder.read(table.name, table.schema, batch - 1).select(
-                F.lit(table.name).alias("table_name"), F.col(table.key).alias("id")
+            self.folder.read(table.name, table.schema, batch - 1).selectExpr(
+                f"'{table.name}' AS table_name", f"{table.key} AS id"
             )
             for table in NUMBERED_TABLES
         )

@@ -14,6 +14,7 @@ from tillhouse.sources import filesystem
 from tillhouse.sources.deliveries import open_inbox
 from tillhouse.sources.scratch import output_folder
 from tillhouse.sources.tables import StoredStar
+from tillhouse.warehouse.cleaning import typed_sales
 from tillhouse.warehouse.marts import SALES_MARTS
 
 log = logging.getLogger(__name__)
@@ -34,14 +35,18 @@ def rebuild_warehouse_from_files(
     day's date, lands the files that have come since and rebuilds from there.
     """
     target = output_folder(spark, out_dir)
-    stages = {
-        "landing": lambda: land_files(open_inbox(source, target), target),
-        "star": lambda: validate_star(
-            write_star(landed_records(target), target, exact_customers=exact_customers)
-        ),
-        "marts": lambda: write_marts(StoredStar(spark, target), target),
-    }
-    for name, stage in stages.items():
+
+    def land() -> None:
+        land_files(open_inbox(source, target), target)
+
+    def build_star() -> None:
+        sales = typed_sales(landed_records(target))
+        validate_star(write_star(sales, target, exact_customers=exact_customers))
+
+    def build_marts() -> None:
+        write_marts(StoredStar(spark, target), target)
+
+    for name, stage in {"landing": land, "star": build_star, "marts": build_marts}.items():
         marker = f"{target.root}/_runs/{run}/{name}.done"
         if filesystem.exists(spark, marker):
             log.info("Stage %s of run %s has finished before", name, run)

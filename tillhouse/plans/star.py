@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.numbering import COMPACT_IDS, DERIVED_IDS, IdSpace
+from tillhouse.plans.cleaning import accepted_sales
 from tillhouse.quality.constraints import validate_star
 from tillhouse.schema import (
     BRAND,
@@ -43,19 +44,18 @@ from tillhouse.warehouse.links import Resolver, by_buyer, by_hashing
 
 
 def write_star(
-    landed: DataFrame,
+    sales: DataFrame,
     target: Folder,
     tables: Iterable[Table] = STAR_TABLES,
     *,
     exact_customers: bool = False,
     ids: IdSpace = DERIVED_IDS,
 ) -> Star:
-    """Write the given tables after those that they refer to, and return all as read back.
+    """Write tables from typed sales, after those that they refer to; return all as read back.
 
     A sale is booked once for every variant of its buyer, unless `exact_customers` books it only
     for the variant that it names. `ids` numbers the dimensions.
     """
-    sales = typed_sales(landed)
     waves = waves_for(tables)
     referred_to = {parent for wave in waves for table in wave for parent in table.parents}
     resolvers: dict[Table, Resolver] = {}
@@ -84,14 +84,16 @@ def build_star_schema(
     *,
     exact_customers: bool = False,
     compact_ids: bool = False,
+    accepted_only: bool = False,
 ) -> DataFrame:
     """Write the nine dimensions and the fact, check their keys, and return a row per table.
 
     `compact_ids` keeps ids small enough for 32-bit key columns, at the price of joining every
-    sale to its dimensions.
+    sale to its dimensions. `accepted_only` builds from the rows that `quarantine_raw_sales` let
+    through and wrote to `source`, so that every value fits its declared column.
     """
     star = write_star(
-        read_landing(spark, source),
+        accepted_sales(spark, source) if accepted_only else _landed_sales(spark, source),
         output_folder(spark, out_dir),
         exact_customers=exact_customers,
         ids=COMPACT_IDS if compact_ids else DERIVED_IDS,
@@ -99,11 +101,15 @@ def build_star_schema(
     return validate_star(star)
 
 
+def _landed_sales(spark: SparkSession, source: Source) -> DataFrame:
+    return typed_sales(read_landing(spark, source))
+
+
 def _build(
     spark: SparkSession, source: Source, out_dir: str | None, table: Table, exact: bool = False
 ) -> Star:
     target = output_folder(spark, out_dir)
-    return write_star(read_landing(spark, source), target, [table], exact_customers=exact)
+    return write_star(_landed_sales(spark, source), target, [table], exact_customers=exact)
 
 
 def build_dim_customer(

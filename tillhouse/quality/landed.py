@@ -119,8 +119,8 @@ def _conflicts(sales: DataFrame, table: Table) -> DataFrame:
     versions = mentions(sales, table).groupBy(columns).count()
 
     def varies(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return (partly_null | (F.min(name) != F.max(name))).alias(name)
+        partly_null = f"count({name}) NOT IN (0, count(*))"
+        return F.expr(f"{partly_null} OR min({name}) <> max({name})").alias(name)
 
     keys = versions.groupBy(table.source_key).agg(
         F.sum("count").alias("lines"), *map(varies, attributes)
@@ -133,7 +133,7 @@ def _conflicts(sales: DataFrame, table: Table) -> DataFrame:
                 "attribute": name,
                 "total_keys": F.count("*"),
                 "conflicting_keys": F.count_if(name),
-                "affected_rows": total_count(F.when(F.col(name), F.col("lines"))),
+                "affected_rows": total_count(F.expr(f"if({name}, lines, 0)")),
             }
             for name in attributes
         ),

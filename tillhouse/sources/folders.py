@@ -21,8 +21,8 @@ def _struct(schema: str | StructType) -> StructType:
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins against them."""
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in _struct(schema)]
-    return spark.range(1).select(nulls).limit(0)
+    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in _struct(schema)]
+    return spark.range(1).selectExpr(nulls).limit(0)
 
 
 def _overwrite(rows: DataFrame, mode: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:

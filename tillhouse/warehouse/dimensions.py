@@ -20,7 +20,7 @@ def member_columns(table: Table) -> list[str]:
 
 def mentions(sales: DataFrame, table: Table) -> DataFrame:
     """The typed sales that name a member of the dimension."""
-    return sales.where(F.col(table.required).isNotNull()) if table.required else sales
+    return sales.where(F.isnotnull(table.required)) if table.required else sales
 
 
 def members(sales: DataFrame, table: Table) -> DataFrame:
@@ -48,7 +48,7 @@ def dimension_rows(
 def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     """Rows under a table's declared names, types and order, followed by any `extra` columns."""
     declared = [
-        F.col(table.sources.get(name, name)).cast(kind).alias(name)
+        f"CAST({table.sources.get(name, name)} AS {kind}) AS `{name}`"
         for name, kind in table.types.items()
     ]
-    return rows.select(*declared, *extra)
+    return rows.selectExpr(*declared, *extra)

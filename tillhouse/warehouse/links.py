@@ -20,8 +20,8 @@ Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
 def directory(table: Table, dimension: DataFrame) -> DataFrame:
     """A dimension's ids beside its natural keys, the latter named as in the typed sales."""
-    keys = [F.col(name).alias(table.sources[name]) for name in table.natural_key]
-    return dimension.select(*keys, table.key)
+    keys = [f"`{name}` AS {table.sources[name]}" for name in table.natural_key]
+    return dimension.selectExpr(*keys, f"`{table.key}`")
 
 
 def smallest_ids(table: Table, entries: DataFrame) -> DataFrame:
@@ -68,8 +68,7 @@ def with_parent_ids(
     for parent in reversed(table.parents):
         linked = resolvers[parent](linked, rows)
         needed = [parent.required] if table is FACT else parent.source_key
-        for name in filter(None, needed):
-            if_named = F.when(F.col(name).isNotNull(), F.col(parent.key))
-            linked = linked.withColumn(parent.key, if_named)
+        if named := " AND ".join(f"{name} IS NOT NULL" for name in needed if name):
+            linked = linked.withColumn(parent.key, F.expr(f"if({named}, {parent.key}, NULL)"))
         linked = linked.drop(*parent.source_key)
     return linked

@@ -9,7 +9,16 @@ from random import Random
 
 import pytest
 
-from tests.support import bag, csv_text, data_files, duck, record, stopping_at, write_tables
+from tests.support import (
+    bag,
+    csv_text,
+    data_files,
+    duck,
+    record,
+    stopping_at,
+    write_file,
+    write_tables,
+)
 from tillhouse.definitions import sql_definition
 from tillhouse.plans import cleaning
 from tillhouse.plans.landing import file_register, land_files, load_csv_landing, refused_files
@@ -96,6 +105,14 @@ def test_reruns_and_restarts_land_each_file_once(spark, tmp_path, out):
     assert landed_ids(spark, out) == [1, 1, 2, 2, 2, 2, 3]
 
 
+def test_a_landing_table_that_was_written_whole_is_not_appended_to(spark, tmp_path, out):
+    deliver(tmp_path / "in", "a.csv", numbered(2))
+    write_file(Path(out, "raw_sales.parquet", "whole.parquet"), LANDING_TABLE, [{"id": "1"}])
+    with pytest.raises(ValueError, match="not written in batches"):
+        load_csv_landing(spark, str(tmp_path / "in"), out)
+    assert landed_ids(spark, out) == [1]
+
+
 def test_many_files_are_landed_in_several_loads(spark, tmp_path, out):
     for number in range(4):
         deliver(tmp_path / "in", f"{number}.csv", numbered(number))

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_is_key, bag, largest_partition_share, settings
 from tillhouse.operators import itemsets
 from tillhouse.operators.components import component_labels
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import IdSpace, number_members, number_rows
 from tillhouse.operators.ordering import with_position, with_running_sum
 from tillhouse.operators.picking import fullest_per_key, top_per_group
 from tillhouse.operators.quantiles import exact_quantiles
+from tillhouse.operators.sizing import fits_broadcast, spread_if_small
 from tillhouse.sources.scratch import materialize
 
 
@@ -72,6 +73,12 @@ def test_only_tables_within_the_threshold_count_as_small(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+def test_only_a_table_with_few_splits_is_spread(spark):
+    large = spark.range(10**12)
+    assert spread_if_small(large, "id") is large
+    assert largest_partition_share(spread_if_small(spark.range(0, 1000, 1, 1), "id")) < 0.2
+
+
 def test_member_ids_survive_collisions_and_reordering(spark, many_tasks):
     keys = [(a, b) for a in [None, "", "a", "ab"] for b in [None, "", "a", "b", "ab"]]
 

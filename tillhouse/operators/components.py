@@ -4,6 +4,9 @@ In each pass every node takes the name of whichever comes first in a pseudo-rand
 or a neighbour, and the edges are rewritten between those names. The graph loses a steady share of
 its nodes each time, so even a long chain needs only logarithmically many passes. See Bögeholz,
 Brand and Todor, "In-database connected component analysis", ICDE 2020.
+
+The first pass goes by the nodes' own order, which collapses at once a group of any size that is
+linked to its smallest member.
 """
 
 from __future__ import annotations
@@ -42,7 +45,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _choose_names(edges: DataFrame, seed: int) -> DataFrame:
     def priority(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
+        return F.xxhash64(F.lit(seed), name) if seed else F.col(name)
 
     a, b = F.col("a"), F.col("b")
     neighbours = edges.select(rows_of([{"node": a, "other": b}, {"node": b, "other": a}]))

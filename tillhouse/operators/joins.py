@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import key_hash
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.session import task_count
 
 CENSUS_FRACTION = 0.01
@@ -15,12 +16,6 @@ MAX_HOT_KEYS = 1000
 _MIN_SIGHTINGS = 10
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`, as Spark sizes it."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(limit, 0)
-
-
 def hot_key_hashes(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> list[int]:
     """Hashes of the keys that would each take up a large part of a task, the heaviest first.
 

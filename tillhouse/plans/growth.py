@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.numbering import COMPACT_IDS, IdSpace
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.operators.stacking import small_table, stack
 from tillhouse.schema import FACT, LOAD_WAVES, NUMBERED_TABLES, STAR_TABLES, Table
 from tillhouse.session import side_by_side

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import spread_if_small
 from tillhouse.schema import LANDING_COLUMNS
+from tillhouse.session import LONG_TEXTS, preferring
 from tillhouse.sources.deliveries import delivery_status, delivery_texts
 from tillhouse.sources.scratch import materialize
 
@@ -20,7 +22,7 @@ def check_csv_files(spark: SparkSession, source: str) -> DataFrame:
     `source` is a folder with the archive table `csv_files`, or a folder of CSV files; those are
     listed with their `file_path`.
     """
-    deliveries = delivery_texts(spark, source)
+    deliveries = spread_if_small(delivery_texts(spark, source), "file_id")
     labels, text = deliveries.drop("csv_text").columns, F.col("csv_text")
     # With quoted stretches blanked out, every comma and line break that is left separates.
     outline = F.regexp_replace(text, '"[^"]*+"', "_")
@@ -37,7 +39,8 @@ def check_csv_files(spark: SparkSession, source: str) -> DataFrame:
         "records": (F.size("commas") - 1).cast("bigint"),
         "bad_records": F.size(misshapen).cast("bigint"),
     }
-    files = materialize(shapes.withColumns(counted).drop("commas"))
+    with preferring(spark, LONG_TEXTS):
+        files = materialize(shapes.withColumns(counted).drop("commas"))
 
     originals = files.groupBy("content").agg(F.min("file_id").alias("original"))
     return lookup(files, originals, "content").select(

@@ -32,6 +32,9 @@ STARTUP_SETTINGS = {
 # for the JVM to compile well, and run about half as fast as operator by operator.
 WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
 
+# For tables in which a row holds a whole file, so that a task doesn't buffer thousands at once.
+LONG_TEXTS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
+
 
 def job_session(name: str) -> SparkSession:
     """A session whose master, sizing and shared folder come from `spark-submit`."""

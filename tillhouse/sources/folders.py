@@ -114,8 +114,11 @@ class Folder:
     def next_batch(self, name: str) -> int:
         """The batch to write next: the newest if it was left unfinished, else a new one."""
         names = filesystem.names_in(self.spark, self.path(name))
-        entries = (entry.partition("=") for entry in names)
-        newest = max((int(number) for label, _, number in entries if label == BATCH), default=0)
+        entries = [entry.partition("=") for entry in names if not entry.startswith(("_", "."))]
+        if any(label != BATCH for label, _, _ in entries):
+            # Spark would read only the batch folders and silently pass over the files beside them.
+            raise ValueError(f"{self.path(name)} was not written in batches and cannot take one.")
+        newest = max((int(number) for _, _, number in entries), default=0)
         return newest + 1 if self.is_complete(name, newest) else newest
 
     def read_before(self, name: str, schema: str, batch: int) -> DataFrame:

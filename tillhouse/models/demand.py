@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import total_count
 from tillhouse.schema import FACT, PRODUCT
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, StoredStar
@@ -50,7 +51,7 @@ def forecast_units(daily: DataFrame, first_day: int) -> DataFrame:
     past = daily.where(F.col("day") < first_day).select(
         "category_id",
         (first_day - F.col("day")).alias("age"),
-        F.least(F.col("units").cast("double"), BULK_LIMIT * busy_day).alias("units"),
+        F.least("units", F.ceil(BULK_LIMIT * busy_day)).alias("units"),
     )
     age = F.col("age")
     level = _units_where(age <= LEVEL_DAYS) / F.least(F.max(age), F.lit(LEVEL_DAYS))
@@ -82,4 +83,4 @@ def _day_factors(past: DataFrame) -> list[float]:
 
 
 def _units_where(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("units"))), F.lit(0.0))
+    return total_count(F.when(condition, F.col("units")))

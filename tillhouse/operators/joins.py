@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from tillhouse.session import task_count
 
 CENSUS_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
+# A hot key is cut into pieces of which an average task can take this many.
+PIECES_PER_TASK = 16
 _MIN_SIGHTINGS = 10
 
 
-def hot_key_hashes(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> list[int]:
-    """Hashes of the keys that would each take up a large part of a task, the heaviest first.
+def hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> dict[int, int]:
+    """By hash, the keys that would fill a quarter of a task or more, and their number of pieces.
 
     Keys are weighed by the column `weight`, or else counted in a sample. A key that is not among
     the first `MAX_HOT_KEYS` holds under a thousandth of the rows.
@@ -30,10 +33,14 @@ def hot_key_hashes(rows: DataFrame, on: Sequence[str], weight: str | None = None
         .take(MAX_HOT_KEYS + 1)
     )
     if not heaviest:
-        return []
+        return {}
     everything, *keys = heaviest
-    floor = max(everything.rows / (4 * task_count(rows.sparkSession)), _MIN_SIGHTINGS)
-    return [found.key for found in keys if found.rows >= floor]
+    per_task = everything.rows / task_count(rows.sparkSession)
+    return {
+        found.key: ceil(found.rows / per_task * PIECES_PER_TASK)
+        for found in keys
+        if found.rows >= max(per_task / 4, _MIN_SIGHTINGS)
+    }
 
 
 def lookup(
@@ -49,7 +56,7 @@ def lookup(
     """`rows.join(table, on, how)` for a left, inner, semi or anti join, with hot keys spread out.
 
     A table that is small enough is left for Spark to broadcast. Otherwise the rows of each hot key
-    are salted over all tasks and the table's rows for that key are repeated to meet them. Which
+    are salted into pieces and the table's rows for that key are repeated to meet them. Which
     keys count as hot changes only where rows are joined, never the result.
 
     Hot keys are looked for in `rows`, or in `census`, a frame with the same spread of keys that
@@ -59,20 +66,20 @@ def lookup(
     ours, theirs = dict(rows.dtypes), dict(table.dtypes)
     if any(ours[key] != theirs[key] for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides in order to hash alike.")
-    hot = []
+    hot = {}
     if not fits_broadcast(table):
-        hot = hot_key_hashes(rows if census is None else census, keys, weight)
+        hot = hot_keys(rows if census is None else census, keys, weight)
     if not hot:
         return _join(rows, table, keys, how, null_safe)
 
-    salts = 4 * task_count(rows.sparkSession)
-    is_hot = key_hash(keys).isin(hot)
+    entries = ", ".join(f"{key}L, {count}" for key, count in hot.items())
+    hashed = key_hash(keys)
+    pieces = F.when(hashed.isin(*hot), F.expr(f"map({entries})")[hashed]).otherwise(1)
     # The partition id parts equal rows and, unlike a random number, is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
     return _join(
-        rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0)),
-        table.withColumn("_salt", F.explode(every_salt)),
+        rows.withColumn("_salt", salt),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))),
         [*keys, "_salt"],
         how,
         null_safe,

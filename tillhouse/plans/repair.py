@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -17,7 +17,6 @@ REPAIRS = "star_repairs"
 MERGED, ADDED = "merged", "added"
 
 _NAMES = {table: table.name for table in STAR_TABLES}
-_LOG_COLUMNS = ["table_name", "repair", "row_key", "merged_into"]
 
 
 def repair_star(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -43,19 +42,26 @@ def _needed_repairs(star: Star) -> DataFrame:
     owners = F.create_map([F.lit(text) for t in NUMBERED_TABLES for text in (t.key, t.name)])
     sale_days = star[FACT].select(F.col("sale_date").alias("date")).dropna().distinct()
 
-    def logged(rows: DataFrame, table, repair: str, key: str, into=None) -> DataFrame:
-        values = [F.lit(table), F.lit(repair), F.col(key).cast("string"), F.lit(into).cast("long")]
-        return rows.select(values).toDF(*_LOG_COLUMNS)
-
     return stack(
         [
-            logged(doubles, F.col("table_name"), MERGED, "row_id", F.col("first_id")),
-            logged(dangling_ids(star, _NAMES), owners[F.col("column_name")], ADDED, "missing_id"),
-            logged(sale_days.join(star[DATE], "date", "anti"), DATE.name, ADDED, "date"),
+            _logged(doubles, F.col("table_name"), MERGED, "row_id", F.col("first_id")),
+            _logged(dangling_ids(star, _NAMES), owners[F.col("column_name")], ADDED, "missing_id"),
+            _logged(sale_days.join(star[DATE], "date", "anti"), F.lit(DATE.name), ADDED, "date"),
         ]
     )
 
 
+def _logged(
+    rows: DataFrame, table: Column, repair: str, key: str, into: Column | None = None
+) -> DataFrame:
+    return rows.select(
+        table.alias("table_name"),
+        F.lit(repair).alias("repair"),
+        F.col(key).cast("string").alias("row_key"),
+        F.lit(into).cast("bigint").alias("merged_into"),
+    )
+
+
 def _repaired(stored: DataFrame, table: Table, repairs: DataFrame) -> DataFrame:
     rows = stored
     if table.unique:

@@ -70,20 +70,14 @@ def check_text_widths(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_source_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Sale lines whose till total differs from quantity times price, and by how much."""
+    source_total = parse_decimal(F.col("sale_total_price")).alias("source_total")
     totals = typed_sales(read_landing(spark, source)).select(
-        rows_of(
-            [
-                {
-                    "load_id": F.col("load_id"),
-                    "id": F.col("id"),
-                    "source_total": parse_decimal(F.col("sale_total_price")),
-                    "total_price": F.col("total_price"),
-                }
-            ]
-        )
+        "load_id", "id", source_total, "total_price"
     )
+    # Spark cannot push the filter below this step, where it would parse every total several times.
+    parsed = totals.select(F.inline(F.array(F.struct("*"))))
     difference = (F.col("source_total") - F.col("total_price")).cast(TOTAL)
-    return totals.withColumn("difference", difference).where(difference != 0)
+    return parsed.withColumn("difference", difference).where(difference != 0)
 
 
 def check_customer_fanout(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 BATCH = "batch"
 _FINISHED = "_SUCCESS"
 
@@ -84,6 +87,7 @@ class Folder:
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(self.path(name))
+        log.info("Wrote %s", self.path(name))
         return self.read(name, rows.schema)
 
     def set_aside(self, name: str, schema: str) -> DataFrame | None:
@@ -103,6 +107,7 @@ class Folder:
     def write_batch(self, name: str, batch: int, rows: DataFrame) -> DataFrame:
         """Write one batch of a growing table and return that batch as read back."""
         _overwrite(rows, "static").parquet(self.path(name, batch))
+        log.info("Wrote %s", self.path(name, batch))
         return self.read(name, rows.schema, batch)
 
     def replace_batches(self, name: str, batch: int, rows: DataFrame) -> None:

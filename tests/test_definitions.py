@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -103,18 +104,36 @@ SETTINGS = {
 }
 
 
-@pytest.mark.parametrize("tables", SETTINGS)
-@pytest.mark.parametrize("job, definition, ids", CASES, ids=[case[0] for case in CASES])
-def test_job_returns_what_its_definition_says(spark, request, job, definition, ids, tables):
-    folder = request.getfixturevalue(tables)
-    with settings(spark, SETTINGS[tables]):
-        result = JOBS[job](spark, folder)
+def compare(spark, folder: str, job: str, definition: str, ids: list[str], tables: str) -> None:
+    session = spark.newSession()
+    with settings(session, SETTINGS[tables]):
+        result = JOBS[job](session, folder)
         assert_as_defined(result.drop(*ids), folder, definition)
         if ids:
             assert_is_key(result, ids[0])
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run a few at a time since one small job leaves most cores idle."""
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["tables"]): pool.submit(
+            compare, spark, request.getfixturevalue(case["tables"]), **case
+        )
+        for case in (test.callspec.params for test in tests)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("job, definition, ids", CASES, ids=[case[0] for case in CASES])
+def test_job_returns_what_its_definition_says(comparisons, job, definition, ids, tables):
+    comparisons[job, tables].result()
+
+
 def test_an_unknown_definition_is_named_in_the_error():
     with pytest.raises(KeyError, match="no_such_table"):
         sql_definition("no_such_table")

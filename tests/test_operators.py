@@ -180,6 +180,16 @@ def test_frequent_sets_equal_brute_force_whatever_counts_as_wide(spark, min_bask
         assert bag((tuple(items), n) for items, n in found[size].collect()) == bag(expected)
 
 
+def test_sets_that_reach_their_count_only_through_giant_baskets_are_found(spark, no_broadcast):
+    random = Random(8)
+    baskets = [sorted(random.sample(range(40), size)) for size in [38, 30, 12, *[4] * 25]]
+    found = itemsets.frequent_sets(holdings_of(spark, baskets), 3, 4, narrow=4)
+    for size in range(2, 5):
+        counts = Counter(subset for items in baskets for subset in combinations(items, size))
+        expected = [(subset, n) for subset, n in counts.items() if n >= 3]
+        assert bag((tuple(items), n) for items, n in found[size].collect()) == bag(expected)
+
+
 def test_two_giant_baskets_are_counted_but_never_paired_up(spark, monkeypatch):
     everything = range(6000)
     baskets = [everything, everything, *[(item, item + 1) for item in everything[::2]]]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_position
 from tillhouse.operators.picking import top_per_group
-from tillhouse.operators.stacking import rows_of, stack
+from tillhouse.operators.stacking import stack
 from tillhouse.schema import FACT, PRODUCT
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, StoredStar
@@ -25,6 +25,8 @@ SHARD_ITEMS = 2000
 # Evidence from an item with few buyers is shrunk as if it had this many more.
 PRIOR_BUYERS = 10
 
+_SHARD = ("customer_id", "shard")
+
 
 def recommend_products(
     spark: SparkSession, source: Source, *, count: int = 10, held_out_days: int = 180
@@ -54,50 +56,65 @@ def recommend(purchases: DataFrame, count: int, shard_items: int = SHARD_ITEMS)
     popularity = purchases.groupBy("product_name").agg(F.count("*").alias("buyers"))
     items = with_position(popularity, [F.desc("buyers"), "product_name"], "item")
     numbers = items.select("product_name", "item")
+    customers = materialize(
+        purchases.groupBy("customer_id").agg(
+            F.count("*").alias("owns"), F.ceil(F.count("*") / shard_items).alias("shards")
+        )
+    )
     owned = lookup(purchases, numbers, "product_name", "inner", census=items, weight="buyers")
-    owned = materialize(owned.select("customer_id", "item", "first_day"))
-    customers = owned.groupBy("customer_id").agg(F.count("*").alias("owns"))
+    owned = _with_shards(owned.select("customer_id", "item", "first_day"), customers)
 
-    related = materialize(_related_items(owned, customers, items, shard_items))
+    related = materialize(_related_items(owned, items))
     pairs = owned.drop("first_day")
     suggested = lookup(pairs, related, "item", "inner", census=items, weight="buyers")
     bestsellers = _bestsellers_for(customers, count, items.count(), shard_items)
     # Minus infinity outweighs any evidence, which rules out what a customer has already.
     votes = stack(
         [
-            suggested.select("customer_id", F.col("other").alias("item"), "score"),
+            suggested.drop("item").withColumnRenamed("other", "item"),
             bestsellers.withColumn("score", F.lit(0.0)),
             pairs.withColumn("score", F.lit(float("-inf"))),
         ]
     )
-    scores = votes.groupBy("customer_id", "item").agg(F.sum("score").alias("score"))
-    eligible = scores.where(F.col("score") >= 0)
-    lists = materialize(top_per_group(eligible, ["customer_id"], [F.desc("score"), "item"], count))
+    # With a shard's votes in one task, only its best few items are shuffled a second time.
+    scores = (
+        _in_shards(votes)
+        .repartition(*_SHARD)
+        .groupBy(*_SHARD, "item")
+        .agg(F.sum("score").alias("score"))
+        .where(F.col("score") >= 0)
+    )
+    lists = materialize(top_per_group(scores, ["customer_id"], [F.desc("score"), "item"], count))
     return lookup(lists, numbers, "item", "inner").select("customer_id", "rank", "product_name")
 
 
-def _related_items(
-    owned: DataFrame, customers: DataFrame, items: DataFrame, shard_items: int
-) -> DataFrame:
+def _with_shards(owned: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the number of `shards` of each row's customer; nearly all have one."""
+    heavy = materialize(customers.where(F.col("shards") > 1))
+    counted = lookup(owned, heavy.drop("owns"), "customer_id", census=heavy, weight="owns")
+    return materialize(counted.fillna(1, "shards"))
+
+
+def _in_shards(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shard", F.pmod(F.xxhash64("item"), "shards"))
+
+
+def _related_items(owned: DataFrame, items: DataFrame) -> DataFrame:
     """Per item, the `other` items most often bought near it, scored per million of its buyers.
 
     Scores are whole numbers, so that their sums don't depend on the order of addition.
     """
-    heavy = materialize(customers.where(F.col("owns") > shard_items))
-    shards = F.ceil(F.coalesce("owns", F.lit(1)) / shard_items)
-    sharded = lookup(owned, heavy, "customer_id", census=heavy, weight="owns").withColumn(
-        "shard", F.pmod(F.xxhash64("item"), shards)
-    )
-    history = Window.partitionBy("customer_id", "shard").orderBy("first_day", "item")
+    history = Window.partitionBy(*_SHARD).orderBy("first_day", "item")
     following = F.array([F.lead("item", step + 1).over(history) for step in range(FOLLOWING)])
     earlier, later = F.col("earlier"), F.col("later")
     together = (
-        sharded.select(F.col("item").alias("earlier"), following.alias("following"))
+        _in_shards(owned)
+        .select(F.col("item").alias("earlier"), following.alias("following"))
         .select(earlier, F.explode("following").alias("later"))
         .where(later.isNotNull())
-        .select(rows_of([{"item": earlier, "other": later}, {"item": later, "other": earlier}]))
-        .groupBy("item", "other")
+        .groupBy(F.least(earlier, later).alias("a"), F.greatest(earlier, later).alias("b"))
         .count()
+        .selectExpr("stack(2, a, b, b, a) AS (item, other)", "count")
     )
     closest = top_per_group(together, ["item"], [F.desc("count"), "other"], RELATED_ITEMS)
     score = F.ceil(1e6 * F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).cast("double")
@@ -110,4 +127,4 @@ def _bestsellers_for(customers: DataFrame, count: int, items: int, shard_items:
     starts = F.explode(F.sequence(F.lit(1), needed, F.lit(shard_items)))
     stretch = F.sequence(F.col("start"), F.least(F.col("start") + shard_items - 1, needed))
     stretches = customers.withColumn("start", starts)
-    return stretches.select("customer_id", F.explode(stretch).alias("item"))
+    return stretches.select("customer_id", "shards", F.explode(stretch).alias("item"))

@@ -1,106 +1,108 @@
 """Exact frequent item sets, for baskets of any size.
 
-Sets grow one item at a time. A row `(basket, stem, item)` says that a basket holds the set made of
-the sorted array `stem` and one larger `item`. Only frequent sets are kept and grown, by joining two
-that share a basket and a stem. A basket is never gathered into one row.
+Sets grow one item at a time. A row says that a basket holds a set: the ascending columns `item_1`,
+`item_2`, ..., called the stem, and one larger `item`. Only frequent sets are kept. Two of them that
+share a basket and a stem are siblings, and together make a set of the next size. A basket is never
+gathered into one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.picking import top_per_group
-from tillhouse.operators.stacking import rows_of
 from tillhouse.session import task_count
 from tillhouse.sources.scratch import materialize
 
 NARROW_BASKET = 64
 
-_SET = ["stem", "item"]
-_SIBLINGS = ["basket", "stem"]
-_HOLDING = ["basket", "stem", "item"]
-
 
 def frequent_sets(
     holdings: DataFrame, min_baskets: int, max_size: int, narrow: int = NARROW_BASKET
 ) -> dict[int, DataFrame]:
     """Per size from 1 to `max_size`, every set of items that at least `min_baskets` baskets hold.
 
-    `holdings` has distinct, non-null `(basket, item)` rows and is read more than once. Each result
-    has the sorted array `items` and the exact number of `baskets`. Baskets with more than `narrow`
-    items take a path that avoids pairing them up; the result does not depend on that limit.
+    `holdings` has distinct, non-null rows of an `item` and the columns that name its basket, and
+    is read more than once. Each result has the sorted array `items` and the exact number of
+    `baskets`. Baskets with more than `narrow` items take a path that avoids pairing them up in one
+    task; the result does not depend on that limit.
     """
-    no_items = F.array().cast(ArrayType(holdings.schema["item"].dataType))
-    level = holdings.select("basket", no_items.alias("stem"), "item")
-    found = {}
-    maybe_wide = True
+    basket, stem = holdings.drop("item").columns, []
+    level, found, maybe_wide = holdings, {}, True
     for size in range(1, max_size + 1):
-        counts = level.groupBy(_SET).agg(F.count("*").alias("baskets"))
+        whole, siblings = [*stem, "item"], [*basket, *stem]
+        counts = level.groupBy(whole).agg(F.count("*").alias("baskets"))
         counts = materialize(counts.where(F.col("baskets") >= min_baskets))
-        found[size] = counts.select(F.array_append("stem", F.col("item")).alias("items"), "baskets")
+        found[size] = counts.select(F.array(whole).alias("items"), "baskets")
         if size == max_size or counts.isEmpty():
             break
-        frequent = counts.select(_SET)
-        kept = materialize(lookup(level, frequent, _SET, "semi", census=counts, weight="baskets"))
+
+        kept = materialize(lookup(level, counts, whole, "semi", census=counts, weight="baskets"))
         if maybe_wide:
-            widths = kept.groupBy(_SIBLINGS).agg(F.count("*").alias("width"))
+            widths = kept.groupBy(siblings).agg(F.count("*").alias("width"))
             wide = materialize(widths.where(F.col("width") > narrow))
             # A longer stem has fewer siblings, so once none is wide, none will be.
             maybe_wide = not wide.isEmpty()
         if maybe_wide:
-            pairs = _pair_with_wide_baskets(kept, wide, min_baskets, narrow)
+            sized = materialize(lookup(kept, wide, siblings, census=wide, weight="width"))
+            pairs = _pair_with_wide_baskets(sized, basket, stem, min_baskets, narrow)
         else:
-            pairs = _pair_up(kept, kept, _SIBLINGS)
-        level = pairs.select("basket", F.array_append("stem", F.col("low")), "high").toDF(*_HOLDING)
+            pairs = _pair_up(kept, kept, siblings)
+        stem = [*stem, f"item_{size}"]
+        level = pairs.withColumnsRenamed({"low": stem[-1], "high": "item"})
     return {size: found.get(size, found[1].limit(0)) for size in range(1, max_size + 1)}
 
 
 def _pair_up(lows: DataFrame, highs: DataFrame, on: list[str]) -> DataFrame:
     lows = lows.select(*on, F.col("item").alias("low"))
     highs = highs.select(*on, F.col("item").alias("high"))
-    ascending = lows.join(highs, on).where(F.col("low") < F.col("high"))
-    return ascending.select(*_SIBLINGS, "low", "high")
+    return lows.join(highs, on).where(F.col("low") < F.col("high"))
 
 
 def _pair_with_wide_baskets(
-    kept: DataFrame, wide: DataFrame, min_baskets: int, narrow: int
+    sized: DataFrame, basket: list[str], stem: list[str], min_baskets: int, narrow: int
 ) -> DataFrame:
-    """All occurrences of every pair that can be frequent, without pairing up the widest baskets.
+    """All occurrences of every pair that can be frequent, without pairing up giant baskets.
 
-    Each item's `min_baskets - 1` widest baskets are held back. They cannot make a pair frequent on
+    Up to `min_baskets - 1` baskets of each set are held back. They cannot make a pair frequent on
     their own, so every frequent pair still turns up in another basket, and is then looked up in
     the baskets held back.
     """
-    sized = materialize(lookup(kept, wide, _SIBLINGS, census=wide, weight="width"))
+    whole, siblings = [*stem, "item"], [*basket, *stem]
     in_wide = sized.where(F.col("width").isNotNull())
-    widest = top_per_group(in_wide, _SET, [F.desc("width"), "basket"], min_baskets - 1)
-    held_back = materialize(widest.select(_HOLDING))
-    paired = materialize(_pair_in_tiles(sized.join(held_back, _HOLDING, "anti"), narrow))
-
-    low, high = F.col("low"), F.col("high")
-    both_ways = rows_of([{"item": low, "partner": high}, {"item": high, "partner": low}])
-    candidates = paired.select("stem", "low", "high").distinct().select("stem", both_ways)
-    partners = in_wide.select(*_SIBLINGS, F.col("item").alias("partner"))
+    held_back = materialize(_giants(in_wide, whole, basket, min_baskets - 1))
+    rest = sized.join(held_back, held_back.columns, "anti")
+    paired = materialize(_pair_in_tiles(rest, siblings, narrow))
+
+    both_ways = paired.selectExpr(*stem, "stack(2, low, high, high, low) AS (item, partner)")
+    candidates = lookup(both_ways, held_back.select(whole), whole, "semi").distinct()
+    partners = in_wide.select(*siblings, F.col("item").alias("partner"))
     confirmed = (
-        lookup(candidates, held_back, _SET, "inner")
-        .join(partners, [*_SIBLINGS, "partner"], "semi")
-        .select(
-            *_SIBLINGS,
-            F.least("item", "partner").alias("low"),
-            F.greatest("item", "partner").alias("high"),
-        )
+        lookup(candidates, held_back, whole, "inner", census=both_ways)
+        .join(partners, partners.columns, "semi")
+        .selectExpr(*siblings, "least(item, partner) AS low", "greatest(item, partner) AS high")
     )
     return paired.unionByName(confirmed.distinct())
 
 
-def _pair_in_tiles(sized: DataFrame, narrow: int) -> DataFrame:
+def _giants(in_wide: DataFrame, whole: list[str], basket: list[str], count: int) -> DataFrame:
+    """Those of each set's `count` widest baskets that outweigh all its other wide ones together.
+
+    Looking the set's partners up in such a basket costs less than pairing the basket up.
+    """
+    overall = in_wide.groupBy(whole).agg(F.sum("width").alias("overall"))
+    widest = top_per_group(in_wide, whole, [F.desc("width"), *basket], count).join(overall, whole)
+    others = F.col("overall") - F.sum("width").over(Window.partitionBy(whole))
+    return widest.withColumn("others", others).where("width > others").select(*basket, *whole)
+
+
+def _pair_in_tiles(sized: DataFrame, siblings: list[str], narrow: int) -> DataFrame:
     """Pair up siblings, cutting a wide basket into tiles of about `narrow` items for many tasks."""
     tiles = F.ceil(F.coalesce("width", F.lit(1)) / narrow)
-    on = [*_SIBLINGS, "tile"]
+    on = [*siblings, "tile"]
     lows = sized.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
     highs = sized.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     spread = lows.repartition(task_count(sized.sparkSession), *on)
-    return _pair_up(spread, highs.hint("merge"), on)
+    return _pair_up(spread, highs.hint("merge"), on).drop("tile")

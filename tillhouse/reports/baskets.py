@@ -21,7 +21,7 @@ def basket_pairs(spark: SparkSession, source: Source, *, min_baskets: int = 3) -
     singles = sets[1].select(first, "baskets")
     pairs = sets[2].select(first.alias("product_a"), second.alias("product_b"), "baskets")
 
-    visits = holdings.agg(F.count_distinct("basket")).scalar()
+    visits = holdings.agg(F.count_distinct(*VISIT)).scalar()
     confidence = F.col("baskets") / F.col("with_a")
     counted = with_attributes(
         pairs, singles.toDF("product_a", "with_a"), singles.toDF("product_b", "with_b")
@@ -47,5 +47,4 @@ def frequent_product_sets(
 
 def _holdings(spark: SparkSession, source: Source) -> DataFrame:
     lines = StoredStar(spark, source)[FACT].select(*VISIT, "product_id").dropna().distinct()
-    basket = F.struct(*VISIT).alias("basket")
-    return materialize(lines.select(basket, F.col("product_id").alias("item")))
+    return materialize(lines.withColumnRenamed("product_id", "item"))

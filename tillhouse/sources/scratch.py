@@ -46,7 +46,8 @@ def tidy_workspace(spark: SparkSession) -> Iterator[None]:
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> Folder:
     """The folder that a job writes to: the given one, or a new one in the shared folder."""
-    return Folder(spark, str(out_dir) if out_dir else f"{_work_root(spark)}/{uuid4().hex}")
+    root = str(out_dir).rstrip("/") if out_dir else f"{_work_root(spark)}/{uuid4().hex}"
+    return Folder(spark, root)
 
 
 @contextmanager

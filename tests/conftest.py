@@ -41,7 +41,7 @@ def sample(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def large_sample(data_root) -> str:
-    """Ten times the sample: enough to judge estimates and models by."""
+    """Ten times the sample: enough to test estimates and models on."""
     return str(data_root / "sf0.1")
 
 

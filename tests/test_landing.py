@@ -89,6 +89,17 @@ def test_a_file_with_a_misshapen_record_is_refused_whole(spark, tmp_path, out):
     assert reasons["east/short.csv"].startswith("1 of 2 records do not have 50 fields")
 
 
+@pytest.mark.parametrize("job", [load_csv_landing, stream_csv_landing])
+def test_a_file_that_lost_its_line_breaks_does_not_stop_the_others(spark, tmp_path, out, job):
+    inbox, good = tmp_path / "in", [record(id="1", supplier_country="a\r"), record(id="2")]
+    deliver(inbox, "run together.csv", csv_text([record(id="9") * 1000]))
+    for number, values in enumerate(good):
+        deliver(inbox, f"{number}.csv", csv_text([values], "\r\n"))
+    job(spark, str(inbox), out)
+    assert bag(read_landing(spark, out).select(*LANDING_COLUMNS)) == bag(good)
+    assert bag(refused_files(Folder(spark, out)).select("file_path")) == {("run together.csv",): 1}
+
+
 def test_reruns_and_restarts_land_each_file_once(spark, tmp_path, out):
     inbox = tmp_path / "in"
     deliver(inbox, "a.csv", numbered(1, 2, 2))

@@ -22,9 +22,9 @@ _NAMES = {table: table.name for table in STAR_TABLES}
 def repair_star(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Write a copy of the star in which all keys hold, and return the log of repairs.
 
-    A row that repeats a unique key is merged into the one with the smallest id, and references
-    follow it. An id that refers to no row gets a placeholder named `Missing <id>`, and a sale day
-    that the date dimension lacks is added. No sale is lost and no amount changes.
+    Rows that share a unique key are merged into the one with the smallest id, which takes over all
+    that pointed at them. An id that refers to no row gets a placeholder named `Missing <id>`, and
+    a sale day that the date dimension lacks is added. No sale is lost and no amount changes.
     """
     stored, target = StoredStar(spark, source), output_folder(spark, out_dir)
     require_apart(source, target)

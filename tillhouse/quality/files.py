@@ -9,7 +9,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import spread_if_small
 from tillhouse.schema import LANDING_COLUMNS
 from tillhouse.session import LONG_TEXTS, preferring
-from tillhouse.sources.deliveries import delivery_status, delivery_texts
+from tillhouse.sources.deliveries import delivery_status, delivery_texts, misshapen_flags
 from tillhouse.sources.scratch import materialize
 
 _HEADER = ",".join(f'(?:{name}|"{name}")' for name in LANDING_COLUMNS)
@@ -24,23 +24,18 @@ def check_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """
     deliveries = spread_if_small(delivery_texts(spark, source), "file_id")
     labels, text = deliveries.drop("csv_text").columns, F.col("csv_text")
-    # With quoted stretches blanked out, every comma and line break that is left separates.
-    outline = F.regexp_replace(text, '"[^"]*+"', "_")
-    lines = F.split(F.regexp_replace(outline, r"\r?\n\z", ""), "\n")
-    commas = F.transform(lines, lambda line: F.length(line) - F.length(F.replace(line, F.lit(","))))
     shapes = deliveries.select(
         *labels,
-        commas.alias("commas"),
+        misshapen_flags(text).alias("flags"),
         text.rlike(_STARTS_WITH_HEADER).alias("header_ok"),
         F.sha2(text, 256).alias("content"),
     )
-    misshapen = F.filter("commas", lambda n, line: (line > 0) & (n != len(LANDING_COLUMNS) - 1))
     counted = {
-        "records": (F.size("commas") - 1).cast("bigint"),
-        "bad_records": F.size(misshapen).cast("bigint"),
+        "records": F.size("flags").cast("bigint"),
+        "bad_records": F.size(F.array_remove("flags", False)).cast("bigint"),
     }
     with preferring(spark, LONG_TEXTS):
-        files = materialize(shapes.withColumns(counted).drop("commas"))
+        files = materialize(shapes.withColumns(counted).drop("flags"))
 
     originals = files.groupBy("content").agg(F.min("file_id").alias("original"))
     return lookup(files, originals, "content").select(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tillhouse.schema import LANDING_COLUMNS, LANDING_TABLE, LOAD_STAMPS
-from tillhouse.session import preferring
+from tillhouse.session import SHUFFLE_PARTITIONS, is_local, overriding, preferring
 from tillhouse.sources import filesystem
 from tillhouse.sources.folders import Folder
 
@@ -19,8 +20,8 @@ MAX_FILES_PER_BATCH = 10_000
 # A table that is cut into files gets no smaller ones than this just to have a file for each core.
 MIN_ROWS_PER_FILE = 10_000
 
-# State that grows with the data is kept on disk, and a batch saves only what it changed.
-_LARGE_STATE = {
+SMALL_STATE_PARTITIONS = 4
+_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -71,18 +72,35 @@ def watch_landing(
     return watch_table(Folder(target.spark, source), LANDING_TABLE, schema, target, every)
 
 
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """For state that grows with the data: keep it on disk and save only what a batch changed.
+
+    Every partition is a store of its own, so a local session gets one per core by default.
+    """
+    per_core = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    return preferring(spark, _ROCKSDB | per_core if is_local(spark) else _ROCKSDB)
+
+
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """For state that the calendar bounds: a few stores, however large the cluster is."""
+    return overriding(spark, {SHUFFLE_PARTITIONS: str(SMALL_STATE_PARTITIONS)})
+
+
 def run_streams(
-    target: Folder, every: str | None, *, large_state: bool = False, **writers: DataStreamWriter
+    target: Folder,
+    every: str | None,
+    state: AbstractContextManager[None] | None = None,
+    **writers: DataStreamWriter,
 ) -> None:
     """Run streams until the input is used up, or for good with a batch `every` so often.
 
     Each stream's checkpoint lies under its name in the output folder, so that a restart finds it.
-    With `large_state`, state is kept in RocksDB unless the session has chosen a store itself.
+    The streams start under the settings of `state`, either `large_state` or `small_state`.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running: list[StreamingQuery] = []
     try:
-        with preferring(target.spark, _LARGE_STATE if large_state else {}):
+        with state or nullcontext():
             for name, writer in writers.items():
                 checkpoint = f"{target.root}/_checkpoints/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))

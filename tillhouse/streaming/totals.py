@@ -20,7 +20,13 @@ from tillhouse.functions.parsing import parse_as
 from tillhouse.schema import CUSTOMER, FACT, LANDING_COLUMNS, TOTAL, TYPED_COLUMNS
 from tillhouse.sources.scratch import output_folder, passing_folder
 from tillhouse.sources.tables import StoredStar
-from tillhouse.streaming.feeds import run_streams, watch_landing, watch_table
+from tillhouse.streaming.feeds import (
+    large_state,
+    run_streams,
+    small_state,
+    watch_landing,
+    watch_table,
+)
 from tillhouse.streaming.sinks import UpsertedTable
 from tillhouse.warehouse import marts
 from tillhouse.warehouse.cleaning import typed_sales
@@ -71,7 +77,7 @@ def stream_mart_customer(
     sales = watch_table(star.store, star.name_of(FACT), FACT.schema, target, every)
     spending = marts.customer_spending(sales.where(F.col("customer_id").isNotNull()))
     writer = spending.writeStream.outputMode("update").foreachBatch(upsert)
-    run_streams(target, every, large_state=True, customers=writer)
+    run_streams(target, every, large_state(spark), customers=writer)
     return CUSTOMER_MART.read(target)
 
 
@@ -96,7 +102,7 @@ def stream_store_daily_sales(
     run_streams(
         target,
         every,
-        large_state=True,
+        large_state(spark),
         daily=days.writeStream.outputMode("update").foreachBatch(upsert),
         late=sales.where(late).writeStream.format("parquet").options(path=target.path(LATE_SALES)),
     )
@@ -124,7 +130,7 @@ def stream_deduped_monthly_sales(
         MONTHLY_SALES.upsert(target, months, batch)
 
     writer = first_sightings(sales).writeStream.outputMode("update").foreachBatch(add)
-    run_streams(target, every, large_state=True, months=writer)
+    run_streams(target, every, large_state(spark), months=writer)
     return MONTHLY_SALES.read(target).drop("priced_sales")
 
 
@@ -183,7 +189,7 @@ def stream_load_quality(
         target.replace(LOAD_QUALITY, _sliding_weeks(counts))
 
     writer = days.writeStream.outputMode("complete").foreachBatch(rewrite)
-    run_streams(target, every, windows=writer)
+    run_streams(target, every, small_state(spark), windows=writer)
     return target.read_or_empty(LOAD_QUALITY, _sliding_weeks(days).schema)
 
 

@@ -29,6 +29,7 @@ from tillhouse.schema import FACT, SELLER, STAR_TABLES
 from tillhouse.sources.folders import Folder, empty_table
 from tillhouse.sources.tables import StoredStar
 from tillhouse.streaming import loading, totals
+from tillhouse.streaming.feeds import BACKLOG_BATCHES
 from tillhouse.streaming.sinks import UpsertedTable
 from tillhouse.warehouse.facts import described_sales
 
@@ -71,6 +72,13 @@ def test_totals_resume_from_their_state(spark, tmp_path, out, job, write, table,
     assert_as_defined(job(spark, source, out), source, definition)
 
 
+def test_a_table_that_is_one_file_is_streamed_in_several_batches(spark, awkward_tables, out):
+    before = spark.conf.getAll
+    totals.stream_load_quality(spark, awkward_tables, out)
+    assert len(list(Path(out).glob("_checkpoints/*/commits/[0-9]*"))) == BACKLOG_BATCHES
+    assert spark.conf.getAll == before
+
+
 def test_monthly_sales_ignore_a_batch_or_a_file_that_comes_again(spark, tmp_path, out):
     source = arrive(tmp_path / "in", "raw_sales", 0, 1)
     months = bag(totals.stream_deduped_monthly_sales(spark, source, out))

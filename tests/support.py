@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -129,9 +128,9 @@ def assert_is_key(rows: DataFrame, column: str) -> None:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints, fetched in a way that several threads can share."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def largest_partition_share(rows: DataFrame) -> float:

@@ -10,6 +10,7 @@ import pytest
 from tests.support import assert_as_defined, data_files, landed, write_tables
 from tillhouse.cli import main
 from tillhouse.jobs import JOBS
+from tillhouse.sources import filesystem
 from tillhouse.sources.database import trial_database
 from tillhouse.sources.scratch import shared_root
 
@@ -31,12 +32,12 @@ def test_jobs_chain_through_their_folders(spark, tmp_path, out, capsys):
     assert "Ball" in shown and "10.00" in shown and "Rope" not in shown
 
 
-def test_a_result_is_saved_and_no_working_table_is_left(spark, awkward_tables, out):
-    shared = shared_root(spark).removeprefix("file:")
-    before = set(Path(shared).rglob("*"))
+def test_a_result_is_saved_and_no_working_table_is_left(spark, awkward_tables, out, caplog):
     main(["unusual_sales", "--source", awkward_tables, "--result", out])
     assert_as_defined(spark.read.parquet(out), awkward_tables, "unusual_sales")
-    assert set(Path(shared).rglob("*")) == before
+    written = [entry.args[0] for entry in caplog.records if entry.msg == "Wrote %s"]
+    assert written and all(path.startswith(shared_root(spark)) for path in written)
+    assert not any(filesystem.exists(spark, path) for path in written)
 
 
 def test_a_database_is_described_by_a_settings_file(spark, awkward_tables, tmp_path):

@@ -116,6 +116,21 @@ def test_reruns_and_restarts_land_each_file_once(spark, tmp_path, out):
     assert landed_ids(spark, out) == [1, 1, 2, 2, 2, 2, 3]
 
 
+def test_other_jobs_see_no_part_of_an_unfinished_load(spark, tmp_path, out):
+    for number in (1, 2):
+        deliver(tmp_path / "in", f"{number}.csv", numbered(number))
+        load_csv_landing(spark, str(tmp_path / "in"), out)
+    Path(Folder(spark, out).path(LANDING_TABLE, batch=1), "_SUCCESS").unlink()
+    assert landed_ids(spark, out) == [1]
+    load_csv_landing(spark, str(tmp_path / "in"), out)
+    assert landed_ids(spark, out) == [1, 2]
+
+
+def test_the_warehouse_may_not_lie_in_the_inbox(spark, tmp_path, out):
+    with pytest.raises(ValueError, match="taken for deliveries"):
+        load_csv_landing(spark, str(tmp_path), out)
+
+
 def test_a_landing_table_that_was_written_whole_is_not_appended_to(spark, tmp_path, out):
     deliver(tmp_path / "in", "a.csv", numbered(2))
     write_file(Path(out, "raw_sales.parquet", "whole.parquet"), LANDING_TABLE, [{"id": "1"}])

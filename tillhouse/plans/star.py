@@ -88,6 +88,7 @@ def build_star_schema(
 ) -> DataFrame:
     """Write the nine dimensions and the fact, check their keys, and return a row per table.
 
+    `exact_customers` books each sale once, and not once for every variant of its buyer.
     `compact_ids` keeps ids small enough for 32-bit key columns, at the price of joining every
     sale to its dimensions. `accepted_only` builds from the rows that `quarantine_raw_sales` let
     through and wrote to `source`, so that every value fits its declared column.

@@ -29,9 +29,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def same_place(spark: SparkSession, path: str, other: str) -> bool:
-    """Whether two paths are spellings of one location."""
-    return _absolute(spark, path).equals(_absolute(spark, other))
+def full_name(spark: SparkSession, folder: str) -> str:
+    """The one spelling of a folder: with its scheme, absolute, and ending in a slash."""
+    return _absolute(spark, folder).toString().rstrip("/") + "/"
 
 
 def depth(spark: SparkSession, path: str) -> int:

@@ -58,6 +58,11 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{name}")
 
+    def encloses(self, other: Folder) -> bool:
+        """Whether the other folder is this one or lies inside it."""
+        own, theirs = (filesystem.full_name(self.spark, folder.root) for folder in (self, other))
+        return theirs.startswith(own)
+
     def has(self, name: str, batch: int | None = None) -> bool:
         return filesystem.exists(self.spark, self.path(name, batch))
 
@@ -126,6 +131,12 @@ class Folder:
         newest = max((int(number) for _, _, number in entries), default=0)
         return newest + 1 if self.is_complete(name, newest) else newest
 
+    def read_finished(self, name: str, schema: str) -> DataFrame:
+        """A table, without its newest batch if it grows in batches and that one is unfinished."""
+        if not self.has(name, batch=0):
+            return self.read(name, schema)
+        return self.read_before(name, schema, self.next_batch(name))
+
     def read_before(self, name: str, schema: str, batch: int) -> DataFrame:
         """A growing table as it was before the given batch."""
         if batch == 0:

@@ -15,7 +15,6 @@ from tillhouse.schema import (
     STAR_TABLES,
     Table,
 )
-from tillhouse.sources import filesystem
 from tillhouse.sources.database import Database
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import materialize
@@ -32,14 +31,15 @@ def open_store(spark: SparkSession, source: Source) -> Folder | Database:
 def require_apart(source: Source, target: Folder) -> None:
     """Refuse an output folder in which a job would overwrite the tables that it reads."""
     store = open_store(target.spark, source)
-    if isinstance(store, Folder) and filesystem.same_place(target.spark, store.root, target.root):
+    if isinstance(store, Folder) and store.encloses(target) and target.encloses(store):
         raise ValueError(f"This job would overwrite its own input in {target.root}.")
 
 
 def _read(store: Folder | Database, name: str, schema: str) -> DataFrame:
     """A table that can be scanned many times. That of a database is fetched only once."""
-    rows = store.read(name, schema)
-    return materialize(rows) if isinstance(store, Database) else rows
+    if isinstance(store, Database):
+        return materialize(store.read(name, schema))
+    return store.read_finished(name, schema)
 
 
 def read_landing(spark: SparkSession, source: Source) -> DataFrame:

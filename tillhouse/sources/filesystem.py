@@ -58,6 +58,17 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files of a folder whose names end in `old`."""
+    system, _ = _open(spark, folder)
+    locate = spark._jvm.org.apache.hadoop.fs.Path
+    for name in names_in(spark, folder):
+        if name.endswith(old):
+            renamed = name.removesuffix(old) + new
+            if not system.rename(locate(folder, name), locate(folder, renamed)):
+                raise OSError(f"{folder}/{name} could not be renamed to {renamed}.")
+
+
 @contextmanager
 def own_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name inside `parent`, and remove that folder afterwards."""

@@ -21,7 +21,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,27 +62,28 @@ class Layout:
     """How words become ids and where their n-grams lie.
 
     `ids` numbers the word classes from 1 by falling frequency; 0 marks both ends of a text. The
-    contexts that end in word v take the slots from `slots[v]` to `slots[v + 1]`, and the slots are
-    dealt out over the shards in turn.
+    contexts that end in word v take `spreads[v]` slots, the last entry holding for all rarer words,
+    and the slots are dealt out over the shards in turn.
     """
 
-    ids: np.ndarray
-    slots: np.ndarray
+    ids: Broadcast
+    spreads: np.ndarray
     shards: int
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The keys that predict each word and each text's end, and their number in each text."""
         classes, counts = _word_classes(texts)
         tokens = np.zeros(len(classes) + 2 * len(counts) + 2, np.int64)
-        tokens[np.arange(len(classes)) + 2 * owners(counts) + 2] = self.ids[classes]
+        tokens[np.arange(len(classes)) + 2 * owners(counts) + 2] = self.ids.value[classes]
         u, v, w = tokens[:-2], tokens[1:-1], tokens[2:]
         return _keys(v, u, w)[(v | w) > 0], counts + (counts > 0)
 
     def spread(self, v: np.ndarray) -> np.ndarray:
-        return self.slots[v + 1] - self.slots[v]
+        return self.spreads.take(v, mode="clip")
 
     def shard_of(self, v: np.ndarray, divider: np.ndarray) -> np.ndarray:
-        return (self.slots[v] + divider.astype(np.int32) % self.spread(v)) % self.shards
+        last_slot = v + np.cumsum(self.spreads - 1).take(v, mode="clip")
+        return (last_slot - divider % self.spread(v)) % self.shards
 
     def trigram_shards(self, keys: np.ndarray) -> np.ndarray:
         return self.shard_of(keys >> 2 * WORD_BITS, keys >> WORD_BITS & _WORD)
@@ -93,7 +94,7 @@ class TrigramModel:
     """`counts(shard, grams, kind)` lies in the shared folder; the rest is of fixed size."""
 
     layout: Layout
-    unigrams: np.ndarray
+    unigrams: Broadcast
     discounts: dict[int, np.ndarray]
     counts: DataFrame
 
@@ -111,7 +112,7 @@ def train_trigrams(trusted: DataFrame, *, words_per_shard: int = 10**6) -> Trigr
         copies = materialize(_copy_to_contexts(bigrams, layout))
         return TrigramModel(
             layout,
-            _unigram_probabilities(bigrams),
+            trusted.sparkSession.sparkContext.broadcast(_unigram_probabilities(bigrams)),
             {_BIGRAMS: _table_discounts(bigrams), _TRIGRAMS: _table_discounts(trigrams)},
             stack(
                 table.select("shard", "grams", F.lit(kind).alias("kind"))
@@ -175,8 +176,9 @@ def _plan_layout(texts: DataFrame, words_per_shard: int) -> Layout:
     total = max(int(counts.sum()), 1)
     shards = max(ceil(total / words_per_shard), task_count(texts.sparkSession))
     # No slot is planned to fill more than half a shard.
-    spread = counts[ranking] * 2 * shards // total + 1
-    return Layout(ids, np.append(0, np.cumsum(np.minimum(spread, shards))).astype(np.int32), shards)
+    spreads = np.minimum(counts[ranking] * 2 * shards // total + 1, shards)
+    spreads = spreads[: np.count_nonzero(spreads > 1) + 2]
+    return Layout(texts.sparkSession.sparkContext.broadcast(ids), spreads, shards)
 
 
 def _dealt(keys: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> Iterator[tuple]:
@@ -337,7 +339,7 @@ def _join(rows: DataFrame, model: TrigramModel, lanes: np.ndarray) -> DataFrame:
                 orders[kind] = _Order(map(itemgetter(1), group), discounts[kind])
                 continue
             for v, u, w, gaps, lengths in (unpack(grams) for _, grams in group):
-                keys, chances = _keys(v, u, w), unigrams[w].astype(np.float64)
+                keys, chances = _keys(v, u, w), unigrams.value[w].astype(np.float64)
                 for order, known in orders.items():
                     asked = keys if order == _TRIGRAMS else _shortened(keys)
                     chances = known.interpolate(asked, chances)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import (
+    MAX_BROADCAST_IDS,
     chunks,
     count_buckets,
     per_text,
@@ -76,7 +77,8 @@ def drop_near_duplicates(
     with working_tables(docs.sparkSession) as keep:
         members = _Join(docs, words, threshold, keep).members()
         leaders = materialize(members.select(F.col("leader").alias(key)).distinct())
-    return docs.withColumn(key, _row_key()).dropDuplicates([key]).join(leaders, key, "semi").drop(key)
+    distinct = docs.withColumn(key, _row_key()).dropDuplicates([key])
+    return distinct.join(leaders, key, "semi").drop(key)
 
 
 def similar_pairs(
@@ -89,9 +91,11 @@ def similar_pairs(
     """
     with working_tables(docs.sparkSession) as keep:
         join = _Join(docs, words, threshold, keep)
-        links = join.verified(join.candidates(join.postings.withColumn("label", F.col("node"))))
+        candidates = keep(join.candidates(join.postings.withColumn("label", F.col("node"))))
+        links = keep(join.verified(candidates))
+        names = join.sets.select("node", "row.doc_id")
         for end in ("a", "b"):
-            links = lookup(links, join.sets.select("node", "row.doc_id").toDF(end, f"{end}_id"), end)
+            links = lookup(links, names.toDF(end, f"{end}_id"), end)
         pairs = links.select(
             F.least("a_id", "b_id").alias("doc_id"),
             F.greatest("a_id", "b_id").alias("other_id"),
@@ -210,7 +214,7 @@ class _Join:
         return rows.select("row", "size", F.coalesce("leader", "row").alias("leader"))
 
     def _hub_candidates(self) -> DataFrame:
-        """Pairs with the hub of a list: its set with the fewest rarer shingles, as originals are."""
+        """Pairs with the hub of a list: the set with the fewest rarer shingles, an original."""
         entries = self.postings.select("token", _entry().alias("one"))
         hubs = entries.groupBy("token").agg(F.min("one").alias("other"))
         met = lookup(entries, hubs, "token", "inner")
@@ -274,7 +278,12 @@ class _Join:
         words = self.words
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = self.keep(self.sets.select("node", "row").join(nodes, "node", "semi"))
-        texts = lookup(self.texts, wanted, "row", "inner", census=self.signatures)
+        texts = self.texts
+        if wanted.count() <= MAX_BROADCAST_IDS:
+            # Sending the wanted rows' hashes to the scan spares shuffling all the other texts.
+            hashes = F.broadcast(wanted.select(F.xxhash64("row").alias("wanted")))
+            texts = texts.join(hashes, F.xxhash64("row") == F.col("wanted"), "semi")
+        texts = lookup(texts, wanted, "row", "inner", census=self.signatures)
         shingles = per_text(lambda chunk: shingle_sets(chunk, words), "array<bigint>")
         sets = self.keep(texts.dropDuplicates(["row"]).select("node", shingles.alias("shingles")))
 

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.kneser_ney import UNITS_PER_NAT, TrigramModel, score_documents
+from tillhouse.llm.tasks import MAX_BROADCAST_IDS
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.sources.scratch import materialize
 
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows that `labels(doc_id, quality, toxic)` calls good, and never bad or toxic.
@@ -25,7 +24,8 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
     ids = materialize(verdicts.where(good).select("doc_id"))
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "semi")
+    few = ids.count() <= MAX_BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "semi")
 
 
 def classify_by_perplexity(

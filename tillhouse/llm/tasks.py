@@ -22,6 +22,9 @@ from tillhouse.sources.scratch import passing_folder
 # Work on a text takes some tens of bytes of arrays per byte, so texts are taken a few at a time.
 CHUNK_BYTES = 2**19
 CHUNK_ROWS = 2**14
+# So many 64-bit numbers may be sent to every task in order to pick out documents.
+MAX_BROADCAST_IDS = 2_000_000
+
 _OUTPUT_BYTES = 2**22
 _OUTPUT_ROWS = 2**12
 _COUNTERS_PER_SLICE = 2**16

@@ -17,7 +17,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import (
@@ -40,7 +40,10 @@ MOST_MATCHES = 8
 # A long posting list is paired up in square tiles with this many postings a side.
 TILE = 512
 
+# In a list this long, one meeting with the hub is worth a verification.
+_CROWD = 32
 _COUNTERS = 2**22
+_BITMAP_WORDS = 4
 # Verifying a pair costs as much as reading this many postings per shingle of a set.
 _VERIFY_COST = 0.25
 
@@ -131,13 +134,17 @@ class _Join:
         self.sets = keep(
             self.signatures.where(F.col("size") > 0)
             .groupBy("digest", "size")
-            .agg(F.min("row").alias("row"), F.first("prefix").alias("prefix"))
+            .agg(F.min("row").alias("row"), *[F.first(n).alias(n) for n in ("bitmap", "prefix")])
             .withColumn("node", F.monotonically_increasing_id())
         )
         self.postings = keep(self._adapted(self._shared_postings()))
 
     def _signatures(self) -> DataFrame:
-        """Each row's set as its size, its digest and the longest prefix that it may choose."""
+        """Each row's set as its size, its digest, its bitmap and its longest possible prefix.
+
+        Each shingle flips one bit of the bitmap, so two bitmaps differ in no more bits than their
+        sets do in shingles (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+        """
         words, threshold = self.words, self.threshold
 
         def counters(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -154,11 +161,14 @@ class _Join:
                 size = len(shingles)
                 order = np.argsort(commonness[shingles & (_COUNTERS - 1)], kind="stable")
                 prefix = shingles[order[: size - ceil(size * threshold) + MOST_MATCHES]]
-                signed.append((size, blake2b(shingles, digest_size=16).digest(), prefix))
+                bits = 64 * _BITMAP_WORDS
+                bitmap = np.packbits(np.bincount(shingles & (bits - 1), minlength=bits) & 1)
+                digest = blake2b(shingles, digest_size=16).digest()
+                signed.append((size, digest, bitmap.view(np.int64), prefix))
             return signed
 
-        signature = per_text(sign, "struct<size:bigint,digest:binary,prefix:array<bigint>>")
-        return self.texts.select("row", signature.alias("set")).select("row", "set.*")
+        kind = "struct<size:bigint,digest:binary,bitmap:array<bigint>,prefix:array<bigint>>"
+        return self.texts.select("row", per_text(sign, kind).alias("set")).select("row", "set.*")
 
     def _shared_postings(self) -> DataFrame:
         """(token, node, size, place, holders) for the shingles that are in several prefixes."""
@@ -169,24 +179,36 @@ class _Join:
         return lookup(postings, lists, "token", "inner", census=lists, weight="holders")
 
     def _adapted(self, postings: DataFrame) -> DataFrame:
-        """Let each set choose how many `matches` it asks for, and cut its prefix to that."""
-        size, of_set = F.col("size"), Window.partitionBy("node")
+        """Let each set choose how many `matches` it asks for, and cut its prefix to that.
+
+        `alone` counts the shingles before a posting that are in no other prefix. Every set that is
+        met in that posting's list lacks them.
+        """
+        size = F.col("size")
         least_overlap = _ceil_share(size, self.threshold)
         # A posting lies in the prefix for k matches if this is below k.
         depth = F.col("place") - (size - least_overlap)
 
         def option(matches: int) -> Column:
             others = F.when(depth < matches, F.col("holders") - 1)
-            read = F.coalesce(F.sum(others).over(of_set), F.lit(0))
+            read = F.coalesce(F.sum(others), F.lit(0))
             # A candidate has to appear in `matches` different lists.
-            survivors = F.when(F.count(others).over(of_set) >= matches, read / matches).otherwise(0)
+            survivors = F.when(F.count(others) >= matches, read / matches).otherwise(0)
             cost = read + survivors * size * _VERIFY_COST
             choice = F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))
             return F.when(least_overlap >= matches, choice)
 
-        cheapest = F.least(*map(option, range(1, MOST_MATCHES + 1)))
-        chosen = postings.withColumn("matches", cheapest["matches"])
-        return chosen.where(depth < F.col("matches")).drop("holders")
+        chosen = postings.groupBy("node", "size").agg(
+            F.least(*map(option, range(1, MOST_MATCHES + 1)))["matches"].alias("matches"),
+            F.sort_array(F.collect_list(F.struct("place", "token"))).alias("shared"),
+        )
+        of_set = ["node", "size", "matches", "bitmap"]
+        return (
+            chosen.join(self.sets.select("node", "bitmap"), "node")
+            .select(*of_set, F.posexplode("shared").alias("earlier", "posting"))
+            .selectExpr(*of_set, "posting.*", "posting.place - earlier AS alone")
+            .where(depth < F.col("matches"))
+        )
 
     def members(self) -> DataFrame:
         """(row, size, leader) for each row, the leader being the first row of its group.
@@ -216,9 +238,11 @@ class _Join:
     def _hub_candidates(self) -> DataFrame:
         """Pairs with the hub of a list: the set with the fewest rarer shingles, an original."""
         entries = self.postings.select("token", _entry().alias("one"))
-        hubs = entries.groupBy("token").agg(F.min("one").alias("other"))
-        met = lookup(entries, hubs, "token", "inner")
-        return self._matching(met.where(F.col("one.node") != F.col("other.node")))
+        hubs = entries.groupBy("token").agg(
+            F.min("one").alias("other"), F.count("*").alias("holders")
+        )
+        met = lookup(entries, hubs, "token", "inner").where("one.node <> other.node")
+        return self._matching(met, enough=F.max("holders") >= _CROWD)
 
     def candidates(self, labelled: DataFrame) -> DataFrame:
         """All pairs with different labels that pass the prefix filter.
@@ -255,20 +279,21 @@ class _Join:
         met = seekers.toDF(*tile, "one", "label").join(partners.toDF(*tile, "other", "rival"), tile)
         return self._matching(met.where(F.isnull("rival") | (F.col("label") < F.col("rival"))))
 
-    def _matching(self, met: DataFrame) -> DataFrame:
+    def _matching(self, met: DataFrame, enough: Column | bool = False) -> DataFrame:
         """The pairs (a, b) of nodes whose entries `one` and `other` meet in enough lists."""
         one, other = F.col("one"), F.col("other")
-        overlap = _ceil_share(one["size"] + other["size"], self.threshold / (1 + self.threshold))
+        sizes = one["size"] + other["size"]
+        overlap = _ceil_share(sizes, self.threshold / (1 + self.threshold))
         needed = F.least(one.matches, other.matches)
+        flipped = (one.bitmap[at].bitwiseXOR(other.bitmap[at]) for at in range(_BITMAP_WORDS))
+        possible = sum(map(F.bit_count, flipped)) <= sizes - 2 * overlap
         for entry in (one, other):
             spare = entry["size"] - overlap
-            met = met.where((spare >= 0) & (entry.place < spare + needed))
-        counted = met.groupBy(
-            F.least(one.node, other.node).alias("a"),
-            F.greatest(one.node, other.node).alias("b"),
-            needed.alias("needed"),
-        ).count()
-        return counted.where(F.col("count") >= F.col("needed")).select("a", "b")
+            possible &= (entry.alone <= spare) & (entry.place < spare + needed)
+        a, b = F.least(one.node, other.node), F.greatest(one.node, other.node)
+        judged = met.where(possible).groupBy(a.alias("a"), b.alias("b"))
+        passes = (F.count("*") >= F.min(needed)) | enough
+        return judged.agg(passes.alias("passes")).where("passes").select("a", "b")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """(a, b, similarity) for the pairs that reach the threshold on their whole sets.
@@ -304,7 +329,7 @@ class _Join:
 
 
 def _entry() -> Column:
-    return F.struct("place", "node", "size", "matches")
+    return F.struct("place", "node", "size", "matches", "alone", "bitmap")
 
 
 def _labelled(

@@ -63,6 +63,11 @@ NUMBERS = [
     *"Infinity 0x10 1d 1f 1L 1_000 . - 1.e2 12.495 0.0049 1.005 2.675 0.3333333333333333".split(),
     "12.494999999999999999999999",
     "0.001666666666666666666666667",
+    "12.494" + "9" * 57,
+    "-0.001" + "6" * 57,
+    "0.001" + "6" * 56 + "7",
+    "1" + "6" * 80 + "7e-84",
+    "0." + "0" * 11 + "25" + "0" * 7 + "125" + "0" * 7 + "6" + "3" * 40,
     "0" * 60 + "12",
     "1" + "0" * 60 + "e-59",
     "\x0b12\x0c",

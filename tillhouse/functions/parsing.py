@@ -5,6 +5,8 @@ Text that is unreadable or out of range gives null, whether or not ANSI mode is
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,11 +56,30 @@ def parse_as(text: Column, kind: str) -> Column:
 def line_total(quantity: Column, price: Column, price_text: Column) -> Column:
     """Quantity times the price as written, rounded to cents once; null if it overflows.
 
-    `price` is `price_text` read to the cent. The cents and the rest of the price are multiplied
-    apart, which keeps 27 decimal places of the price exact within Spark's 38 digits.
+    `price` is `price_text` read to the cent, which is all that most rows need.
     """
-    whole = (quantity * price).try_cast("decimal(11,2)")
-    rest = (price_text.try_cast("decimal(35,27)") - price).cast("decimal(27,27)")
     finer_than_cents = price_text.rlike(r"\.\d{3}|[eE]") & price_text.rlike(_DECIMAL)
-    exact = (whole + (quantity * rest).cast("decimal(35,27)")).try_cast(AMOUNT)
-    return F.when(finer_than_cents & rest.isNotNull(), exact).otherwise(whole.try_cast(AMOUNT))
+    exact = F.when(finer_than_cents & price.isNotNull(), _times_digits(quantity, price_text))
+    return F.coalesce(exact, quantity * price).try_cast(AMOUNT)
+
+
+def _times_digits(quantity: Column, number: Column) -> Column:
+    """The product down to its third decimal, by long multiplication on however many digits."""
+    whole, fraction, exponent = (
+        F.regexp_extract(number, r"(?=[\d.])(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?", part)
+        for part in (1, 2, 3)
+    )
+    # Where the digits of the number, counted in thousandths, have their point.
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0)) + 3
+    digits = F.concat(F.repeat(F.lit("0"), -point), whole, fraction)
+    head = F.concat(F.lit("0"), F.rpad(digits, point, "0")).try_cast("decimal(12,0)")
+    tail = F.substr(digits, F.greatest(point, F.lit(0)) + 1)
+
+    units = F.abs(quantity.cast("bigint"))
+    carry = F.aggregate(
+        F.regexp_extract_all(F.reverse(tail), F.lit(r"\d"), 0),
+        F.lit(0).cast("bigint"),
+        lambda carried, digit: F.floor((carried + digit.cast("int") * units) / 10),
+    )
+    size = (head * units + carry) * Decimal("0.001")
+    return F.when(number.rlike(r"^\s*-") != (quantity < 0), -size).otherwise(size)

@@ -122,15 +122,32 @@ def test_recommendations_beat_the_bestseller_list(spark, tables):
     assert hits >= 1.2 * plain_hits
 
 
-def test_a_customer_who_owns_nearly_everything_gets_exactly_the_rest(spark, no_broadcast):
+def test_a_customer_who_owns_nearly_everything_gets_exactly_the_rest(
+    spark, no_broadcast, monkeypatch
+):
     items = [f"item {number:02}" for number in range(40)]
     owned = {1: items, 2: items[:37], 3: items[:1]}
-    rows = [(customer, item, date(2023, 1, 1)) for customer in owned for item in owned[customer]]
-    frame = spark.createDataFrame(rows, "customer_id bigint, product_name string, first_day date")
-    lists = recommend(frame, count=10, shard_items=8).collect()
+    rows = [(customer, item, 1) for customer in owned for item in owned[customer]]
+    frame = spark.createDataFrame(rows, "customer_id bigint, product_name string, times bigint")
+    lists = recommend(frame, count=10).collect()
     assert Counter(row.customer_id for row in lists) == {2: 3, 3: 10}
     assert {row.product_name for row in lists if row.customer_id == 2} == set(items[37:])
 
+    monkeypatch.setattr("tillhouse.models.recommendations.POSITIONS_PER_PART", 8)
+    assert_same_rows(recommend(frame, count=10), lists)
+
+
+def test_a_bulk_order_counts_in_full_within_the_level_days(spark, tmp_path):
+    start, units = date(2023, 1, 1), [1] * 42 + [141] + [1] * 41
+    sales = [
+        {"sale_id": n, "product_id": 1, "quantity": sold, "sale_date": start + timedelta(n)}
+        for n, sold in enumerate(units)
+    ]
+    source = write_tables(tmp_path, wh_fact=sales, wh_product=[{"product_id": 1, "category_id": 1}])
+    for days, level in ((14, 11), (7, 1)):
+        rows = forecast_category_demand(spark, source, level_days=days).collect()
+        assert sum(row.forecast_units for row in rows) == pytest.approx(28 * level)
+
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     yes, no = outcomes.sum(), (~outcomes).sum()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_is_key, bag, largest_partition_share, settings
 from tillhouse.operators import itemsets
+from tillhouse.operators.communities import communities
 from tillhouse.operators.components import component_labels
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import IdSpace, number_members, number_rows
@@ -190,17 +191,51 @@ def test_sets_that_reach_their_count_only_through_giant_baskets_are_found(spark,
         assert bag((tuple(items), n) for items, n in found[size].collect()) == bag(expected)
 
 
-def test_two_giant_baskets_are_counted_but_never_paired_up(spark, monkeypatch):
-    everything = range(6000)
-    baskets = [everything, everything, *[(item, item + 1) for item in everything[::2]]]
-    written = []
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """The working tables of the search for item sets."""
+    tables = []
 
     def counting(rows):
-        written.append(materialize(rows))
-        return written[-1]
+        tables.append(materialize(rows))
+        return tables[-1]
 
     monkeypatch.setattr(itemsets, "materialize", counting)
+    return tables
+
+
+def test_two_giant_baskets_are_counted_but_never_paired_up(spark, written):
+    everything = range(60_000)
+    baskets = [everything, everything, *[(item, item + 1) for item in everything[::2]]]
     pairs = itemsets.frequent_sets(holdings_of(spark, baskets), 3, 2)[2]
     found = bag((tuple(items), count) for items, count in pairs.collect())
     assert found == bag((basket, 3) for basket in baskets[2:])
     assert max(table.count() for table in written) <= sum(map(len, baskets))
+
+
+def test_hundreds_of_wide_baskets_write_no_more_than_input_and_output(spark, written):
+    random = Random(9)
+    baskets = [sorted(random.sample(range(9000), 100)) for _ in range(300)]
+    baskets += [sorted({*items, 1, 2, 3}) for items in baskets[:3]]
+    holders = defaultdict(set)
+    for number, items in enumerate(baskets):
+        for item in items:
+            holders[item].add(number)
+    counts = Counter(pair for items in baskets for pair in combinations(items, 2))
+    pairs = {pair: count for pair, count in counts.items() if count >= 3}
+    triples = Counter(
+        (a, b, c) for a, b in pairs for n in holders[a] & holders[b] for c in baskets[n] if c > b
+    )
+
+    found = itemsets.frequent_sets(holdings_of(spark, baskets), 3, 3)
+    for size, expected in ((2, pairs), (3, {key: n for key, n in triples.items() if n >= 3})):
+        assert bag((tuple(items), n) for items, n in found[size].collect()) == bag(expected.items())
+    assert max(table.count() for table in written) <= sum(map(len, baskets)) + len(pairs)
+
+
+def test_communities_follow_the_heavy_edges(spark, no_broadcast):
+    edges = [(a, b, 9) for a in range(30) for b in range(12) if a % 3 == b % 3]
+    edges += [(a, (a + 1) % 12, 1) for a in range(30)]
+    found = communities(spark.createDataFrame(edges, "a int, b int, w int"), "a", "b", "w")
+    assert {(a % 3, community % 3) for a, community in found.collect()} == {(0, 0), (1, 1), (2, 2)}
+    assert found.select("community").distinct().count() == 3

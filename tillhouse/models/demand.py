@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total_count
@@ -11,15 +11,18 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, StoredStar
 
 HORIZON = 28
-LEVEL_DAYS = 56
 # 52 weeks, so that a day is compared with the same weekday of an earlier year.
 YEAR = 364
-# When learning, a day counts at most this many times a category's busy day (its 90th percentile).
-BULK_LIMIT = 2
 
 
-def forecast_category_demand(spark: SparkSession, source: Source) -> DataFrame:
-    """Actual and forecast units per category for the last four weeks, learned from earlier days."""
+def forecast_category_demand(
+    spark: SparkSession, source: Source, *, level_days: int = 56
+) -> DataFrame:
+    """Actual and forecast units per category for the last four weeks, learned from earlier days.
+
+    A category's current level is its mean over the last `level_days` days: fewer follow a change
+    sooner, more are steadier. Every unit counts, bulk orders included.
+    """
     star = StoredStar(spark, source)
     daily = materialize(
         star[FACT]
@@ -31,7 +34,7 @@ def forecast_category_demand(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sum("units").alias("units"))
     )
     last_day = daily.agg(F.max("day")).first()[0] or 0
-    forecast = forecast_units(daily, first_day=last_day - HORIZON + 1)
+    forecast = forecast_units(daily, last_day - HORIZON + 1, level_days)
     return forecast.join(daily, ["category_id", "day"], "left").select(
         "category_id",
         F.date_from_unix_date("day").alias("sale_date"),
@@ -40,23 +43,20 @@ def forecast_category_demand(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def forecast_units(daily: DataFrame, first_day: int) -> DataFrame:
+def forecast_units(daily: DataFrame, first_day: int, level_days: int) -> DataFrame:
     """`HORIZON` days of forecasts from `first_day` on, from earlier `(category_id, day, units)`.
 
-    A category gives its own level: its mean over the last eight weeks. Weekday and season are too
+    A category gives its own level: its mean over the last `level_days`. Weekday and season are too
     noisy per category, so they come from all categories together. The season is how the same four
-    weeks of earlier years compared with the eight weeks before them.
+    weeks of earlier years compared with the `level_days` before them.
     """
-    busy_day = F.percentile("units", 0.9).over(Window.partitionBy("category_id"))
     past = daily.where(F.col("day") < first_day).select(
-        "category_id",
-        (first_day - F.col("day")).alias("age"),
-        F.least("units", F.ceil(BULK_LIMIT * busy_day)).alias("units"),
+        "category_id", (first_day - F.col("day")).alias("age"), "units"
     )
     age = F.col("age")
-    level = _units_where(age <= LEVEL_DAYS) / F.least(F.max(age), F.lit(LEVEL_DAYS))
+    level = _units_where(age <= level_days) / F.least(F.max(age), F.lit(level_days))
     levels = past.groupBy("category_id").agg(level.alias("level"))
-    factors = F.posexplode(F.lit(_day_factors(past))).alias("offset", "factor")
+    factors = F.posexplode(F.lit(_day_factors(past, level_days))).alias("offset", "factor")
     return levels.select("*", factors).select(
         "category_id",
         (F.col("offset") + first_day).alias("day"),
@@ -64,19 +64,19 @@ def forecast_units(daily: DataFrame, first_day: int) -> DataFrame:
     )
 
 
-def _day_factors(past: DataFrame) -> list[float]:
+def _day_factors(past: DataFrame, level_days: int) -> list[float]:
     """For each forecast day, how its trade should compare with the recent daily mean."""
     age = F.col("age")
     known_days = past.agg(F.max(age)).first()[0] or 0
     whole_weeks = age <= min(known_days // 7 * 7, YEAR)
-    earlier_years = max(known_days - LEVEL_DAYS, 0) // YEAR
-    comparable = age.between(YEAR - HORIZON + 1, earlier_years * YEAR + LEVEL_DAYS)
+    earlier_years = max(known_days - level_days, 0) // YEAR
+    comparable = age.between(YEAR - HORIZON + 1, earlier_years * YEAR + level_days)
     ahead, behind, *weekdays = past.agg(
         _units_where(comparable & (F.pmod(-age, F.lit(YEAR)) < HORIZON)),
-        _units_where(comparable & (age % YEAR).between(1, LEVEL_DAYS)),
+        _units_where(comparable & (age % YEAR).between(1, level_days)),
         *[_units_where(whole_weeks & (F.pmod(-age, F.lit(7)) == offset)) for offset in range(7)],
     ).first()
-    season = (ahead / HORIZON) / (behind / LEVEL_DAYS) if ahead and behind else 1.0
+    season = (ahead / HORIZON) / (behind / level_days) if ahead and behind else 1.0
     week = sum(weekdays)
     pattern = [7 * units / week if week else 1.0 for units in weekdays]
     return [season * pattern[offset % 7] for offset in range(HORIZON)]

@@ -1,31 +1,29 @@
-"""Recommendations from what other customers bought at around the same time.
+"""Recommendations from what customers of the same taste buy.
 
-An item is a product name, whatever its size or colour. Inside this module an item goes by its
-place in the order of popularity, which keeps rows narrow and makes the bestsellers easy to list.
+Customers fall into communities by what they buy and how often. A customer's list is their
+community's most bought items that they don't own, and then the bestsellers. Every purchase counts
+once, and no two purchases are ever paired up. An item is a product name, whatever its size or
+colour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.communities import communities
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_position
 from tillhouse.operators.picking import top_per_group
-from tillhouse.operators.stacking import stack
 from tillhouse.schema import FACT, PRODUCT
+from tillhouse.session import task_count
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, StoredStar
 
-# Each first purchase is related to this many that follow it, so work grows linearly with history.
-FOLLOWING = 6
-RELATED_ITEMS = 20
-# A very long history, such as that of the anonymous customer, is cut into shards of this size.
-SHARD_ITEMS = 2000
-# Evidence from an item with few buyers is shrunk as if it had this many more.
-PRIOR_BUYERS = 10
+# A long stretch of a chart is read in parts of this size, by many tasks. It changes no list.
+POSITIONS_PER_PART = 2000
 
-_SHARD = ("customer_id", "shard")
+_EVERYONE = 2**63 - 1
 
 
 def recommend_products(
@@ -38,93 +36,64 @@ def recommend_products(
     """
     star = StoredStar(spark, source)
     dated = star[FACT].select("customer_id", "product_id", "sale_date").dropna()
-    spans = dated.groupBy("customer_id", "product_id").agg(
-        F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day")
-    )
     names = star[PRODUCT].select("product_id", "product_name").dropna()
-    purchases = materialize(
-        lookup(spans, names, "product_id", "inner", census=dated)
+    latest = dated.groupBy("product_id").agg(F.max("sale_date").alias("day"))
+    cutoff = latest.join(names, "product_id", "semi").agg(F.date_sub(F.max("day"), held_out_days))
+    earlier = dated.where(F.col("sale_date") <= cutoff.scalar())
+    counted = earlier.groupBy("customer_id", "product_id").count()
+    purchases = (
+        lookup(counted, names, "product_id", "inner", census=dated)
         .groupBy("customer_id", "product_name")
-        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .agg(F.sum("count").alias("times"))
     )
-    cutoff = purchases.agg(F.date_sub(F.max("last_day"), held_out_days)).scalar()
-    return recommend(purchases.where(F.col("first_day") <= cutoff), count)
+    return recommend(materialize(purchases), count)
 
 
-def recommend(purchases: DataFrame, count: int, shard_items: int = SHARD_ITEMS) -> DataFrame:
-    """Ranked items per customer, from one `(customer_id, product_name, first_day)` row per pair."""
+def recommend(purchases: DataFrame, count: int) -> DataFrame:
+    """Ranked items per customer, from one `(customer_id, product_name, times)` row per pair."""
     popularity = purchases.groupBy("product_name").agg(F.count("*").alias("buyers"))
     items = with_position(popularity, [F.desc("buyers"), "product_name"], "item")
     numbers = items.select("product_name", "item")
-    customers = materialize(
-        purchases.groupBy("customer_id").agg(
-            F.count("*").alias("owns"), F.ceil(F.count("*") / shard_items).alias("shards")
-        )
-    )
     owned = lookup(purchases, numbers, "product_name", "inner", census=items, weight="buyers")
-    owned = _with_shards(owned.select("customer_id", "item", "first_day"), customers)
-
-    related = materialize(_related_items(owned, items))
-    pairs = owned.drop("first_day")
-    suggested = lookup(pairs, related, "item", "inner", census=items, weight="buyers")
-    bestsellers = _bestsellers_for(customers, count, items.count(), shard_items)
-    # Minus infinity outweighs any evidence, which rules out what a customer has already.
-    votes = stack(
-        [
-            suggested.drop("item").withColumnRenamed("other", "item"),
-            bestsellers.withColumn("score", F.lit(0.0)),
-            pairs.withColumn("score", F.lit(float("-inf"))),
-        ]
-    )
-    # With a shard's votes in one task, only its best few items are shuffled a second time.
-    scores = (
-        _in_shards(votes)
-        .repartition(*_SHARD)
-        .groupBy(*_SHARD, "item")
-        .agg(F.sum("score").alias("score"))
-        .where(F.col("score") >= 0)
+    owned = materialize(owned.drop("product_name"))
+
+    sizes = owned.groupBy("customer_id").agg(F.count("*").alias("owns"))
+    customers = communities(owned, "customer_id", "item", "times")
+    customers = materialize(customers.join(sizes, "customer_id"))
+    charts = _charts(owned, customers, items)
+
+    offers = lookup(_positions(customers, charts, count), charts, "position", "inner")
+    unowned = (
+        offers.groupBy("customer_id", "item")
+        .agg(F.min("position").alias("position"))
+        .join(owned, ["customer_id", "item"], "anti")
     )
-    lists = materialize(top_per_group(scores, ["customer_id"], [F.desc("score"), "item"], count))
+    lists = materialize(top_per_group(unowned, ["customer_id"], ["position"], count))
     return lookup(lists, numbers, "item", "inner").select("customer_id", "rank", "product_name")
 
 
-def _with_shards(owned: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the number of `shards` of each row's customer; nearly all have one."""
-    heavy = materialize(customers.where(F.col("shards") > 1))
-    counted = lookup(owned, heavy.drop("owns"), "customer_id", census=heavy, weight="owns")
-    return materialize(counted.fillna(1, "shards"))
-
-
-def _in_shards(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shard", F.pmod(F.xxhash64("item"), "shards"))
-
+def _charts(owned: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Each community's items by their purchases, one chart after another, the bestsellers last."""
+    bought = (
+        lookup(owned, customers, "customer_id", census=customers, weight="owns")
+        .groupBy("community", "item")
+        .agg(F.sum("times").alias("times"))
+    )
+    charts = bought.union(items.select(F.lit(_EVERYONE), "item", "buyers"))
+    return with_position(charts, ["community", F.desc("times"), "item"], "position")
 
-def _related_items(owned: DataFrame, items: DataFrame) -> DataFrame:
-    """Per item, the `other` items most often bought near it, scored per million of its buyers.
 
-    Scores are whole numbers, so that their sums don't depend on the order of addition.
-    """
-    history = Window.partitionBy(*_SHARD).orderBy("first_day", "item")
-    following = F.array([F.lead("item", step + 1).over(history) for step in range(FOLLOWING)])
-    earlier, later = F.col("earlier"), F.col("later")
-    together = (
-        _in_shards(owned)
-        .select(F.col("item").alias("earlier"), following.alias("following"))
-        .select(earlier, F.explode("following").alias("later"))
-        .where(later.isNotNull())
-        .groupBy(F.least(earlier, later).alias("a"), F.greatest(earlier, later).alias("b"))
-        .count()
-        .selectExpr("stack(2, a, b, b, a) AS (item, other)", "count")
+def _positions(customers: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """Enough of the top of each customer's two charts to leave `count` items they don't own."""
+    extents = charts.groupBy("community").agg(
+        F.min("position").alias("first"), F.max("position").alias("last")
+    )
+    both = customers.withColumn("community", F.explode(F.array("community", F.lit(_EVERYONE))))
+    last = F.least("last", F.col("first") + F.col("owns") + count - 1)
+    part = F.sequence("start", F.least(F.col("start") + POSITIONS_PER_PART - 1, last))
+    return (
+        lookup(both, extents, "community", "inner")
+        .withColumn("start", F.explode(F.sequence("first", last, F.lit(POSITIONS_PER_PART))))
+        .repartition(task_count(charts.sparkSession), "customer_id", "start")
+        .select("customer_id", F.explode(part).alias("position"))
     )
-    closest = top_per_group(together, ["item"], [F.desc("count"), "other"], RELATED_ITEMS)
-    score = F.ceil(1e6 * F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).cast("double")
-    return closest.join(items, "item").select("item", "other", score.alias("score"))
-
-
-def _bestsellers_for(customers: DataFrame, count: int, items: int, shard_items: int) -> DataFrame:
-    """For each customer, enough of the most popular items to leave `count` that they don't own."""
-    needed = F.least(F.col("owns") + count, F.lit(items))
-    starts = F.explode(F.sequence(F.lit(1), needed, F.lit(shard_items)))
-    stretch = F.sequence(F.col("start"), F.least(F.col("start") + shard_items - 1, needed))
-    stretches = customers.withColumn("start", starts)
-    return stretches.select("customer_id", "shards", F.explode(stretch).alias("item"))

@@ -13,6 +13,8 @@ from tillhouse.sources.tables import Source, StoredStar
 
 # The ridge penalty, as a number of examples: it steadies small data and fades with large.
 PRIOR_WEIGHT = 2.0
+# The penalised loss is strictly convex, so the fit ends by converging and needs no limit.
+_NO_STEP_LIMIT = 2**31 - 1
 
 
 def predict_repeat_purchase(spark: SparkSession, source: Source, *, days: int = 90) -> DataFrame:
@@ -57,6 +59,6 @@ def _with_probability(lessons: DataFrame, questions: DataFrame) -> DataFrame:
     total, returned = lessons.agg(F.count("*"), F.count_if("bought_again")).first()
     if returned in (0, total):
         return questions.withColumn("probability", F.lit((returned + 1) / (total + 2)))
-    learner = LogisticRegression(regParam=PRIOR_WEIGHT / total, maxIter=30, tol=1e-4)
+    learner = LogisticRegression(regParam=PRIOR_WEIGHT / total, maxIter=_NO_STEP_LIMIT, tol=1e-6)
     model = learner.fit(lessons.withColumn("label", F.col("bought_again").cast("double")))
     return model.transform(questions).withColumn("probability", vector_to_array("probability")[1])

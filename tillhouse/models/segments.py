@@ -13,19 +13,17 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, StoredStar
 
-CELLS_PER_DEVIATION = 50
 STARTS = 4
-MAX_STEPS = 40
-# Learning stops when no centre moves further than this, in standard deviations.
-SETTLED = 0.01
+# Learning ends when no centre moves further than this, in standard deviations, and not before.
+SETTLED = 1e-3
+_NO_STEP_LIMIT = 2**31 - 1
 
 
 def segment_customers(spark: SparkSession, source: Source, *, segments: int = 5) -> DataFrame:
     """Each customer's recency, purchases and spending, and the segment learned from them.
 
-    Customers are counted on a fine grid over the three standardised measures, and k-means learns
-    from the weighted cells, whose number doesn't grow with the customers. The best of several
-    starts then places every customer by their own values.
+    K-means runs over all customers, on the three standardised measures, until it converges. The
+    best of several starts counts.
     """
     customers = _customers(StoredStar(spark, source)[FACT])
     point = _standardised(
@@ -34,19 +32,16 @@ def segment_customers(spark: SparkSession, source: Source, *, segments: int = 5)
         F.log("purchases"),
         F.log1p(F.greatest("total_spent", F.lit(0))),
     )
-    cell = F.array([F.rint(axis * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION for axis in point])
-    cells = materialize(customers.groupBy(cell.alias("cell")).count().orderBy("cell"))
-    if len(cells.take(2)) < 2:
+    points = customers.withColumn("features", array_to_vector(F.array(point)))
+    if len(customers.select(point).distinct().take(2)) < 2:
         return customers.withColumn("segment", F.lit(0))
 
     def learn(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=segments, seed=seed, maxIter=MAX_STEPS, tol=SETTLED, weightCol="count")
-        return kmeans.fit(cells.withColumn("features", array_to_vector("cell")))
+        return KMeans(k=segments, seed=seed, maxIter=_NO_STEP_LIMIT, tol=SETTLED).fit(points)
 
     models = side_by_side(spark, learn, range(STARTS)).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
-    placed = best.transform(customers.withColumn("features", array_to_vector(F.array(point))))
-    return placed.drop("features").withColumnRenamed("prediction", "segment")
+    return best.transform(points).drop("features").withColumnRenamed("prediction", "segment")
 
 
 def _customers(sales: DataFrame) -> DataFrame:

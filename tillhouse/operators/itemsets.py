@@ -2,13 +2,17 @@
 
 Sets grow one item at a time. A row says that a basket holds a set: the ascending columns `item_1`,
 `item_2`, ..., called the stem, and one larger `item`. Only frequent sets are kept. Two of them that
-share a basket and a stem are siblings, and together make a set of the next size. A basket is never
-gathered into one row.
+share a basket and a stem are siblings, and together make a set of the next size.
+
+The pairs of a wide basket are never written or shuffled. Its items travel in tiles to the tasks
+that count them, and only frequent pairs leave those tasks. A basket is never gathered into one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from math import ceil, isqrt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -17,6 +21,7 @@ from tillhouse.session import task_count
 from tillhouse.sources.scratch import materialize
 
 NARROW_BASKET = 64
+TILE_ITEMS = 1024
 
 
 def frequent_sets(
@@ -26,83 +31,134 @@ def frequent_sets(
 
     `holdings` has distinct, non-null rows of an `item` and the columns that name its basket, and
     is read more than once. Each result has the sorted array `items` and the exact number of
-    `baskets`. Baskets with more than `narrow` items take a path that avoids pairing them up in one
-    task; the result does not depend on that limit.
+    `baskets`. Baskets with more than `narrow` items count as wide; the result does not depend on
+    that limit.
     """
     basket, stem = holdings.drop("item").columns, []
-    level, found, maybe_wide = holdings, {}, True
+    counts = holdings.groupBy("item").agg(F.count("*").alias("baskets"))
+    found, level = {}, None
     for size in range(1, max_size + 1):
-        whole, siblings = [*stem, "item"], [*basket, *stem]
-        counts = level.groupBy(whole).agg(F.count("*").alias("baskets"))
         counts = materialize(counts.where(F.col("baskets") >= min_baskets))
-        found[size] = counts.select(F.array(whole).alias("items"), "baskets")
+        names = {"low": stem[-1], "high": "item"} if stem else {}
+        items = F.array(*stem, "item").alias("items")
+        found[size] = counts.withColumnsRenamed(names).select(items, "baskets")
         if size == max_size or counts.isEmpty():
             break
 
-        kept = materialize(lookup(level, counts, whole, "semi", census=counts, weight="baskets"))
-        if maybe_wide:
-            widths = kept.groupBy(siblings).agg(F.count("*").alias("width"))
-            wide = materialize(widths.where(F.col("width") > narrow))
-            # A longer stem has fewer siblings, so once none is wide, none will be.
-            maybe_wide = not wide.isEmpty()
-        if maybe_wide:
-            sized = materialize(lookup(kept, wide, siblings, census=wide, weight="width"))
-            pairs = _pair_with_wide_baskets(sized, basket, stem, min_baskets, narrow)
-        else:
-            pairs = _pair_up(kept, kept, siblings)
-        stem = [*stem, f"item_{size}"]
-        level = pairs.withColumnsRenamed({"low": stem[-1], "high": "item"})
+        kept = level.occurrences(counts) if level else _among(holdings, counts)
+        level = _Level(materialize(kept.withColumnsRenamed(names)), basket, stem, narrow, level)
+        counts, stem = level.pair_counts(min_baskets), [*stem, f"item_{size}"]
     return {size: found.get(size, found[1].limit(0)) for size in range(1, max_size + 1)}
 
 
-def _pair_up(lows: DataFrame, highs: DataFrame, on: list[str]) -> DataFrame:
-    lows = lows.select(*on, F.col("item").alias("low"))
-    highs = highs.select(*on, F.col("item").alias("high"))
-    return lows.join(highs, on).where(F.col("low") < F.col("high"))
-
-
-def _pair_with_wide_baskets(
-    sized: DataFrame, basket: list[str], stem: list[str], min_baskets: int, narrow: int
-) -> DataFrame:
-    """All occurrences of every pair that can be frequent, without pairing up giant baskets.
-
-    Up to `min_baskets - 1` baskets of each set are held back. They cannot make a pair frequent on
-    their own, so every frequent pair still turns up in another basket, and is then looked up in
-    the baskets held back.
-    """
-    whole, siblings = [*stem, "item"], [*basket, *stem]
-    in_wide = sized.where(F.col("width").isNotNull())
-    held_back = materialize(_giants(in_wide, whole, basket, min_baskets - 1))
-    rest = sized.join(held_back, held_back.columns, "anti")
-    paired = materialize(_pair_in_tiles(rest, siblings, narrow))
-
-    both_ways = paired.selectExpr(*stem, "stack(2, low, high, high, low) AS (item, partner)")
-    candidates = lookup(both_ways, held_back.select(whole), whole, "semi").distinct()
-    partners = in_wide.select(*siblings, F.col("item").alias("partner"))
-    confirmed = (
-        lookup(candidates, held_back, whole, "inner", census=both_ways)
-        .join(partners, partners.columns, "semi")
-        .selectExpr(*siblings, "least(item, partner) AS low", "greatest(item, partner) AS high")
-    )
-    return paired.unionByName(confirmed.distinct())
-
-
-def _giants(in_wide: DataFrame, whole: list[str], basket: list[str], count: int) -> DataFrame:
-    """Those of each set's `count` widest baskets that outweigh all its other wide ones together.
-
-    Looking the set's partners up in such a basket costs less than pairing the basket up.
-    """
-    overall = in_wide.groupBy(whole).agg(F.sum("width").alias("overall"))
-    widest = top_per_group(in_wide, whole, [F.desc("width"), *basket], count).join(overall, whole)
-    others = F.col("overall") - F.sum("width").over(Window.partitionBy(whole))
-    return widest.withColumn("others", others).where("width > others").select(*basket, *whole)
-
-
-def _pair_in_tiles(sized: DataFrame, siblings: list[str], narrow: int) -> DataFrame:
-    """Pair up siblings, cutting a wide basket into tiles of about `narrow` items for many tasks."""
-    tiles = F.ceil(F.coalesce("width", F.lit(1)) / narrow)
-    on = [*siblings, "tile"]
-    lows = sized.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
-    highs = sized.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    spread = lows.repartition(task_count(sized.sparkSession), *on)
-    return _pair_up(spread, highs.hint("merge"), on).drop("tile")
+def _among(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    on = counts.drop("baskets").columns
+    return lookup(rows, counts, on, "semi", census=counts, weight="baskets")
+
+
+class _Level:
+    """The occurrences of the frequent sets of one size, in narrow and in wide baskets."""
+
+    def __init__(
+        self, rows: DataFrame, basket: list[str], stem: list[str], limit: int, below: _Level | None
+    ):
+        self.basket, self.stem = basket, stem
+        self.siblings, self.pair = [*basket, *stem], [*stem, "low", "high"]
+        self.narrow, self.widest = rows, None
+        # A longer stem has fewer siblings, so once none is wide, none will be.
+        if below is None or below.widest:
+            widths = rows.groupBy(self.siblings).agg(F.count("*").alias("width"))
+            widths = materialize(widths.where(F.col("width") > limit))
+            self.widest = widths.agg(F.max("width")).first()[0]
+        if self.widest:
+            sized = materialize(lookup(rows, widths, self.siblings, census=widths, weight="width"))
+            self.narrow, self.wide = sized.where("width IS NULL"), sized.where("width IS NOT NULL")
+
+    def pair_counts(self, min_baskets: int) -> DataFrame:
+        """The exact number of `baskets` for pairs of siblings, all frequent ones among them."""
+        counts = self._narrow_pairs().groupBy(self.pair).agg(F.count("*").alias("baskets"))
+        if not self.widest:
+            return counts
+
+        giants = self._giants(min_baskets - 1)
+        memberships = materialize(
+            lookup(self.wide, giants, self.siblings, "semi")
+            .groupBy(*self.stem, "item")
+            .agg(F.sort_array(F.collect_list(F.struct(self.basket))).alias("giants"))
+        )
+
+        def tagged(rows: DataFrame, item: str) -> DataFrame:
+            """Make an item a struct that also lists the giant baskets that hold it."""
+            joined = lookup(rows, memberships.withColumnRenamed("item", item), [*self.stem, item])
+            tag = F.expr(f"struct({item} AS item, coalesce(giants, array()) AS giants)")
+            return joined.withColumn(item, tag).drop("giants")
+
+        others = tagged(lookup(self.wide, giants, self.siblings, "anti"), "item")
+        return self._count_in_tiles(others, tagged(tagged(counts, "low"), "high"))
+
+    def occurrences(self, frequent: DataFrame) -> DataFrame:
+        """A row for each basket that holds a frequent pair."""
+        found = _among(self._narrow_pairs(), frequent)
+        if not self.widest:
+            return found
+
+        # A pair is looked for only in the wide baskets of the item that has fewer of them.
+        spread = materialize(self.wide.groupBy(*self.stem, "item").count())
+        pairs = frequent
+        for end in ("low", "high"):
+            counted = spread.toDF(*self.stem, end, f"with_{end}")
+            pairs = lookup(pairs, counted, [*self.stem, end], "inner", census=frequent)
+        pivoted = pairs.selectExpr(
+            *self.pair,
+            "if(with_low < with_high, low, high) AS item",
+            "if(with_low < with_high, high, low) AS partner",
+        )
+        partners = self.wide.select(*self.siblings, F.col("item").alias("partner"))
+        tried = lookup(pivoted, self.wide, [*self.stem, "item"], "inner")
+        confirmed = tried.join(partners, partners.columns, "semi")
+        return found.unionByName(confirmed.select(found.columns))
+
+    def _narrow_pairs(self) -> DataFrame:
+        lows, highs = (
+            self.narrow.select(*self.siblings, F.col("item").alias(end)) for end in ("low", "high")
+        )
+        return lows.join(highs, self.siblings).where(F.col("low") < F.col("high"))
+
+    def _giants(self, count: int) -> DataFrame:
+        """The baskets that are among the `count` widest of every set in them.
+
+        They are too few to make a pair frequent on their own, so they need not be paired up: every
+        frequent pair turns up elsewhere, and the giants that hold both its items are added then.
+        """
+        by_width = [F.desc("width"), *self.basket]
+        widest = top_per_group(self.wide, [*self.stem, "item"], by_width, count)
+        leading = widest.groupBy(*self.siblings, "width").count()
+        return materialize(leading.where("count = width").select(self.siblings))
+
+    def _count_in_tiles(self, wide: DataFrame, narrow_counts: DataFrame) -> DataFrame:
+        """Hash items into lots, and count the pairs of each two lots where their tiles meet."""
+        tasks = task_count(wide.sparkSession)
+        lots = max(2 * isqrt(tasks), ceil(self.widest / TILE_ITEMS))
+
+        def lot(tag: str) -> Column:
+            return F.pmod(F.xxhash64(f"{tag}.item"), F.lit(lots))
+
+        tiles = wide.groupBy(*self.siblings, lot("item")).agg(F.collect_list("item"))
+        lows = tiles.toDF(*self.siblings, "low_lot", "lows")
+        met = lows.join(tiles.toDF(*self.siblings, "high_lot", "highs"), self.siblings)
+        block = [*self.stem, "low_lot", "high_lot"]
+        counted = narrow_counts.select(
+            *self.stem, lot("low"), lot("high"), F.array("low"), F.array("high"), "baskets"
+        )
+        in_giants = F.size(F.array_intersect("low.giants", "high.giants")).alias("in_giants")
+        return (
+            met.select(*block, "lows", "highs", F.lit(1).alias("baskets"))
+            .union(counted)
+            .repartition(tasks, *block)
+            .select(*block, "baskets", F.explode("lows").alias("low"), "highs")
+            .select(*block, "baskets", "low", F.explode("highs").alias("high"))
+            .where("low.item < high.item")
+            .groupBy(*block, F.expr("low.item AS low"), F.expr("high.item AS high"), in_giants)
+            .agg(F.sum("baskets").alias("baskets"))
+            .select(*self.pair, (F.col("baskets") + F.col("in_giants")).alias("baskets"))
+        )

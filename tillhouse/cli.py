@@ -47,7 +47,8 @@ def _open(spark: SparkSession, place: str) -> Source:
     if not place.endswith(".json"):
         return place
     settings = json.loads(Path(place).read_text(encoding="utf-8"))
-    own = {key: settings.pop(key) for key in ("url", "connections", "tables") if key in settings}
+    keys = settings.keys() & {"url", "connections", "tables", "splits"}
+    own = {key: settings.pop(key) for key in keys}
     return Database(spark, options=settings, **own)
 
 

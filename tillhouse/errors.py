@@ -5,5 +5,5 @@ class IntegrityError(RuntimeError):
     """What a job wrote fails the check that the job makes on it."""
 
 
-class UnreadableDelivery(RuntimeError):
-    """Spark's reader gave up on a file, as it does on a record with over 20,000 fields."""
+class UnfinishedTable(RuntimeError):
+    """A table is being written, or the job that wrote it stopped halfway."""

@@ -9,7 +9,7 @@ from tillhouse.errors import IntegrityError
 from tillhouse.schema import LANDING_COLUMNS, LANDING_TABLE
 from tillhouse.session import WIDE_ROWS, preferring, side_by_side
 from tillhouse.sources.scratch import output_folder
-from tillhouse.sources.tables import Source, open_store, read_landing, require_apart
+from tillhouse.sources.tables import Source, fetched_once, open_store, read_landing, require_apart
 from tillhouse.warehouse.cleaning import split_by_faults, typed_sales, without_copies
 
 ACCEPTED = "accepted_sales"
@@ -28,7 +28,7 @@ def quarantine_raw_sales(
 
     Accepted rows are written typed; quarantined rows keep their text and get their reasons.
     """
-    landed = read_landing(spark, source)
+    landed = fetched_once(source, read_landing(spark, source))
     target = output_folder(spark, out_dir)
     parts = dict(zip((ACCEPTED, QUARANTINED), split_by_faults(landed)))
     with preferring(spark, WIDE_ROWS):

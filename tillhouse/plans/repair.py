@@ -26,7 +26,7 @@ def repair_star(spark: SparkSession, source: Source, out_dir: str | None = None)
     that pointed at them. An id that refers to no row gets a placeholder named `Missing <id>`, and
     a sale day that the date dimension lacks is added. No sale is lost and no amount changes.
     """
-    stored, target = StoredStar(spark, source), output_folder(spark, out_dir)
+    stored, target = StoredStar(spark, source, reused=STAR_TABLES), output_folder(spark, out_dir)
     require_apart(source, target)
     repairs = target.replace(REPAIRS, _needed_repairs(stored))
 

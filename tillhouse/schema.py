@@ -32,6 +32,20 @@ RECORD_SCHEMA = ", ".join(f"{name} string" for name in LANDING_COLUMNS)
 LOAD_STAMPS = "load_id bigint, loaded_at timestamp_ntz"
 LANDING_SCHEMA = f"{RECORD_SCHEMA}, {LOAD_STAMPS}"
 
+# The widths of a landing table in a database. A description may have any length.
+_SHORT_TEXTS = """
+    customer_age product_price product_quantity product_weight product_rating product_reviews
+    product_release_date product_expiry_date
+""".split()
+LANDING_WIDTHS = {
+    name: 50 if name in _SHORT_TEXTS or name.startswith("sale_") else 255
+    for name in LANDING_COLUMNS
+    if name != "product_description"
+}
+
+# The load stamps of the lines that have been purged from the landing table.
+JOURNAL_TABLE = "load_journal"
+
 ARCHIVE_TABLE = "csv_files"
 ARCHIVE_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp_ntz, csv_text string"
 

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tillhouse.errors import IntegrityError
 from tillhouse.session import is_local
+from tillhouse.sources.fitting import StoredColumn, misfits
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,14 @@ log = logging.getLogger(__name__)
 REPORTING_OPTIONS = {"batchsize": "1000", "isolationLevel": "NONE"}
 LOAD_ATTEMPTS = 3
 
+# How databases say that a table or its schema is unknown: by SQL state, or by a code of their own.
+_NO_SUCH_TABLE_STATES = {"42P01", "42S02", "42S04", "42X05", "42Y07", "42704", "3F000", "S0002"}
+_NO_SUCH_TABLE_CODES = {"clickhouse": 60, "ch": 60, "oracle": 942}
+# In these a text's width counts UTF-16 units, of which a character can take two.
+_WIDTHS_IN_UTF16 = {"derby", "h2", "sqlserver"}
+# Rows without a number are told apart by the summed lengths of this many texts.
+_SPLITTING_TEXTS = 8
+
 _DROPPED_STATE = "08006"
 # Tasks that insert side by side would spend half their time trying in vain to lock the table.
 _KEEP_ROW_LOCKS = (
@@ -35,6 +44,8 @@ class Database:
 
     No table is read or written over more than `connections` connections at a time. `tables` maps
     the names used here to those of the database, for tables that are called otherwise there.
+    `splits` says for a table how to read it in parallel: by ranges of an integer column, or by a
+    list of SQL conditions of which every row meets exactly one.
     """
 
     spark: SparkSession
@@ -42,58 +53,91 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     tables: Mapping[str, str] = field(default_factory=dict)
+    splits: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
 
     def has(self, name: str) -> bool:
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            try:
-                statement.executeQuery(f"SELECT 1 FROM {self._table(name)} WHERE 1 = 0")
-            except Py4JJavaError:
+        """Whether a table exists. Any other trouble, such as a denied permission, is raised."""
+        try:
+            self._execute(f"SELECT 1 FROM {self.table(name)} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            state, code = error.java_exception.getSQLState(), error.java_exception.getErrorCode()
+            if state in _NO_SUCH_TABLE_STATES or code == _NO_SUCH_TABLE_CODES.get(self._product):
                 return False
+            raise
         return True
 
-    def read(self, name: str, schema: str | None = None, split_on: str | None = None) -> DataFrame:
-        """A table, read in parallel ranges of `split_on`, by default its first integer column.
+    def read(
+        self, name: str, schema: str | None = None, optional: Collection[str] = ()
+    ) -> DataFrame:
+        """A table, read in parallel. Filters and the choice of columns reach the database.
 
-        With a `schema`, columns are cast to it and those that the table lacks are null.
+        With a `schema`, columns are cast to it. Only `optional` ones may be missing; they are null.
         """
-        reader = self.spark.read.format("jdbc").options(**self._settings(name))
-        rows = reader.load()
-        integers = (f.name for f in rows.schema if isinstance(f.dataType, IntegralType))
-        split_on = split_on or next(integers, None)
-        if split_on and self.connections > 1:
-            low, high = self._bounds(name, split_on)
-            if low is not None and low < high:
-                rows = reader.options(
-                    partitionColumn=split_on,
-                    lowerBound=low,
-                    upperBound=high,
-                    numPartitions=min(self.connections, high - low),
-                ).load()
+        rows = self._in_parallel(name)
         if schema is None:
             return rows
-        present = {column.lower() for column in rows.columns}
+        declared = StructType.fromDDL(schema)
+        absent = set(declared.names) - {column.lower() for column in rows.columns}
+        if lacking := sorted(absent.difference(optional)):
+            raise ValueError(f"{self.table(name)} lacks the columns {', '.join(lacking)}.")
         return rows.select(
             [
-                (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in StructType.fromDDL(schema)
+                (F.lit(None) if f.name in absent else F.col(f.name)).cast(f.dataType).alias(f.name)
+                for f in declared
             ]
         )
 
-    def create_missing(self, name: str, like: DataFrame) -> None:
-        """Create an empty table with the columns and types of `like`, unless there is one."""
-        self._write(name, like.limit(0), "ignore")
+    def create_missing(
+        self,
+        name: str,
+        like: DataFrame,
+        widths: Mapping[str, int] | None = None,
+        key: str | None = None,
+        constraints: Sequence[str] = (),
+    ) -> None:
+        """Create an empty table with the columns and types of `like`, unless there is one.
 
-    def empty(self, name: str) -> None:
-        """Remove a table's rows and keep its definition, constraints and grants."""
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
+        It may get `widths` in characters for texts, a primary `key`, and `constraints` in SQL.
+        """
+        if self.has(name):
+            return
+        if not (widths or key or constraints):
+            self._write(name, like.limit(0), "ignore")
+            return
+        types = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+        units = 2 if self._product in _WIDTHS_IN_UTF16 else 1
+        columns = []
+        for column in like._jdf.schema().fields():
+            kind = types.getJdbcType(column.dataType(), self._dialect).databaseTypeDefinition()
+            if width := (widths or {}).get(column.name()):
+                kind = f"VARCHAR({width * units})"
+            rule = " NOT NULL PRIMARY KEY" if column.name() == key else ""
+            columns.append(f"{self.quoted(column.name())} {kind}{rule}")
+        self._execute(f"CREATE TABLE {self.table(name)} ({', '.join([*columns, *constraints])})")
+
+    def require_fit(self, name: str, rows: DataFrame) -> None:
+        """Raise `IntegrityError` unless the table's columns can hold all the rows' values."""
+        if faults := misfits(rows, self._columns(name), self._product in _WIDTHS_IN_UTF16):
+            raise IntegrityError(f"The rows do not fit {self.table(name)}: {'; '.join(faults)}.")
+
+    def empty(self, name: str, cascade: bool = False) -> None:
+        """Remove a table's rows and keep its definition, constraints and grants.
+
+        With `cascade`, every table that refers to it, directly or onward, is emptied first.
+        """
+        for table in [*(self._referring(name) if cascade else ()), self.table(name)]:
             try:
-                statement.executeUpdate(f"TRUNCATE TABLE {self._table(name)}")
+                self._execute(f"TRUNCATE TABLE {table}")
             except Py4JJavaError:
-                log.info("%s cannot be truncated, as when a foreign key points at it", name)
-                statement.executeUpdate(f"DELETE FROM {self._table(name)}")
+                log.info("%s cannot be truncated, as when a foreign key points at it", table)
+                self._execute(f"DELETE FROM {table}")
 
     def fill(self, name: str, rows: DataFrame) -> None:
         """Insert rows into an empty table."""
+        # Spark sends Derby a null text as a large object, which a column with a width refuses.
+        if self._product == "derby" and any(c.has_width for c in self._columns(name).values()):
+            self.append_together({name: rows})
+            return
 
         def insert(again: bool) -> None:
             if again:
@@ -102,6 +146,29 @@ class Database:
 
         self._load_once(name, rows, insert)
 
+    def append_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to several tables, all or none of them.
+
+        Tasks fill new staging tables side by side, and one transaction then copies these over.
+        """
+        with ExitStack() as cleanup:
+            copies = []
+            for name, rows in tables.items():
+                staging, stored = f"staging_{uuid4().hex[:20]}", self._columns(name)
+                self.create_missing(staging, rows)
+                cleanup.callback(self._execute, f"DROP TABLE {staging}")
+                self.fill(staging, rows)
+                theirs = ", ".join(self.quoted(stored[column].name) for column in rows.columns)
+                copies.append(f"INSERT INTO {self.table(name)} ({theirs}) SELECT * FROM {staging}")
+            with self._connect() as connection, closing(connection.createStatement()) as statement:
+                connection.setAutoCommit(False)
+                try:
+                    for copy in copies:
+                        statement.execute(copy)
+                    connection.commit()
+                finally:
+                    connection.rollback()
+
     def recreate(self, name: str, rows: DataFrame) -> None:
         """Replace a table, whatever its columns were, without needing transactions."""
 
@@ -110,12 +177,54 @@ class Database:
 
         self._load_once(name, rows, overwrite)
 
+    def table(self, name: str) -> str:
+        """What the database calls a table."""
+        return self.tables.get(name, name)
+
+    def quoted(self, identifier: str) -> str:
+        return self._dialect.quoteIdentifier(identifier)
+
+    def _in_parallel(self, name: str) -> DataFrame:
+        """Split as `splits` says, or by the first integer column, or else by lengths of texts."""
+        settings = self._settings(name)
+        reader = self.spark.read.format("jdbc").options(**settings)
+        rows = reader.load()
+        if self.connections == 1:
+            return rows
+        integers = (f.name for f in rows.schema if isinstance(f.dataType, IntegralType))
+        split = self.splits.get(name) or next(integers, None) or self._by_lengths(name, rows.schema)
+        if isinstance(split, str):
+            column = self.quoted(self._columns(name)[split.lower()].name)
+            extremes = f"SELECT MIN({column}), MAX({column}) FROM {self.table(name)}"
+            low, high = self._integers(extremes)
+            if low is not None and low < high:
+                ranges = {"lowerBound": low, "upperBound": high, "partitionColumn": split}
+                return reader.load(**ranges, numPartitions=min(self.connections, high - low))
+        elif split:
+            options = {key: str(value) for key, value in settings.items()}
+            parts = self.spark.read.jdbc(
+                self.url, self.table(name), predicates=list(split), properties=options
+            )
+            return parts.coalesce(self.connections) if len(split) > self.connections else parts
+        return rows
+
+    def _by_lengths(self, name: str, schema: StructType) -> list[str]:
+        texts = [f.name for f in schema if isinstance(f.dataType, StringType)][:_SPLITTING_TEXTS]
+        lengths = " + ".join(f"COALESCE(LENGTH({self.quoted(text)}), 0)" for text in texts)
+        lot = f"MOD({lengths}, {self.connections})"
+        try:
+            self._execute(f"SELECT {lot} FROM {self.table(name)} WHERE 1 = 0")
+        except Py4JJavaError:
+            log.warning("%s is read over one connection; name its splits to use more", name)
+            return []
+        return [f"{lot} = {number}" for number in range(self.connections)]
+
     def _load_once(self, name: str, rows: DataFrame, load: Callable[[bool], None]) -> None:
         """Load until the counts agree: a task retried after its inserts went in doubles them."""
         expected = rows.count()
         for attempt in range(LOAD_ATTEMPTS):
             load(attempt > 0)
-            (arrived,) = self._integers(f"SELECT COUNT(*) FROM {self._table(name)}")
+            (arrived,) = self._integers(f"SELECT COUNT(*) FROM {self.table(name)}")
             if arrived == expected:
                 return
             log.warning("%s holds %d rows in place of %d", name, arrived, expected)
@@ -127,16 +236,49 @@ class Database:
         settings = {"numPartitions": self.connections, **(defaults or {}), **self._settings(name)}
         rows.write.format("jdbc").options(**settings).mode(mode).save()
 
-    def _table(self, name: str) -> str:
-        return self.tables.get(name, name)
-
     def _settings(self, name: str) -> dict[str, str]:
-        return {"fetchsize": "10000", **self.options, "url": self.url, "dbtable": self._table(name)}
+        return {"fetchsize": "10000", **self.options, "url": self.url, "dbtable": self.table(name)}
 
-    def _bounds(self, name: str, column: str) -> list[int | None]:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        quoted = dialect.quoteIdentifier(column)
-        return self._integers(f"SELECT MIN({quoted}), MAX({quoted}) FROM {self._table(name)}")
+    def _columns(self, name: str) -> dict[str, StoredColumn]:
+        """A table's columns by their names in lower case."""
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            no_rows = statement.executeQuery(f"SELECT * FROM {self.table(name)} WHERE 1 = 0")
+            about = no_rows.getMetaData()
+            facts = about.getColumnName, about.getColumnType, about.getPrecision, about.getScale
+            columns = [
+                StoredColumn(*(fact(at) for fact in facts), about.isNullable(at) != 0)
+                for at in range(1, about.getColumnCount() + 1)
+            ]
+        return {column.name.lower(): column for column in columns}
+
+    def _referring(self, name: str) -> list[str]:
+        """The tables whose foreign keys lead to a table, each before those that it refers to."""
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+
+            def stored(part: str) -> str:
+                if part[0] in '"`[':
+                    return part[1:-1]
+                if catalog.storesUpperCaseIdentifiers():
+                    return part.upper()
+                return part.lower() if catalog.storesLowerCaseIdentifiers() else part
+
+            def children(parent: tuple, seen: set[tuple]) -> Iterator[str]:
+                keys, found = catalog.getExportedKeys(connection.getCatalog(), *parent), []
+                while keys.next():
+                    found.append((keys.getString("FKTABLE_SCHEM"), keys.getString("FKTABLE_NAME")))
+                for child in found:
+                    if child not in seen:
+                        seen.add(child)
+                        yield from children(child, seen)
+                        yield ".".join(self.quoted(part) for part in child if part)
+
+            start = (connection.getSchema(), *map(stored, self.table(name).split(".")))[-2:]
+            return list(children(start, {start}))
+
+    def _execute(self, sql: str) -> None:
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            statement.execute(sql)
 
     def _integers(self, query: str) -> list[int | None]:
         """The one row of an aggregate that the database computes itself."""
@@ -146,13 +288,20 @@ class Database:
             texts = [row.getString(i + 1) for i in range(row.getMetaData().getColumnCount())]
         return [None if text is None else int(text) for text in texts]
 
+    @property
+    def _product(self) -> str:
+        return self.url.split(":")[1].lower()
+
+    @property
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     def _connect(self):
         """A connection opened as Spark opens its own, so that the same jars and options apply."""
-        sql = self.spark._jvm.org.apache.spark.sql
-        settings = self.spark._jvm.PythonUtils.toScalaMap(self._settings("none"))
-        options = sql.execution.datasources.jdbc.JDBCOptions(settings)
-        factory = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
-        return closing(factory.apply(-1))
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap(self._settings("none"))
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        return closing(self._dialect.createConnectionFactory(options).apply(-1))
 
 
 @contextmanager

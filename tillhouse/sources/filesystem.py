@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -47,6 +48,35 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def hidden_entries(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The paths within a folder that may hold data although Spark passes over their names.
+
+    These start with an underscore and are no markers of Spark's, or with a dot and end in `suffix`.
+    """
+    system, _ = _open(spark, folder)
+    root, found = full_name(spark, folder), []
+    level = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", root)
+
+    def matching(pattern: str):
+        return system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(level + pattern)) or ()
+
+    while len(matching("*")):
+        for entry in [*matching("_*"), *matching(f".*{suffix}")]:
+            path = entry.getPath().toString().removeprefix(root)
+            is_marker = path.rpartition("/")[2] in ("_SUCCESS", "_temporary", "_spark_metadata")
+            if not is_marker and (entry.isDirectory() or entry.getLen()):
+                found.append(path)
+        level += "[^_.]*/"
+    return found
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """A file's size and time, which change when it does."""
+    system, location = _open(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def file_count(rows: DataFrame) -> int:
     """The number of files that a frame reads, without fetching their names one by one."""
     return len(rows._jdf.inputFiles())
@@ -58,15 +88,28 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+@contextmanager
+def marked(spark: SparkSession, path: str) -> Iterator[None]:
+    """Write a marker file, and take it away again only if the block runs to its end."""
+    system, marker = _open(spark, path)
+    system.create(marker, True).close()
+    yield
+    system.delete(marker, False)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken."""
+    (system, old), (_, new) = _open(spark, path), _open(spark, new_path)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Rename the files of a folder whose names end in `old`."""
-    system, _ = _open(spark, folder)
-    locate = spark._jvm.org.apache.hadoop.fs.Path
     for name in names_in(spark, folder):
         if name.endswith(old):
-            renamed = name.removesuffix(old) + new
-            if not system.rename(locate(folder, name), locate(folder, renamed)):
-                raise OSError(f"{folder}/{name} could not be renamed to {renamed}.")
+            rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
 
 
 @contextmanager

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import UnfinishedTable
 from tillhouse.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -46,17 +48,21 @@ class Folder:
 
     A table that grows is written in numbered batches, `<name>.parquet/batch=<n>`. Writing a batch
     again replaces it, so a job that stopped halfway can repeat it without doubling rows.
+
+    While any other table is written, the file `_<name>.unfinished` lies beside it and readers
+    refuse the table. A `private` folder, which only the job that writes it knows of, does without.
     """
 
     spark: SparkSession
     root: str
+    private: bool = False
 
     def path(self, name: str, batch: int | None = None) -> str:
         table = f"{self.root}/{name}.parquet"
         return table if batch is None else f"{table}/{BATCH}={batch}"
 
     def child(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.root}/{name}")
+        return Folder(self.spark, f"{self.root}/{name}", self.private)
 
     def encloses(self, other: Folder) -> bool:
         """Whether the other folder is this one or lies inside it."""
@@ -64,16 +70,37 @@ class Folder:
         return theirs.startswith(own)
 
     def has(self, name: str, batch: int | None = None) -> bool:
-        return filesystem.exists(self.spark, self.path(name, batch))
+        begun = batch is None and self.is_unfinished(name)
+        return begun or filesystem.exists(self.spark, self.path(name, batch))
+
+    def is_unfinished(self, name: str) -> bool:
+        return not self.private and filesystem.exists(self.spark, self._marker(name))
+
+    def require_finished(self, name: str) -> None:
+        if self.is_unfinished(name):
+            raise UnfinishedTable(f"{self.path(name)} is unfinished; run its job to the end first.")
+
+    def mark_unfinished(self, *names: str) -> None:
+        """Make readers refuse tables until each is replaced, so that none mixes old and new."""
+        for name in () if self.private else names:
+            filesystem.touch(self.spark, self._marker(name))
+
+    def _writing(self, name: str) -> AbstractContextManager[None]:
+        return nullcontext() if self.private else filesystem.marked(self.spark, self._marker(name))
+
+    def _marker(self, name: str) -> str:
+        return f"{self.root}/_{name}.unfinished"
 
     def is_complete(self, name: str, batch: int | None = None) -> bool:
         """Whether the last write of a table, or of one of its batches, ran to its end."""
-        return filesystem.exists(self.spark, f"{self.path(name, batch)}/{_FINISHED}")
+        written = filesystem.exists(self.spark, f"{self.path(name, batch)}/{_FINISHED}")
+        return written and not self.is_unfinished(name)
 
     def read(
         self, name: str, schema: str | StructType | None = None, batch: int | None = None
     ) -> DataFrame:
         """A table, or one batch of it, with exactly the columns of `schema` if that is given."""
+        self.require_finished(name)
         if schema is None:
             return self.spark.read.parquet(self.path(name, batch))
         declared = _struct(schema)
@@ -91,7 +118,8 @@ class Folder:
         writer = _overwrite(rows, "static", partition_by)
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self.path(name))
+        with self._writing(name):
+            writer.parquet(self.path(name))
         log.info("Wrote %s", self.path(name))
         return self.read(name, rows.schema)
 
@@ -107,7 +135,8 @@ class Folder:
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Rewrite the partitions that `rows` fall into and leave the others as they are."""
-        _overwrite(rows, "dynamic", partition_by).parquet(self.path(name))
+        with self._writing(name):
+            _overwrite(rows, "dynamic", partition_by).parquet(self.path(name))
 
     def write_batch(self, name: str, batch: int, rows: DataFrame) -> DataFrame:
         """Write one batch of a growing table and return that batch as read back."""
@@ -115,6 +144,15 @@ class Folder:
         log.info("Wrote %s", self.path(name, batch))
         return self.read(name, rows.schema, batch)
 
+    def publish_batch(self, name: str, batch: int, rows: DataFrame) -> None:
+        """Like `write_batch`, but the batch is written aside and appears whole, for streams."""
+        if self.has(name, batch):
+            self.write_batch(name, batch, rows)
+            return
+        aside = self.child("_pending")
+        aside.write_batch(name, batch, rows)
+        filesystem.rename(self.spark, aside.path(name, batch), self.path(name, batch))
+
     def replace_batches(self, name: str, batch: int, rows: DataFrame) -> None:
         """Write a growing table anew, as the one given batch."""
         numbered = rows.withColumn(BATCH, F.lit(batch))

@@ -47,14 +47,14 @@ def tidy_workspace(spark: SparkSession) -> Iterator[None]:
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> Folder:
     """The folder that a job writes to: the given one, or a new one in the shared folder."""
     root = str(out_dir).rstrip("/") if out_dir else f"{_work_root(spark)}/{uuid4().hex}"
-    return Folder(spark, root)
+    return Folder(spark, root, private=not out_dir)
 
 
 @contextmanager
 def passing_folder(spark: SparkSession) -> Iterator[Folder]:
     """A new folder for tables that are not needed once the block ends."""
     with filesystem.own_subfolder(spark, _work_root(spark)) as path:
-        yield Folder(spark, path)
+        yield Folder(spark, path, private=True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

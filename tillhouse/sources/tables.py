@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schema import (
     ARCHIVE_SCHEMA,
     ARCHIVE_TABLE,
+    JOURNAL_TABLE,
     LANDING_SCHEMA,
     LANDING_TABLE,
     STAR_TABLES,
     Table,
 )
 from tillhouse.sources.database import Database
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, empty_table
 from tillhouse.sources.scratch import materialize
 
 Source = str | Folder | Database
@@ -35,16 +36,30 @@ def require_apart(source: Source, target: Folder) -> None:
         raise ValueError(f"This job would overwrite its own input in {target.root}.")
 
 
-def _read(store: Folder | Database, name: str, schema: str) -> DataFrame:
-    """A table that can be scanned many times. That of a database is fetched only once."""
+def _read(
+    store: Folder | Database, name: str, schema: str, optional: Collection[str] = ()
+) -> DataFrame:
     if isinstance(store, Database):
-        return materialize(store.read(name, schema))
+        return store.read(name, schema, optional)
     return store.read_finished(name, schema)
 
 
+def fetched_once(source: Source, rows: DataFrame) -> DataFrame:
+    """Rows of a source that a job scans many times. Those of a database are copied out first."""
+    return materialize(rows) if isinstance(source, Database) else rows
+
+
 def read_landing(spark: SparkSession, source: Source) -> DataFrame:
-    """The landed sale lines: 50 text columns, and the load that brought each."""
-    return _read(open_store(spark, source), LANDING_TABLE, LANDING_SCHEMA)
+    """The landed sale lines: 50 text columns, and the load that brought each if that is known."""
+    return _read(open_store(spark, source), LANDING_TABLE, LANDING_SCHEMA, ("load_id", "loaded_at"))
+
+
+def read_journal(spark: SparkSession, source: Source) -> DataFrame:
+    """When each purged line had been landed; no rows if the source keeps no journal."""
+    store, schema = open_store(spark, source), "loaded_at timestamp_ntz"
+    if not store.has(JOURNAL_TABLE):
+        return empty_table(spark, schema)
+    return _read(store, JOURNAL_TABLE, schema)
 
 
 def read_archive(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,11 +70,13 @@ def read_archive(spark: SparkSession, source: Source) -> DataFrame:
 class StoredStar(Mapping[Table, DataFrame]):
     """The star tables at a source, under either their built or their exported names.
 
-    A table is opened when it is first asked for, and all later uses see those same rows.
+    A table is opened when it is first asked for. A database is then asked for just the rows and
+    columns that each scan needs, except for the `reused` tables, which are fetched whole and once.
     """
 
-    def __init__(self, spark: SparkSession, source: Source):
+    def __init__(self, spark: SparkSession, source: Source, reused: Collection[Table] = ()):
         self.store = open_store(spark, source)
+        self._reused = reused
         self._opened: dict[Table, DataFrame] = {}
         self._opening = Lock()
 
@@ -69,7 +86,9 @@ class StoredStar(Mapping[Table, DataFrame]):
     def __getitem__(self, table: Table) -> DataFrame:
         with self._opening:
             if table not in self._opened:
-                self._opened[table] = _read(self.store, self.name_of(table), table.schema)
+                rows = _read(self.store, self.name_of(table), table.schema)
+                reused = table in self._reused
+                self._opened[table] = fetched_once(self.store, rows) if reused else rows
             return self._opened[table]
 
     def __contains__(self, table: object) -> bool:

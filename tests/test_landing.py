@@ -20,15 +20,16 @@ from tests.support import (
     write_tables,
 )
 from tillhouse.definitions import sql_definition
+from tillhouse.errors import UnfinishedTable
 from tillhouse.plans import cleaning
 from tillhouse.plans.landing import file_register, land_files, load_csv_landing, refused_files
 from tillhouse.plans.rebuild import rebuild_warehouse_from_files
 from tillhouse.quality.files import check_csv_files
 from tillhouse.schema import FACT, LANDING_COLUMNS, LANDING_TABLE, TYPED_COLUMNS
-from tillhouse.sources.deliveries import Inbox
+from tillhouse.sources.deliveries import MAX_FIELDS, Inbox
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import read_landing
-from tillhouse.streaming.loading import stream_csv_landing
+from tillhouse.streaming.loading import stream_csv_landing, stream_upsert_sellers
 
 PIECES = [*'ab ,"\n\r\\#\t\'\x00\x01', "\r\n", "\u00e9", "\ufeff", "\U0001f43e", "null"]
 
@@ -100,6 +101,32 @@ def test_a_file_that_lost_its_line_breaks_does_not_stop_the_others(spark, tmp_pa
     assert bag(refused_files(Folder(spark, out)).select("file_path")) == {("run together.csv",): 1}
 
 
+@pytest.mark.parametrize("job", [load_csv_landing, stream_csv_landing, check_csv_files])
+@pytest.mark.parametrize("neighbours", [[], [50_000, MAX_FIELDS + 1, 3 * MAX_FIELDS]])
+def test_a_file_fares_the_same_in_every_job_and_company(spark, tmp_path, out, job, neighbours):
+    inbox, stray_quote = tmp_path / "in box", numbered(3).replace("\n3,,", '\n3,5" bowl,')
+    files = {
+        "blank last line.csv": (numbered(1) + "\n", "ok"),
+        "blank lines.csv": (numbered(2).replace("\n", "\r\n\r\n"), "ok"),
+        "stray quote.csv": (stray_quote, "ok"),
+        "short.csv": (csv_text([["4"]]), "refused"),
+        "_x.csv": (numbered(5), "refused"),
+        "east/.y.csv": (numbered(6), "refused"),
+    }
+    files |= {f"wide {n}.csv": (csv_text([record(), ["7"] * n]), "refused") for n in neighbours}
+    for name, (text, _) in files.items():
+        deliver(inbox, name, text)
+    deliver(inbox, "_SUCCESS", "")
+
+    if job is check_csv_files:
+        judged = job(spark, str(inbox))
+    else:
+        job(spark, str(inbox), out)
+        judged = file_register(Folder(spark, out))
+        assert landed_ids(spark, out) == [1, 2, 3]
+    assert bag(judged.select("file_path", "status")) == bag((n, files[n][1]) for n in files)
+
+
 def test_reruns_and_restarts_land_each_file_once(spark, tmp_path, out):
     inbox = tmp_path / "in"
     deliver(inbox, "a.csv", numbered(1, 2, 2))
@@ -122,10 +149,25 @@ def test_other_jobs_see_no_part_of_an_unfinished_load(spark, tmp_path, out):
         load_csv_landing(spark, str(tmp_path / "in"), out)
     Path(Folder(spark, out).path(LANDING_TABLE, batch=1), "_SUCCESS").unlink()
     assert landed_ids(spark, out) == [1]
+    with pytest.raises(UnfinishedTable):
+        stream_upsert_sellers(spark, out)
     load_csv_landing(spark, str(tmp_path / "in"), out)
     assert landed_ids(spark, out) == [1, 2]
 
 
+def test_a_watching_stream_gets_no_file_of_a_load_before_all(spark, tmp_path, out, monkeypatch):
+    deliver(tmp_path / "in", "a.csv", numbered(1))
+    write, seen = Folder.write_batch, []
+
+    def watched(folder, *arguments):
+        written = write(folder, *arguments)
+        seen.extend(data_files(Folder(spark, out).path(LANDING_TABLE)))
+        return written
+
+    monkeypatch.setattr(Folder, "write_batch", watched)
+    assert load_csv_landing(spark, str(tmp_path / "in"), out).count() == 1 and not seen
+
+
 def test_the_warehouse_may_not_lie_in_the_inbox(spark, tmp_path, out):
     with pytest.raises(ValueError, match="taken for deliveries"):
         load_csv_landing(spark, str(tmp_path), out)

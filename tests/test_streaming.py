@@ -23,6 +23,7 @@ from tests.support import (
     write_file,
     write_tables,
 )
+from tillhouse.errors import IntegrityError
 from tillhouse.operators.numbering import IdSpace
 from tillhouse.operators.stacking import small_table
 from tillhouse.schema import FACT, SELLER, STAR_TABLES
@@ -79,6 +80,22 @@ def test_a_table_that_is_one_file_is_streamed_in_several_batches(spark, awkward_
     assert spark.conf.getAll == before
 
 
+def test_a_one_file_table_is_followed_as_it_grows_and_refused_if_it_shrinks(spark, tmp_path, out):
+    for size in (2, 5, 5):
+        source = write_tables(tmp_path / "in", raw_sales=[landed()] * size)
+        weeks = totals.stream_load_quality(spark, source, out)
+        assert_as_defined(weeks, source, "weekly_load_quality")
+    with pytest.raises(IntegrityError, match="lost rows"):
+        totals.stream_load_quality(spark, write_tables(tmp_path / "in", raw_sales=[landed()]), out)
+
+
+def test_the_star_stream_refuses_a_star_that_it_did_not_grow(spark, tmp_path, out):
+    source = write_tables(tmp_path / "in", raw_sales=[landed()] * 5)
+    Folder(spark, out).write_batch(FACT.name, 0, empty_table(spark, FACT.schema))
+    with pytest.raises(ValueError, match="not grown by this stream"):
+        loading.stream_star_load(spark, source, out)
+
+
 def test_monthly_sales_ignore_a_batch_or_a_file_that_comes_again(spark, tmp_path, out):
     source = arrive(tmp_path / "in", "raw_sales", 0, 1)
     months = bag(totals.stream_deduped_monthly_sales(spark, source, out))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sizing import spread_if_small
-from tillhouse.schema import LANDING_COLUMNS
+from tillhouse.schema import ARCHIVE_TABLE, LANDING_COLUMNS
 from tillhouse.session import LONG_TEXTS, preferring
-from tillhouse.sources.deliveries import delivery_status, delivery_texts, misshapen_flags
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.deliveries import open_inbox
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.scratch import materialize, passing_folder
+from tillhouse.sources.tables import read_archive
 
 _HEADER = ",".join(f'(?:{name}|"{name}")' for name in LANDING_COLUMNS)
 _STARTS_WITH_HEADER = rf"\A\x{{FEFF}}?{_HEADER}(?:\r?\n|\z)"
@@ -19,30 +20,23 @@ _STARTS_WITH_HEADER = rf"\A\x{{FEFF}}?{_HEADER}(?:\r?\n|\z)"
 def check_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """Per delivery: whether it would load, its records, its header, and the file it repeats.
 
-    `source` is a folder with the archive table `csv_files`, or a folder of CSV files; those are
-    listed with their `file_path`.
+    Files are judged by the same reading that lands them. `source` is a folder with the archive
+    table `csv_files`, or a folder of CSV files; those are listed with their `file_path`.
     """
-    deliveries = spread_if_small(delivery_texts(spark, source), "file_id")
-    labels, text = deliveries.drop("csv_text").columns, F.col("csv_text")
-    shapes = deliveries.select(
-        *labels,
-        misshapen_flags(text).alias("flags"),
-        text.rlike(_STARTS_WITH_HEADER).alias("header_ok"),
-        F.sha2(text, 256).alias("content"),
-    )
-    counted = {
-        "records": F.size("flags").cast("bigint"),
-        "bad_records": F.size(F.array_remove("flags", False)).cast("bigint"),
-    }
-    with preferring(spark, LONG_TEXTS):
-        files = materialize(shapes.withColumns(counted).drop("flags"))
+    archived, text = Folder(spark, source).has(ARCHIVE_TABLE), F.col("csv_text")
+    with passing_folder(spark) as work, preferring(spark, LONG_TEXTS):
+        inbox = open_inbox(source, work)
+        entries = inbox.read(work.replace("files", inbox.files()), work, columns=()).entries
+        labels = ["file_id"] if archived else ["file_id", "file_path"]
+        contents = (read_archive(spark, source) if archived else inbox.texts()).select(
+            *labels,
+            text.rlike(_STARTS_WITH_HEADER).alias("header_ok"),
+            F.sha2(text, 256).alias("content"),
+        )
+        files = materialize(entries.join(contents, labels))
 
     originals = files.groupBy("content").agg(F.min("file_id").alias("original"))
+    copy_of = F.nullif("original", "file_id").alias("copy_of")
     return lookup(files, originals, "content").select(
-        *labels,
-        delivery_status(F.col("records"), F.col("bad_records")).alias("status"),
-        "records",
-        "bad_records",
-        "header_ok",
-        F.nullif("original", "file_id").alias("copy_of"),
+        *labels, "status", "records", "bad_records", "header_ok", copy_of
     )

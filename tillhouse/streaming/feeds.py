@@ -9,6 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tillhouse.errors import IntegrityError, UnfinishedTable
 from tillhouse.schema import LANDING_COLUMNS, LANDING_TABLE, LOAD_STAMPS
 from tillhouse.session import SHUFFLE_PARTITIONS, is_local, overriding, preferring
 from tillhouse.sources import filesystem
@@ -49,15 +50,36 @@ def watch_table(
 ) -> DataFrame:
     """The rows of a Parquet table, and those that are added to it later, as a stream.
 
-    A table that is one file cannot be watched; it is cut into several once, beside the output.
+    A table that is one file cannot be watched. It is cut into several beside the output, and each
+    later start adds the rows that the file has gained.
     """
+    source.require_finished(name)
     if not filesystem.is_folder(source.spark, source.path(name)):
-        whole, source = source.read(name, schema), target.child("_feeds")
-        if not source.is_complete(name):
-            source.replace(name, whole, rows_per_file=_rows_per_file(whole))
+        if every:
+            raise ValueError(f"{source.path(name)} must be a folder to be watched for good.")
+        source = _copied_feed(source, name, schema, target.child("_feeds"))
+    elif source.has(name, batch=0) and source.has(name, source.next_batch(name)):
+        raise UnfinishedTable(f"The last batch of {source.path(name)} is unfinished.")
     return file_watcher(source.read(name, schema), every).schema(schema).parquet(source.path(name))
 
 
+def _copied_feed(source: Folder, name: str, schema: str, feeds: Folder) -> Folder:
+    """Bring the copy of a one-file table up to date, with one batch per version of the file."""
+    marker = f"{feeds.root}/{name}.{filesystem.version(source.spark, source.path(name))}.copied"
+    if not filesystem.exists(source.spark, marker):
+        rows, batch = source.read(name, schema), feeds.next_batch(name)
+        if batch:
+            copied = feeds.read_before(name, schema, batch)
+            if not copied.exceptAll(rows).isEmpty():
+                raise IntegrityError(f"{source.path(name)} has lost rows that were streamed.")
+            rows = rows.exceptAll(copied)
+        per_file = {"spark.sql.files.maxRecordsPerFile": str(_rows_per_file(rows))}
+        with overriding(source.spark, per_file):
+            feeds.publish_batch(name, batch, rows)
+        filesystem.touch(source.spark, marker)
+    return feeds
+
+
 def _rows_per_file(rows: DataFrame) -> int:
     per_batch = ceil(rows.count() / BACKLOG_BATCHES)
     per_core = ceil(per_batch / rows.sparkSession.sparkContext.defaultParallelism)
@@ -102,7 +124,7 @@ def run_streams(
     try:
         with state or nullcontext():
             for name, writer in writers.items():
-                checkpoint = f"{target.root}/_checkpoints/{name}"
+                checkpoint = _checkpoint(target, name)
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
         _await_all(running)
     finally:
@@ -110,6 +132,20 @@ def run_streams(
             query.stop()
 
 
+def progress_of(target: Folder, name: str) -> tuple[int, int]:
+    """How many batches the stream of a name has finished, and how many it has begun."""
+
+    def logged(log: str) -> int:
+        entries = filesystem.names_in(target.spark, f"{_checkpoint(target, name)}/{log}")
+        return max((int(entry) + 1 for entry in entries if entry.isdigit()), default=0)
+
+    return logged("commits"), logged("offsets")
+
+
+def _checkpoint(target: Folder, name: str) -> str:
+    return f"{target.root}/_checkpoints/{name}"
+
+
 def _await_all(queries: list[StreamingQuery]) -> None:
     """Wait on each stream in turn, so that the failure of any is raised while others still run."""
     while queries:

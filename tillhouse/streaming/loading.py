@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.numbering import DERIVED_IDS, IdSpace, number_members
 from tillhouse.plans.growth import GrowingStar
-from tillhouse.plans.landing import land_arrivals, landed_records
+from tillhouse.plans.landing import file_measures, land_files, landed_records
+from tillhouse.plans.merge import MERGED_LOADS
 from tillhouse.quality.constraints import validate_star
-from tillhouse.schema import LANDING_COLUMNS, SELLER, STAR_SOURCE_COLUMNS, STAR_TABLES
+from tillhouse.schema import SELLER, STAR_SOURCE_COLUMNS, STAR_TABLES
 from tillhouse.session import WIDE_ROWS, preferring
-from tillhouse.sources.deliveries import listing_in_few_tasks, open_inbox
+from tillhouse.sources.deliveries import Inbox, listing_in_few_tasks, open_inbox
 from tillhouse.sources.folders import BATCH
 from tillhouse.sources.scratch import output_folder, passing_folder
-from tillhouse.streaming.feeds import file_watcher, run_streams, watch_landing
+from tillhouse.streaming.feeds import file_watcher, progress_of, run_streams, watch_landing
 from tillhouse.streaming.sinks import UpsertedTable
 from tillhouse.warehouse.cleaning import typed_sales
 
@@ -35,23 +36,16 @@ def stream_csv_landing(
     target = output_folder(spark, out_dir)
     inbox = open_inbox(source, target)
 
-    def land(shapes: DataFrame, batch: int) -> None:
-        land_arrivals(inbox, shapes, target)
+    def land(files: DataFrame, batch: int) -> None:
+        now = Inbox(spark, inbox.root)
+        land_files(now, target, files.unionByName(now.hidden_files()))
 
     with listing_in_few_tasks(spark):
-        arrivals = inbox.arriving_shapes(file_watcher(inbox.files(), every))
+        arrivals = inbox.arrivals(file_watcher(inbox.files(), every))
         run_streams(target, every, landing=arrivals.writeStream.foreachBatch(land))
-
-    filled = F.array_compact(F.array(*LANDING_COLUMNS))
-    return (
-        landed_records(target)
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("records"),
-            F.sum(len(LANDING_COLUMNS) - F.size(filled)).alias("null_fields"),
-            F.sum(F.length(F.concat_ws("", *LANDING_COLUMNS))).alias("text_length"),
-        )
-    )
+    if not (hidden := inbox.hidden_files()).isEmpty():
+        land_files(inbox, target, hidden)
+    return file_measures(landed_records(target)).drop("empty_fields")
 
 
 def stream_star_load(
@@ -60,6 +54,10 @@ def stream_star_load(
     """Grow a star from the landing stream, one sale per row, and return a checked row per table."""
     target = output_folder(spark, out_dir)
     star = GrowingStar(target)
+    # The star's batches bear the stream's numbers, so they must all be this stream's own.
+    finished, begun = progress_of(target, "star")
+    if target.has(MERGED_LOADS) or not finished <= star.next_batch() <= begun:
+        raise ValueError(f"The star in {target.root} was not grown by this stream.")
 
     def load(rows: DataFrame, batch: int) -> None:
         if batch < star.next_batch():

@@ -6,10 +6,10 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import landed, largest_partition_share, plan_of, write_file
 from tillhouse.operators.numbering import COMPACT_IDS, DERIVED_IDS
 from tillhouse.reports import leaders
-from tillhouse.schema import BRAND, FACT
+from tillhouse.schema import BRAND, FACT, LANDING_COLUMNS
 from tillhouse.sources.folders import empty_table
 from tillhouse.sources.tables import StoredStar, read_landing
 from tillhouse.warehouse import marts
@@ -55,15 +55,28 @@ def test_a_dimension_reads_only_its_own_columns(spark, sample):
     assert "PushedFilters: [IsNotNull(product_brand)]" in plan
 
 
-def test_sales_get_derived_ids_in_one_scan_and_without_a_join(spark, sample):
-    resolvers = {
-        table: by_hashing(table, empty_table(spark, table.schema), DERIVED_IDS)
-        for table in FACT.parents
-    }
-    plan = plan_of(fact_rows(typed_sales(read_landing(spark, sample)), resolvers, COMPACT_IDS))
-    (columns,) = scans_of(plan, "raw_sales")
-    assert "product_description" not in columns
-    assert "Join" not in plan and "SinglePartition" not in plan
+def derived_resolvers(spark) -> dict:
+    return {t: by_hashing(t, empty_table(spark, t.schema), DERIVED_IDS) for t in FACT.parents}
+
+
+def test_sales_get_all_their_ids_without_being_shuffled(spark, sample, no_broadcast):
+    sales = typed_sales(read_landing(spark, sample))
+    plan = plan_of(fact_rows(sales, derived_resolvers(spark), COMPACT_IDS))
+    columns, for_offsets = scans_of(plan, "raw_sales")
+    assert "product_description" not in columns and not for_offsets & set(LANDING_COLUMNS)
+    # The only join brings each file's offset, and the only shuffles add these up.
+    of_sales, of_offsets = plan.split("\n\n")[0].split("BroadcastExchange")
+    assert of_sales.count("Join") == 1 and not re.search("Exchange|Sort|Window", of_sales)
+    assert of_offsets.count("Exchange") == 2
+
+
+def test_copies_of_one_sale_get_their_own_ids_in_the_tasks_that_read_them(spark, tmp_path):
+    for part in range(8):
+        write_file(tmp_path / f"raw_sales.parquet/{part}.parquet", "raw_sales", [landed()] * 500)
+    sales = typed_sales(read_landing(spark, str(tmp_path)))
+    fact = fact_rows(sales, derived_resolvers(spark), COMPACT_IDS)
+    assert sorted(row.sale_id for row in fact.collect()) == list(range(1, 4001))
+    assert largest_partition_share(fact) <= 1 / 2
 
 
 def test_large_dimensions_are_never_broadcast(spark, sample, no_broadcast):

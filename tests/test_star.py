@@ -17,11 +17,11 @@ from tests.support import (
     stopping_at,
     write_tables,
 )
-from tillhouse.errors import IntegrityError
+from tillhouse.errors import IntegrityError, UnfinishedTable
 from tillhouse.operators.numbering import IdSpace
 from tillhouse.plans import star as jobs
 from tillhouse.plans.cleaning import quarantine_raw_sales
-from tillhouse.plans.marts import build_sales_marts
+from tillhouse.plans.marts import build_sales_marts, mart_product
 from tillhouse.quality.constraints import validate_star
 from tillhouse.schema import BRAND, FACT, PRODUCT, SELLER, STAR_TABLES, STORE, SUPPLIER
 from tillhouse.sources.folders import Folder
@@ -84,12 +84,25 @@ def test_a_restart_replaces_old_and_half_built_tables(spark, awkward_tables, bui
     jobs.write_star(typed_sales(read_landing(spark, older)), Folder(spark, out))
     with stopping_at("replace", PRODUCT.name):
         jobs.build_star_schema(spark, awkward_tables, out)
-    assert StoredStar(spark, out)[FACT].count() == 1
+    with pytest.raises(UnfinishedTable):
+        build_sales_marts(spark, out)
 
     jobs.build_star_schema(spark, awkward_tables, out)
     assert contents(StoredStar(spark, out)) == contents(built)
 
 
+def test_a_half_written_fact_does_not_empty_the_marts(spark, built, out):
+    folder = Folder(spark, out)
+    for table in (FACT, PRODUCT):
+        folder.replace(table.name, built[table])
+    before = bag(mart_product(spark, out, out))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        folder.replace(FACT.name, built[FACT].where("raise_error('stopped on purpose') IS NULL"))
+    with pytest.raises(UnfinishedTable, match=FACT.name):
+        mart_product(spark, out, out)
+    assert bag(folder.read("mart_product")) == before
+
+
 def test_sales_find_their_members_when_most_hashes_collide(spark, awkward_tables, out):
     rows = typed_sales(read_landing(spark, awkward_tables))
     star = jobs.write_star(rows, Folder(spark, out), exact_customers=True, ids=IdSpace(slots=3))

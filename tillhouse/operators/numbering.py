@@ -1,4 +1,4 @@
-"""Surrogate ids that never repeat and depend only on the values of the rows.
+"""Surrogate ids that never repeat and come out the same on every run.
 
 A row hashes to one of a fixed number of slots, and the rows of a slot queue up in value order:
 
@@ -7,6 +7,8 @@ A row hashes to one of a fixed number of slots, and the rows of a slot queue up
 That takes no global sort and no counter, and a hash collision only makes a queue longer. With few
 slots the ids are nearly consecutive. With very many, almost every row is alone in its slot, so its
 id can be computed from its values without a join.
+
+Rows that lie in Parquet files can go by their place in these instead, which needs no shuffle.
 """
 
 from __future__ import annotations
@@ -14,13 +16,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import key_hash
+from tillhouse.sources import filesystem
 
 LARGEST_ID = 2**63 - 1
 COPIES_PER_RUN = 50_000
+# One row per file is put in order by one task and broadcast, for up to this many files.
+MAX_NUMBERED_FILES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,14 +50,16 @@ class IdSpace:
         """Whether an id belongs to a row that was not first in its queue."""
         return given >= self.first + self.slots
 
-    def at(self, home: Column, place: Column) -> Column:
+    def at(self, home: Column, place: Column, slots: Column | None = None) -> Column:
         """The id at a place in a queue. Running out of ids fails the job."""
-        given = F.try_add(home, F.try_multiply(place.cast("bigint"), F.lit(self.slots)))
+        slots = F.lit(self.slots) if slots is None else slots
+        given = F.try_add(home, F.try_multiply(place.cast("bigint"), slots))
         full = F.raise_error(f"No ids are left between {self.first} and {self.last}.")
         return F.when(given <= self.last, given).otherwise(full)
 
 
 COMPACT_IDS = IdSpace()
+INT_IDS = IdSpace(last=2**31 - 1)
 DERIVED_IDS = IdSpace(slots=2**59)
 
 
@@ -81,6 +89,8 @@ def number_rows(
     Equal rows travel as one row with a count. A large count is cut into runs that hash to
     different slots, so no task has to write out all copies of a row.
     """
+    # In a small id space, a run takes no more than a small part of a queue.
+    run_length = max(1, min(run_length, (ids.last - ids.first) // ids.slots // 128))
     copies, run = F.col("_copies"), F.col("_run")
     identity = [*rows.columns, "_run"]
     runs = (
@@ -97,3 +107,29 @@ def number_rows(
         .withColumn("_place", F.explode(F.sequence(F.col("_end") - copies, F.col("_end") - 1)))
         .select(ids.at(F.col("_home"), F.col("_place")).alias(into), *rows.columns)
     )
+
+
+def with_line_numbers(rows: DataFrame) -> DataFrame | None:
+    """Add `_line`, each row's own number from 0, and `_lines`, which all numbers stay below.
+
+    The rows must be some of one Parquet table's, each at most once. A number is the row's place in
+    its file plus an offset for that file. For rows that lie in no files, or in too many, gives
+    None.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    if filesystem.file_count(rows) > MAX_NUMBERED_FILES:
+        return None
+    placed = rows.withColumns({"_file": origin.file_path, "_line": origin.row_index})
+    files = placed.groupBy("_file").agg((F.max("_line") + 1).alias("size"))
+    in_order = Window.orderBy("_file")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = files.select(
+        "_file",
+        (F.sum("size").over(in_order) - F.col("size")).alias("_offset"),
+        F.sum("size").over(everything).alias("_lines"),
+    )
+    numbered = placed.join(F.broadcast(offsets), "_file")
+    return numbered.withColumn("_line", F.col("_line") + F.col("_offset")).drop("_file", "_offset")

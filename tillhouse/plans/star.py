@@ -1,16 +1,18 @@
 """Building the star from the landing table, as a whole or one table at a time.
 
-Ids and surviving attributes depend only on the landed values, so a build that is repeated or
-restarted writes the same tables, and tables built by separate runs fit together.
+Members' ids and attributes depend only on the landed values, and sale ids on where a row lies in
+the landing table. So a build that is repeated or restarted writes the same tables, and tables built
+by separate runs fit together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.numbering import COMPACT_IDS, DERIVED_IDS, IdSpace
+from tillhouse.operators.numbering import DERIVED_IDS, INT_IDS, IdSpace
 from tillhouse.plans.cleaning import accepted_sales
 from tillhouse.quality.constraints import validate_star
 from tillhouse.schema import (
@@ -31,9 +33,9 @@ from tillhouse.schema import (
 from tillhouse.session import side_by_side
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import output_folder
-from tillhouse.sources.tables import Source, Star, read_landing
+from tillhouse.sources.tables import Source, Star, fetched_once, read_landing
 from tillhouse.warehouse.cleaning import typed_sales
-from tillhouse.warehouse.dimensions import dimension_rows, members
+from tillhouse.warehouse.dimensions import dimension_rows, member_columns, members
 from tillhouse.warehouse.facts import (
     classified_products,
     described_sales,
@@ -62,7 +64,7 @@ def write_star(
 
     def write(table: Table) -> DataFrame:
         if table is FACT:
-            return target.replace(table.name, fact_rows(sales, resolvers, COMPACT_IDS))
+            return target.replace(table.name, fact_rows(sales, resolvers, IdSpace(last=ids.last)))
         rows = dimension_rows(members(sales, table), table, resolvers, ids)
         written = target.replace(table.name, rows)
         if table is CUSTOMER and not exact_customers:
@@ -71,6 +73,7 @@ def write_star(
             resolvers[table] = by_hashing(table, written, ids)
         return written
 
+    target.mark_unfinished(*(table.name for wave in waves for table in wave))
     star: dict[Table, DataFrame] = {}
     for wave in waves:
         star |= side_by_side(target.spark, write, wave)
@@ -94,23 +97,28 @@ def build_star_schema(
     through and wrote to `source`, so that every value fits its declared column.
     """
     star = write_star(
-        accepted_sales(spark, source) if accepted_only else _landed_sales(spark, source),
+        accepted_sales(spark, source) if accepted_only else landed_sales(spark, source),
         output_folder(spark, out_dir),
         exact_customers=exact_customers,
-        ids=COMPACT_IDS if compact_ids else DERIVED_IDS,
+        ids=INT_IDS if compact_ids else DERIVED_IDS,
     )
     return validate_star(star)
 
 
-def _landed_sales(spark: SparkSession, source: Source) -> DataFrame:
-    return typed_sales(read_landing(spark, source))
+def landed_sales(
+    spark: SparkSession, source: Source, tables: Iterable[Table] = STAR_TABLES
+) -> DataFrame:
+    """The typed sales, in the columns that some tables and those they refer to are built from."""
+    sales = typed_sales(read_landing(spark, source))
+    needed = {name for table in chain(*waves_for(tables)) for name in member_columns(table)}
+    return fetched_once(source, sales.select([name for name in sales.columns if name in needed]))
 
 
 def _build(
     spark: SparkSession, source: Source, out_dir: str | None, table: Table, exact: bool = False
 ) -> Star:
     target = output_folder(spark, out_dir)
-    return write_star(_landed_sales(spark, source), target, [table], exact_customers=exact)
+    return write_star(landed_sales(spark, source, [table]), target, [table], exact_customers=exact)
 
 
 def build_dim_customer(

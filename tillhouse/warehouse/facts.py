@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.numbering import IdSpace, number_rows
+from tillhouse.operators.numbering import INT_IDS, IdSpace, number_rows, with_line_numbers
 from tillhouse.schema import (
     BRAND,
     CATEGORY,
@@ -24,15 +24,26 @@ from tillhouse.schema import (
 )
 from tillhouse.sources.tables import Star
 from tillhouse.warehouse.dimensions import conform, member_columns
-from tillhouse.warehouse.links import Resolver, with_parent_ids
+from tillhouse.warehouse.links import VARIANT, Resolver, with_parent_ids
 
 
 def fact_rows(
     sales: DataFrame, resolvers: Mapping[Table, Resolver], ids: IdSpace, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Typed sales as fact rows with a sale id and five dimension ids, and the `keep` columns."""
-    linked = with_parent_ids(sales.select(*member_columns(FACT), *keep), FACT, resolvers)
-    return conform(number_rows(linked, FACT.key, ids), FACT, *keep)
+    """Typed sales as fact rows with a sale id and five dimension ids, and the `keep` columns.
+
+    A sale's id comes from its line in the landing files and from the variant of its buyer, so no
+    sale is shuffled for it. That leaves gaps, so 32-bit ids go by value, as do sales without files.
+    """
+    columns = [*member_columns(FACT), *keep]
+    numbered = with_line_numbers(sales) if ids.last > INT_IDS.last else None
+    if numbered is None:
+        linked = with_parent_ids(sales.select(columns), FACT, resolvers)
+        return conform(number_rows(linked.drop(VARIANT), FACT.key, ids), FACT, *keep)
+    linked = with_parent_ids(numbered.select(*columns, "_line", "_lines"), FACT, resolvers, sales)
+    variant = F.col(VARIANT) if VARIANT in linked.columns else F.lit(0)
+    sale_id = ids.at(F.try_add("_line", F.lit(ids.first)), variant, F.col("_lines"))
+    return conform(linked.withColumn(FACT.key, sale_id), FACT, *keep)
 
 
 def with_attributes(rows: DataFrame, *dimensions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -17,6 +17,9 @@ from tillhouse.schema import BUYER_COLUMNS, CUSTOMER, FACT, Table
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The number, from 0, that tells apart the rows which `by_buyer` makes of one sale.
+VARIANT = "_variant"
+
 
 def directory(table: Table, dimension: DataFrame) -> DataFrame:
     """A dimension's ids beside its natural keys, the latter named as in the typed sales."""
@@ -51,12 +54,17 @@ def by_hashing(table: Table, dimension: DataFrame, ids: IdSpace) -> Resolver:
 
 def by_buyer(customers: DataFrame) -> Resolver:
     """Match customers on names, email and age alone, giving a row for each of their variants."""
+    number = F.row_number().over(Window.partitionBy(*BUYER_COLUMNS).orderBy(CUSTOMER.key)) - 1
     variants = directory(CUSTOMER, customers).select(*BUYER_COLUMNS, CUSTOMER.key)
+    variants = variants.withColumn(VARIANT, number)
     return lambda rows, census: lookup(rows, variants, BUYER_COLUMNS, null_safe=True, census=census)
 
 
 def with_parent_ids(
-    rows: DataFrame, table: Table, resolvers: Mapping[Table, Resolver]
+    rows: DataFrame,
+    table: Table,
+    resolvers: Mapping[Table, Resolver],
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the natural key of each table that `table` refers to by that table's id.
 
@@ -66,7 +74,7 @@ def with_parent_ids(
     linked = rows
     # Customers come last: only their resolver can multiply rows, which are narrowest by then.
     for parent in reversed(table.parents):
-        linked = resolvers[parent](linked, rows)
+        linked = resolvers[parent](linked, rows if census is None else census)
         needed = [parent.required] if table is FACT else parent.source_key
         if named := " AND ".join(f"{name} IS NOT NULL" for name in needed if name):
             linked = linked.withColumn(parent.key, F.expr(f"if({named}, {parent.key}, NULL)"))

@@ -42,7 +42,9 @@ LOST_ID = 777
 def tables(seed: int = 7) -> dict[str, list[dict]]:
     random = Random(seed)
     rows = _landed_rows(random)
-    return {"raw_sales": rows, "csv_files": _deliveries(rows)} | _star(random)
+    journal = [landed(load) for load in (-60, -6, -6, -6, 0, 1)]
+    landing = {"raw_sales": rows, "csv_files": _deliveries(rows), "load_journal": journal}
+    return landing | _star(random)
 
 
 def _text(random: Random) -> str | None:

@@ -19,16 +19,20 @@ from tillhouse.definitions import sql_definition
 from tillhouse.schema import (
     ARCHIVE_SCHEMA,
     ARCHIVE_TABLE,
+    JOURNAL_TABLE,
     LANDING_COLUMNS,
     LANDING_SCHEMA,
     LANDING_TABLE,
+    LOAD_STAMPS,
     STAR_TABLES,
 )
 from tillhouse.sources.folders import Folder
 
-TABLE_SCHEMAS = {LANDING_TABLE: LANDING_SCHEMA, ARCHIVE_TABLE: ARCHIVE_SCHEMA} | {
-    table.stored_name: table.schema for table in STAR_TABLES
-}
+TABLE_SCHEMAS = {
+    LANDING_TABLE: LANDING_SCHEMA,
+    ARCHIVE_TABLE: ARCHIVE_SCHEMA,
+    JOURNAL_TABLE: LOAD_STAMPS,
+} | {table.stored_name: table.schema for table in STAR_TABLES}
 
 _ARROW_TYPES = {
     "string": pa.string(),

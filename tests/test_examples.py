@@ -5,11 +5,17 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from tests.support import bag, landed, write_tables
-from tillhouse.plans.marts import mart_returns, mart_store, mart_visit
+from tillhouse.plans.marts import mart_returns, mart_store, mart_supplier, mart_visit
 from tillhouse.quality.loads import check_load_volumes
 from tillhouse.quality.sales import check_double_bookings
+from tillhouse.reports.customers import cohort_retention, customer_rfm
+from tillhouse.reports.leaders import product_revenue_ranking
 from tillhouse.reports.returns import match_returns
+from tillhouse.reports.rollups import sales_cube
+from tillhouse.reports.trends import sales_trend
 
 
 def line(day: int, quantity: int, customer: int | None = 1) -> dict:
@@ -36,17 +42,24 @@ def shop(folder, *lines: dict) -> str:
 
 def test_odd_nights_stand_out_against_their_own_weekday(spark, tmp_path):
     usual = {night: 30 if night % 7 == 0 else 10 for night in range(1, 32)}
-    sizes = usual | {21: 10, 23: 0, 25: 21}
+    sizes = usual | {21: 10, 23: 0, 25: 20}
     rows = [landed(night) for night, size in sizes.items() for _ in range(size)]
     nights = check_load_volumes(spark, write_tables(tmp_path, raw_sales=rows)).collect()
     assert len(nights) == 31
     assert {row.load_date.day: row[1:] for row in nights if row.status != "ok"} == {
         21: (10, 30, "low"),
         23: (0, 10, "missing"),
-        25: (21, 10, "high"),
+        25: (20, 10, "high"),
     }
 
 
+def test_a_long_outage_and_a_missing_last_night_are_listed_in_full(spark, tmp_path):
+    journal = [landed(night) for night in range(1, 8)] * 10
+    source = write_tables(tmp_path, load_journal=journal, raw_sales=[landed(50)] * 20)
+    nights = sorted(check_load_volumes(spark, source, as_of="2024-02-20").collect())
+    assert [row.status for row in nights] == ["ok"] * 7 + ["missing"] * 42 + ["high", "missing"]
+
+
 def test_returns_are_matched_to_the_last_purchase_before_them(spark, tmp_path):
     lines = [line(2, -1), line(3, 2), line(5, 1), line(9, -2), line(10, -1), line(11, 5)]
     returns = match_returns(spark, shop(tmp_path, *lines, line(12, -1, None), line(12, -1, 2)))
@@ -74,3 +87,83 @@ def test_bookings_are_doubles_even_where_both_lack_a_value(spark, tmp_path):
     source = shop(tmp_path, line(1, 2), *[line(1, 2, None)] * 3)
     doubles = check_double_bookings(spark, source)
     assert bag(doubles.select("first_sale_id", "bookings", "surplus_revenue")) == {(1, 3, 10): 1}
+
+
+@pytest.fixture(scope="module")
+def ledger(tmp_path_factory) -> str:
+    """Six sales, worth 100 in all, of three products to three customers."""
+    columns = ("customer_id", "product_id", "sale_date", "quantity", "total_price")
+    sales = [
+        (1, 1, date(2023, 1, 10), 4, Decimal(40)),
+        (1, 2, date(2023, 1, 10), 1, Decimal(5)),
+        (2, 1, date(2023, 1, 20), 1, Decimal(10)),
+        (3, 3, date(2023, 12, 31), 5, Decimal(5)),
+        (1, 1, date(2024, 1, 5), 3, Decimal(30)),
+        (2, 2, None, 2, Decimal(10)),
+    ]
+    goods = [(1, Decimal(10), "Dogs"), (2, Decimal(5), "Dogs"), (3, Decimal(1), None)]
+    days = {sale[2] for sale in sales} - {None}
+    return write_tables(
+        tmp_path_factory.mktemp("ledger"),
+        wh_fact=[
+            dict(zip(columns, sale), sale_id=n, store_id=1, supplier_id=1)
+            for n, sale in enumerate(sales)
+        ],
+        wh_product=[dict(zip(("product_id", "product_price", "pet_category"), g)) for g in goods],
+        wh_date=[{"date": day, "month": day.month, "year": day.year} for day in days],
+        wh_store=[{"store_id": 1, "location_id": 1}],
+        wh_location=[{"location_id": 1, "store_country": "Peru"}],
+        wh_supplier=[{"supplier_id": 1, "name": "Acme"}],
+    )
+
+
+def test_customers_are_scored_by_how_many_do_worse(spark, ledger):
+    assert sorted(customer_rfm(spark, ledger).collect()) == [
+        (1, 0, 2, 75, 4, 4, 4),
+        (2, 350, 1, 10, 1, 1, 2),
+        (3, 5, 1, 5, 2, 1, 1),
+    ]
+
+
+def test_a_month_is_compared_with_calendar_months_not_with_the_rows_before(spark, ledger):
+    assert sorted(sales_trend(spark, ledger).collect()) == [
+        (2023, 1, 55, None, None, None, 55, 60),
+        (2023, 12, 5, None, None, None, 60, 60),
+        (2024, 1, 30, 5, 55, 30 / 55, 30, 30),
+    ]
+
+
+def test_the_cube_keeps_undated_sales_apart_from_all_years(spark, ledger):
+    cube = sales_cube(spark, ledger)
+    years = cube.where("NOT by_country AND NOT by_pet").drop("by_country", "by_pet")
+    assert bag(years) == bag(
+        [
+            (True, 2023, None, None, 4, 60, 11),
+            (True, 2024, None, None, 1, 30, 3),
+            (True, None, None, None, 1, 10, 2),
+            (False, None, None, None, 6, 100, 16),
+        ]
+    )
+    pets = cube.where("NOT by_year AND by_country AND by_pet").select(cube.columns[4:])
+    assert bag(pets) == bag([("Peru", "Dogs", 5, 95, 11), ("Peru", "Unknown", 1, 5, 5)])
+
+
+def test_half_of_the_first_cohort_is_back_after_a_year(spark, ledger):
+    assert sorted(cohort_retention(spark, ledger).collect()) == [
+        (date(2023, 1, 1), 0, 2, 2, 1.0, 55),
+        (date(2023, 1, 1), 12, 1, 2, 0.5, 30),
+        (date(2023, 12, 1), 0, 1, 1, 1.0, 5),
+    ]
+
+
+def test_a_suppliers_average_price_counts_each_line_once(spark, ledger):
+    (supplier,) = mart_supplier(spark, ledger).collect()
+    assert supplier == (1, "Acme", "Unknown", 100, pytest.approx(41 / 6), 16)
+
+
+def test_a_class_ends_where_earlier_products_reach_its_share(spark, ledger):
+    assert sorted(product_revenue_ranking(spark, ledger).collect()) == [
+        (1, 80, 1, 80, "A"),
+        (2, 15, 2, 95, "B"),
+        (3, 5, 3, 100, "C"),
+    ]

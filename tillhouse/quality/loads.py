@@ -2,38 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import total_count
-from tillhouse.sources.tables import Source, read_landing
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Source, read_journal, read_landing
 
 
 def check_load_volumes(
-    spark: SparkSession, source: Source, *, weeks: int = 4, tolerance: float = 2.0
+    spark: SparkSession,
+    source: Source,
+    *,
+    weeks: int = 4,
+    tolerance: float = 1.5,
+    as_of: str | None = None,
 ) -> DataFrame:
-    """Each day's landed rows beside the median of the same weekday in the `weeks` before.
+    """Each night's landed rows beside the median of the last `weeks` such weekdays that had any.
 
-    A day is `low` or `high` if it is off by more than the factor `tolerance`, as when a till did
-    not report or a delivery was loaded twice, and `missing` if nothing came although it used to.
+    A night is `missing` if nothing came, and `low` or `high` if it is off by more than the factor
+    `tolerance`, as when a till did not report or a delivery was loaded twice. Every night is
+    listed, from the first in the load journal or the landing table to `as_of`, a date like
+    2025-01-31. Give today's to see whether last night's load came; by default the list ends at the
+    last that did.
     """
-    landed = read_landing(spark, source)
-    days = landed.groupBy(F.col("loaded_at").cast("date").alias("day")).count().dropna()
-    # A day is listed under itself and again under each later day that is compared with it.
-    weeks_ago, rows, usual = F.col("weeks_ago"), F.col("row_count"), F.col("usual_rows")
-    compared = (
-        days.withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-        .groupBy(F.date_add("day", 7 * weeks_ago).alias("load_date"))
-        .agg(
-            total_count(F.when(weeks_ago == 0, F.col("count"))).alias("row_count"),
-            F.median(F.when(weeks_ago > 0, F.col("count"))).alias("usual_rows"),
-        )
+    stamps = read_landing(spark, source).select("loaded_at").union(read_journal(spark, source))
+    loaded = stamps.dropna().groupBy(F.col("loaded_at").cast("date").alias("load_date")).count()
+    loaded = materialize(loaded)
+    first = F.min("load_date")
+    last = F.lit(date.fromisoformat(as_of)) if as_of else F.max("load_date")
+    calendar = loaded.agg(F.when(first <= last, F.sequence(first, last)).alias("nights"))
+    nights = calendar.select(F.explode("nights").alias("load_date"))
+
+    # These windows run over one row per night, so the calendar bounds them.
+    weekday = Window.partitionBy(F.dayofweek("load_date")).orderBy("load_date")
+    recent = F.sort_array(F.collect_list("count").over(weekday.rowsBetween(1 - weeks, 0)))
+    middle = F.expr("(recent[(size(recent) - 1) DIV 2] + recent[size(recent) DIV 2]) / 2")
+    medians = loaded.withColumn("recent", recent).withColumn("median", middle)
+    before = weekday.rowsBetween(Window.unboundedPreceding, -1)
+    compared = nights.join(medians, "load_date", "left").select(
+        "load_date",
+        F.coalesce("count", F.lit(0)).alias("row_count"),
+        F.last("median", ignorenulls=True).over(before).alias("usual_rows"),
     )
+
+    rows, usual = F.col("row_count"), F.col("usual_rows")
     status = (
         F.when(rows == 0, "missing")
         .when(rows * tolerance < usual, "low")
         .when(rows > usual * tolerance, "high")
         .otherwise("ok")
     )
-    so_far = F.col("load_date") <= days.agg(F.max("day")).scalar()
-    return compared.where(so_far).withColumn("status", status)
+    return compared.withColumn("status", status)

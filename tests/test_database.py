@@ -6,14 +6,34 @@ from contextlib import closing
 from dataclasses import replace
 
 import pytest
-
-from tests.support import assert_as_defined, bag
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
+
+from tests.support import (
+    assert_as_defined,
+    bag,
+    csv_text,
+    landed,
+    largest_partition_share,
+    plan_of,
+    record,
+    write_tables,
+)
 from tillhouse.errors import IntegrityError
-from tillhouse.plans.database import load_star_into_database, publish_marts_to_database
+from tillhouse.plans.database import (
+    REJECTED,
+    build_star_in_database,
+    land_csv_into_database,
+    load_star_into_database,
+    publish_marts_to_database,
+)
+from tillhouse.plans.landing import REGISTER
+from tillhouse.plans.loads import new_loads
 from tillhouse.plans.marts import write_marts
 from tillhouse.plans.repair import repair_star
 from tillhouse.plans.star import build_star_schema
-from tillhouse.schema import FACT, LANDING_COLUMNS, LANDING_TABLE, STAR_TABLES
+from tillhouse.reports.leaders import top_products
+from tillhouse.schema import FACT, LANDING_COLUMNS, LANDING_TABLE, PRODUCT, STAR_TABLES
 from tillhouse.sources.database import Database, trial_database
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import StoredStar, read_landing
@@ -47,6 +67,8 @@ def test_loading_keeps_table_definitions_and_every_value(spark, awkward_tables,
         assert bag(arrived[table]) == bag(given[table])
     assert {row.note for row in database.read("wh_category").collect()} == {7}
     assert database.read(FACT.stored_name).rdd.getNumPartitions() == database.connections
+    fetched = plan_of(top_products(spark, database))
+    assert "JDBCRelation" in fetched and "product_description" not in fetched
 
 
 def test_a_repaired_star_reloads_into_tables_that_enforce_keys(spark, sample, database, out):
@@ -84,6 +106,119 @@ def test_a_warehouse_can_live_wholly_in_databases(spark, awkward_tables, databas
             assert bag(reports.read(mart.name)) == bag(rows)
 
 
+def test_one_job_fills_a_star_whose_keys_and_widths_are_enforced(spark, tmp_path, database):
+    sale = landed(product_name="Ball", product_price="2.50", sale_quantity="2")
+    sizes = ["\U0001f43e" * 20, "L" + " " * 19, "L" + " " * 30, "x" * 21]
+    source = write_tables(tmp_path, raw_sales=[sale | {"product_size": size} for size in sizes])
+    database.recreate(LANDING_TABLE, read_landing(spark, source).select(*LANDING_COLUMNS))
+
+    summary = build_star_in_database(spark, database, constraints=True).collect()
+    assert {("fact_sales", 3, 3, 0, 15), (REJECTED, 1, None, 0, None)} < set(summary)
+    assert {row.product_size for row in database.read(PRODUCT.name).collect()} == set(sizes[:2])
+    assert database.read(REJECTED).first().product_size == sizes[3]
+    assert {kind for name, kind in database.read(FACT.name).dtypes if "_id" in name} == {"int"}
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        execute(database, f"DELETE FROM {PRODUCT.name}")
+
+    execute(
+        database,
+        "CREATE TABLE shelves (id INT PRIMARY KEY REFERENCES dim_product)",
+        'CREATE TABLE "Shelf labels" (id INT REFERENCES shelves)',
+        'INSERT INTO shelves SELECT "product_id" FROM dim_product',
+        'INSERT INTO "Shelf labels" SELECT id FROM shelves',
+    )
+    assert bag(build_star_in_database(spark, database, cascade=True)) == bag(summary)
+    assert database.read('"Shelf labels"').isEmpty()
+
+
+@pytest.mark.parametrize(
+    "columns, complaint",
+    [
+        ("brand_id INT, brand_name CLOB", "BRAND_ID is out of range"),
+        ("brand_id BIGINT, brand_name VARCHAR(2)", "BRAND_NAME is longer than 2"),
+        ("brand_id BIGINT, brand_name CLOB NOT NULL", "BRAND_NAME is null"),
+        ("brand_id BIGINT, label CLOB", "no column brand_name"),
+    ],
+)
+def test_a_star_that_does_not_fit_empties_nothing(
+    spark, awkward_tables, database, columns, complaint
+):
+    execute(database, f"CREATE TABLE wh_brand ({columns})", "INSERT INTO wh_brand VALUES (1, 'a')")
+    with pytest.raises(IntegrityError, match=complaint):
+        load_star_into_database(spark, awkward_tables, database)
+    assert database.read("wh_brand").collect() == [(1, "a")]
+
+
+def test_files_land_in_a_database_whole_and_once(spark, tmp_path, database):
+    def deliver(name: str, *records: tuple) -> None:
+        (tmp_path / name).write_text(csv_text(records))
+
+    deliver("a.csv", record(id="1", sale_date="x" + " " * 60))
+    deliver("wide.csv", record(id="2"), record(id="3", sale_date="x" * 51))
+    land_csv_into_database(spark, str(tmp_path), database)
+    deliver("b.csv", record(id="4"), record(id="4"))
+    not_the_new_file = '"records" < 2 OR "reason" IS NOT NULL'
+    execute(database, f"ALTER TABLE {REGISTER} ADD CONSTRAINT stop CHECK ({not_the_new_file})")
+    with pytest.raises(Py4JJavaError, match="STOP"):
+        land_csv_into_database(spark, str(tmp_path), database)
+    assert database.read(LANDING_TABLE).count() == 1
+
+    execute(database, f"ALTER TABLE {REGISTER} DROP CONSTRAINT stop")
+    files = land_csv_into_database(spark, str(tmp_path), database).drop("file_id")
+    assert sorted(files.collect()) == [
+        ("loaded", 1, 48, 0, 51),
+        ("loaded", 2, 98, 0, 2),
+        ("refused", 0, 0, 0, 0),
+    ]
+    assert "sale_date" in database.read(REGISTER).dropna().first().reason
+
+
+@pytest.mark.parametrize(
+    "splits, parts", [({}, 8), ({"texts": ['"id" IS NULL', '"id" IS NOT NULL']}, 2)]
+)
+def test_a_table_of_texts_is_read_in_parallel(spark, sample, database, splits, parts):
+    rows = read_landing(spark, sample).where("load_id % 9 = 0").select(*LANDING_COLUMNS[:8])
+    database.recreate("texts", rows)
+    read = replace(database, splits=splits).read("texts")
+    assert bag(read) == bag(rows) and read.rdd.getNumPartitions() == parts
+    assert splits or largest_partition_share(read) < 0.2
+
+
+def test_only_new_loads_and_needed_columns_are_fetched(spark, tmp_path, database):
+    source = write_tables(tmp_path, raw_sales=[landed(load, id=str(load)) for load in (1, 2, 3)])
+    database.recreate(LANDING_TABLE, read_landing(spark, source))
+    seen = spark.sql("SELECT 1L AS load_id, 1L AS row_count")
+    rows = new_loads(read_landing(spark, database), seen).rows.select("id")
+    assert bag(rows) == bag([("2",), ("3",)])
+    assert "*GreaterThanOrEqual(load_id,2)" in plan_of(rows)
+    assert "struct<id:string>" in plan_of(rows)
+
+
+def test_a_missing_column_is_an_error_and_not_nulls(spark, awkward_tables, database):
+    misnamed = read_landing(spark, awkward_tables).withColumnRenamed("product_price", "price")
+    database.create_missing(LANDING_TABLE, misnamed)
+    with pytest.raises(ValueError, match="lacks the columns product_price"):
+        read_landing(spark, database)
+
+
+def test_only_an_unknown_table_counts_as_missing(database):
+    assert not database.has("nothing") and not database.has("nowhere.nothing")
+    with pytest.raises(Py4JJavaError, match="Syntax error"):
+        database.has("not a name")
+
+
+def test_marts_are_written_in_batches_without_transactions(spark, database, monkeypatch):
+    given, options = {}, DataFrameWriter.options
+
+    def noting(writer, **chosen):
+        given.update(chosen)
+        return options(writer, **chosen)
+
+    monkeypatch.setattr(DataFrameWriter, "options", noting)
+    database.recreate("numbers", spark.range(3))
+    assert {"batchsize": "1000", "isolationLevel": "NONE"}.items() <= given.items()
+
+
 def repeat_inserts(monkeypatch, times: int) -> None:
     """Make the first loads insert twice, as a task does that is retried after it has committed."""
     write, left = Database._write, [times]

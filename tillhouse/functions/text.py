@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +29,13 @@ def stored_length(name: str) -> Column:
 def wider_than(name: str, width: int) -> Column:
     """Whether the `stored_length` exceeds a width. Text with few enough bytes is not counted."""
     return F.expr(f"octet_length({name}) > {width} AND length(rtrim({name})) > {width}")
+
+
+def first_too_wide(widths: Mapping[str, int]) -> Column:
+    """The name of the first column that is `wider_than` its width, or null."""
+    return F.coalesce(*[F.when(wider_than(name, width), name) for name, width in widths.items()])
+
+
+def cut_to_widths(widths: Mapping[str, int]) -> dict[str, Column]:
+    """Columns that are not too wide, without the trailing spaces beyond their widths."""
+    return {name: F.substring(name, 1, width) for name, width in widths.items()}

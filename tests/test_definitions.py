@@ -42,6 +42,8 @@ CASES = [
     ("rebuild_warehouse_from_files", "rebuilt_mart_totals", []),
     ("load_star_into_database", "star_column_profile", []),
     ("publish_marts_to_database", "sales_mart_totals", []),
+    ("land_csv_into_database", "files_in_database", []),
+    ("archive_old_sales", "archived_stars", []),
     ("merge_raw_into_warehouse", "merged_sales", ["sale_id"]),
     ("refresh_mart_date", "refreshed_months", []),
     ("repair_star", "needed_repairs", []),

@@ -19,10 +19,13 @@ from tests.support import (
     stopping_at,
     write_tables,
 )
+from tillhouse.errors import IntegrityError
 from tillhouse.operators.numbering import LARGEST_ID
 from tillhouse.operators.stacking import small_table
 from tillhouse.plans import refresh
-from tillhouse.plans.loads import new_loads
+from tillhouse.plans.archive import archive_old_sales
+from tillhouse.plans.comparison import diff_rebuilt_dimensions
+from tillhouse.plans.loads import LOADS_SCHEMA, new_loads
 from tillhouse.plans.marts import flatten_star
 from tillhouse.plans.merge import merge_raw_into_warehouse
 from tillhouse.plans.upkeep import upsert_dim_product
@@ -31,6 +34,7 @@ from tillhouse.schema import BRAND, DATE, FACT, PRODUCT, STAR_TABLES
 from tillhouse.sources.tables import StoredStar, read_landing
 from tillhouse.warehouse.facts import classified_products
 from tillhouse.warehouse.free_ids import free_ids
+from tillhouse.warehouse.links import directory
 
 DAYS = [date(2023, 11, 5), date(2023, 12, 5)]
 STORED = dict.fromkeys(TABLE_SCHEMAS, []) | {
@@ -80,7 +84,8 @@ def test_merging_load_after_load_with_a_stop_in_between(spark, tmp_path, out):
 @pytest.mark.parametrize("seen, joined", [([1, 2], False), ([2, 4], True)])
 def test_new_loads_are_found_by_range_unless_old_ones_lie_between(spark, tmp_path, seen, joined):
     source = write_tables(tmp_path, raw_sales=[landed(load) for load in range(1, 6)] * 2)
-    new = new_loads(read_landing(spark, source), small_table(spark, zip(seen), "load_id bigint"))
+    sizes = small_table(spark, [(load, 2) for load in seen], LOADS_SCHEMA)
+    new = new_loads(read_landing(spark, source), sizes)
     expected = {(load,): 2 for load in range(1, 6) if load not in seen}
     assert bag(new.rows.select("load_id")) == expected
     assert bag(new.loads) == bag((*load, size) for load, size in expected.items())
@@ -88,6 +93,14 @@ def test_new_loads_are_found_by_range_unless_old_ones_lie_between(spark, tmp_pat
     assert ("Join" in plan_of(new.rows)) == joined
 
 
+@pytest.mark.parametrize("job", [refresh.refresh_mart_date, merge_raw_into_warehouse])
+def test_rows_added_to_a_known_load_are_refused_and_not_skipped(spark, tmp_path, out, job):
+    source = write_tables(tmp_path / "stored", **STORED | {"raw_sales": [sale(1, "Ball")]})
+    job(spark, source, out)
+    with pytest.raises(IntegrityError, match="from 1 to 3 rows"):
+        job(spark, source, out, landing=write_tables(tmp_path / "later", raw_sales=[landed()] * 3))
+
+
 def test_rows_without_a_load_are_refused_and_not_skipped(spark, tmp_path, out):
     source = write_tables(tmp_path, **STORED | {"raw_sales": [{"id": "1"}]})
     with pytest.raises(ValueError, match="need a load_id"):
@@ -131,8 +144,9 @@ def test_an_upsert_touches_only_reputation_and_is_idle_the_second_time(spark, tm
         sale(1, "Rope", product_brand="Acme", product_material="Hemp"),
     ]
     source = write_tables(tmp_path / "stored", **STORED | {"raw_sales": rows})
-    outcomes = upsert_dim_product(spark, source, out).select("stored_id", "outcome")
-    assert dict(outcomes.collect()) == {7: "updated", 3: "updated", None: "inserted"}
+    first = upsert_dim_product(spark, source, out).collect()
+    assert {r.stored_id: r.outcome for r in first} == {7: "updated", 3: "updated", None: "inserted"}
+    assert bag(upsert_dim_product(spark, source, out)) == bag(first)
 
     products = StoredStar(spark, out)[PRODUCT]
     assert bag(products.select("product_material", "product_reviews", "brand_id")) == bag(
@@ -153,7 +167,8 @@ def test_upserts_build_on_each_other_even_after_a_stop(spark, tmp_path, out):
 
     second = upsert_dim_product(spark, source, out, landing=later)
     assert first < bag(second.select("product_id", "product_name"))
-    assert bag(second.where("outcome = 'inserted'").select("product_name")) == {("Bone",): 1}
+    inserted = second.where("outcome = 'inserted'").select("product_name", "stored_id")
+    assert bag(inserted) == bag([("Rope", None), ("Bone", None)])
     assert_is_key(second, "product_id")
 
 
@@ -162,3 +177,33 @@ def test_an_export_replaces_all_months_of_the_one_before(spark, awkward_tables,
     assert flatten_star(spark, write_tables(tmp_path / "stored", **STORED), out).count() == 2
     months = {path.parent.parts[-2:] for path in data_files(out)}
     assert months == {("year=2023", "month=11"), ("year=2023", "month=12")}
+
+
+def test_an_archive_takes_what_its_sales_reach_even_after_a_stop(spark, tmp_path, out):
+    products = [{"product_id": 7, "brand_id": 4}, {"product_id": 3, "brand_id": 4}]
+    source = write_tables(tmp_path / "stored", **STORED | {"wh_product": products})
+    with stopping_at("replace", BRAND.stored_name):
+        archive_old_sales(spark, source, out)
+    archive_old_sales(spark, source, out, cutoff="2023-12-05")
+
+    def keys(name: str) -> list[set]:
+        star = StoredStar(spark, f"{out}/{name}")
+        return [{row[0] for row in star[table].collect()} for table in (FACT, PRODUCT, BRAND, DATE)]
+
+    assert keys("archive") == [{1}, {7}, {4}, {DAYS[0]}]
+    assert keys("active") == [{2}, {3}, {2, 4}, {DAYS[1]}]
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward_tables", "empty_tables"])
+def test_stored_members_are_mapped_to_rebuilt_ones_with_their_keys(spark, request, tables, out):
+    source = request.getfixturevalue(tables)
+    changes = diff_rebuilt_dimensions(spark, source, out)
+    assert_as_defined(changes.drop("rebuilt_id"), source, "rebuilt_members")
+    old, new = (
+        {row[-1]: row[:-1] for row in directory(PRODUCT, star[PRODUCT]).collect()}
+        for star in (StoredStar(spark, source), StoredStar(spark, out))
+    )
+    products = changes.where("dimension = 'product' AND outcome <> 'dropped'").collect()
+    assert {row.rebuilt_id for row in products} == new.keys()
+    kept = [row for row in products if row.outcome == "kept"]
+    assert all(old[row.stored_id] == new[row.rebuilt_id] for row in kept)

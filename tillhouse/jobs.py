@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from tillhouse.models import categories, demand, recommendations, repeat, sales_factors, segments
 from tillhouse.plans import (
+    archive,
     cleaning,
+    comparison,
     database,
     landing,
     marts,
@@ -21,6 +23,7 @@ from tillhouse.streaming import loading, totals
 
 _LANDING = (
     landing.load_csv_landing,
+    database.land_csv_into_database,
     cleaning.clean_raw_sales,
     cleaning.quarantine_raw_sales,
     cleaning.drop_resent_rows,
@@ -39,6 +42,7 @@ _STAR = (
     star.build_fact_sales,
     star.build_fact_sales_exact,
     database.load_star_into_database,
+    database.build_star_in_database,
 )
 _MARTS = (
     marts.build_sales_marts,
@@ -63,6 +67,8 @@ _UPKEEP = (
     upkeep.upsert_dim_product,
     upkeep.customer_address_history,
     upkeep.renumber_sale_ids,
+    archive.archive_old_sales,
+    comparison.diff_rebuilt_dimensions,
 )
 _AUDITS = (
     files.check_csv_files,

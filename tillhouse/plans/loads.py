@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import IntegrityError
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -25,18 +26,30 @@ def new_loads(landed: DataFrame, seen: DataFrame) -> NewLoads | None:
 
     Their rows are found by a range of load ids, so a nightly run skips the files of earlier
     nights. A join is added only if a load that was seen lies between new ones.
+
+    Raises `IntegrityError` if a load has grown since it was seen: its new rows cannot be told from
+    those that were taken in.
     """
     sizes = landed.groupBy("load_id").agg(F.count("*").alias("row_count"))
-    loads = materialize(sizes.join(seen, "load_id", "anti"))
-    first, last, unstamped = loads.agg(
-        F.min("load_id"), F.max("load_id"), F.count_if(F.isnull("load_id"))
+    compared = sizes.join(seen.withColumnRenamed("row_count", "taken"), "load_id", "left")
+    pending = materialize(compared.where(F.col("row_count") > F.coalesce("taken", F.lit(0))))
+    first, last, unstamped, grown = pending.agg(
+        F.min("load_id"),
+        F.max("load_id"),
+        F.count_if(F.isnull("load_id")),
+        F.min(F.when(F.isnotnull("taken"), F.struct("load_id", "taken", "row_count"))),
     ).first()
+    if grown:
+        raise IntegrityError(
+            f"Load {grown.load_id} has grown from {grown.taken} to {grown.row_count} rows since it"
+            " was taken in. Give the added rows a load_id of their own."
+        )
     if unstamped:
         raise ValueError("Landed rows need a load_id, so that no load is taken in twice.")
     if first is None:
         return None
 
-    in_range = F.col("load_id").between(first, last)
+    loads, in_range = pending.drop("taken"), F.col("load_id").between(first, last)
     rows = landed.where(in_range)
     if not seen.where(in_range).isEmpty():
         rows = lookup(rows, loads, "load_id", "semi", census=loads, weight="row_count")

@@ -9,10 +9,10 @@ from tillhouse.errors import IntegrityError
 from tillhouse.plans.growth import GrowingStar
 from tillhouse.plans.loads import LOADS_SCHEMA, new_loads
 from tillhouse.quality.constraints import dangling_ids
-from tillhouse.schema import FACT
+from tillhouse.schema import FACT, STAR_SOURCE_COLUMNS, STAR_TABLES
 from tillhouse.sources.folders import BATCH, Folder
 from tillhouse.sources.scratch import output_folder
-from tillhouse.sources.tables import Source, StoredStar, read_landing, require_apart
+from tillhouse.sources.tables import Source, StoredStar, fetched_once, read_landing, require_apart
 from tillhouse.warehouse.cleaning import typed_sales
 
 MERGED_LOADS = "merged_loads"
@@ -38,7 +38,7 @@ def merge_raw_into_warehouse(
     require_apart(source, target)
     star = GrowingStar(target, keys_may_repeat=True)
     if star.next_batch() == 0:
-        stored = dict(StoredStar(spark, source))
+        stored = dict(StoredStar(spark, source, reused=STAR_TABLES))
         no_origin = {name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items()}
         star.start_from(stored | {FACT: stored[FACT].withColumns(no_origin)})
 
@@ -46,7 +46,8 @@ def merge_raw_into_warehouse(
     merged = target.read_before(MERGED_LOADS, LOADS_SCHEMA, batch)
     if new := new_loads(read_landing(spark, landing or source), merged):
         target.write_batch(MERGED_LOADS, batch, new.loads)
-        star.append(typed_sales(new.rows), batch, keep=list(_ORIGIN))
+        rows = fetched_once(landing or source, new.rows.select(*STAR_SOURCE_COLUMNS, *_ORIGIN))
+        star.append(typed_sales(rows), batch, keep=list(_ORIGIN))
     _confirm_links(target, star.next_batch() - 1)
     return _added_sales(star)
 

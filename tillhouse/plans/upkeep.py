@@ -36,10 +36,12 @@ def upsert_dim_product(
 
     The first run starts from the dimension at `source` and later runs from the copy. A product
     takes both values from its most recently loaded row. Nothing else about a stored row changes
-    and nothing is deleted. The written table says in `outcome` what this run did to each row.
+    and nothing is deleted. `stored_id` and `outcome` compare the copy with the dimension at
+    `source`, so applying the same rows again returns the same result.
     """
     star, target = StoredStar(spark, source), output_folder(spark, out_dir)
     require_apart(source, target)
+    original = star[PRODUCT].select("product_id", F.struct(_REPUTATION).alias("before"))
     copy = target.set_aside(PRODUCT.name, PRODUCT.schema)
     if copy is not None:
         star = ChainMap({PRODUCT: copy}, star)
@@ -50,24 +52,24 @@ def upsert_dim_product(
         newest = work.replace("newest", newest.drop("loaded_at"))
         merged = _updated_products(star[PRODUCT], newest).unionByName(_new_products(star, newest))
         written = target.replace(PRODUCT.name, merged)
-    return written.select(
+
+    before = F.col("before")
+    outcome = F.when(before.isNull(), "inserted").when(before == F.struct(_REPUTATION), "unchanged")
+    return written.join(original, "product_id", "left").select(
         "product_id",
-        F.when(F.col("outcome") != "inserted", F.col("product_id")).alias("stored_id"),
+        F.when(before.isNotNull(), F.col("product_id")).alias("stored_id"),
         *PRODUCT.natural_key,
         "product_rating",
         "product_reviews",
-        "outcome",
+        outcome.otherwise("updated").alias("outcome"),
     )
 
 
 def _updated_products(stored: DataFrame, newest: DataFrame) -> DataFrame:
     news = newest.select(*PRODUCT.natural_key, F.struct(_REPUTATION).alias("news"))
-    before = F.struct(_REPUTATION)
-    after = F.coalesce("news", before)
-    changes = {name: after[name] for name in _REPUTATION}
-    outcome = F.when(after == before, "unchanged").otherwise("updated")
+    after = F.coalesce("news", F.struct(_REPUTATION))
     matched = lookup(stored, news, PRODUCT.natural_key, null_safe=True)
-    return matched.withColumns(changes | {"outcome": outcome}).drop("news")
+    return matched.withColumns({name: after[name] for name in _REPUTATION}).drop("news")
 
 
 def _new_products(star: Star, newest: DataFrame) -> DataFrame:
@@ -78,8 +80,7 @@ def _new_products(star: Star, newest: DataFrame) -> DataFrame:
     for table in PRODUCT.parents:
         rows = star[table] if table in star else empty_table(newest.sparkSession, table.schema)
         resolvers[table] = by_matching(table, smallest_ids(table, directory(table, rows)))
-    rows = dimension_rows(unseen, PRODUCT, resolvers, free_ids(star, [PRODUCT])[PRODUCT])
-    return rows.withColumn("outcome", F.lit("inserted"))
+    return dimension_rows(unseen, PRODUCT, resolvers, free_ids(star, [PRODUCT])[PRODUCT])
 
 
 def customer_address_history(

@@ -13,10 +13,10 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import chunks, map_batches, per_text, spare_name, tuples, whole_text
+from tillhouse.llm.tasks import chunks, map_batches, per_text, tuples, whole_text
 from tillhouse.llm.trigrams import (
     SEGMENT_TEXTS,
     Segment,
@@ -77,13 +77,7 @@ def find_secrets(
     start, then like the rules; those of different rules may overlap. Every row is judged by itself,
     a null text has no secrets, and all other columns stay.
     """
-    scanner = _Scanner(rules)
-
-    def scan(texts: pa.Array) -> list[list[tuple]]:
-        parts = (texts[part] for part in _segments(texts))
-        return [own for part in parts for own in scanner(build_segment(part), part.to_pylist())]
-
-    return docs.withColumn(into, per_text(scan, _SPANS))
+    return docs.withColumn(into, per_text(_Scanner(rules).scan, _SPANS))
 
 
 def index_documents(docs: DataFrame) -> DataFrame:
@@ -105,7 +99,7 @@ def search_index(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for ids, texts, postings in tuples(batches):
-            found = zip(ids, scanner(load_segment(postings), texts))
+            found = zip(ids, scanner.search(load_segment(postings), texts))
             yield from ((doc_id, spans) for doc_id, spans in found if spans)
 
     segments = index.select("doc_ids", "texts", "postings")
@@ -116,22 +110,24 @@ def redact_secrets(
     docs: DataFrame, marker: str = "[SECRET]", rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """All rows, with each secret in `text`, or run of overlapping ones, replaced by `marker`."""
-    found, text = spare_name(docs, "secrets"), F.col("text")
+    scanner = _Scanner(rules)
+
+    def redact(texts: pa.Array) -> list[str | None]:
+        found = zip(texts, scanner.scan(texts))
+        return [marker.join(_around(own, text.as_py())) if own else None for text, own in found]
 
-    def add(done: Column, span: Column) -> Column:
-        between = F.substring(text, done.end + 1, span.start - done.end)
-        longer = F.concat(done.text, between, F.lit(marker))
-        return F.struct(
-            F.when(span.start >= done.end, longer).otherwise(done.text).alias("text"),
-            F.greatest(done.end, span.end).alias("end"),
-        )
+    # Only the texts that change are sent back.
+    return docs.withColumn("text", F.coalesce(per_text(redact, "string"), "text"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done.text, F.substr(text, done.end + 1))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    redacted = F.when(F.size(found) > 0, F.aggregate(found, nothing, add, finish)).otherwise(text)
-    return find_secrets(docs, found, rules).withColumn("text", redacted).drop(found)
+def _around(spans: Sequence[tuple], text: str) -> Iterator[str]:
+    """The parts of a text before, between and after its secrets."""
+    done = 0
+    for _, start, end in spans:
+        if start >= done:
+            yield text[done:start]
+        done = max(done, end)
+    yield text[done:]
 
 
 def _segments(texts: pa.Array) -> Iterator[slice]:
@@ -141,13 +137,17 @@ def _segments(texts: pa.Array) -> Iterator[slice]:
 
 
 class _Scanner:
-    """Gives the secrets in each text of a segment."""
+    """Gives the secrets in each of some texts."""
 
     def __init__(self, rules: Sequence[Rule]):
         regexes = [re.compile(rule.pattern, re.ASCII) for rule in rules]
         self.searches = list(zip(rules, regexes, map(trigram_query, regexes)))
 
-    def __call__(self, segment: Segment, texts: Sequence[str]) -> list[list[tuple]]:
+    def scan(self, texts: pa.Array) -> list[list[tuple]]:
+        parts = (texts[part] for part in _segments(texts))
+        return [own for part in parts for own in self.search(build_segment(part), part.to_pylist())]
+
+    def search(self, segment: Segment, texts: Sequence[str]) -> list[list[tuple]]:
         found: list[list[tuple]] = [[] for _ in texts]
         for rule, regex, query in self.searches:
             for number in segment.candidates(query).tolist():

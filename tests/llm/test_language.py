@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, cluttered, documents, frame, in_order
-from tillhouse.llm.language import fit_languages, identify_languages, keep_identified
+from tillhouse.llm.language import (
+    fit_languages,
+    identify_languages,
+    keep_identified,
+    load_model,
+    save_model,
+)
 from tillhouse.llm.queries import corpus_table, document_languages
 
 LABELLED = "text string, lang string"
@@ -70,6 +77,12 @@ def test_the_model_does_not_depend_on_the_order_of_rows(spark, lessons, model):
     assert all((again.machines[game] == model.machines[game]).all() for game in model.machines)
 
 
+def test_a_saved_model_predicts_the_same(spark, lessons, model, out):
+    save_model(spark, model, out)
+    texts = pa.array([text or "" for text, _ in lessons])
+    assert load_model(spark, out).predict(texts) == model.predict(texts)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     found = in_order(identify_languages(documents(spark, ODD_TEXTS), model), "language")
     assert [at for at, guess in enumerate(found) if guess == ("und", 0.0)] == [0, 1, 2, 4]

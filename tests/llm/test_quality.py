@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, cluttered, documents, frame, plain_words
+from tests.support import bag
 from tillhouse.llm import kneser_ney
 from tillhouse.llm.kneser_ney import UNITS_PER_NAT, VOCABULARY, score_documents, train_trigrams
 from tillhouse.llm.quality import classify_by_perplexity, trusted_documents
@@ -87,6 +88,13 @@ def test_scores_equal_the_textbook_version(spark, trusted, model, monkeypatch):
         assert surprisal / UNITS_PER_NAT == pytest.approx(expected, rel=1e-6)
 
 
+def test_a_saved_model_scores_the_same_in_any_number_of_passes(spark, trusted, model, out):
+    kneser_ney.save_model(model, out)
+    docs, loaded = documents(spark, [*trusted, "w1 unseen"]), kneser_ney.load_model(spark, out)
+    expected = bag(score_documents(docs, model, passes=1))
+    assert bag(score_documents(docs, loaded, passes=2)) == expected
+
+
 def test_a_word_with_a_third_of_the_text_is_spread_over_shards(model):
     sizes = model.counts.groupBy("shard").agg(F.sum(F.length("grams"))).collect()
     assert len(sizes) > 10 and max(size for _, size in sizes) < sum(size for _, size in sizes) / 7

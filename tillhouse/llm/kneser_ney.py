@@ -22,10 +22,10 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import groups, owners, pack, places, runs, sum_by_key, unpack
+from tillhouse.llm.arrays import groups, mix, owners, pack, places, runs, sum_by_key, unpack
 from tillhouse.llm.tasks import (
     bundles,
     chunks,
@@ -39,6 +39,7 @@ from tillhouse.llm.tasks import (
 from tillhouse.llm.words import word_hashes
 from tillhouse.operators.stacking import stack
 from tillhouse.session import task_count
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import materialize
 
 # Three word ids fit into one 64-bit key: v, then u, then w. A bigram has 0 in the place of u.
@@ -49,12 +50,14 @@ UNITS_PER_NAT = 10**6
 
 _WORD = VOCABULARY - 1
 _BLOCK_TOKENS = 2**21
+_DOCUMENTS_PER_BUCKET = 2**20
 _NEIGHBOURING_ID_BITS = 10
 _CENSUS_FRACTION = 0.02
 _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
 _BIGRAMS, _TRIGRAMS, _QUESTIONS = 2, 3, 4
 _BLOCKS = "shard int, grams binary"
 _SUMS = "bucket int, sums binary"
+_SAVED = "arrays binary, shards int, discounts map<int,array<double>>"
 
 
 @dataclass(frozen=True)
@@ -132,11 +135,36 @@ def score_documents(docs: DataFrame, model: TrigramModel, *, passes: int = 3) ->
     part = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
     with working_tables(docs.sparkSession) as keep:
         lanes = _plan_lanes(rows, model.layout)
-        sums = stack(keep(_join(rows.where(part == n), model, lanes)) for n in range(passes))
+        buckets = max(task_count(docs.sparkSession), ceil(rows.count() / _DOCUMENTS_PER_BUCKET))
+        parts = (rows.where(part == number) for number in range(passes))
+        sums = stack(keep(_join(some, model, lanes, buckets)) for some in parts)
         schema = "doc_id bigint, n_tokens bigint, surprisal bigint"
         return materialize(fold_groups(sums, ["bucket"], _sum_documents, schema))
 
 
+def save_model(model: TrigramModel, path: str) -> None:
+    """Write a model to a folder, in which it outlives the session."""
+    folder, layout = Folder(model.counts.sparkSession, path), model.layout
+    discounts = {kind: amounts.tolist() for kind, amounts in model.discounts.items()}
+    fixed = pack(layout.ids.value, layout.spreads, model.unigrams.value.view(np.int32))
+    words = folder.spark.createDataFrame([(fixed, layout.shards, discounts)], _SAVED)
+    folder.mark_unfinished("words")
+    folder.replace("counts", model.counts)
+    folder.replace("words", words)
+
+
+def load_model(spark: SparkSession, path: str) -> TrigramModel:
+    folder, broadcast = Folder(spark, path), spark.sparkContext.broadcast
+    fixed, shards, discounts = folder.read("words", _SAVED).first()
+    ids, spreads, unigrams = (numbers.astype(np.int32) for numbers in unpack(fixed))
+    return TrigramModel(
+        Layout(broadcast(ids), spreads, shards),
+        broadcast(unigrams.view(np.float32)),
+        {kind: np.array(amounts) for kind, amounts in discounts.items()},
+        folder.read("counts"),
+    )
+
+
 def estimate_discounts(rare: Sequence[int]) -> np.ndarray:
     """What is taken from counts of 0, 1, 2 and more, given how many n-grams have 1, 2, 3 and 4."""
     if not all(rare):
@@ -328,9 +356,9 @@ def _questions(rows: DataFrame, layout: Layout, lanes: np.ndarray) -> DataFrame:
     return map_batches(rows, ask, "shard int, lane int, grams binary")
 
 
-def _join(rows: DataFrame, model: TrigramModel, lanes: np.ndarray) -> DataFrame:
+def _join(rows: DataFrame, model: TrigramModel, lanes: np.ndarray, buckets: int) -> DataFrame:
     """Join the documents' trigrams with the counts; gives blocks of partial sums by document."""
-    unigrams, discounts, buckets = model.unigrams, model.discounts, task_count(rows.sparkSession)
+    unigrams, discounts = model.unigrams, model.discounts
 
     def answers(blocks: Iterator[tuple]) -> Iterator[tuple]:
         orders = {}
@@ -350,7 +378,8 @@ def _join(rows: DataFrame, model: TrigramModel, lanes: np.ndarray) -> DataFrame:
         for block in bundles(answers(blocks), lambda part: len(part[0]), _BLOCK_TOKENS // 2):
             doc_ids, tokens, units = _summed(block, 3)
             # Neighbouring ids stay together, so that the gaps between them take a byte or less.
-            for bucket, at in groups((doc_ids >> _NEIGHBOURING_ID_BITS) % _WORD % buckets):
+            stretches = (doc_ids >> _NEIGHBOURING_ID_BITS).view(np.uint64)
+            for bucket, at in groups(mix(stretches) % buckets):
                 yield bucket, pack(np.diff(doc_ids[at], prepend=0), tokens[at], units[at])
 
     widths = F.from_json(F.lit(str(lanes.tolist())), "array<int>")

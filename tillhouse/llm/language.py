@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import runs
@@ -24,6 +24,7 @@ from tillhouse.llm.tasks import fold_groups, per_text, spare_name, whole_text
 from tillhouse.llm.words import folding, grams, text_bytes
 from tillhouse.operators.picking import top_per_group
 from tillhouse.operators.stacking import small_table
+from tillhouse.sources.folders import Folder
 
 UNDETERMINED = "und"
 
@@ -54,6 +55,8 @@ _TOLERANCE = 0.02
 # Machines are fitted to a margin of 1, which this turns into a confidence of 0.998.
 _STEEPNESS = 6.0
 _ALL_FAMILIES = ""
+_MACHINES = "tournament string, one string, other string, weights binary"
+_LEARNED = "family string, languages array<string>"
 
 
 class Features(NamedTuple):
@@ -139,15 +142,24 @@ def fit_languages(
         .join(F.broadcast(lineup), "lang")
     )
     examples = top_per_group(examples, [*game, "side"], ["draw", "lang"], texts_per_class)
-    fitted = fold_groups(
-        examples.select(*game, "rank", "side", "text"),
-        game,
-        _fit_machine,
-        "tournament string, one string, other string, weights binary",
-        order=["rank", "side"],
-    )
-    machines = {row[:3]: np.frombuffer(row.weights, np.float32) for row in fitted.collect()}
-    return LanguageModel(learned, machines)
+    examples = examples.select(*game, "rank", "side", "text")
+    fitted = fold_groups(examples, game, _fit_machine, _MACHINES, order=["rank", "side"])
+    return LanguageModel(learned, _collected(fitted))
+
+
+def save_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model to a folder, for corpora that have no labels of their own."""
+    folder = Folder(spark, path)
+    machines = [(*game, weights.tobytes()) for game, weights in model.machines.items()]
+    folder.mark_unfinished("families")
+    folder.replace("machines", spark.createDataFrame(machines, _MACHINES))
+    folder.replace("families", small_table(spark, model.families.items(), _LEARNED))
+
+
+def load_model(spark: SparkSession, path: str) -> LanguageModel:
+    folder = Folder(spark, path)
+    families = folder.read("families", _LEARNED).orderBy("languages").collect()
+    return LanguageModel(dict(families), _collected(folder.read("machines", _MACHINES)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, into: str = "language") -> DataFrame:
@@ -173,6 +185,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     )
 
 
+def _collected(machines: DataFrame) -> dict[tuple, np.ndarray]:
+    return {row[:3]: np.frombuffer(row.weights, np.float32) for row in machines.collect()}
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

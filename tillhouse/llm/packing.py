@@ -65,9 +65,13 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder, end = Encoder(definition, by_word), np.array([end_id], ID_TYPE)
+        # A worker keeps a broadcast value between tasks, and so the words that it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], by_word)
+        encoder, end = shared.value["encoder"], np.array([end_id], ID_TYPE)
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 yield Piece(doc_id, 0, len(ids) + 1, np.concatenate([ids, end]))

@@ -20,7 +20,7 @@ _PROBE = "It's  a\tprobe,\n\n of 12 wörds . "
 
 
 class Encoder:
-    """Encodes the texts of one task.
+    """Encodes texts in one Python worker.
 
     With `by_word`, each distinct word is encoded once and a text's ids are put together from those
     of its words, which is several times faster. That needs a tokenizer that drops white space and
@@ -58,7 +58,7 @@ class Encoder:
         yield from np.split(ids.values.to_numpy(), bounds[1:-1])
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words, encoding only those that this task hasn't met before."""
+        """The ids of distinct words, encoding only those that haven't been met before."""
         # Looking the known words up among the given ones hashes the smaller of the two sets.
         wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)

@@ -1,7 +1,7 @@
 """Communities of a weighted bipartite graph, by label propagation that raises its modularity.
 
 The two sides take turns. Each node joins the community that it is tied to most strongly beyond what
-that community's size would lead one to expect. No turn can lower the modularity, so the rounds come
+that community's size would lead one to expect. No turn can lower the modularity, so the turns come
 to rest, and each takes work in proportion to the edges. See Barber and Clark, "Detecting network
 communities by propagating labels under constraints", 2009.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
-# The rounds have converged once one adds less than this to the modularity, which is at most 1.
+# The labels have converged once two turns add less than this to the modularity, which is at most 1.
 SETTLED = 0.005
 
 

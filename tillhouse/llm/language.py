@@ -117,8 +117,10 @@ def fit_languages(
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
         "lang", whole_text(), F.xxhash64("text").alias("draw")
     )
-    drawn = top_per_group(usable.drop("text").distinct(), ["lang"], ["draw"], texts_per_class)
-    last_draws = dict(drawn.groupBy("lang").agg(F.max("draw")).take(MAX_MACHINES + 2))
+    # Hashes are even, so a rough count tells up to which one a language has amply enough texts.
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_MACHINES + 2)
+    ample = 3 * texts_per_class // 2 + 100
+    last_draws = {lang: 2**64 * ample // max(size, ample) - 2**63 - 1 for lang, size in sizes}
 
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
     learned: dict[str, list[str]] = {}

@@ -102,6 +102,7 @@ def test_no_or_one_language_needs_no_machine(spark, rows, label):
     model = fit_languages(frame(spark, rows, LABELLED))
     assert identify_languages(documents(spark, ["abc"]), model).first().language.label == label
     assert identify_languages(documents(spark, []), model).collect() == []
+    assert in_order(keep_identified(documents(spark, ["abc", "1"]), model), "text") == ["abc"]
 
 
 def test_too_many_labels_are_refused(spark):

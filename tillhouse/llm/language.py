@@ -176,7 +176,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, into: str = "langu
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents whose language is identified with `min_score` or more, with it as `lang`."""
+    """The documents whose language is identified with `min_score` or more, with it as `lang`.
+
+    A model that has learned no language rejects only the texts without a letter, and sets nothing.
+    """
+    if not model.families:
+        return docs.where(_has_letter())
     found = spare_name(docs, "language")
     label, score = F.col(found)["label"], F.col(found)["score"]
     return (

@@ -10,7 +10,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +24,9 @@ from tillhouse.sources.tables import Source
 _PLACE = "a folder, or the .json settings of a database"
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show the first rows of its result or save all of them."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    """Run one of the jobs, and show the first rows of its result or save all of them."""
+    options = vars(_parser(jobs).parse_args(arguments))
     name, result_path, shown = options.pop("job"), options.pop("result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if options.get(place):
             options[place] = _open(spark, options[place])
     with preferring(spark, JOB_SETTINGS), tidy_workspace(spark):
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
         if result_path:
             result.write.parquet(result_path)
         elif shown:
@@ -52,10 +52,10 @@ def _open(spark: SparkSession, place: str) -> Source:
     return Database(spark, options=settings, **own)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a sales warehouse job.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)

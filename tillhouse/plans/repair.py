@@ -33,6 +33,7 @@ def repair_star(spark: SparkSession, source: Source, out_dir: str | None = None)
     def write(table: Table) -> DataFrame:
         return target.replace(table.name, _repaired(stored[table], table, repairs))
 
+    target.mark_unfinished(*(table.name for table in STAR_TABLES))
     validate_star(side_by_side(spark, write, STAR_TABLES))
     return repairs
 

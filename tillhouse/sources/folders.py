@@ -111,15 +111,10 @@ class Folder:
         """A table, or no rows if nothing has been written to it yet."""
         return self.read(name, schema) if self.has(name) else empty_table(self.spark, schema)
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0
-    ) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table in place of its earlier contents and return it as read back."""
-        writer = _overwrite(rows, "static", partition_by)
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
         with self._writing(name):
-            writer.parquet(self.path(name))
+            _overwrite(rows, "static", partition_by).parquet(self.path(name))
         log.info("Wrote %s", self.path(name))
         return self.read(name, rows.schema)
 

@@ -8,12 +8,14 @@ import struct
 from base64 import b32encode
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import zstandard
 
 from tests.llm.support import ODD_TEXTS, cluttered, frame, prose
 from tests.support import bag
 from tillhouse.llm.queries import archived_pages
+from tillhouse.llm.streamed_bytes import StreamedBytes
 from tillhouse.llm.warc import read_archives, resolve_revisits, write_archives
 from tillhouse.llm.warc_frames import Damaged, compress_archive, decompress_archive
 from tillhouse.llm.warc_records import format_record, parse_record
@@ -68,6 +70,8 @@ def test_damage_costs_only_the_frame_that_it_hits(records):
     found = dict(decompress_archive(bytes(broken), LIMIT))
     lost = [at for at, offset in enumerate(offsets) if isinstance(found[offset], Damaged)]
     assert lost == [5, 9, 60, 61] and found[offsets[10]] == records[10]
+    in_windows = decompress_archive(StreamedBytes(pa.BufferReader(broken), window_bytes=48), LIMIT)
+    assert str(dict(in_windows)) == str(found)
     assert "dictionary" in str(dict(decompress_archive(archive[:100], LIMIT))[0])
 
 
@@ -126,9 +130,10 @@ def test_small_payloads_can_be_kept_from_revisiting(spark, out):
 
 
 def test_damage_is_listed_or_fails_the_job(spark, records, tmp_path):
-    (tmp_path / "a.warc.zst").write_bytes(compress_archive([*records, b"not a record"]))
+    (tmp_path / "a 50%.warc.zst").write_bytes(compress_archive([*records, b"not a record"]))
     read = read_archives(spark, str(tmp_path)).collect()
     assert [row.page_id for row in read] == [*range(60), None] and "version" in read[-1].error
+    assert read_archives(spark, str(tmp_path), whole_bytes=100).collect() == read
     with pytest.raises(Exception, match="is damaged at byte"):
         read_archives(spark, str(tmp_path), strict=True).count()
 

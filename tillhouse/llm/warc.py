@@ -1,19 +1,21 @@
 """Web archives compressed with Zstandard: writing pages to them and reading them back.
 
 An archive starts with a skippable frame that holds its dictionary and has one frame per WARC
-record. Tasks write and read whole archives through Spark's own file formats, so that works on any
-storage that Spark can reach, and a task that fails leaves no file behind.
+record. Archives are written through Spark's own file formats, so that works on any storage that
+Spark can reach, and a task that fails leaves no file behind.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.streamed_bytes import streamed
 from tillhouse.llm.tasks import bundles, map_batches, tuples
 from tillhouse.llm.warc_frames import OPEN_TRAILER, Damaged, compress_archive, decompress_archive
 from tillhouse.llm.warc_records import RECORD_SCHEMA, Record, format_record, parse_record
@@ -72,7 +74,12 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, folder: str, *, strict: bool = False, max_record_bytes: int = 2**28
+    spark: SparkSession,
+    folder: str,
+    *,
+    strict: bool = False,
+    max_record_bytes: int = 2**28,
+    whole_bytes: int = 2**26,
 ) -> DataFrame:
     """One row per record of the `.warc.zst` files in a folder, with its `archive` and `offset`.
 
@@ -81,20 +88,26 @@ def read_archives(
     at the next frame; with `strict` it fails the job. The `payload` is what follows the HTTP
     headers, as it was sent. A revisit has none; see `resolve_revisits`.
 
-    A task holds one compressed archive at a time, and Spark reads none of over 2 GB.
+    Spark hands a task the archives of up to `whole_bytes`. Larger ones, of any size, the task
+    streams by itself with pyarrow, which must be able to reach their storage. The rows are the
+    same.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for path, content in tuples(batches):
-            for offset, frame in decompress_archive(content, max_record_bytes):
-                record = _record_in(frame)
-                if strict and record.error:
-                    raise ValueError(f"{path} is damaged at byte {offset}: {record.error}")
-                yield path, offset, *record
+            with streamed(path) if content is None else nullcontext(content) as archive:
+                for offset, frame in decompress_archive(archive, max_record_bytes):
+                    record = _record_in(frame)
+                    if strict and record.error:
+                        raise ValueError(f"{path} is damaged at byte {offset}: {record.error}")
+                    yield path, offset, *record
 
     reader = spark.read.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    files = reader.load(folder, "binaryFile").select("path", "content")
-    return map_batches(files, records, f"archive string, offset bigint, {RECORD_SCHEMA}")
+    files, is_small = reader.load(folder, "binaryFile"), F.col("_metadata.file_size") <= whole_bytes
+    small = files.where(is_small).select("_metadata.file_path", "content")
+    large = files.where(~is_small).select("_metadata.file_path", F.lit(None))
+    schema = f"archive string, offset bigint, {RECORD_SCHEMA}"
+    return map_batches(small.union(large), records, schema)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -10,6 +10,10 @@ from collections.abc import Iterator, Sequence
 
 import zstandard
 
+from tillhouse.llm.streamed_bytes import StreamedBytes
+
+Archive = bytes | StreamedBytes
+
 _FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 _DICTIONARY_MAGIC = 0x184D2A5D
 # Skippable frames have this number and the 15 that follow it.
@@ -46,7 +50,7 @@ def compress_archive(records: Sequence[bytes]) -> bytes:
     return b"".join([head, *map(compressor.compress, records)])
 
 
-def decompress_archive(archive: bytes, max_bytes: int) -> Iterator[tuple[int, bytes | Damaged]]:
+def decompress_archive(archive: Archive, max_bytes: int) -> Iterator[tuple[int, bytes | Damaged]]:
     """The offset and the content of each frame, or what is wrong with it."""
     try:
         decompressor = zstandard.ZstdDecompressor(dict_data=_dictionary(archive))
@@ -65,7 +69,7 @@ def decompress_archive(archive: bytes, max_bytes: int) -> Iterator[tuple[int, by
             at = archive.find(_FRAME_MAGIC, at + 1)
 
 
-def _dictionary(archive: bytes) -> zstandard.ZstdCompressionDict | None:
+def _dictionary(archive: Archive) -> zstandard.ZstdCompressionDict | None:
     if int.from_bytes(archive[:4], "little") != _DICTIONARY_MAGIC:
         return None
     stored = archive[_SKIPPABLE_HEAD_BYTES : _frame_end(archive, 0)]
@@ -80,7 +84,7 @@ def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_byte
     return decompressor.decompress(frame, max_output_size=max_bytes)
 
 
-def _frame_end(archive: bytes, at: int) -> int:
+def _frame_end(archive: Archive, at: int) -> int:
     """Where the frame that starts at `at` ends, by the sizes that it and its blocks declare."""
 
     def number(start: int, width: int) -> int:

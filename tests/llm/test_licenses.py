@@ -6,8 +6,9 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, cluttered, documents, in_order
 from tests.support import plan_of
+from tillhouse.cli import main
 from tillhouse.llm.licenses import recognise_licenses
-from tillhouse.llm.queries import corpus_table, document_licenses
+from tillhouse.llm.queries import CORPUS_JOBS, corpus_table, document_licenses
 
 BSD_HEAD = """/* Copyright (c) 2020, Example Ltd.
  * All rights reserved.
@@ -98,3 +99,8 @@ def test_the_job_finds_every_licence_line_without_python_or_a_shuffle(spark, sam
     assert {row.doc_id: set(row.licenses) for row in result.collect()} == expected
     assert set().union(*expected.values()) == set(lines.values())
     assert "Exchange" not in plan_of(result) and "Python" not in plan_of(result)
+
+
+def test_the_job_runs_from_the_command_line(spark, sample, out):
+    main(["document_licenses", "--source", sample, "--result", out], CORPUS_JOBS)
+    assert spark.read.parquet(out).count() == corpus_table(spark, sample, "documents").count()

@@ -19,11 +19,11 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Up to `MAX_BROADCAST_IDS` ids are sent to the documents; beyond that both sides are shuffled.
     """
-    verdicts = labels.groupBy("doc_id").agg(
+    labelled = labels.groupBy("doc_id").agg(
         F.min("quality").alias("quality"), F.max("toxic").alias("toxic")
     )
     good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    ids = materialize(verdicts.where(good).select("doc_id"))
+    ids = materialize(labelled.where(good).select("doc_id"))
     few = ids.count() <= MAX_BROADCAST_IDS
     return docs.join(F.broadcast(ids) if few else ids, "doc_id", "semi")
 

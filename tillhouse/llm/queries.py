@@ -132,3 +132,19 @@ def packing_plan(spark: SparkSession, source: str, tokenizer_dir: str | None = N
     """Where each piece of each document lies among the training sequences."""
     docs = corpus_table(spark, source, "documents")
     return training_pieces(docs, tokenizer_dir).drop("token_ids")
+
+
+CORPUS_JOBS = {
+    job.__name__: job
+    for job in (
+        document_languages,
+        duplicate_groups,
+        benchmark_overlap,
+        secret_findings,
+        document_licenses,
+        document_quality,
+        packing_plan,
+        archived_pages,
+        nearest_embeddings,
+    )
+}

@@ -40,10 +40,11 @@ MOST_MATCHES = 8
 # A long posting list is paired up in square tiles with this many postings a side.
 TILE = 512
 
-# In a list this long, one meeting with the hub is worth a verification.
+# Where lists are this long, a quarter of the meetings with their hub is worth a verification.
 _CROWD = 32
 _COUNTERS = 2**22
 _BITMAP_WORDS = 4
+_SHINGLES_PER_MATCH = 32
 # Verifying a pair costs as much as reading this many postings per shingle of a set.
 _VERIFY_COST = 0.25
 
@@ -75,7 +76,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, words: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD
 ) -> DataFrame:
-    """Of each of the `near_duplicate_groups`, one whole row: that with the smallest id."""
+    """Of each of the `near_duplicate_groups`, one whole row: that with the smallest id.
+
+    All columns stay. Of rows that are equal in both id and text, any one is kept.
+    """
     key = spare_name(docs, "row")
     with working_tables(docs.sparkSession) as keep:
         members = _Join(docs, words, threshold, keep).members()
@@ -242,7 +246,7 @@ class _Join:
             F.min("one").alias("other"), F.count("*").alias("holders")
         )
         met = lookup(entries, hubs, "token", "inner").where("one.node <> other.node")
-        return self._matching(met, enough=F.max("holders") >= _CROWD)
+        return self._matching(met, share=F.when(F.max("holders") >= _CROWD, 0.25).otherwise(1))
 
     def candidates(self, labelled: DataFrame) -> DataFrame:
         """All pairs with different labels that pass the prefix filter.
@@ -279,12 +283,16 @@ class _Join:
         met = seekers.toDF(*tile, "one", "label").join(partners.toDF(*tile, "other", "rival"), tile)
         return self._matching(met.where(F.isnull("rival") | (F.col("label") < F.col("rival"))))
 
-    def _matching(self, met: DataFrame, enough: Column | bool = False) -> DataFrame:
-        """The pairs (a, b) of nodes whose entries `one` and `other` meet in enough lists."""
+    def _matching(self, met: DataFrame, share: Column | int = 1) -> DataFrame:
+        """The pairs (a, b) whose entries `one` and `other` have `share` of the meetings needed."""
         one, other = F.col("one"), F.col("other")
         sizes = one["size"] + other["size"]
         overlap = _ceil_share(sizes, self.threshold / (1 + self.threshold))
-        needed = F.least(one.matches, other.matches)
+        # A prefix suffices for its set's smallest partner, so larger ones must match more of it.
+        # Asking for a little of that parts long texts that only have a passage in common.
+        due = (own.matches - _ceil_share(own["size"], self.threshold) for own in (one, other))
+        asked = F.least(one.matches, other.matches) + F.floor(overlap / _SHINGLES_PER_MATCH)
+        needed = F.least(asked, overlap + F.least(*due))
         flipped = (one.bitmap[at].bitwiseXOR(other.bitmap[at]) for at in range(_BITMAP_WORDS))
         possible = sum(map(F.bit_count, flipped)) <= sizes - 2 * overlap
         for entry in (one, other):
@@ -292,7 +300,7 @@ class _Join:
             possible &= (entry.alone <= spare) & (entry.place < spare + needed)
         a, b = F.least(one.node, other.node), F.greatest(one.node, other.node)
         judged = met.where(possible).groupBy(a.alias("a"), b.alias("b"))
-        passes = (F.count("*") >= F.min(needed)) | enough
+        passes = F.count("*") >= F.min(needed) * share
         return judged.agg(passes.alias("passes")).where("passes").select("a", "b")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
@@ -329,7 +337,7 @@ class _Join:
 
 
 def _entry() -> Column:
-    return F.struct("place", "node", "size", "matches", "alone", "bitmap")
+    return F.struct("alone", "place", "node", "size", "matches", "bitmap")
 
 
 def _labelled(

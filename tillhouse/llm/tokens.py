@@ -44,6 +44,8 @@ class Encoder:
         """The ids of each whole text, with no special tokens added."""
         for part in chunks(texts, _BLOCK_BYTES):
             yield from (self._word_by_word if self._by_word else self._whole)(texts[part])
+        # The worker lives on, and Arrow would keep a block's worth of freed memory for itself.
+        pa.default_memory_pool().release_unused()
 
     def _whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for text in texts.to_pylist():

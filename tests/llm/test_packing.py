@@ -18,6 +18,7 @@ from tillhouse.llm.packing import Piece, harmonic_bins, pack_documents, pieces_o
 from tillhouse.llm.queries import VOCABULARY_FILE, corpus_table, packing_plan
 
 AWKWARD = ["It's 'S <|endoftext|>x <|ENDOFTEXT|>", "e ́ ΟΔΟΣ a\x1cb c\x85d", " lead", "end\n"]
+AWKWARD.append("the mark \x01 between words")
 
 
 def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:

@@ -16,6 +16,7 @@ ID_TYPE = np.dtype("<u4")
 _BLOCK_BYTES = 2**23
 _WORDS_PER_CALL = 500
 _REMEMBERED_WORDS = 2**20
+_MARK = "\x01"
 _PROBE = "It's  a\tprobe,\n\n of 12 wörds . "
 
 
@@ -33,7 +34,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
+        self._by_word, self._mark = by_word, self._ids_of(_MARK)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         probe = pa.array([_PROBE])
@@ -47,10 +48,12 @@ class Encoder:
         # The worker lives on, and Arrow would keep a block's worth of freed memory for itself.
         pa.default_memory_pool().release_unused()
 
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, ID_TYPE)
+
     def _whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for text in texts.to_pylist():
-            (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            yield np.array(encoded.ids, ID_TYPE)
+        return map(self._ids_of, texts.to_pylist())
 
     def _word_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -76,6 +79,10 @@ class Encoder:
         return ids.take(places)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(bounds, pa.array(encoded.ids, pa.uint32()))
+        """Encode words as one text with a mark after each, which is faster than one by one."""
+        ids = self._ids_of(f" {_MARK} ".join([*words, ""]))
+        marks = np.flatnonzero(np.isin(ids, self._mark))
+        if len(self._mark) != 1 or len(marks) != len(words):
+            return pa.array(map(self._ids_of, words), self._ids.type)
+        bounds = np.append(0, marks - np.arange(len(marks)))
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, marks))

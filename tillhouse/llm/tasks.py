@@ -29,6 +29,8 @@ _OUTPUT_BYTES = 2**22
 _OUTPUT_ROWS = 2**12
 _COUNTERS_PER_SLICE = 2**16
 
+# Several copies of a batch lie outside the JVM's heap, where an executor has little room.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A shuffle is of no use once the table that it fed is written.
 _LEAN_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -43,6 +45,12 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield lambda rows: folder.replace(uuid4().hex, rows)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. It stays set, since the frames made here run later."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def whole_text(column: str = "text") -> Column:
     """A text as tasks take it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit(""))).alias(column)
@@ -57,6 +65,7 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
 
 def per_text(compute: Callable[[pa.Array], Sequence], kind: str) -> Column:
     """A column of type `kind` with the values that `compute` gives for chunks of column `text`."""
+    _prefer_small_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     def in_chunks(texts: pa.Array) -> pa.Array:
@@ -71,6 +80,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """The tuples that `compute` yields for the batches of each partition, as rows of `schema`."""
+    _prefer_small_batches(rows.sparkSession)
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

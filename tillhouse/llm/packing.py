@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import map_batches, whole_text
-from tillhouse.llm.tokens import ID_TYPE, Encoder
+from tillhouse.llm.tokens import Encoder
 
+ID_TYPE = np.dtype("<u4")
 _PIECE = "struct<doc_id:bigint,start:bigint,length:bigint,doc_tokens:bigint,offset:bigint>"
 _SEQUENCE = f"size_class int, n_tokens int, token_ids binary, pieces array<{_PIECE}>"
 

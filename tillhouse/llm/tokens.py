@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator
 
@@ -12,10 +13,9 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.tasks import chunks
 
-ID_TYPE = np.dtype("<u4")
-_BLOCK_BYTES = 2**23
+_BLOCK_BYTES = 2**22
 _WORDS_PER_CALL = 500
-_REMEMBERED_WORDS = 2**20
+_REMEMBERED_WORDS = 700_000
 _MARK = "\x01"
 _PROBE = "It's  a\tprobe,\n\n of 12 wörds . "
 
@@ -31,12 +31,16 @@ class Encoder:
     def __init__(self, definition: str, by_word: bool):
         # Spark has given this task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # The encoder of an earlier job may still be waiting for the collector.
+        gc.collect()
+        _release_freed_memory()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._by_word, self._mark = by_word, self._ids_of(_MARK)
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(self._id_type)))
         probe = pa.array([_PROBE])
         if by_word and not np.array_equal(*self._whole(probe), *self._word_by_word(probe)):
             raise ValueError("This tokenizer encodes white space, so it cannot go word by word.")
@@ -45,12 +49,11 @@ class Encoder:
         """The ids of each whole text, with no special tokens added."""
         for part in chunks(texts, _BLOCK_BYTES):
             yield from (self._word_by_word if self._by_word else self._whole)(texts[part])
-        # The worker lives on, and Arrow would keep a block's worth of freed memory for itself.
-        pa.default_memory_pool().release_unused()
+            _release_freed_memory()
 
     def _ids_of(self, text: str) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoded.ids, ID_TYPE)
+        return np.array(encoded.ids, self._id_type)
 
     def _whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
         return map(self._ids_of, texts.to_pylist())
@@ -71,6 +74,7 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
 
+        _release_freed_memory()
         calls = range(0, len(new), _WORDS_PER_CALL)
         encoded = [self._encode_words(new.slice(at, _WORDS_PER_CALL).to_pylist()) for at in calls]
         ids = pa.concat_arrays([self._ids, *encoded])
@@ -86,3 +90,9 @@ class Encoder:
             return pa.array(map(self._ids_of, words), self._ids.type)
         bounds = np.append(0, marks - np.arange(len(marks)))
         return pa.ListArray.from_arrays(bounds, np.delete(ids, marks))
+
+
+def _release_freed_memory() -> None:
+    """The allocators would keep it for themselves for as long as the worker lives."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

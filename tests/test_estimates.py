@@ -38,7 +38,6 @@ def test_distinct_buyers_are_within_five_percent(spark, tables):
         FROM wh_fact
         WHERE customer_id IS NOT NULL AND store_id IS NOT NULL AND sale_date IS NOT NULL
         GROUP BY CUBE (store_id, sale_month)
-        HAVING count(*) > 0
     """
     exact = {row[:2]: row[2:] for row in duck(tables, query).fetchall()}
     found = {row[:2]: row[2:] for row in estimates.approx_distinct_buyers(spark, tables).collect()}

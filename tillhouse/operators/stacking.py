@@ -17,6 +17,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """The rows and one of nulls, so that a cube or rollup has a grand total even over no rows."""
+    blank = rows.sparkSession.range(1, numPartitions=1).select()
+    return rows.unionByName(blank, allowMissingColumns=True)
+
+
 def rows_of(records: Iterable[Mapping[str, object]]) -> Column:
     """A selection that gives each input row once per record; values are columns or constants."""
     return F.inline(_array_of(records))

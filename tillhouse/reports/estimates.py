@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import SKETCH_BITS
+from tillhouse.functions.measures import SKETCH_BITS, total_count
+from tillhouse.operators.stacking import with_blank_row
 from tillhouse.schema import FACT, STORE
 from tillhouse.sources.tables import Source, StoredStar
 
@@ -30,9 +31,16 @@ def approx_distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
             F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"),
         )
     )
-    return sketches.cube("store_id", "sale_month").agg(
-        F.sum("sales").alias("sales"),
-        F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
+    return (
+        with_blank_row(sketches)
+        .cube("store_id", "sale_month")
+        .agg(
+            total_count("sales").alias("sales"),
+            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
+            (F.grouping("store_id") + F.grouping("sale_month") == 2).alias("overall"),
+        )
+        .where(F.col("overall") | (F.col("sales") > 0))
+        .drop("overall")
     )
 
 

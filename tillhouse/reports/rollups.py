@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum, ratio
 from tillhouse.functions.text import UNKNOWN, or_unknown
+from tillhouse.operators.stacking import with_blank_row
 from tillhouse.schema import CUSTOMER, FACT, PRODUCT
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, StoredStar
@@ -123,11 +124,14 @@ def rating_sales_correlation(spark: SparkSession, source: Source) -> DataFrame:
         return F.when(varies, F.try_divide(F.covar_pop(x, y), spread))
 
     return (
-        marts.product_mart(StoredStar(spark, source))
+        with_blank_row(marts.product_mart(StoredStar(spark, source)))
         .rollup("pet_category")
         .agg(
-            F.count("*").alias("products"),
+            F.count("product_id").alias("products"),
             pearson("product_rating").alias("rating_corr"),
             pearson("product_reviews").alias("reviews_corr"),
+            (F.grouping("pet_category") == 1).alias("overall"),
         )
+        .where(F.col("overall") | (F.col("products") > 0))
+        .drop("overall")
     )

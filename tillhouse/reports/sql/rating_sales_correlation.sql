@@ -8,4 +8,3 @@ SELECT pet_category, count(*) AS products,
          THEN corr(product_reviews, total_sold) END AS reviews_corr
 FROM mart_product
 GROUP BY ROLLUP (pet_category)
-HAVING count(*) > 0

@@ -16,7 +16,7 @@ from tests.support import assert_is_key, bag, largest_partition_share, settings
 from tillhouse.operators import itemsets
 from tillhouse.operators.communities import communities
 from tillhouse.operators.components import component_labels
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import hot_keys, lookup
 from tillhouse.operators.numbering import IdSpace, number_members, number_rows
 from tillhouse.operators.ordering import with_position, with_running_sum
 from tillhouse.operators.picking import fullest_per_key, top_per_group
@@ -64,6 +64,13 @@ def test_a_lookup_spreads_hot_keys_over_the_tasks(spark, many_tasks, skewed):
     assert largest_partition_share(lookup(skewed, table, "key")) < 0.2
 
 
+def test_all_hot_keys_are_found_however_many_tasks_there_are(spark):
+    weights = F.when(F.col("id") < 1200, 1000).otherwise(1).alias("weight")
+    census = spark.range(3000).select("id", weights)
+    with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        assert len(hot_keys(census, ["id"], "weight")) == 1200
+
+
 def test_a_lookup_refuses_keys_that_would_hash_differently(spark, skewed):
     with pytest.raises(TypeError, match="same types"):
         lookup(skewed, spark.range(5).select(F.col("id").cast("int").alias("key")), "key")

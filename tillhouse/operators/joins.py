@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import key_hash
@@ -13,7 +14,8 @@ from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.session import task_count
 
 CENSUS_FRACTION = 0.01
-MAX_HOT_KEYS = 1000
+# A key is hot if so many of its size would fill an average task.
+HOT_KEYS_PER_TASK = 4
 # A hot key is cut into pieces of which an average task can take this many.
 PIECES_PER_TASK = 16
 _MIN_SIGHTINGS = 10
@@ -22,24 +24,25 @@ _MIN_SIGHTINGS = 10
 def hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> dict[int, int]:
     """By hash, the keys that would fill a quarter of a task or more, and their number of pieces.
 
-    Keys are weighed by the column `weight`, or else counted in a sample. A key that is not among
-    the first `MAX_HOT_KEYS` holds under a thousandth of the rows.
+    Keys are weighed by the column `weight`, or else counted in a sample. There cannot be more
+    than four such keys per task, so what is fetched grows with the cluster and not with the data.
     """
+    tasks = task_count(rows.sparkSession)
     seen = rows if weight else rows.select(*on).sample(CENSUS_FRACTION, seed=0)
     heaviest = (
         seen.rollup(key_hash(on).alias("key"))
         .agg(F.sum(weight or F.lit(1)).alias("rows"))
         .orderBy(F.desc("rows"), F.asc_nulls_first("key"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(HOT_KEYS_PER_TASK * tasks + 1)
     )
     if not heaviest:
         return {}
     everything, *keys = heaviest
-    per_task = everything.rows / task_count(rows.sparkSession)
+    per_task = everything.rows / tasks
     return {
         found.key: ceil(found.rows / per_task * PIECES_PER_TASK)
         for found in keys
-        if found.rows >= max(per_task / 4, _MIN_SIGHTINGS)
+        if found.rows >= max(per_task / HOT_KEYS_PER_TASK, _MIN_SIGHTINGS)
     }
 
 
@@ -72,9 +75,7 @@ def lookup(
     if not hot:
         return _join(rows, table, keys, how, null_safe)
 
-    entries = ", ".join(f"{key}L, {count}" for key, count in hot.items())
-    hashed = key_hash(keys)
-    pieces = F.when(hashed.isin(*hot), F.expr(f"map({entries})")[hashed]).otherwise(1)
+    pieces = _pieces(key_hash(keys), hot)
     # The partition id parts equal rows and, unlike a random number, is the same on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
     return _join(
@@ -86,6 +87,14 @@ def lookup(
     ).drop("_salt")
 
 
+def _pieces(hashed: Column, hot: Mapping[int, int]) -> Column:
+    """A key's number of pieces, rounded up to a power of two so that a few set lookups find it."""
+    by_pieces = defaultdict(list)
+    for key, count in hot.items():
+        by_pieces[1 << (count - 1).bit_length()].append(key)
+    return F.coalesce(*[F.when(hashed.isin(keys), n) for n, keys in by_pieces.items()], F.lit(1))
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool
 ) -> DataFrame:

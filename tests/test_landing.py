@@ -20,7 +20,7 @@ from tests.support import (
     write_tables,
 )
 from tillhouse.definitions import sql_definition
-from tillhouse.errors import UnfinishedTable
+from tillhouse.errors import IntegrityError, UnfinishedTable
 from tillhouse.plans import cleaning
 from tillhouse.plans.landing import file_register, land_files, load_csv_landing, refused_files
 from tillhouse.plans.rebuild import rebuild_warehouse_from_files
@@ -49,6 +49,25 @@ def landed_ids(spark, out: str) -> list[int]:
     return sorted(int(row.id) for row in read_landing(spark, out).collect())
 
 
+def test_a_file_touched_since_it_was_listed_is_not_taken_for_empty(spark, tmp_path, out):
+    touched = deliver(tmp_path / "in", "a.csv", numbered(1, 2))
+    inbox = Inbox(spark, str(touched.parent))
+    listed = inbox.files()
+    os.utime(touched, (1000, 1000))
+    with pytest.raises(IntegrityError, match="a.csv changed"):
+        land_files(inbox, Folder(spark, out), listed)
+    load_csv_landing(spark, inbox.root, out)
+    assert landed_ids(spark, out) == [1, 2]
+
+
+def test_names_that_spark_passes_over_are_found_at_any_depth(spark, tmp_path):
+    hidden = [".b.csv", "_a.csv", "x/y/.d.csv", "x/y/_c.csv"]
+    for name in [*hidden, "x/y/e.csv", "x/y/.e.csv.crc", "x/_SUCCESS"]:
+        deliver(tmp_path, name, numbered(1))
+    found = Inbox(spark, str(tmp_path)).hidden_files().collect()
+    assert sorted(row.file_path for row in found) == hidden
+
+
 @pytest.mark.parametrize("job", [load_csv_landing, stream_csv_landing])
 def test_any_text_comes_back_exactly_as_it_was_written(spark, tmp_path, out, job):
     random = Random(5)

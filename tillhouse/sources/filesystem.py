@@ -61,7 +61,7 @@ def hidden_entries(spark: SparkSession, folder: str, suffix: str) -> list[str]:
         return system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(level + pattern)) or ()
 
     while len(matching("*")):
-        for entry in [*matching("_*"), *matching(f".*{suffix}")]:
+        for entry in matching(f"{{_*,.*{suffix}}}"):
             path = entry.getPath().toString().removeprefix(root)
             is_marker = path.rpartition("/")[2] in ("_SUCCESS", "_temporary", "_spark_metadata")
             if not is_marker and (entry.isDirectory() or entry.getLen()):

@@ -6,6 +6,8 @@ tables. All but the last return documents with the columns that they were given.
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +53,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`, writing each one's result to `<out_dir>/<stage>.parquet`."""
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, *, resume: bool = False
+) -> DataFrame:
+    """Apply all stages to `documents`, writing each one's result to `<out_dir>/<stage>.parquet`.
+
+    With `resume`, the stages that the last run into `out_dir` finished are not done again, so the
+    input must be the same as it was then.
+    """
     folder, docs = output_folder(spark, out_dir), corpus_table(spark, sf_dir, "documents")
+    names = [name for name, _ in STAGES]
+    done = list(takewhile(folder.is_complete, names)) if resume else []
+    # Should this run stop, the later stages of an older one must not pass for its own.
+    folder.mark_unfinished(*names[len(done) :])
     for name, stage in STAGES:
-        docs = folder.replace(name, stage(spark, docs, sf_dir))
+        if name in done:
+            docs = folder.read(name)
+        else:
+            docs = folder.replace(name, stage(spark, docs, sf_dir))
     return docs

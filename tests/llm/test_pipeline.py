@@ -6,6 +6,7 @@ import random
 
 import corpus_pipeline
 from tests.llm.support import cluttered, edited, frame
+from tests.support import stopping_at
 from tillhouse.llm.queries import corpus_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -47,6 +48,22 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_the_rest(spark, tmp_path,
     assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == [*range(40), 56, 57]
 
 
+def test_a_resumed_run_does_only_the_stages_that_are_left(spark, tmp_path, out, monkeypatch):
+    source, begun = str(tmp_path), []
+    write_corpus(spark, source, [(1, "a text", "en", "web", 6)], [])
+
+    def noting(name: str):
+        return name, lambda spark, docs, folder: begun.append(name) or docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting(name) for name in "abc"])
+    corpus_pipeline.run(spark, source, out)
+    with stopping_at("replace", "b"):
+        corpus_pipeline.run(spark, source, out)
+    begun.clear()
+    assert corpus_pipeline.run(spark, source, out, resume=True).count() == 1
+    assert begun == ["b", "c"]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_corpus(spark, str(tmp_path), [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

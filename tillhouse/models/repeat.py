@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +12,11 @@ from tillhouse.sources.tables import Source, StoredStar
 
 # The ridge penalty, as a number of examples: it steadies small data and fades with large.
 PRIOR_WEIGHT = 2.0
-# The penalised loss is strictly convex, so the fit ends by converging and needs no limit.
-_NO_STEP_LIMIT = 2**31 - 1
+# The penalised loss is strictly convex. The fit ends once a step gains so little per example.
+_SETTLED = 1e-14
+# A feature that varies less than this is constant but for rounding.
+_LEAST_SPREAD = 1e-9
+_FEATURES = 7
 
 
 def predict_repeat_purchase(spark: SparkSession, source: Source, *, days: int = 90) -> DataFrame:
@@ -33,8 +35,7 @@ def predict_repeat_purchase(spark: SparkSession, source: Source, *, days: int =
     )
 
     def examples(moment: str) -> DataFrame:
-        known = customers.where(F.col(moment).isNotNull()).select("customer_id", f"{moment}.*")
-        return known.withColumn("features", array_to_vector("features"))
+        return customers.where(F.col(moment).isNotNull()).select("customer_id", f"{moment}.*")
 
     scored = _with_probability(examples("lesson"), examples("question"))
     return scored.select("customer_id", "bought_again", "probability")
@@ -59,6 +60,53 @@ def _with_probability(lessons: DataFrame, questions: DataFrame) -> DataFrame:
     total, returned = lessons.agg(F.count("*"), F.count_if("bought_again")).first()
     if returned in (0, total):
         return questions.withColumn("probability", F.lit((returned + 1) / (total + 2)))
-    learner = LogisticRegression(regParam=PRIOR_WEIGHT / total, maxIter=_NO_STEP_LIMIT, tol=1e-6)
-    model = learner.fit(lessons.withColumn("label", F.col("bought_again").cast("double")))
-    return model.transform(questions).withColumn("probability", vector_to_array("probability")[1])
+    inputs = _standardised(lessons)
+    weights = _fit(lessons.select(inputs, "bought_again"), total)
+    return questions.select("*", inputs).withColumn("probability", _chance(_log_odds(weights)))
+
+
+def _standardised(lessons: DataFrame) -> Column:
+    """The array `x`: a 1 for the intercept, then the features in standard deviations."""
+    features = [F.col("features")[at] for at in range(_FEATURES)]
+    moments = lessons.agg(*[F.array(F.avg(one), F.stddev_pop(one)) for one in features]).first()
+    scaled = [
+        (one - mean) / (spread if spread > _LEAST_SPREAD else 1.0)
+        for one, (mean, spread) in zip(features, moments)
+    ]
+    return F.array(F.lit(1.0), *scaled).alias("x")
+
+
+def _log_odds(weights: np.ndarray) -> Column:
+    return sum(F.col("x")[at] * weight for at, weight in enumerate(weights.tolist()))
+
+
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _fit(lessons: DataFrame, total: int) -> np.ndarray:
+    """Newton's method, one aggregate a step. It reaches the optimum, whatever the rows' order."""
+    places = range(_FEATURES + 1)
+    slopes = ", ".join(f"sum((p - y) * x[{i}])" for i in places)
+    bends = ", ".join(f"sum(p * (1 - p) * x[{i}] * x[{j}])" for i in places for j in places)
+    losses = "sum(greatest(z, 0) + log1p(exp(-abs(z))) - y * z)"
+    penalty = np.diag([0.0] + [PRIOR_WEIGHT] * _FEATURES)
+    weights, step, lowest = np.zeros(len(places)), np.zeros(len(places)), np.inf
+    while True:
+        loss, slope, bend = (
+            lessons.withColumns({"z": _log_odds(weights), "y": F.expr("double(bought_again)")})
+            .withColumn("p", _chance(F.col("z")))
+            .selectExpr(losses, f"array({slopes})", f"array({bends})")
+            .first()
+        )
+        loss += weights @ penalty @ weights / 2
+        if loss > lowest and not np.isclose(loss, lowest):
+            # The last step went too far, so half of it is taken back.
+            step /= 2
+            weights += step
+            continue
+        slope = penalty @ weights + slope
+        step = np.linalg.solve(np.reshape(bend, penalty.shape) + penalty, slope)
+        weights, lowest = weights - step, loss
+        if slope @ step < _SETTLED * total:
+            return weights

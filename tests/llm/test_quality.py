@@ -88,6 +88,39 @@ def test_scores_equal_the_textbook_version(spark, trusted, model, monkeypatch):
         assert surprisal / UNITS_PER_NAT == pytest.approx(expected, rel=1e-6)
 
 
+def test_words_keep_their_own_counts_among_hundreds_of_thousands(spark, trusted):
+    rare = [" ".join(f"r{at}x{n}" for n in range(1000)) for at in range(300)]
+    textbook = Textbook([*trusted, *rare])
+    model = train_trigrams(documents(spark, [*trusted, *rare]))
+    texts = ["r7x1 r7x2 r7x3", "the r9x999", "r5x0 w1 junk r5x2", "junk"]
+    junk = [f"junk{n}" for n in range(2000)]
+    scores = score_documents(documents(spark, [*texts, *junk]), model, passes=1)
+    found = [row.surprisal for row in sorted(scores.collect())]
+    assert set(found[len(texts) :]) == {found[texts.index("junk")]}
+    for text, surprisal in zip(texts, found):
+        expected = -sum(log(textbook.probability(gram)) for gram in trigrams_of(text))
+        assert surprisal / UNITS_PER_NAT == pytest.approx(expected, rel=1e-6)
+
+
+def test_the_vocabulary_grows_with_the_trusted_text(spark):
+    texts = VOCABULARY // 1000 + 100
+    text = "array_join(transform(sequence(1, 1000), n -> concat(id, 'x', n)), ' ') AS text"
+    model = train_trigrams(spark.range(texts, numPartitions=4).selectExpr(text))
+    # Each word follows one other and gives up 0.5; the end follows many and gives up 1.5.
+    words = texts * 1000
+    assert model.total == words + texts
+    assert model.unseen * (words + 2) == pytest.approx((0.5 * words + 1.5) / model.total, rel=1e-9)
+
+
+@pytest.mark.parametrize("short_ids", [0, 40])
+def test_short_ids_and_shards_change_no_score(spark, trusted, model, short_ids):
+    rng = random.Random(15)
+    docs = documents(spark, [*ODD_TEXTS, *trusted, *(skewed_prose(rng, 80) for _ in range(40))])
+    other = train_trigrams(documents(spark, trusted), words_per_shard=100, short_ids=short_ids)
+    expected = bag(score_documents(docs, model, passes=1))
+    assert bag(score_documents(docs, other, passes=1)) == expected
+
+
 def test_a_saved_model_scores_the_same_in_any_number_of_passes(spark, trusted, model, out):
     kneser_ney.save_model(model, out)
     docs, loaded = documents(spark, [*trusted, "w1 unseen"]), kneser_ney.load_model(spark, out)

@@ -5,10 +5,14 @@ See Chen and Goodman, "An empirical study of smoothing techniques for language m
 All counts that P(w | u v) needs, except the unigram's, belong to n-grams whose context ends in v.
 The model is therefore sharded by v, and scoring takes one join: each trigram of a document goes to
 one shard, and only a sum per document comes back. A frequent v is spread over several shards by u,
-each with a copy of its bigrams. N-grams travel as compressed arrays, at about four bytes each.
+each with a copy of its bigrams.
 
-Words are hashed into `VOCABULARY` classes, so none is unknown and what every task must know of
-single words has a fixed size. The bigram and trigram tables grow with the trusted text.
+Unigrams are counted in shards too, and joined to every shard whose bigrams hold the word. That
+gives P(w | u v) / P(w), which depends on P(w) only if "v w" was seen. A text has the same words in
+the place of v as in that of w, so these ratios, each times P(v), multiply to its probability.
+
+Words are told apart by their whole 64-bit hashes, and all three orders grow with the trusted text.
+N-grams are the columns of arrays with the rows (w), (v, w) or (v, u, w), and travel compressed.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from math import ceil
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -42,84 +47,107 @@ from tillhouse.session import task_count
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import materialize
 
-# Three word ids fit into one 64-bit key: v, then u, then w. A bigram has 0 in the place of u.
-WORD_BITS = 21
-VOCABULARY = 2**WORD_BITS
+# Unigrams are interpolated with a uniform distribution over at least so many words, seen or not.
+# With more trusted words, it covers all of them and one more that stands for any unseen word.
+VOCABULARY = 2**21
 # Surprisals are added up as whole numbers, so that a sum doesn't depend on the order.
 UNITS_PER_NAT = 10**6
 
-_WORD = VOCABULARY - 1
+_SHORT_ID = 2**24 - 1
 _BLOCK_TOKENS = 2**21
 _DOCUMENTS_PER_BUCKET = 2**20
 _NEIGHBOURING_ID_BITS = 10
 _CENSUS_FRACTION = 0.02
 _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
-_BIGRAMS, _TRIGRAMS, _QUESTIONS = 2, 3, 4
+_UNIGRAMS, _BIGRAMS, _TRIGRAMS, _QUESTIONS = 1, 2, 3, 4
 _BLOCKS = "shard int, grams binary"
 _SUMS = "bucket int, sums binary"
-_SAVED = "arrays binary, shards int, discounts map<int,array<double>>"
+_SAVED = "arrays binary, shards int, discounts map<int,array<double>>, total bigint, unseen double"
 
 
 @dataclass(frozen=True)
 class Layout:
     """How words become ids and where their n-grams lie.
 
-    `ids` numbers the word classes from 1 by falling frequency; 0 marks both ends of a text. The
-    contexts that end in word v take `spreads[v]` slots, the last entry holding for all rarer words,
-    and the slots are dealt out over the shards in turn.
+    A word's id is its hash, except that the commonest are numbered from 1 by falling frequency to
+    save space; 0 marks both ends of a text. `common` holds their sorted hashes and their numbers.
+    The contexts that end in word v take `spreads[v]` slots, the last entry holding for all rarer
+    words, and the slots are dealt out over the shards in turn.
     """
 
-    ids: Broadcast
+    common: Broadcast
     spreads: np.ndarray
     shards: int
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The keys that predict each word and each text's end, and their number in each text."""
-        classes, counts = _word_classes(texts)
-        tokens = np.zeros(len(classes) + 2 * len(counts) + 2, np.int64)
-        tokens[np.arange(len(classes)) + 2 * owners(counts) + 2] = self.ids.value[classes]
+        """The trigrams that predict each word and each text's end, and how many each text has."""
+        hashes, counts = word_hashes(texts)
+        tokens = np.zeros(len(hashes) + 2 * len(counts) + 2, np.int64)
+        tokens[np.arange(len(hashes)) + 2 * owners(counts) + 2] = self.ids(hashes.view(np.int64))
         u, v, w = tokens[:-2], tokens[1:-1], tokens[2:]
-        return _keys(v, u, w)[(v | w) > 0], counts + (counts > 0)
+        return np.compress((v | w) != 0, [v, u, w], axis=1), counts + (counts > 0)
+
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        known, numbers = self.common.value
+        if not len(known):
+            return hashes
+        which, distinct = pd.factorize(hashes, sort=True)
+        at = np.minimum(known.searchsorted(distinct), len(known) - 1)
+        return np.where(known[at] == distinct, numbers[at], distinct)[which]
 
     def spread(self, v: np.ndarray) -> np.ndarray:
-        return self.spreads.take(v, mode="clip")
+        return self.spreads[self._entry(v)]
 
     def shard_of(self, v: np.ndarray, divider: np.ndarray) -> np.ndarray:
-        last_slot = v + np.cumsum(self.spreads - 1).take(v, mode="clip")
+        last_slot = v + np.cumsum(self.spreads - 1)[self._entry(v)]
         return (last_slot - divider % self.spread(v)) % self.shards
 
-    def trigram_shards(self, keys: np.ndarray) -> np.ndarray:
-        return self.shard_of(keys >> 2 * WORD_BITS, keys >> WORD_BITS & _WORD)
+    def trigram_shards(self, grams: np.ndarray) -> np.ndarray:
+        return self.shard_of(grams[0], grams[1])
+
+    def _entry(self, v: np.ndarray) -> np.ndarray:
+        return np.minimum(v.view(np.uint64), len(self.spreads) - 1).view(np.int64)
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """`counts(shard, grams, kind)` lies in the shared folder; the rest is of fixed size."""
+    """`counts(shard, grams, kind)` lies in the shared folder; the rest is of bounded size.
+
+    `total` is the sum of the unigram counts, and `unseen` the probability of a word without one.
+    """
 
     layout: Layout
-    unigrams: Broadcast
     discounts: dict[int, np.ndarray]
+    total: int
+    unseen: float
     counts: DataFrame
 
 
-def train_trigrams(trusted: DataFrame, *, words_per_shard: int = 10**6) -> TrigramModel:
+def train_trigrams(
+    trusted: DataFrame, *, words_per_shard: int = 10**6, short_ids: int = 2**20
+) -> TrigramModel:
     """Count every n-gram of every whole `text`. Repeated rows count again, and null is empty.
 
     Words are what white space separates, with A-Z lowered. Without any, the model is uniform.
+    About `short_ids` common words travel as small numbers, not as hashes; that changes no score.
     """
     texts = trusted.select(whole_text())
     with working_tables(trusted.sparkSession) as keep:
-        layout = _plan_layout(texts, words_per_shard)
+        layout = _plan_layout(texts, words_per_shard, short_ids)
         trigrams = materialize(_count_trigrams(texts, layout))
         bigrams = keep(_count_continuations(trigrams, layout))
+        unigrams = keep(_count_unigrams(bigrams, layout))
         copies = materialize(_copy_to_contexts(bigrams, layout))
+        words = materialize(_copy_to_bigrams(unigrams, copies, layout))
+        kinds = (_UNIGRAMS, _BIGRAMS, _TRIGRAMS)
+        discounts = dict(zip(kinds, map(_table_discounts, (unigrams, bigrams, trigrams))))
         return TrigramModel(
             layout,
-            trusted.sparkSession.sparkContext.broadcast(_unigram_probabilities(bigrams)),
-            {_BIGRAMS: _table_discounts(bigrams), _TRIGRAMS: _table_discounts(trigrams)},
+            discounts,
+            *_unigram_weights(unigrams, discounts[_UNIGRAMS]),
             stack(
                 table.select("shard", "grams", F.lit(kind).alias("kind"))
-                for kind, table in ((_BIGRAMS, copies), (_TRIGRAMS, trigrams))
+                for kind, table in zip(kinds, (words, copies, trigrams))
             ),
         )
 
@@ -146,8 +174,9 @@ def save_model(model: TrigramModel, path: str) -> None:
     """Write a model to a folder, in which it outlives the session."""
     folder, layout = Folder(model.counts.sparkSession, path), model.layout
     discounts = {kind: amounts.tolist() for kind, amounts in model.discounts.items()}
-    fixed = pack(layout.ids.value, layout.spreads, model.unigrams.value.view(np.int32))
-    words = folder.spark.createDataFrame([(fixed, layout.shards, discounts)], _SAVED)
+    fixed = pack(*layout.common.value, layout.spreads)
+    row = (fixed, layout.shards, discounts, model.total, model.unseen)
+    words = folder.spark.createDataFrame([row], _SAVED)
     folder.mark_unfinished("words")
     folder.replace("counts", model.counts)
     folder.replace("words", words)
@@ -155,12 +184,15 @@ def save_model(model: TrigramModel, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> TrigramModel:
     folder, broadcast = Folder(spark, path), spark.sparkContext.broadcast
-    fixed, shards, discounts = folder.read("words", _SAVED).first()
-    ids, spreads, unigrams = (numbers.astype(np.int32) for numbers in unpack(fixed))
+    fixed, shards, discounts, total, unseen = folder.read("words", _SAVED).first()
+    if _UNIGRAMS not in discounts:
+        raise ValueError(f"The model in {path} counts classes of words. Train it again.")
+    hashes, numbers, spreads = unpack(fixed)
     return TrigramModel(
-        Layout(broadcast(ids), spreads, shards),
-        broadcast(unigrams.view(np.float32)),
+        Layout(broadcast((hashes, numbers.astype(np.int32))), spreads, shards),
         {kind: np.array(amounts) for kind, amounts in discounts.items()},
+        total,
+        unseen,
         folder.read("counts"),
     )
 
@@ -174,50 +206,90 @@ def estimate_discounts(rare: Sequence[int]) -> np.ndarray:
     return np.array([0.0, *found]) if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _keys(v: np.ndarray, u: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return (v << WORD_BITS | u) << WORD_BITS | w
-
-
-def _words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return keys >> 2 * WORD_BITS, keys >> WORD_BITS & _WORD, keys & _WORD
-
-
-def _shortened(keys: np.ndarray) -> np.ndarray:
-    return keys & ~(_WORD << WORD_BITS)
-
-
-def _word_classes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, counts = word_hashes(texts)
-    return np.maximum(hashes >> (64 - WORD_BITS), 1).view(np.int64), counts
+def _pack_grams(grams: np.ndarray, *others: np.ndarray, ascending: bool = True) -> bytes:
+    """Hashes don't compress, so they are set apart from the short ids and leave a 0 behind.
 
+    With `ascending`, an id is kept as the step from the n-gram before, if that began the same.
+    """
+    short = grams.view(np.uint64) < _SHORT_ID
+    rows = np.where(short, grams + 1, 0)
+    if ascending:
+        same = True
+        for row in rows:
+            steps = np.diff(row) & _SHORT_ID
+            np.copyto(row[1:], steps, where=same)
+            same &= steps == 0
+    return pack(np.array([len(grams), ascending]), grams[~short], *rows, *others)
+
+
+def _unpack_grams(block: bytes) -> tuple[np.ndarray, ...]:
+    (order, ascending), hashes, *columns = unpack(block)
+    grams = np.stack(columns[:order])
+    if ascending:
+        whole = np.arange(grams.shape[1]) == 0
+        for row in grams:
+            sums = np.cumsum(row)
+            row[:] = (sums - (sums - row)[whole][np.cumsum(whole) - 1]) & _SHORT_ID
+            whole[1:] |= row[1:] != row[:-1]
+    grams -= 1
+    grams[grams < 0] = hashes
+    return grams, *columns[order:]
+
+
+def _plan_layout(texts: DataFrame, words_per_shard: int, short_ids: int) -> Layout:
+    tasks = task_count(texts.sparkSession)
+
+    def words(texts: pa.Array) -> np.ndarray:
+        hashes, counts = word_hashes(texts)
+        return np.pad(hashes.view(np.int64), (0, np.count_nonzero(counts)))
 
-def _plan_layout(texts: DataFrame, words_per_shard: int) -> Layout:
-    def classes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part in chunks(batch["text"]):
-            words, counts = _word_classes(batch["text"][part])
-            yield from (words, np.zeros(np.count_nonzero(counts), np.int64))
-
-    counts = count_buckets(texts, classes, VOCABULARY)
-    ranking = np.append(0, np.argsort(-counts[1:], kind="stable") + 1)
-    ids = np.empty(VOCABULARY, np.int32)
-    ids[ranking] = np.arange(VOCABULARY)
-    total = max(int(counts.sum()), 1)
-    shards = max(ceil(total / words_per_shard), task_count(texts.sparkSession))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        found = (words(b["text"][part]) for b in batches for part in chunks(b["text"]))
+        for block in bundles(found, len, _BLOCK_TOKENS):
+            hashes, counts = np.unique(np.concatenate(block), return_counts=True)
+            yield from _dealt(hashes[None], counts, hashes % tasks)
+
+    def commonest(_: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
+        (hashes,), counts = _added(grams for (grams,) in parts)
+        top = np.argsort(-counts, kind="stable")[: ceil(short_ids / tasks)]
+        top = top[hashes[top] != 0]
+        yield _pack_grams(hashes[None, top], counts[top]), counts[hashes == 0].sum(), counts.sum()
+
+    schema = "grams binary, ends bigint, total bigint"
+    found = fold_groups(map_batches(texts, count, _BLOCKS), ["shard"], commonest, schema).collect()
+    (hashes,), counts = _load((row.grams for row in found), _UNIGRAMS)
+    ranking = np.lexsort((hashes, -counts))
+    known, ranks = np.unique(hashes[ranking], return_index=True)
+    counts = np.concatenate([[sum(row.ends for row in found)], counts[ranking], [0]])
+    total = max(sum(row.total for row in found), 1)
+    shards = max(ceil(total / words_per_shard), tasks)
     # No slot is planned to fill more than half a shard.
-    spreads = np.minimum(counts[ranking] * 2 * shards // total + 1, shards)
+    spreads = np.minimum(counts * 2 * shards // total + 1, shards)
     spreads = spreads[: np.count_nonzero(spreads > 1) + 2]
-    return Layout(texts.sparkSession.sparkContext.broadcast(ids), spreads, shards)
+    common = texts.sparkSession.sparkContext.broadcast((known, ranks.astype(np.int32) + 1))
+    return Layout(common, spreads, shards)
 
 
-def _dealt(keys: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> Iterator[tuple]:
+def _dealt(grams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> Iterator[tuple]:
     for shard, chosen in groups(shards):
-        yield shard, pack(*_words(keys[chosen]), counts[chosen])
+        yield shard, _pack_grams(grams.take(chosen, axis=1), counts[chosen])
 
 
-def _tallied(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(keys)
-    starts, counts = runs(keys)
-    return keys[starts], counts
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two positions in a task's own arrays as one number, which is negative if either is."""
+    return first << 32 | second
+
+
+def _tallied(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in ascending order, with the sum of their counts, 1 by default."""
+    ranks, distinct = pd.factorize(grams[0], sort=True)
+    for words in grams[1:]:
+        keys = _pairs(ranks, pd.factorize(words, sort=True)[0])
+        distinct, ranks = np.unique(keys, return_inverse=True)
+    at, sums = np.zeros((2, len(distinct)), np.int64)
+    at[ranks] = np.arange(len(ranks))
+    np.add.at(sums, ranks, 1 if counts is None else counts)
+    return grams.take(at, axis=1), sums
 
 
 def _summed(parts: Iterable[Sequence[np.ndarray]], width: int) -> Sequence[np.ndarray]:
@@ -228,28 +300,40 @@ def _summed(parts: Iterable[Sequence[np.ndarray]], width: int) -> Sequence[np.nd
     return total
 
 
-def _load(blocks: Iterable[bytes]) -> Sequence[np.ndarray]:
-    """The sorted keys and the counts in some blocks of a table."""
-    return _summed(((_keys(v, u, w), counts) for v, u, w, counts in map(unpack, blocks)), 2)
+def _added(blocks: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """`_tallied` over one or more blocks, holding only their sum so far and a few of them."""
+    total = []
+    for some in bundles(map(_unpack_grams, blocks), lambda part: len(part[1]), _BLOCK_TOKENS):
+        total = [_tallied(*map(np.hstack, zip(*total, *some)))]
+    return total[0]
+
+
+def _load(blocks: Iterable[bytes], order: int) -> tuple[np.ndarray, ...]:
+    """The n-grams and the counts in some blocks of a table, laid end to end."""
+    nothing = np.zeros((order, 0), np.int64), np.zeros(0, np.int64)
+    return tuple(map(np.hstack, zip(nothing, *map(_unpack_grams, blocks))))
 
 
 def _merged(blocks: DataFrame) -> DataFrame:
-    """One block per shard, with how many of its counts are 1, 2, 3 and 4."""
+    """One block per shard, with how many of its counts are 1, 2, 3 and 4, their number and sum."""
 
     def merge(key: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
-        keys, counts = _load(grams for (grams,) in parts)
+        grams, counts = _added(block for (block,) in parts)
         rare = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
-        yield *key, pack(*_words(keys), counts), rare
+        yield *key, _pack_grams(grams, counts), rare, len(counts), counts.sum()
 
-    return fold_groups(blocks, ["shard"], merge, f"{_BLOCKS}, rare array<bigint>")
+    schema = f"{_BLOCKS}, rare array<bigint>, size bigint, total bigint"
+    return fold_groups(blocks, ["shard"], merge, schema)
 
 
 def _count_trigrams(texts: DataFrame, layout: Layout) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         found = (layout.trigrams(b["text"][part])[0] for b in batches for part in chunks(b["text"]))
-        for block in bundles(found, len, _BLOCK_TOKENS):
-            keys, counts = _tallied(np.concatenate(block))
-            yield from _dealt(keys, counts, layout.trigram_shards(keys))
+        for block in bundles(found, lambda grams: grams.shape[1], _BLOCK_TOKENS):
+            grams = np.hstack(block)
+            block.clear()
+            grams, counts = _tallied(grams)
+            yield from _dealt(grams, counts, layout.trigram_shards(grams))
 
     return _merged(map_batches(texts, count, _BLOCKS))
 
@@ -258,44 +342,78 @@ def _count_continuations(trigrams: DataFrame, layout: Layout) -> DataFrame:
     """For each bigram, the number of distinct words that come before it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for block in tuples(batches):
-            keys, counts = _tallied(_shortened(_load(block)[0]))
-            v, _, w = _words(keys)
-            yield from _dealt(keys, counts, layout.shard_of(v, w))
+        for (block,) in tuples(batches):
+            grams, counts = _tallied(_unpack_grams(block)[0][::2])
+            yield from _dealt(grams, counts, layout.shard_of(*grams))
 
     return _merged(map_batches(trigrams.select("grams"), count, _BLOCKS))
 
 
+def _count_unigrams(bigrams: DataFrame, layout: Layout) -> DataFrame:
+    """For each word, the number of distinct words that come before it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (block,) in tuples(batches):
+            grams, counts = _tallied(_unpack_grams(block)[0][1:])
+            yield from _dealt(grams, counts, grams[0] % layout.shards)
+
+    return _merged(map_batches(bigrams.select("grams"), count, _BLOCKS))
+
+
 def _copy_to_contexts(bigrams: DataFrame, layout: Layout) -> DataFrame:
     """Each bigram in every shard that holds trigrams with its first word in the middle."""
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for block in tuples(batches):
-            keys, counts = _load(block)
-            v = keys >> 2 * WORD_BITS
+        for (block,) in tuples(batches):
+            grams, counts = _unpack_grams(block)
+            v = grams[0]
             spread = layout.spread(v)
             at = owners(spread)
-            yield from _dealt(keys[at], counts[at], layout.shard_of(v[at], places(spread)))
+            shards = layout.shard_of(v[at], places(spread))
+            yield from _dealt(grams.take(at, axis=1), counts[at], shards)
 
     return map_batches(bigrams.select("grams"), copy, _BLOCKS)
 
 
-def _table_discounts(table: DataFrame) -> np.ndarray:
-    return estimate_discounts(table.agg(*[F.sum(F.col("rare")[at]) for at in range(4)]).first())
+def _copy_to_bigrams(unigrams: DataFrame, bigrams: DataFrame, layout: Layout) -> DataFrame:
+    """Each unigram once in every shard that holds a bigram with its word."""
+
+    def needs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for shard, block in tuples(batches):
+            words = pd.unique(_unpack_grams(block)[0].ravel())
+            yield np.stack([words, np.full_like(words, shard)])
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for block in bundles(needs(batches), np.size, _BLOCK_TOKENS):
+            needed, times = _tallied(np.hstack(block))
+            yield from _dealt(needed, times, needed[0] % layout.shards)
+
+    def answer(_: tuple, blocks: Iterator[tuple]) -> Iterator[tuple]:
+        (known,), counts = _unpack_grams(next(blocks)[1])
+        words, shards = _added(map(itemgetter(1), blocks))[0]
+        return _dealt(words[None], counts[known.searchsorted(words)], shards)
 
-def _unigram_probabilities(bigrams: DataFrame) -> np.ndarray:
-    """By the number of distinct words before each, interpolated with the uniform distribution."""
+    questions = map_batches(bigrams, ask, _BLOCKS).withColumn("kind", F.lit(_QUESTIONS))
+    both = unigrams.select("shard", F.lit(_UNIGRAMS).alias("kind"), "grams").unionByName(questions)
+    return fold_groups(both, ["shard"], answer, _BLOCKS, order=["kind"])
 
-    def last_words(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (unpack(grams)[2] for (grams,) in tuples([batch]))
 
-    counts = count_buckets(bigrams.select("grams"), last_words, VOCABULARY)
-    if not counts.any():
-        return np.full(VOCABULARY, 1 / VOCABULARY, np.float32)
-    rare = [np.count_nonzero(counts == count) for count in (1, 2, 3, 4)]
-    taken = estimate_discounts(rare)[np.minimum(counts, 3)]
-    return ((counts - taken + taken.mean()) / counts.sum()).astype(np.float32)
+def _rare_counts(table: DataFrame) -> Sequence[int]:
+    return table.agg(*[F.sum(F.col("rare")[at]) for at in range(4)]).first()
+
+
+def _table_discounts(table: DataFrame) -> np.ndarray:
+    return estimate_discounts(_rare_counts(table))
+
+
+def _unigram_weights(unigrams: DataFrame, discounts: np.ndarray) -> tuple[int, float]:
+    """The sum of the counts, and the probability that each word gets from what is discounted."""
+    size, total = unigrams.agg(F.sum("size"), F.sum("total")).first()
+    if not size:
+        return 0, 1 / VOCABULARY
+    once, twice, *_ = _rare_counts(unigrams)
+    taken = discounts @ [0, once, twice, size - once - twice]
+    return total, float(taken / total / max(size + 1, VOCABULARY))
 
 
 def _plan_lanes(rows: DataFrame, layout: Layout) -> np.ndarray:
@@ -316,22 +434,57 @@ def _plan_lanes(rows: DataFrame, layout: Layout) -> np.ndarray:
 class _Order:
     """The n-grams of one order in one shard, with the weights that smoothing gives them."""
 
-    def __init__(self, blocks: Iterable[bytes], discounts: np.ndarray):
-        self.keys, counts = _load(blocks)
-        starts, lengths = runs(self.keys >> WORD_BITS)
-        taken = discounts[np.minimum(counts, 3)]
-        totals = np.repeat(np.add.reduceat(counts, starts), lengths)
-        self.own = (counts - taken) / totals
-        self.passed_on = np.repeat(np.add.reduceat(taken, starts), lengths) / totals
-
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probabilities of n-grams, given those that the order below gives them."""
-        at = np.minimum(self.keys.searchsorted(keys), len(self.keys) - 1)
-        # An n-gram of the same context, if there is any, lies on one side of the place found.
-        at -= (self.keys[at] ^ keys) > _WORD
-        difference = self.keys[at] ^ keys
-        mixed = np.where(difference == 0, self.own[at], 0) + self.passed_on[at] * lower
-        return np.where(difference <= _WORD, mixed, lower)
+    def __init__(
+        self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, discounts: np.ndarray
+    ):
+        which, distinct = pd.factorize(contexts)
+        self.contexts, self.grams = pd.Index(distinct), pd.Index(_pairs(which, words))
+        levels, totals = np.minimum(counts, 3), np.bincount(which, counts)
+        # Counted by level, so that the sum doesn't depend on the order of the n-grams.
+        taken = sum(discounts[level] * np.bincount(which, levels == level) for level in (1, 2, 3))
+        # What is not found has the position -1, and so gets the last entry.
+        self.own = np.append((counts - discounts[levels]) / totals[which], 0)
+        self.passed_on = np.append(taken / totals, 1)
+
+    def weights(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's own probability, and the weight of the order below."""
+        which = self.contexts.get_indexer(contexts)
+        return self.own[self.grams.get_indexer(_pairs(which, words))], self.passed_on[which]
+
+
+class _Shard:
+    """The three orders of one shard, in which a word goes by its position in the shard's lists."""
+
+    def __init__(
+        self,
+        blocks: dict[int, list[bytes]],
+        discounts: dict[int, np.ndarray],
+        total: int,
+        unseen: float,
+    ):
+        (words,), counts = _load(blocks.pop(_UNIGRAMS, ()), _UNIGRAMS)
+        kept = counts - discounts[_UNIGRAMS][np.minimum(counts, 3)]
+        self.words, self.unigrams = pd.Index(words), np.append(kept / total, 0) + unseen
+
+        grams, counts = _load(blocks.pop(_BIGRAMS, ()), _BIGRAMS)
+        self.bigrams = _Order(*map(self.words.get_indexer, grams), counts, discounts[_BIGRAMS])
+
+        grams, counts = _load(blocks.pop(_TRIGRAMS, ()), _TRIGRAMS)
+        self.first_words = pd.Index(pd.unique(grams[1]))
+        v, u, w = self._positions(*grams)
+        self.trigrams = _Order(_pairs(v, u), w, counts, discounts[_TRIGRAMS])
+
+    def factors(self, grams: np.ndarray) -> np.ndarray:
+        """P(v) P(w | u v) / P(w) for each trigram."""
+        v, u, w = self._positions(*grams)
+        ratios, alone = 1.0, self.unigrams[w]
+        for order, contexts in ((self.bigrams, v), (self.trigrams, _pairs(v, u))):
+            own, passed_on = order.weights(contexts, w)
+            ratios = own / alone + passed_on * ratios
+        return self.unigrams[v] * ratios
+
+    def _positions(self, v: np.ndarray, u: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, ...]:
+        return self.words.get_indexer(v), self.first_words.get_indexer(u), self.words.get_indexer(w)
 
 
 def _questions(rows: DataFrame, layout: Layout, lanes: np.ndarray) -> DataFrame:
@@ -340,43 +493,44 @@ def _questions(rows: DataFrame, layout: Layout, lanes: np.ndarray) -> DataFrame:
     def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for doc_ids, texts in (batch.columns for batch in batches):
             for part in chunks(texts):
-                keys, counts = layout.trigrams(texts[part])
-                yield keys, np.repeat(doc_ids[part].to_numpy(), counts), layout.trigram_shards(keys)
+                grams, counts = layout.trigrams(texts[part])
+                askers = np.repeat(doc_ids[part].to_numpy(), counts)
+                yield askers, grams, layout.trigram_shards(grams)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         task = TaskContext.get().partitionId()
         for block in bundles(trigrams(batches), lambda part: len(part[0]), _BLOCK_TOKENS):
-            keys, askers, shards = map(np.concatenate, zip(*block))
+            askers, grams, shards = map(np.hstack, zip(*block))
             block.clear()
             for shard, chosen in groups(shards):
                 starts, lengths = runs(askers[chosen])
                 gaps = np.diff(askers[chosen[starts]], prepend=0)
-                yield shard, task % lanes[shard], pack(*_words(keys[chosen]), gaps, lengths)
+                asked = _pack_grams(grams.take(chosen, axis=1), gaps, lengths, ascending=False)
+                yield shard, task % lanes[shard], asked
 
     return map_batches(rows, ask, "shard int, lane int, grams binary")
 
 
 def _join(rows: DataFrame, model: TrigramModel, lanes: np.ndarray, buckets: int) -> DataFrame:
     """Join the documents' trigrams with the counts; gives blocks of partial sums by document."""
-    unigrams, discounts = model.unigrams, model.discounts
+    smoothing = model.discounts, model.total, model.unseen
 
     def answers(blocks: Iterator[tuple]) -> Iterator[tuple]:
-        orders = {}
+        counts = {}
         for kind, group in groupby(blocks, itemgetter(0)):
             if kind != _QUESTIONS:
-                orders[kind] = _Order(map(itemgetter(1), group), discounts[kind])
+                counts[kind] = [block for _, block in group]
                 continue
-            for v, u, w, gaps, lengths in (unpack(grams) for _, grams in group):
-                keys, chances = _keys(v, u, w), unigrams.value[w].astype(np.float64)
-                for order, known in orders.items():
-                    asked = keys if order == _TRIGRAMS else _shortened(keys)
-                    chances = known.interpolate(asked, chances)
-                units = np.rint(-np.log(chances) * UNITS_PER_NAT).astype(np.int64)
+            shard = _Shard(counts, *smoothing)
+            for grams, gaps, lengths in (_unpack_grams(block) for _, block in group):
+                units = np.rint(-np.log(shard.factors(grams)) * UNITS_PER_NAT).astype(np.int64)
                 yield np.cumsum(gaps), lengths, np.add.reduceat(units, np.cumsum(lengths) - lengths)
 
     def answer(_: tuple, blocks: Iterator[tuple]) -> Iterator[tuple]:
         for block in bundles(answers(blocks), lambda part: len(part[0]), _BLOCK_TOKENS // 2):
             doc_ids, tokens, units = _summed(block, 3)
+            # A partial sum can be negative; with its sign in the lowest bit it packs as well.
+            units = (units << 1) ^ (units >> 63)
             # Neighbouring ids stay together, so that the gaps between them take a byte or less.
             stretches = (doc_ids >> _NEIGHBOURING_ID_BITS).view(np.uint64)
             for bucket, at in groups(mix(stretches) % buckets):
@@ -391,5 +545,6 @@ def _join(rows: DataFrame, model: TrigramModel, lanes: np.ndarray, buckets: int)
 
 
 def _sum_documents(_: tuple, blocks: Iterator[tuple]) -> Iterator[tuple]:
-    parts = (unpack(sums) for (sums,) in blocks)
-    return zip(*_summed(((np.cumsum(gaps), *amounts) for gaps, *amounts in parts), 3))
+    packed = (unpack(sums) for (sums,) in blocks)
+    parts = ((np.cumsum(gaps), n, (units >> 1) ^ -(units & 1)) for gaps, n, units in packed)
+    return zip(*_summed(parts, 3))

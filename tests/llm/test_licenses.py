@@ -7,6 +7,8 @@ import pytest
 from tests.llm.support import ODD_TEXTS, cluttered, documents, in_order
 from tests.support import plan_of
 from tillhouse.cli import main
+from tillhouse.llm import licenses
+from tillhouse.llm.license_rules import SENTENCES
 from tillhouse.llm.licenses import recognise_licenses
 from tillhouse.llm.queries import CORPUS_JOBS, corpus_table, document_licenses
 
@@ -51,6 +53,9 @@ CASES = [
     ("Distributed under GPLv3+", ["GPL-3.0-or-later"], "copyleft"),
     ("Released under the GPL.", ["GPL"], "copyleft"),
     (MPL, ["MPL-2.0"], "copyleft"),
+    ("Released under the Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Distributed under BSD-3-Clause.", ["BSD-3-Clause"], "permissive"),
+    ("Available under MPL-2.0.", ["MPL-2.0"], "copyleft"),
     (CC, ["CC-BY-NC-SA-4.0"], "restricted"),
     ("See https://creativecommons.org/licenses/by-sa/3.0/", ["CC-BY-SA-3.0"], "copyleft"),
     ("Photo (CC BY 2.0)", ["CC-BY-2.0"], "permissive"),
@@ -59,12 +64,49 @@ CASES = [
     ("Released under the MIT License. " * 3, ["MIT"], "permissive"),
     ("This text is in the public domain.", ["Public-Domain"], "public_domain"),
     ("This file is not licensed under the MIT License.", [], "unknown"),
+    ("Not released under BSD-3-Clause.", [], "unknown"),
+    ("Prices are not subject to change. They are not in the public eye.", [], "none"),
     ("Licensed under the Example Source License.", [], "unknown"),
     ("She studied at MIT and has a driving licence. © 2020 Example", [], "none"),
     ("Some words. " * 30_000 + "Released under the MIT License.", ["MIT"], "permissive"),
     *[(text, [], "none") for text in ODD_TEXTS],
 ]
 
+# The barest wordings of each known sentence, made up or cut short for the test.
+GRANTS = [
+    "licenced under", "released under", "distributed under", "published under the",
+    "available under", "provided under", "modify it under", "modify this document under",
+    "governed by", "subject to the terms of", "license",
+]
+GRANTED = [
+    "agpl or later", "lgpl or later", "gpl or later", "agpl", "lgpl", "gpl", "gfdl", "apache",
+    "mpl", "epl", "bsl", "mit", "isc", "4 clause bsd", "new bsd", "simplified bsd", "bsd", "cc by",
+    "unlicense", "example license",
+]
+BARE = [
+    *(f"{grant} {name}" for grant in GRANTS for name in GRANTED),
+    "not in the public domain", "is in the public domain", "this file to you under the apache",
+    "cc0 1.0", "cc zero 1.0", "cc by 4.0", "cc attribution 4.0", "creative commons by 4.0",
+    "mit license", "is provided as is", "all rights reserved", "copyright 2020", "© 2020 example",
+    "distributed in the hope that it will be useful but without any warranty",
+    "should have received a copy of the gpl",
+    "you may obtain a copy of the license at",
+    "distributed on an as is basis without warranties or conditions",
+    "see the license for the specific language governing permissions",
+    "permission is hereby granted free of charge to any person obtaining a copy",
+    "copyright notice and this permission notice shall be included in all",
+    "distribute this software for any purpose with or without fee is hereby",
+    "redistribution and use in source and binary forms with or without",
+    "redistributions of source code must retain the",
+    "redistributions in binary form must reproduce the",
+    "all advertising materials mentioning features or use of this software",
+    "be used to endorse or promote products derived from this software",
+    "permission is granted to anyone to use this software for any purpose",
+    "the origin of this software must not be misrepresented",
+    "unencumbered software released into the public",
+    "in no event shall anyone be liable",
+]
+
 
 @pytest.fixture(scope="module")
 def found(spark) -> list:
@@ -82,6 +124,17 @@ def test_sentences_are_listed_by_identifier(found):
     assert found[1].sentences == expected.split()
 
 
+def test_the_cues_let_every_known_wording_through(spark, monkeypatch):
+    texts = [text.replace(" ", gap) for text in BARE for gap in (" ", "_", "\n * ")]
+    docs = documents(spark, texts)
+    filtered = in_order(recognise_licenses(docs), "licensing")
+    monkeypatch.setattr(licenses, "CUES", ("",))
+    assert filtered == in_order(recognise_licenses(docs), "licensing")
+    assert all(row.sentences for row in filtered)
+    seen = {name.split("-")[0] for row in filtered for name in row.sentences}
+    assert seen == {name for name, _ in SENTENCES}
+
+
 def test_empty_table(spark):
     assert recognise_licenses(documents(spark, [])).collect() == []
 

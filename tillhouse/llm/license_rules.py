@@ -1,12 +1,17 @@
 """What the licence scan knows: equivalent wordings, licence sentences, and the rules over them."""
 
-# Only sentences that hold one of these, in any case, are looked at.
+# Only sentences that hold one of these, in any case, are looked at, so every wording that
+# `EQUIVALENTS` and `SENTENCES` accept must hold one. A cue lies within one word, since it is sought
+# before normalising, when any punctuation or line break may stand between two.
 CUES = (
-    "licen", "copyright", "©", "reserved", "domain", "redistribut", "permission", "warrant",
-    "liable", "creative", "cc by", "cc-by", "cc0", "gpl", "under mit", "under apache",
-    "advertising", "misrepresent", "notice",
+    "licen", "under", "governed", "subject", "gpl", "cc", "creative", "foundation", "copyright",
+    "©", "reserved", "public", "redistribut", "permission", "hereby", "provided", "warrant",
+    "liable", "advertising", "endorse", "misrepresent",
 )
 
+# Everyday words like "subject to" speak of licensing only if a licence or copyright follows.
+_LICENSING = r"(?=.*?(?:licens|copyright|\b(?:[al]?gpl|gfdl|apache|[me]pl|bs[dl]|cc0?|mit|isc)\b))"
+
 # Replacements, made in this order, that give the wordings of a lower-cased sentence one form.
 EQUIVALENTS = (
     (r"©", " copyright "),
@@ -34,19 +39,20 @@ EQUIVALENTS = (
     (r"\b(apache|[al]?gpl|gfdl|mpl|epl|by|nc|sa|nd) (\d)\b(?!\.)", "$1 $2.0"),
     (r"(?: of the license)? or (?:at your option )?any later version", " or later"),
     (
-        r"\b(?:(?:licensed|released|distributed|published|available|provided|modify it"
-        r"|modify this document) under|governed by|subject to|spdx license identifier"
+        r"\b(?:licensed under|(?:(?:released|distributed|published|available|provided|modify it"
+        rf"|modify this document) under|governed by|subject to){_LICENSING}|spdx license identifier"
         r"|^ ?license)(?: the terms(?: and conditions)? of)?(?: the| an?)?\b",
         "licensed under",
     ),
 )
 
+_NOT = r"(?:not|never|no longer|isn t|aren t)"
 _VERSION = r"( \d\.\d)?"
 
 # Identifiers and the normalised wording by which a sentence is known; the first that fits counts.
 # The wordings are those of the licences' own texts and of their customary notices.
 SENTENCES = (
-    ("denial", r"(?:not|never|no longer|isn t|aren t)(?: \w+)? (?:licensed under|in the public)"),
+    ("denial", rf"{_NOT}(?: \w+)? (?:licensed under|in the public domain)"),
     ("agpl_or_later", rf"licensed under agpl{_VERSION} or later"),
     ("lgpl_or_later", rf"licensed under lgpl{_VERSION} or later"),
     ("gpl_or_later", rf"licensed under gpl{_VERSION} or later"),

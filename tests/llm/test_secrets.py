@@ -117,13 +117,26 @@ def test_redaction_replaces_overlapping_secrets_once_and_leaves_the_rest(spark):
 def test_the_job_lists_spans_by_start_and_kind(spark, out):
     text = f"😀 token={'ab' * 16} {PLANTED[8]}"
     documents(spark, [text, None]).write.parquet(f"{out}/documents.parquet")
-    base = "assign:8:40,hex:8:40"
+    base = "assign:2:40,hex:8:40"
     assert sorted(secret_findings(spark, out).collect()) == [
         (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},github:41:81"),
         (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     ]
 
 
+def test_the_job_reports_an_assignment_whole_but_judges_it_by_its_value(spark, out):
+    spans = {
+        "PassWord = 'abcd1234'": "assign:0:20",
+        "password = 'abcd123'": "",
+        f'é "api_key": "{PLANTED[6]}"': "assign:3:30,access:14:30",
+    }
+    documents(spark, spans).write.parquet(f"{out}/documents.parquet")
+    found = sorted(secret_findings(spark, out).collect())
+    assert [(row.spans, row.base_sha256) for row in found] == [
+        (base, hashlib.sha256(base.encode()).hexdigest()) for base in spans.values()
+    ]
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert redact_secrets(docs).collect() == search_index(index_documents(docs)).collect() == []

@@ -29,12 +29,16 @@ _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
 class Rule(NamedTuple):
-    """The secret is `group` of each leftmost match; one shorter than `min_length` is dropped."""
+    """The secret is `group` of each leftmost match; one shorter than `min_length` is dropped.
+
+    Its span is that of the group or, with `whole_match`, also covers the rest, as in `token=...`.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 GENERIC_RULES = (
@@ -150,8 +154,9 @@ class _Scanner:
     def search(self, segment: Segment, texts: Sequence[str]) -> list[list[tuple]]:
         found: list[list[tuple]] = [[] for _ in texts]
         for rule, regex, query in self.searches:
+            reported = 0 if rule.whole_match else rule.group
             for number in segment.candidates(query).tolist():
-                for start, end in (hit.span(rule.group) for hit in regex.finditer(texts[number])):
-                    if end - start >= rule.min_length:
-                        found[number].append((rule.kind, start, end))
+                for hit in regex.finditer(texts[number]):
+                    if hit.end(rule.group) - hit.start(rule.group) >= rule.min_length:
+                        found[number].append((rule.kind, *hit.span(reported)))
         return [sorted(spans, key=lambda span: span[1]) for spans in found]

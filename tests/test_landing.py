@@ -26,9 +26,10 @@ from tillhouse.plans.landing import file_register, land_files, load_csv_landing,
 from tillhouse.plans.rebuild import rebuild_warehouse_from_files
 from tillhouse.quality.files import check_csv_files
 from tillhouse.schema import FACT, LANDING_COLUMNS, LANDING_TABLE, TYPED_COLUMNS
-from tillhouse.sources.deliveries import MAX_FIELDS, Inbox
+from tillhouse.sources.deliveries import MAX_FIELDS, UNPACKED_LOTS, Inbox
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import read_landing
+from tillhouse.streaming import feeds
 from tillhouse.streaming.loading import stream_csv_landing, stream_upsert_sellers
 
 PIECES = [*'ab ,"\n\r\\#\t\'\x00\x01', "\r\n", "\u00e9", "\ufeff", "\U0001f43e", "null"]
@@ -224,6 +225,47 @@ def test_the_stream_resumes_and_shares_its_register_with_the_batch_job(spark, tm
     assert [row.file_path for row in refused_files(Folder(spark, out)).collect()] == ["broken.csv"]
 
 
+def test_a_backlog_is_not_listed_again_for_each_batch(spark, tmp_path, out, monkeypatch):
+    written = [record(id=str(number), supplier_country="a\r") for number in range(2)]
+    for at, records in enumerate([written[:1], [], written[1:], []], 1):
+        os.utime(deliver(tmp_path / "in", f"{at}.csv", csv_text(records, "\r\n")), (at, at))
+    load, listings = Inbox._load, []
+
+    def counted(inbox, reader):
+        listings.append(inbox.root)
+        return load(inbox, reader)
+
+    monkeypatch.setattr(Inbox, "_load", counted)
+    stream_csv_landing(spark, str(tmp_path / "in"), out)
+    assert feeds.progress_of(Folder(spark, out), "landing") == (2, 2)
+    assert bag(read_landing(spark, out).select(*LANDING_COLUMNS)) == bag(written)
+    # One each for the files, their records, their lines and their trimmed records.
+    assert len(listings) == 4
+
+
+def test_files_that_come_or_change_while_a_stream_starts_are_landed(
+    spark, tmp_path, out, monkeypatch
+):
+    os.utime(deliver(tmp_path / "in", "changed.csv", numbered()), (1, 1))
+    arrivals = Inbox.arrivals
+
+    def after_more_files(inbox, reader):
+        deliver(tmp_path / "in", "changed.csv", numbered(1))
+        deliver(tmp_path / "in", "new.csv", numbered(2))
+        return arrivals(inbox, reader)
+
+    monkeypatch.setattr(Inbox, "arrivals", after_more_files)
+    stream_csv_landing(spark, str(tmp_path / "in"), out)
+    assert landed_ids(spark, out) == [1, 2]
+
+
+def test_an_archive_is_unpacked_into_a_limited_number_of_top_folders(spark, out):
+    inbox, ids = Inbox(spark, out), range(-1, UNPACKED_LOTS)
+    inbox.unpack(spark.range(ids.start, ids.stop).selectExpr("id AS file_id", "'id' AS csv_text"))
+    assert sum(path.is_dir() for path in Path(out).iterdir()) <= UNPACKED_LOTS
+    assert bag(inbox.files().select("file_id")) == bag(zip(ids))
+
+
 def test_quarantine_keeps_the_text_and_types_the_rest(spark, awkward_tables, out):
     cleaning.quarantine_raw_sales(spark, awkward_tables, out)
     rows = read_landing(spark, awkward_tables)

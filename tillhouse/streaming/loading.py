@@ -16,7 +16,7 @@ from tillhouse.plans.merge import MERGED_LOADS
 from tillhouse.quality.constraints import validate_star
 from tillhouse.schema import SELLER, STAR_SOURCE_COLUMNS, STAR_TABLES
 from tillhouse.session import WIDE_ROWS, preferring
-from tillhouse.sources.deliveries import Inbox, listing_in_few_tasks, open_inbox
+from tillhouse.sources.deliveries import Backlog, Inbox, listing_in_few_tasks, open_inbox
 from tillhouse.sources.folders import BATCH
 from tillhouse.sources.scratch import output_folder, passing_folder
 from tillhouse.streaming.feeds import file_watcher, progress_of, run_streams, watch_landing
@@ -35,13 +35,14 @@ def stream_csv_landing(
     """Land CSV files as they arrive, each once, and return what the landing table holds of each."""
     target = output_folder(spark, out_dir)
     inbox = open_inbox(source, target)
+    backlog = Backlog(inbox)
 
     def land(files: DataFrame, batch: int) -> None:
-        now = Inbox(spark, inbox.root)
+        now = backlog if backlog.holds(files) else Inbox(spark, inbox.root)
         land_files(now, target, files.unionByName(now.hidden_files()))
 
     with listing_in_few_tasks(spark):
-        arrivals = inbox.arrivals(file_watcher(inbox.files(), every))
+        arrivals = inbox.arrivals(file_watcher(backlog.files(), every))
         run_streams(target, every, landing=arrivals.writeStream.foreachBatch(land))
     if not (hidden := inbox.hidden_files()).isEmpty():
         land_files(inbox, target, hidden)

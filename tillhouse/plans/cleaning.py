@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IntegrityError
+from tillhouse.operators.portions import in_portions
 from tillhouse.schema import LANDING_COLUMNS, LANDING_TABLE
 from tillhouse.session import WIDE_ROWS, preferring, side_by_side
 from tillhouse.sources.scratch import output_folder
@@ -52,6 +53,6 @@ def drop_resent_rows(spark: SparkSession, source: Source, out_dir: str | None =
     """
     target = output_folder(spark, out_dir)
     require_apart(source, target)
-    with preferring(spark, WIDE_ROWS):
-        written = target.replace(LANDING_TABLE, without_copies(read_landing(spark, source)))
+    with preferring(spark, WIDE_ROWS), in_portions(read_landing(spark, source)) as landed:
+        written = target.replace(LANDING_TABLE, without_copies(landed))
     return written.select(*LANDING_COLUMNS, F.col("load_id").alias("first_load_id"), "copies")
